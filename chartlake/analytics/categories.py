@@ -18,8 +18,8 @@ from chartlake.plans.categories import (
     parse_files,
     with_category_name,
 )
-from chartlake.plans.observations import listed_items, sightings, with_clean_region
-from chartlake.plans.silver import current_rows, plausible_views
+from chartlake.plans.observations import distinct_sightings, with_clean_region
+from chartlake.plans.silver import current_counts, current_rows, plausible_views
 from chartlake.schemas import REGION_DAY, REGIONS
 from chartlake.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def share_trend(stored: DataFrame, names: DataFrame | None) -> DataFrame:
         return [F.sum("day_views").over(by_day.rangeBetween(end - 6, end)) for end in (0, -7)]
 
     days = (
-        current_rows(stored)
+        current_counts(stored)
         .where(plausible_views())
         .groupBy("region", "category_id", "trending_date")
         .agg(F.sum("views").alias("day_views"))
@@ -120,7 +120,7 @@ def names_as_of(responses: DataFrame, files: DataFrame) -> DataFrame:
     titles = last_per_id(used.withColumn("category_id", read_integer(F.col("id"))), "category_id")
     titles = materialize(titles.select("file_id", "category_id", "snippet_title"))
     return (
-        sightings(listed_items(responses, ["category_id"]))
+        distinct_sightings(responses, ["category_id"])
         .join(in_force, poll)
         .join(titles, ["file_id", "category_id"], "left")
         .select(

@@ -9,16 +9,16 @@ from chartlake.functions.times import MICROS_PER_HOUR, utc_day
 from chartlake.operators.dedup import top_per_key
 from chartlake.operators.sequences import with_previous
 from chartlake.plans.categories import with_category_name
-from chartlake.plans.observations import listed_items, sightings
-from chartlake.plans.silver import current_rows, dated
+from chartlake.plans.observations import distinct_sightings
+from chartlake.plans.silver import current_counts, current_rows, dated
 from chartlake.schemas import KEY, REGION_DAY
 
 
 def top_videos(stored: DataFrame, names: DataFrame | None, count: int = 10) -> DataFrame:
     """The most viewed videos of each region and day, with their share of the day's views."""
-    rows = current_rows(stored)
-    leaders = top_per_key(rows, REGION_DAY, [F.desc("views"), "video_id"], count, "view_rank")
-    days = rows.groupBy(*REGION_DAY).agg(F.sum("views").alias("day_views"))
+    most_viewed = [F.desc("views"), "video_id"]
+    leaders = top_per_key(current_rows(stored), REGION_DAY, most_viewed, count, "view_rank")
+    days = current_counts(stored).groupBy(*REGION_DAY).agg(F.sum("views").alias("day_views"))
     return with_category_name(leaders.join(days, list(REGION_DAY)), names).select(
         *REGION_DAY,
         "view_rank",
@@ -60,7 +60,7 @@ def turnover(stored: DataFrame) -> DataFrame:
 def position_moves(responses: DataFrame) -> DataFrame:
     """Each sighting with the places climbed, and views gained per hour, since the one before."""
     seen = with_previous(
-        sightings(listed_items(responses, ["views"])),
+        distinct_sightings(responses, ["views"]),
         key=["video_id", "region"],
         order=["polled_at", "response_id"],
         values=["polled_at", "position", "views"],

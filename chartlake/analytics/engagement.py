@@ -8,7 +8,7 @@ from chartlake.functions.ratios import percent, ratio, reactions
 from chartlake.functions.times import utc_clock
 from chartlake.operators.joins import join_groups
 from chartlake.operators.ranking import medians
-from chartlake.plans.silver import current_rows, last_row_per_video, plausible_views
+from chartlake.plans.silver import current_counts, current_rows, last_row_per_video, plausible_views
 from chartlake.schemas import KEY
 from chartlake.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def outliers(stored: DataFrame, min_rows: int = 20, max_score: float = 3.5) -> D
     Distance is the modified z-score, which the outliers themselves cannot distort.
     """
     group, rate = ["region", "category_id"], F.col("rate")
-    viewed = current_rows(stored).where(F.col("views") > 0)
+    viewed = current_counts(stored).where(F.col("views") > 0)
     rates = materialize(
         viewed.select(*KEY, "category_id", percent(reactions(), "views").alias("rate"))
     )

@@ -8,7 +8,7 @@ from chartlake.functions.ratios import percent, ratio
 from chartlake.functions.times import utc_day
 from chartlake.operators.dedup import first_per_key
 from chartlake.operators.sequences import as_versions, collapse_runs
-from chartlake.plans.silver import current_rows, dated
+from chartlake.plans.silver import current_counts, current_rows, dated
 from chartlake.schemas import DAY, INT, KEY, LONG, TEXT, record
 from chartlake.sources.lake import TableSpec
 
@@ -65,7 +65,7 @@ def daily_growth(stored: DataFrame) -> DataFrame:
         return F.lag(name).over(chart_days())
 
     gain = F.col("view_gain")
-    steps = current_rows(stored).where(F.col("views") > 0)
+    steps = current_counts(stored).where(F.col("views") > 0)
     gains = steps.select(
         *KEY,
         "views",
@@ -88,7 +88,7 @@ def streaks(stored: DataFrame) -> DataFrame:
     streak = F.unix_date("trending_date") - F.row_number().over(chart_days())
     day = "trending_date"
     runs = (
-        current_rows(stored)
+        current_counts(stored)
         .withColumn("streak", streak)
         .groupBy(*_VIDEO, "streak")
         .agg(

@@ -29,12 +29,17 @@ def with_document(rows: DataFrame, fields: T.StructType) -> DataFrame:
 
 def append_field(document: Column, name: str, value: Column) -> Column:
     """The text of a JSON object on one line, with the struct `value` as its last field."""
-    one_line = F.trim(F.translate(document, "\r\n\t", "   "))
-    opened = F.rtrim(F.left(one_line, F.length(one_line) - 1))
-    separator = F.when(opened == "{", "").otherwise(", ")
+    one_line = F.replace(F.replace(document, F.lit("\n")), F.lit("\r"))
+    separator = F.when(document.rlike(r"\A\s*\{\s*\}"), "").otherwise(", ")
+    opened = F.substring_index(F.concat(F.btrim(one_line, F.lit(" \t")), F.lit("\n")), "}\n", 1)
     return F.concat(opened, separator, F.lit(f'"{name}": '), F.to_json(value), F.lit("}"))
 
 
+def appended_field(document: Column | str, name: str, fields: T.StructType) -> Column:
+    """The struct that `append_field` added, read from the end without parsing the rest."""
+    return F.from_json(F.substring_index(document, f'"{name}": ', -1), fields)
+
+
 def list_length(items: Column | str) -> Column:
     """The length of a list, 0 if there is none."""
     return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")

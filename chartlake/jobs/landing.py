@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartlake.functions.documents import list_length
+from chartlake.functions.documents import appended_field, list_length
 from chartlake.jobs.run import Run
 from chartlake.operators.merge import merge_into
 from chartlake.plans.calls import CATEGORIES, TRENDING, landing_documents, run_outcomes
@@ -47,9 +47,8 @@ RUN_REPORT = TableSpec(
 )
 RUN_ALERTS = TableSpec("control", "ingestion_alerts", record(_RUN, failures=_FAILURES), ("load",))
 
-_LANDED = record(
-    etag=TEXT, items=TEXTS, ingest_meta=record(INGEST_META, fetched_at=TEXT, fetch_id=LONG)
-)
+_CALL_META = record(INGEST_META, fetched_at=TEXT, fetch_id=LONG)
+_LANDED = record(etag=TEXT, items=TEXTS, ingest_meta=INGEST_META)
 
 
 def land_charts(calls: DataFrame, lake: Lake) -> Table:
@@ -63,7 +62,7 @@ def land_category_lists(calls: DataFrame, lake: Lake) -> Table:
 
 
 def _land(calls: DataFrame, kind: str, table: Table, one_per_run: bool) -> Table:
-    meta = F.from_json("value", _LANDED)["ingest_meta"]
+    meta = appended_field("value", "ingest_meta", _CALL_META)
     key = ["region", meta["ingestion_id"] if one_per_run else "date"]
     last_call_first = [meta["fetched_at"].desc(), meta["fetch_id"].desc()]
     merge_into(table, landing_documents(calls, kind), key, last_call_first)

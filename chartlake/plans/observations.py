@@ -12,7 +12,7 @@ from chartlake.functions.parsing import (
     read_integer,
     read_iso_day,
 )
-from chartlake.operators.dedup import first_per_key
+from chartlake.operators.dedup import without_copies
 from chartlake.schemas import COUNTS, FLAGS
 
 FLAT = "flat"
@@ -49,20 +49,24 @@ def is_nested(bronze: DataFrame) -> bool:
     return "items" in bronze.columns
 
 
-def chart_items(responses: DataFrame, fields: Sequence[str], keep_empty: bool = False) -> DataFrame:
-    """One row per list element, with its `position` from 1, `video_id` and `fields`, as text.
+def _leaves(fields: Sequence[str]) -> Column:
+    """A response's list with only `video_id`, `position` from 1 and `fields`, as text.
 
-    Null and empty lists give nothing or, with `keep_empty`, one row without a position. The wanted
-    leaves are zipped before the list is exploded, because Spark reads every leaf of an exploded
-    struct, long descriptions included.
+    Spark reads every leaf of an exploded struct, long descriptions included, so the wanted leaves
+    are taken out and zipped first.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    names = list(dict.fromkeys(("video_id", *fields)))
-    leaves = F.arrays_zip(*[F.col(f"items.{ITEM_FIELDS[name]}").alias(name) for name in names])
-    envelope = [name for name in responses.columns if name != "items"]
-    return responses.select(*envelope, explode(leaves).alias("index", "item")).select(
-        *envelope, (F.col("index") + 1).alias("position"), "item.*"
-    )
+    ids, *others = [
+        F.col(f"items.{ITEM_FIELDS[name]}").alias(name)
+        for name in dict.fromkeys(("video_id", *fields))
+    ]
+    length = F.array_size("items.id")
+    positions = F.when(length > 0, F.sequence(F.lit(1), length)).alias("position")
+    return F.arrays_zip(ids, positions, *others)
+
+
+def chart_items(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per list element, with `video_id`, `position` from 1 and `fields`, as text."""
+    return responses.select("*", F.inline(_leaves(fields))).drop("items")
 
 
 def typed(rows: DataFrame) -> DataFrame:
@@ -129,18 +133,29 @@ def observations(
     return typed(records.unionByName(items, allowMissingColumns=True))
 
 
-def listed_items(
-    responses: DataFrame, fields: Sequence[str] = (), keep_empty: bool = False
-) -> DataFrame:
-    """Every list element with typed `fields` and its response's id, clean region and time."""
-    polls = with_clean_region(responses).select("response_id", "region", "polled_at", "items")
-    return typed(chart_items(polls, fields, keep_empty))
+def polls(responses: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Responses cut down to their id, clean region and time, and a `chart` with only `fields`."""
+    chart = _leaves(fields).alias("chart")
+    return responses.select("response_id", clean_region().alias("region"), "polled_at", chart)
 
 
-def sightings(items: DataFrame) -> DataFrame:
-    """Of `listed_items`, each video once per response, at its first `position`.
+def listed_items(polled: DataFrame) -> DataFrame:
+    """Every element of the charts of `polls`, typed."""
+    return typed(polled.select("*", F.inline("chart")).drop("chart"))
 
-    A response that was delivered twice counts once.
+
+def sightings(polled: DataFrame) -> DataFrame:
+    """Each video of the charts of `polls` at its first `position` there, typed.
+
+    Each chart is sorted by video inside its row, so finding the repeats needs no shuffle.
     """
-    named = items.where(F.isnotnull("video_id"))
-    return first_per_key(named, ["response_id", "video_id"], ["position"])
+    by_video = polled.withColumn("chart", F.sort_array("chart"))
+    preceding = F.array_prepend("chart.video_id", F.lit(None).cast("string")).alias("preceding")
+    items = by_video.select("*", F.inline(F.arrays_zip(F.col("chart").alias("item"), preceding)))
+    is_first = F.isnotnull("item.video_id") & ~F.col("item.video_id").eqNullSafe(F.col("preceding"))
+    return typed(items.where(is_first).select(*polled.drop("chart").columns, "item.*"))
+
+
+def distinct_sightings(responses: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """The `sightings` of responses, of which one that was delivered twice counts once."""
+    return sightings(without_copies(polls(responses, fields), "response_id"))

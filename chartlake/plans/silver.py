@@ -132,6 +132,12 @@ def current_rows(stored: DataFrame) -> DataFrame:
     return latest_versions(dated(stored))
 
 
+def current_counts(stored: DataFrame) -> DataFrame:
+    """The key, category and counts of `current_rows`. Without text, they need no sorting."""
+    latest = [F.max_by(name, "_processed_at").alias(name) for name in ("category_id", *COUNTS)]
+    return dated(stored).groupBy(*KEY).agg(*latest)
+
+
 def last_row_per_video(rows: DataFrame) -> DataFrame:
     """Of current rows, each video's on its latest day, from the first region by name."""
     return first_per_key(rows, ["video_id"], [F.desc("trending_date"), "region"])

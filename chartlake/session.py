@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small write to many folders waits on each file, so it should not shrink to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

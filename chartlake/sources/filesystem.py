@@ -23,6 +23,10 @@ class Folder:
         """The number of segments in the folder's absolute path."""
         return self._system.makeQualified(self._path).depth()
 
+    def size(self) -> int:
+        """The bytes in all files at or below the location."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents if they are not there."""
         self._system.mkdirs(self._path)

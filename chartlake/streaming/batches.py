@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartlake.functions.times import utc_day
+from chartlake.operators.dedup import without_copies
 from chartlake.schemas import DAY, LONG, record
 from chartlake.sources.lake import Lake, TableSpec
 
@@ -52,12 +53,12 @@ class DayLog:
         )
 
 
-def first_deliveries(items: DataFrame, batch_no: int, lake: Lake, name: str) -> DataFrame:
-    """The chart items of those responses that no earlier batch of the stream `name` has brought.
+def first_deliveries(polled: DataFrame, batch_no: int, lake: Lake, name: str) -> DataFrame:
+    """A batch's polls, each once, without those that an earlier batch of the stream `name` brought.
 
     A redelivered response has its original poll time, so only that day's ids are compared.
     """
     ledger = DayLog(lake, f"{name}_responses", record(response_id=LONG, poll_day=DAY), "poll_day")
-    ids = items.select("response_id", utc_day("polled_at").alias("poll_day")).distinct()
+    ids = polled.select("response_id", utc_day("polled_at").alias("poll_day")).distinct()
     seen = ledger.read(ledger.add(ids, batch_no), batch_no - 1)
-    return items.join(seen, "response_id", "anti")
+    return without_copies(polled, "response_id").join(seen, "response_id", "anti")

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, period_start, utc_day
 from chartlake.operators.dedup import first_per_key
-from chartlake.plans.observations import listed_items, sightings
+from chartlake.plans.observations import listed_items, polls, sightings
 from chartlake.schemas import DAY, INT, LONG, TEXT, TIME, record
-from chartlake.sources.dataset import local_rows
 from chartlake.sources.lake import Lake, Table, TableSpec
 from chartlake.sources.scratch import staged
 from chartlake.streaming.batches import DayLog, drain, first_deliveries
@@ -98,13 +97,13 @@ def append_poll_items(responses: DataFrame, lake: Lake) -> Table:
     """Append every element of every chart list, once however often its response is delivered."""
     table, name = lake.table(POLL_ITEMS), POLL_ITEMS.name
 
-    def append(items: DataFrame, batch_no: int) -> None:
-        rows = first_deliveries(items, batch_no, lake, name).distinct()
+    def append(polled: DataFrame, batch_no: int) -> None:
+        rows = listed_items(first_deliveries(polled, batch_no, lake, name))
         numbers = {"chart_position": F.col("position"), "batch": F.lit(batch_no)}
         table.overwrite_partitions(rows.withColumns(numbers))
 
     fields = ["channel_title", "category_id", "views", "likes", "comment_count"]
-    drain(listed_items(responses, fields), lake, name, append)
+    drain(polls(responses, fields), lake, name, append)
     return table
 
 
@@ -117,14 +116,14 @@ def follow_channel_windows(responses: DataFrame, lake: Lake) -> Table:
     table, name = lake.table(CHANNEL_WINDOWS), CHANNEL_WINDOWS.name
     slots, one_day = DayLog(lake, "channel_slots", _SLOT_COUNTS, "poll_day"), timedelta(days=1)
 
-    def update(items: DataFrame, batch_no: int) -> None:
-        seen = sightings(first_deliveries(items, batch_no, lake, name))
-        polled = slots.add(_slot_counts(seen), batch_no)
-        starts = polled | {day - one_day for day in polled}
-        windows = _windows(slots.read(starts | {day + one_day for day in polled}, batch_no))
+    def update(polled: DataFrame, batch_no: int) -> None:
+        seen = sightings(first_deliveries(polled, batch_no, lake, name))
+        days = slots.add(_slot_counts(seen), batch_no)
+        starts = days | {day - one_day for day in days}
+        windows = _windows(slots.read(starts | {day + one_day for day in days}, batch_no))
         table.overwrite_partitions(windows.where(F.col("start_day").isin(list(starts))))
 
-    drain(listed_items(responses, ["channel_title"]), lake, name, update)
+    drain(polls(responses, ["channel_title"]), lake, name, update)
     return table
 
 
@@ -165,11 +164,11 @@ def follow_view_milestones(responses: DataFrame, lake: Lake) -> Table:
     table, key = lake.table(VIEW_MILESTONES), ["video_id", "milestone"]
     order = ["reached_at", "response_id"]
 
-    def update(items: DataFrame, batch_no: int) -> None:
+    def update(seen: DataFrame, batch_no: int) -> None:
         held = table.read().select(
             *key, F.struct(*order).alias("held"), F.col("reached_day").alias("held_day")
         )
-        offers = first_per_key(_reached(sightings(items)), key, order).join(held, key, "left")
+        offers = first_per_key(_reached(seen), key, order).join(held, key, "left")
         with staged(offers.where(F.isnull("held") | (F.struct(*order) < F.col("held")))) as better:
             days = F.explode(F.array_compact(F.array("reached_day", "held_day")))
             touched = table.partitions_of(better.select(days.alias("reached_day")))
@@ -177,7 +176,7 @@ def follow_view_milestones(responses: DataFrame, lake: Lake) -> Table:
             rows = kept.unionByName(better.select(*kept.columns))
             table.rewrite_partitions(rows, covering=touched)
 
-    drain(listed_items(responses, ["views"]), lake, VIEW_MILESTONES.name, update)
+    drain(sightings(polls(responses, ["views"])), lake, VIEW_MILESTONES.name, update)
     return table
 
 
@@ -198,28 +197,28 @@ def follow_trending_now(responses: DataFrame, lake: Lake) -> Table:
     table = lake.table(TRENDING_NOW)
     latest_first = [F.desc("last_seen"), F.desc("response_id"), "chart_position"]
 
-    def update(items: DataFrame, batch_no: int) -> None:
-        clocks = _advance_clocks(table, items)
+    def update(polled: DataFrame, batch_no: int) -> None:
+        clocks = _advance_clocks(table, polled)
+        if not clocks:
+            return
+        clock = F.map_from_arrays(F.lit(list(clocks)), F.lit(list(clocks.values())))[F.col("region")]
+        is_recent = clock - F.unix_micros("last_seen") < MICROS_PER_DAY
         touched = [(region,) for region in clocks]
-        stored = table.read_partitions(touched)
-        seen = items.where(F.isnotnull("video_id")).select(*stored.columns).unionByName(stored)
-        limits = [{"region": name, "limit": now - MICROS_PER_DAY} for name, now in clocks.items()]
-        recent = seen.join(
-            local_rows(lake.spark, record(region=TEXT, limit=LONG), limits), "region"
-        ).where(F.unix_micros("last_seen") > F.col("limit"))
-        rows = first_per_key(recent, ["region", "video_id"], latest_first)
+        kept = table.read_partitions(touched).where(is_recent)
+        seen = listed_items(polled.where(is_recent)).where(F.isnotnull("video_id"))
+        candidates = kept.unionByName(seen.withColumnRenamed("position", "chart_position"))
+        rows = first_per_key(candidates, ["video_id", "region"], latest_first)
         table.rewrite_partitions(rows, covering=touched)
 
-    items = listed_items(responses, ["title", "channel_title", "views"], keep_empty=True)
-    renamed = items.withColumnsRenamed({"polled_at": "last_seen", "position": "chart_position"})
-    drain(renamed, lake, TRENDING_NOW.name, update)
+    polled = polls(responses, ["title", "channel_title", "views"])
+    drain(polled.withColumnRenamed("polled_at", "last_seen"), lake, TRENDING_NOW.name, update)
     return table
 
 
-def _advance_clocks(table: Table, items: DataFrame) -> dict[str, int]:
+def _advance_clocks(table: Table, polled: DataFrame) -> dict[str, int]:
     """Move on the clocks of a batch's regions, and return those clocks in microseconds."""
     saved = json.loads(table.folder.read_text(_CLOCKS) or "{}")
-    polled = items.groupBy("region").agg(F.unix_micros(F.max("last_seen"))).collect()
-    advanced = {region: max(time, saved.get(region, time)) for region, time in polled}
+    latest = polled.groupBy("region").agg(F.unix_micros(F.max("last_seen"))).collect()
+    advanced = {region: max(time, saved.get(region, time)) for region, time in latest}
     table.folder.write_text(_CLOCKS, json.dumps(saved | advanced))
     return advanced

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import MICROS_PER_HOUR, period_start, utc_day
-from chartlake.plans.observations import listed_items, sightings
+from chartlake.plans.observations import polls, sightings
 from chartlake.schemas import DAY, INT, LONG, TEXT, TIME, record
 from chartlake.sources.lake import Lake, Table, TableSpec
 from chartlake.streaming.batches import drain, first_deliveries
@@ -40,21 +40,21 @@ def follow_chart_sessions(responses: DataFrame, lake: Lake) -> Table:
     """
     table, name = lake.table(CHART_SESSIONS), CHART_SESSIONS.name
 
-    def update(items: DataFrame, batch_no: int) -> None:
+    def update(polled: DataFrame, batch_no: int) -> None:
         reach = utc_day(F.min("polled_at") - F.lit(timedelta(hours=MAX_GAP_HOURS)))
-        (earliest,) = items.agg(reach.cast("string")).first()
+        (earliest,) = polled.agg(reach.cast("string")).first()
         if earliest is None:
             return
         open_days = {day for day in table.partitions() if day >= (earliest,)}
         stored = table.read_partitions(open_days)
         # A rewrite is all or nothing, so one row of this batch means that it was taken in.
         if stored.where(F.col("last_batch") == batch_no).isEmpty():
-            fresh = _short_stays(sightings(first_deliveries(items, batch_no, lake, name)), batch_no)
-            stays = join_stays(stored.drop("last_day").unionByName(fresh))
+            seen = sightings(first_deliveries(polled, batch_no, lake, name))
+            stays = join_stays(stored.drop("last_day").unionByName(_short_stays(seen, batch_no)))
             rows = stays.withColumn("last_day", utc_day("last_seen"))
             table.rewrite_partitions(rows, covering=open_days)
 
-    drain(listed_items(responses), lake, name, update)
+    drain(polls(responses), lake, name, update)
     return table
 
 
