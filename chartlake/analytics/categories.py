@@ -80,13 +80,13 @@ def cube(stored: DataFrame) -> DataFrame:
     A video's days are added up first, so the cube multiplies far fewer rows.
     """
     dimensions = ("region", "category_id", "month_start")
+    views, likes = F.sum("views"), F.sum("likes")
     videos = (
         current_rows(stored)
         .withColumn("month_start", month_start("trending_date"))
         .groupBy(*dimensions, "video_id", "channel_title")
-        .agg(F.count("*").alias("days"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+        .agg(F.count("*").alias("days"), views.alias("views"), likes.alias("likes"))
     )
-    views, likes = F.sum("views"), F.sum("likes")
     cells = videos.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("grouping_level"),
         F.sum("days").alias("row_count"),

@@ -39,7 +39,8 @@ def net_views(stored: DataFrame) -> DataFrame:
 
     A video belongs to the channel title it had last.
     """
-    recency = F.when(F.isnotnull("channel_title"), F.struct(-F.unix_date("trending_date"), "region"))
+    latest_first = F.struct(-F.unix_date("trending_date"), "region")
+    recency = F.when(F.isnotnull("channel_title"), latest_first)
     videos = (
         current_rows(stored)
         .where(plausible_views())
@@ -86,9 +87,8 @@ def weekly_rank_moves(stored: DataFrame) -> DataFrame:
         .when(previous < rank, "down")
         .otherwise("same")
     )
-    return ranked.withColumns(
-        {"week_rank": rank, "previous_rank": previous, "climb": previous - rank, "movement": movement}
-    )
+    moves = {"previous_rank": previous, "climb": previous - rank, "movement": movement}
+    return ranked.withColumns({"week_rank": rank, **moves})
 
 
 def concentration(stored: DataFrame) -> DataFrame:

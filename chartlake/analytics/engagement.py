@@ -8,7 +8,13 @@ from chartlake.functions.ratios import percent, ratio, reactions
 from chartlake.functions.times import utc_clock
 from chartlake.operators.joins import join_groups
 from chartlake.operators.ranking import medians
-from chartlake.plans.silver import current_counts, current_rows, last_row_per_video, plausible_views
+from chartlake.plans.silver import (
+    by_video,
+    current_counts,
+    current_rows,
+    last_row_per_video,
+    plausible_views,
+)
 from chartlake.schemas import KEY
 from chartlake.sources.scratch import materialize
 
@@ -42,7 +48,7 @@ def publish_slots(stored: DataFrame) -> DataFrame:
     slot = ["publish_weekday", "publish_hour"]
     published = utc_clock(F.min(read_instant(F.col("publish_time"))))
     videos = materialize(
-        current_rows(stored)
+        by_video(current_rows(stored))
         .groupBy("video_id")
         .agg(
             (F.weekday(published) + 1).alias("publish_weekday"),

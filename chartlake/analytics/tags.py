@@ -13,7 +13,7 @@ from chartlake.functions.text import tag_set
 from chartlake.functions.times import week_start
 from chartlake.operators.graphs import both_ways, propagate_labels, shared_owner_rank
 from chartlake.operators.pairs import frequent_pairs, similar_sets
-from chartlake.plans.silver import current_rows
+from chartlake.plans.silver import by_video, current_rows
 from chartlake.session import together
 from chartlake.sources.scratch import materialize
 
@@ -25,7 +25,8 @@ def per_tag(rows: DataFrame) -> DataFrame:
 
 def _tags_of(stored: DataFrame, owner: str) -> DataFrame:
     """Each distinct tag of each video or channel, as `owner` and `item`."""
-    texts = current_rows(stored).select(owner, "tags").dropna().distinct()
+    rows = by_video(current_rows(stored)).dropna(subset=[owner, "tags"])
+    texts = rows.dropDuplicates(["video_id", owner, "tags"]).select(owner, "tags")
     return materialize(per_tag(texts).distinct().toDF("owner", "item"))
 
 
@@ -33,7 +34,7 @@ def popularity(stored: DataFrame) -> DataFrame:
     """The rows, videos, channels and peak views behind each tag in each region."""
     span = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
     texts = (
-        current_rows(stored)
+        by_video(current_rows(stored))
         .groupBy("region", "video_id", "channel_title", "tags")
         .agg(
             F.count("*").alias("appearances"),
@@ -63,7 +64,7 @@ def popularity(stored: DataFrame) -> DataFrame:
 def rising(stored: DataFrame, min_videos: int = 3, min_factor: int = 2) -> DataFrame:
     """The weeks in which a tag's number of trending videos jumped."""
     week, videos, before = F.col("week_start"), F.col("videos"), F.col("previous_videos")
-    texts = current_rows(stored).select(
+    texts = by_video(current_rows(stored)).select(
         week_start("trending_date").alias("week_start"), "video_id", "tags"
     )
     weeks = per_tag(texts.distinct()).groupBy(week, "tag")

@@ -114,8 +114,8 @@ def metadata_history(stored: DataFrame) -> DataFrame:
     """The successive versions of each video's title, channel title and category in a region."""
     order = ["trending_date"]
     days = current_rows(stored).select(*KEY, *_METADATA, F.lit(1).alias("days_seen"))
-    versions = as_versions(collapse_runs(days, _VIDEO, order, _METADATA, "days_seen"), _VIDEO, order)
-    return versions.select(*METADATA_HISTORY.schema.names)
+    runs = collapse_runs(days, _VIDEO, order, _METADATA, "days_seen")
+    return as_versions(runs, _VIDEO, order).select(*METADATA_HISTORY.schema.names)
 
 
 def waits_to_trend(stored: DataFrame) -> DataFrame:

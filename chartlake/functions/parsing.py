@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_FLAG = r"(?i)\A *(true|t|yes|y|1|false|f|no|n|0) *\z"
+_YES = ("true", "t", "yes", "y", "1")
+_NO = ("false", "f", "no", "n", "0")
 _DOTTED_DAY = r"\A(\d\d)\.(\d\d)\.(\d\d)\z"
 _DATE_PART = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_DAY = rf"\A{_DATE_PART}\z"
@@ -22,7 +23,8 @@ def read_integer(text: Column) -> Column:
 
 def read_flag(text: Column) -> Column:
     """A yes or no word, in any case; outer spaces are ignored."""
-    return F.when(text.rlike(_FLAG), text.try_cast("boolean"))
+    word = F.lower(F.trim(text))
+    return F.when(word.isin(*_NO), False).when(word.isin(*_YES), True)
 
 
 def read_dotted_day(text: Column) -> Column:

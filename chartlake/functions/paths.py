@@ -4,14 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNKNOWN_REGION = "unknown"
+# What Spark names a partition folder whose value is null or empty.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # What Hadoop cannot address or would hide, or what would leave the root folder, and its escape.
+# An empty path segment becomes a lone percent sign, which no other escape produces.
 _UNSAFE_IN_FILE_NAMES = (
     ("%", "%25"),
     (":", "%3A"),
-    (r"\A/|(?<=/)/|/\z", "%2F"),
     (r"(?<![^/])\.", "%2E"),
     (r"(?<![^/])_", "%5F"),
+    (r"(?<![^/])(?![^/])", "%"),
 )
 
 
@@ -26,17 +29,27 @@ def decode_path(path: Column) -> Column:
 
 
 def file_name_for(key: Column) -> Column:
-    """A safe relative path for an object key. Ordinary keys stay; `decode_path` undoes the rest."""
+    """A safe relative path for an object key. Ordinary keys stay as they are."""
     for pattern, escape in _UNSAFE_IN_FILE_NAMES:
         key = F.regexp_replace(key, pattern, escape)
     return key
 
 
+def key_for(file_name: Column) -> Column:
+    """The object key from which `file_name_for` made a path."""
+    return decode_path(F.regexp_replace(file_name, r"(?<![^/])%(?![^/])", ""))
+
+
 def folder_value(path: Column, name: str) -> Column:
     """The text after `name=` in the first path segment that starts so; null if absent or empty."""
     return F.nullif(F.regexp_extract(path, rf"(?:\A|/){name}=([^/]*)", 1), F.lit(""))
 
 
-def region_of(path: Column) -> Column:
-    """The region folder of a path, case kept, or `unknown`."""
-    return F.coalesce(folder_value(path, "region"), F.lit(UNKNOWN_REGION))
+def stored_folder_value(file_name: Column, name: str) -> Column:
+    """`folder_value` for the path of a stored file, whose writer may have escaped the value."""
+    return decode_path(F.regexp_replace(folder_value(file_name, name), rf"\A{NO_VALUE}\z", ""))
+
+
+def region_of(key: Column) -> Column:
+    """The region folder of an object key, case kept, or `unknown`."""
+    return F.coalesce(folder_value(key, "region"), F.lit(UNKNOWN_REGION))

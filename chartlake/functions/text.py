@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # What a flat export holds in place of tags for a video that has none.
 _NO_TAGS = "[none]"
+# What lies between two bars, less the spaces and quotes at either end.
+_TAG = r'[^| "](?:[^|]*[^| "])?'
 _WORD = r"[\p{L}\p{M}]{2,}"
 # The host is read ahead without being consumed, as the next link may begin inside it.
 _LINK_HOST = r"(?i)https?://(?=([a-z0-9.-]+))"
@@ -14,8 +16,8 @@ _LINK_HOST = r"(?i)https?://(?=([a-z0-9.-]+))"
 
 def tag_set(tags: Column | str) -> Column:
     """The distinct tags of a `|`-separated list, unquoted and in lower case."""
-    pieces = F.split(F.btrim(F.lower(tags), F.lit(' "')), r'[ "]*\|[ "]*')
-    return F.array_except(pieces, F.array(F.lit(""), F.lit(_NO_TAGS)))
+    pieces = F.regexp_extract_all(F.lower(tags), F.lit(_TAG), 0)
+    return F.array_except(pieces, F.array(F.lit(_NO_TAGS)))
 
 
 def words(text: Column | str) -> Column:

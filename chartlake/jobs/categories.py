@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from chartlake.functions.times import instant_text
 from chartlake.jobs.run import Run
 from chartlake.plans import categories as plan
-from chartlake.plans.flattening import entry_objects, widen
+from chartlake.plans.flattening import entry_fields, widen
 from chartlake.schemas import INT, LONG, STORED_CATEGORIES, TEXT, TEXTS, TIME, record
 from chartlake.session import together
+from chartlake.sources.dataset import local_rows
 from chartlake.sources.lake import Lake, Table, TableSpec
 from chartlake.sources.scratch import staged
 
@@ -31,6 +32,8 @@ TITLE_HISTORY = TableSpec(
     ),
     ("region",),
 )
+# This table has no fixed schema: it gains a column whenever an entry brings a new field.
+_FLATTENED = ("silver", "category_entries")
 
 
 def record_outcomes(files: DataFrame, lake: Lake, run: Run) -> DataFrame:
@@ -91,12 +94,13 @@ def append_flattened(files: DataFrame, lake: Lake, load_no: int) -> None:
 
     Each load stores just its own columns. Repeating a load number replaces that load.
     """
-    with staged(entry_objects(files)) as entries:
-        folder = lake.path("silver", "category_entries", f"_load={load_no}")
-        widen(entries).write.parquet(folder, mode="overwrite")
+    with staged(entry_fields(files)) as entries:
+        wide = widen(entries, read_flattened(lake).schema)
+        wide.write.parquet(lake.path(*_FLATTENED, f"_load={load_no}"), mode="overwrite")
 
 
 def read_flattened(lake: Lake) -> DataFrame:
     """All loads of the widening table; rows are null in the columns that came after them."""
-    reader = lake.spark.read.option("mergeSchema", "true")
-    return reader.parquet(lake.path("silver", "category_entries")).drop("_load")
+    if not lake.folder(*_FLATTENED).matching("_load=*/part-*"):
+        return local_rows(lake.spark, record(_file_id=LONG, _arrived_at=TIME, _load=INT))
+    return lake.spark.read.option("mergeSchema", "true").parquet(lake.path(*_FLATTENED))

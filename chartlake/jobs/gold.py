@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartlake.jobs.run import Run
 from chartlake.plans import gold as plan
 from chartlake.plans.categories import UNKNOWN_CATEGORY, category_names
+from chartlake.plans.silver import with_typed_day
 from chartlake.schemas import DAY, INT, LONG, REAL, TEXT, TEXTS, TIME, record
 from chartlake.session import together
 from chartlake.sources.lake import Lake, Table, TableSpec
@@ -90,7 +91,7 @@ def build_gold(
     The three run side by side, each on its own scan: they need so few of Silver's columns that
     reading those again costs less than caching them would.
     """
-    names = category_names(categories)
+    statistics, names = with_typed_day(statistics), category_names(categories)
     return together(
         lake.spark,
         lambda: publish(plan.trending_totals(statistics), TRENDING_ANALYTICS, lake, run),

@@ -9,7 +9,7 @@ from chartlake.jobs.run import Run
 from chartlake.jobs.silver import QUARANTINE, SILVER
 from chartlake.operators.merge import merge_into, new_first
 from chartlake.plans import silver as plan
-from chartlake.plans.observations import flat_observations
+from chartlake.plans.observations import flat_observations, observations
 from chartlake.quality.faults import QualityError, require_no_faults
 from chartlake.schemas import DAY, KEY, LONG, ORIGIN, REGION_DAY, TEXT, record
 from chartlake.session import together
@@ -33,19 +33,32 @@ REPAIRED = TableSpec(
 def upsert(batch: DataFrame, lake: Lake, run: Run, target: TableSpec = SILVER_BY_DAY) -> DataFrame:
     """Merge clean rows with distinct keys into Silver; each replaces its key's whole row.
 
-    Returns the batch's keys with their `merge_action`, `updated` or `inserted`.
+    Returns the batch's keys with their `merge_action`, `updated` or `inserted`. The batch is read
+    several times, so it should come from files.
     """
-    silver, merge_log = lake.table(target), lake.table(MERGE_LOG)
-    with staged(run.stamp(batch)) as changes:
-        stored = silver.read_partitions(silver.partitions_of(changes))
-        updated = stored.select(*KEY, F.lit("updated").alias("merge_action")).distinct()
-        actions = changes.select(*KEY).join(updated, list(KEY), "left")
-        merge_log.put(run.job_name, actions.fillna({"merge_action": "inserted"}))
-        check_keys = partial(require_no_faults, faults=("repeated_keys",))
-        merge_into(silver, changes, KEY, [new_first(), F.desc("_processed_at")], check_keys)
+    silver, merge_log, changes = lake.table(target), lake.table(MERGE_LOG), run.stamp(batch)
+    stored = silver.read_partitions(silver.partitions_of(changes))
+    updated = stored.select(*KEY, F.lit("updated").alias("merge_action")).distinct()
+    actions = changes.select(*KEY).join(updated, list(KEY), "left")
+    merge_log.put(run.job_name, actions.fillna({"merge_action": "inserted"}))
+    check_keys = partial(require_no_faults, faults=("repeated_keys",))
+    merge_into(silver, changes, KEY, [new_first(), F.desc("_processed_at")], check_keys)
     return merge_log.get(run.job_name)
 
 
+def merge_bronze(
+    flat: DataFrame, responses: DataFrame, lake: Lake, run: Run, target: TableSpec = SILVER_BY_DAY
+) -> DataFrame:
+    """Clean a batch of both sources, quarantine its bad rows and `upsert` the others."""
+    with staged(plan.judge(observations(flat, responses))) as judged:
+        actions, _ = together(
+            lake.spark,
+            lambda: upsert(plan.accepted(judged), lake, run, target),
+            lambda: lake.table(QUARANTINE).put(run.job_name, plan.rejected(judged)),
+        )
+    return actions
+
+
 def compact(lake: Lake, run: Run, target: TableSpec = SILVER) -> DataFrame:
     """Rewrite an appended table to the latest version of each key.
 
@@ -97,3 +110,15 @@ def replay_quarantine(quarantined: DataFrame, lake: Lake, run: Run) -> DataFrame
             lambda: quarantine.put(run.job_name, tried.where(F.isnull("trending_date"))),
         )
     return repaired.get(run.job_name)
+
+
+def restore(load: str, lake: Lake, run: Run, target: TableSpec = SILVER) -> DataFrame:
+    """Replay what the load of that name quarantined, and `upsert` the keys that Silver lacks.
+
+    A guessed day never displaces a delivered one, and negative views stay out.
+    """
+    repaired = replay_quarantine(lake.table(QUARANTINE).get(load), lake, run)
+    silver = lake.table(target)
+    stored = silver.read_partitions(silver.partitions_of(repaired))
+    with staged(repaired.where(F.col("views") >= 0).join(stored, list(KEY), "anti")) as absent:
+        return upsert(absent, lake, run, target)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartlake.jobs import categories, gold, gold_refresh, landing, maintenance, silver, uploads
 from chartlake.jobs.medallion import run_medallion
-from chartlake.jobs.quality import QUALITY_REPORT, run_gate
+from chartlake.jobs.quality import QUALITY_ALERTS, QUALITY_REPORT, run_gate
 from chartlake.jobs.run import Run
 from chartlake.operators.dedup import without_copies
 from chartlake.operators.joins import join_groups
@@ -20,7 +20,7 @@ from chartlake.plans.categories import category_names
 from chartlake.plans.flattening import column_profile
 from chartlake.plans.gold import category_totals, channel_totals, trending_totals
 from chartlake.plans.observations import observations
-from chartlake.plans.silver import accepted, current_rows, judge, with_ratios
+from chartlake.plans.silver import current_rows, judge, with_ratios
 from chartlake.quality.gate import CheckedTable
 from chartlake.schemas import (
     CATEGORY,
@@ -29,14 +29,18 @@ from chartlake.schemas import (
     COUNTS,
     FLAT_COLUMNS,
     KEY,
+    RAW_STATISTICS,
     REGION_DAY,
     RUN_STAMP,
 )
 from chartlake.session import together
-from chartlake.sources.bronze_files import place_polls
-from chartlake.sources.dataset import Dataset, open_optional, open_table
+from chartlake.sources.bronze_files import place_polls, read_polls
+from chartlake.sources.dataset import Dataset, local_rows, open_optional, open_table
 from chartlake.sources.deliveries import even_cuts, split_by_time
-from chartlake.sources.lake import Lake, TableSpec
+from chartlake.sources.lake import Lake, Table, TableSpec
+
+_CHECKED_AT = datetime(2024, 4, 2, 12, tzinfo=UTC)
+_CHECK = ("table_name", "check_name", "column_name", "measured")
 
 
 def land_trending_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +63,33 @@ def ingestion_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.report_runs(calls, Lake.fresh(spark), Run("ingestion")).drop("failures")
 
 
+def landed_charts_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver loaded from the files in which the chart calls were landed."""
+    lake = Lake.fresh(spark)
+    documents = landing.land_charts(Dataset(spark, data_dir).fetch_results, lake)
+    no_exports, polls = local_rows(spark, RAW_STATISTICS), read_polls(spark, documents.path)
+    table = silver.load_silver(no_exports, polls, lake, Run("landed_charts"))
+    return table.read().select(*CLEAN_STATISTICS.names)
+
+
+def _load_uploads(data: Dataset, lake: Lake, run: Run) -> Table:
+    uploads.place_uploads(data.csv_uploads, lake.path("files"))
+    return uploads.load_exports(lake.path("files"), lake, run)
+
+
 def load_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the uploaded exports as files and load their records into the flat Bronze table."""
-    lake = Lake.fresh(spark)
-    uploads.place_uploads(Dataset(spark, data_dir).csv_uploads, lake.path("files"))
-    bronze = uploads.load_exports(lake.path("files"), lake, Run("load_csv_uploads"))
+    bronze = _load_uploads(Dataset(spark, data_dir), Lake.fresh(spark), Run("load_csv_uploads"))
     return bronze.read().select("object_key", "region", *FLAT_COLUMNS)
 
 
+def export_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each uploaded export were loaded, and how many set aside."""
+    lake, run = Lake.fresh(spark), Run("load_csv_uploads")
+    _load_uploads(Dataset(spark, data_dir), lake, run)
+    return uploads.file_outcomes(lake, run)
+
+
 def mixed_bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out exports and polls in one folder, then count what it holds for the core regions."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
@@ -99,8 +122,9 @@ def reference_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the earlier and the later category files into one table, and date its columns."""
     files, lake = Dataset(spark, data_dir).category_files, Lake.fresh(spark)
-    loads = enumerate(split_by_time(files, "arrived_at", even_cuts(files, "arrived_at", 2)), 1)
-    together(spark, *[partial(categories.append_flattened, part, lake, no) for no, part in loads])
+    halves = split_by_time(files, "arrived_at", even_cuts(files, "arrived_at", 2))
+    for load_no, half in enumerate(halves, 1):
+        categories.append_flattened(half, lake, load_no)
     return column_profile(categories.read_flattened(lake))
 
 
@@ -152,8 +176,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     table = lake.table(maintenance.SILVER_BY_DAY)
     table.overwrite_partitions(with_ratios(current_rows(data.stored_statistics)))
-    batch = accepted(judge(observations(data.raw_statistics, data.raw_responses)))
-    actions = maintenance.upsert(batch, lake, Run("upsert"))
+    actions = maintenance.merge_bronze(data.raw_statistics, data.raw_responses, lake, Run("upsert"))
     merged = table.read().select(*KEY, "title", "channel_title", "category_id", *COUNTS)
     return merged.join(actions, list(KEY), "left").fillna({"merge_action": "kept"})
 
@@ -195,24 +218,32 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select(*KEY, "source", "source_id", "raw_date", "views")
 
 
-def quality_gate(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 4, 2, 12, tzinfo=UTC)
-) -> DataFrame:
-    """The gate's report on both stored tables and on one that is expected but absent."""
-    data, lake, run = Dataset(spark, data_dir), Lake.fresh(spark), Run("quality_gate", as_of)
+def _gate_record(data: Dataset, as_of: datetime, spec: TableSpec) -> DataFrame:
+    """Check both stored tables and one that is expected but absent, and read what was recorded."""
+    lake, run = Lake.fresh(data.spark), Run("quality_gate", as_of)
     kinds = {
         "stored_statistics": CheckedTable.statistics,
         "stored_categories": CheckedTable.categories,
         "missing_table": CheckedTable,
     }
     tables = [
-        kind(name, partial(open_table, spark, data.location(name))) for name, kind in kinds.items()
+        kind(name, partial(open_table, data.spark, data.location(name)))
+        for name, kind in kinds.items()
     ]
     run_gate(tables, lake, run)
-    report = lake.table(QUALITY_REPORT).get(run.job_name)
-    return report.select(
-        "table_name", "check_name", "column_name", "measured", "passed", "quality_passed"
-    )
+    return lake.table(spec).get(run.job_name)
+
+
+def quality_gate(spark: SparkSession, data_dir: str, as_of: datetime = _CHECKED_AT) -> DataFrame:
+    """The gate's report on the Silver tables: every check, and whether Gold may be built."""
+    report = _gate_record(Dataset(spark, data_dir), as_of, QUALITY_REPORT)
+    return report.select(*_CHECK, "passed", "quality_passed")
+
+
+def quality_alerts(spark: SparkSession, data_dir: str, as_of: datetime = _CHECKED_AT) -> DataFrame:
+    """The gate's alert record: the failed checks, with how many checks passed and ran."""
+    alerts = _gate_record(Dataset(spark, data_dir), as_of, QUALITY_ALERTS)
+    return alerts.select(*_CHECK, "checks_passed", "checks_total")
 
 
 def _published(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -110,7 +110,9 @@ def load_silver_strictly(
     passing = [row.region for row in decided.where(F.col("outcome") == PUBLISHED).collect()]
     if passing:
         rows = plan.winners(observations(flat, responses).where(F.col("region").isin(passing)))
-        lake.table(target).overwrite_partitions(run.stamp(plan.cleaned(rows)))
+        silver = lake.table(target)
+        silver.overwrite_partitions(run.stamp(plan.cleaned(rows)))
+        silver.register()
     return decided
 
 

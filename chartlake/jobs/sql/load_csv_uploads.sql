@@ -1,23 +1,7 @@
-WITH files AS (
-    SELECT object_key, list_filter(
-        regexp_extract_all(ltrim(body, chr(65279)), '(?:"[^"]*"|[^"\n])+'),
-        lambda line: line <> chr(13)
-    ) AS lines
-    FROM csv_uploads
-    QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY uploaded_at DESC, upload_id DESC) = 1
-),
-records AS (
-    SELECT object_key, list_transform(
-        regexp_extract_all(regexp_replace(line, '\r$', '') || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-        lambda text: nullif(if(text LIKE '"%', replace(text[2:-2], '""', '"'), text), '')
-    ) AS f
-    FROM (SELECT object_key, unnest(lines[2:]) AS line FROM files)
-)
-SELECT object_key,
-    coalesce(nullif(regexp_extract(object_key, '(?:^|/)region=([^/]*)', 1), ''), 'unknown') AS region,
+SELECT object_key, region,
     f[1] AS video_id, f[2] AS trending_date, f[3] AS title, f[4] AS channel_title,
     f[5] AS category_id, f[6] AS publish_time, f[7] AS tags, f[8] AS views, f[9] AS likes,
     f[10] AS dislikes, f[11] AS comment_count, f[12] AS thumbnail_link, f[13] AS comments_disabled,
     f[14] AS ratings_disabled, f[15] AS video_error_or_removed, f[16] AS description
-FROM records
+FROM {{export_records}}
 WHERE len(f) = 16

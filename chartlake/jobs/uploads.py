@@ -12,7 +12,7 @@ from chartlake.schemas import RAW_STATISTICS, REGION_DAY, TEXT, record
 from chartlake.session import together
 from chartlake.sources.bronze_files import place_files, read_exports, read_polls
 from chartlake.sources.lake import Lake, Table, TableSpec
-from chartlake.sources.scratch import staged
+from chartlake.sources.scratch import materialize
 
 FLAT_BRONZE = TableSpec(
     "bronze", "raw_statistics", record(RAW_STATISTICS, object_key=TEXT), ("region",)
@@ -31,22 +31,35 @@ def place_uploads(uploads: DataFrame, root: str) -> None:
     place_files(first_per_key(uploads, ["object_key"], latest_first), root)
 
 
-def load_exports(root: str, lake: Lake, run: Run) -> Table:
-    """Rebuild the flat Bronze regions that have CSV files below `root`, parsing each file once.
+def sound_records(root: str, lake: Lake, run: Run) -> DataFrame:
+    """The records of the CSV files below `root`, each file being parsed once.
 
     Records with too few or too many fields are set aside together with their file's key.
     """
-    bronze, quarantine = lake.table(FLAT_BRONZE), lake.table(MALFORMED_RECORDS)
-    with staged(read_exports(lake.spark, root)) as records:
-        sound = F.isnull("malformed_record")
-        together(
-            lake.spark,
-            lambda: bronze.overwrite_partitions(records.where(sound)),
-            lambda: quarantine.put(run.job_name, records.where(~sound)),
-        )
+    records, sound = materialize(read_exports(lake.spark, root)), F.isnull("malformed_record")
+    lake.table(MALFORMED_RECORDS).put(run.job_name, records.where(~sound))
+    return records.where(sound)
+
+
+def load_exports(root: str, lake: Lake, run: Run) -> Table:
+    """Rebuild the flat Bronze regions that have CSV files below `root`."""
+    bronze = lake.table(FLAT_BRONZE)
+    bronze.overwrite_partitions(sound_records(root, lake, run))
     return bronze
 
 
+def file_outcomes(lake: Lake, run: Run) -> DataFrame:
+    """How many records of each file are `loaded`, and how many a run set aside as `malformed`."""
+    file = ["object_key", "region"]
+    loaded = lake.table(FLAT_BRONZE).read().select(*file, F.lit(True).alias("sound"))
+    refused = lake.table(MALFORMED_RECORDS).get(run.job_name).select(*file, F.lit(False))
+    return (
+        loaded.union(refused)
+        .groupBy(*file)
+        .agg(F.count_if("sound").alias("loaded"), F.count_if(~F.col("sound")).alias("malformed"))
+    )
+
+
 def folder_census(spark: SparkSession, root: str, regions: Sequence[str]) -> DataFrame:
     """Count what a folder of CSV exports and JSON polls holds for some regions, per day."""
     exports, polls = together(

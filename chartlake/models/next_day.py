@@ -44,7 +44,7 @@ def _outcome_known(cutoff: date) -> Column:
 
 
 def _fit_linear(estimator, rows: DataFrame, features: list[Column], label: Column) -> Column:
-    """Fit a linear model and return its score as a plain expression, which needs no UDF to apply."""
+    """Fit a linear model and return its score as a plain expression, which needs no UDF."""
     vector = array_to_vector(F.array(*features))
     model = estimator.fit(rows.select(vector.alias("features"), label.alias("label")))
     terms = zip(model.coefficients.toArray().tolist(), features, strict=True)

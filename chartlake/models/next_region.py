@@ -61,4 +61,5 @@ def predict_regions(stored: DataFrame, cutoff: date, picks: int = 3) -> DataFram
     )
     best = top_per_key(scores, ["starts"], [F.desc("score"), "region"], picks, "pick_rank")
     reached = F.array_contains("regions", F.col("region")).alias("reached")
-    return asked.join(materialize(best), "starts").select("video_id", "pick_rank", "region", reached)
+    picked = asked.join(materialize(best), "starts")
+    return picked.select("video_id", "pick_rank", "region", reached)

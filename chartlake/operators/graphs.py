@@ -87,8 +87,8 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     heaviest edge, which keeps two neighbours from swapping labels for ever.
     """
     links = both_ways(materialize(edges.select("a", "b", "weight")))
-    own = links.groupBy("node").agg(F.max("weight").alias("weight"), F.col("node").alias("neighbour"))
-    voters = materialize(links.unionByName(own))
+    own = links.groupBy("node").agg(F.max("weight").alias("weight"))
+    voters = materialize(links.unionByName(own.withColumn("neighbour", F.col("node"))))
     labels = own.select("node", F.col("node").alias("label"))
     winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
     for _ in range(iterations):

@@ -14,6 +14,8 @@ from chartlake.session import together
 from chartlake.sources.scratch import materialize
 
 TILE_SIZE = 128
+# As many as there are bits in a positive integer.
+_MAX_GIANTS = 31
 
 
 def pairs_in_list(rows: DataFrame, items: str) -> DataFrame:
@@ -64,16 +66,26 @@ def frequent_pairs(members: DataFrame, min_together: int, tile_size: int = TILE_
 
     `members` has one row per `owner` and `item`, and is read several times. The result has the
     items `a < b`, `together`, and each item's own number of owners, `owners_a` and `owners_b`.
-    Items with too few owners, the long tail, are dropped before any pair is formed.
+
+    Items with too few owners, the long tail, are dropped before any pair is formed. Nor are the
+    items of the few largest owners paired: they are too few to make a pair frequent on their own,
+    so each is just a bit on its items, and is counted for the pairs that the others bring up.
     """
-    support = members.groupBy("item").agg(F.count("*").alias("owners"))
+    large = members.groupBy("owner").count().where(F.col("count") > tile_size)
+    giants = large.orderBy(F.desc("count"), "owner").take(min(min_together - 1, _MAX_GIANTS))
+    bits = [F.when(F.col("owner") == row.owner, 1 << place) for place, row in enumerate(giants)]
+    giant_bit = F.coalesce(*bits, F.lit(0))
+    support = members.groupBy("item").agg(F.count("*").alias("owners"), F.bit_or(giant_bit))
     frequent = materialize(support.where(F.col("owners") >= min_together))
-    pairs = _tiled_pairs(members.join(frequent, "item", "semi"), "owner", "item", tile_size)
-    counted = pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
+    others = members.where(giant_bit == 0).join(frequent, "item", "semi")
+    counted = _tiled_pairs(others, "owner", "item", tile_size).groupBy("a", "b").count()
+    total = F.col("count") + F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
     return (
-        counted.where(F.col("together") >= min_together)
-        .join(frequent.toDF("a", "owners_a"), "a")
-        .join(frequent.toDF("b", "owners_b"), "b")
+        counted.where(F.col("count") >= min_together - len(giants))
+        .join(frequent.toDF("a", "owners_a", "giants_a"), "a")
+        .join(frequent.toDF("b", "owners_b", "giants_b"), "b")
+        .select("a", "b", total.alias("together"), "owners_a", "owners_b")
+        .where(F.col("together") >= min_together)
     )
 
 
@@ -99,7 +111,8 @@ def similar_sets(
     shareable = described.where(F.col("owners") > 1)
     ranked = with_rank(shareable, ["owner"], [F.desc("owners"), "item"], "left")
     prefixes = ranked.where(of * F.col("left") >= least * F.col("size"))
-    holders = materialize(prefixes.select("item", F.struct("owner", "size", "left").alias("holder")))
+    holder = F.struct("owner", "size", "left").alias("holder")
+    holders = materialize(prefixes.select("item", holder))
 
     both_sizes = F.col("a.size") + F.col("b.size")
     proposals = (

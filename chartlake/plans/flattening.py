@@ -1,14 +1,18 @@
 """Flattening category entries whose fields are not known beforehand."""
 
-from collections import Counter
+import json
+from collections.abc import Iterator
+from itertools import chain, count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartlake.functions.documents import with_document
 from chartlake.functions.ratios import percent
 from chartlake.operators.dedup import without_copies
-from chartlake.schemas import TEXTS, record
+from chartlake.schemas import record
 
 # The columns that the job adds to an entry's own.
 LINEAGE = ("_file_id", "_arrived_at")
@@ -16,74 +20,79 @@ LINEAGE = ("_file_id", "_arrived_at")
 MAX_COLUMNS = 10_000
 
 
-def entry_objects(files: DataFrame) -> DataFrame:
-    """Those entries of every readable file that are objects, as variants in `entry`."""
-    documents = with_document(without_copies(files, "file_id"), record(items=TEXTS))
-    texts = documents.where(F.isnotnull("document")).select(
+def entry_fields(files: DataFrame) -> DataFrame:
+    """One row per entry of every readable file, with its non-null leaves in the map `fields`.
+
+    A leaf is named by its path joined with `_`. Values become text, lists as JSON, so that a field
+    that changes its type cannot break the table. Entries that are not objects are left out.
+    """
+    documents = with_document(without_copies(files, "file_id"), record())
+    return documents.where(F.isnotnull("document")).select(
         F.col("file_id").alias("_file_id"),
         F.col("arrived_at").alias("_arrived_at"),
-        F.explode(F.coalesce("document.items", F.array("body"))).alias("text"),
+        F.explode(_flat_entries("body")).alias("fields"),
     )
-    objects = texts.where(F.col("text").rlike(r"\A\s*\{"))
-    return objects.select(*LINEAGE, F.try_parse_json("text").alias("entry"))
 
 
-def widen(entries: DataFrame) -> DataFrame:
-    """One row per entry and one column per field that any entry fills, to any depth.
+def _flat_entries(body: str) -> Column:
+    """No Spark expression descends to an unknown depth, so this step is an Arrow function.
 
-    A column is named by its path joined with `_`. Values become text, lists as JSON, so that a
-    field that changes its type cannot break the table. `entries` is read several times.
+    Its parts are nested here so that they travel to the executors by value.
     """
-    leaves = _leaves(entries)
-    found = leaves.select(F.explode("names")).distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The entries have more than {MAX_COLUMNS} different fields.")
-    taken = Counter(name.lower() for name in LINEAGE)
-    columns = []
-    for (name,) in sorted(found):
-        value = F.get("texts", (F.array_position("names", name) - 1).cast("int"))
-        # Spark takes names that differ only in case for one; the field's own stays as metadata.
-        clashes = taken[name.lower()]
-        taken[name.lower()] += 1
-        stored_as = f"{name}~{clashes}" if clashes or not name else name
-        columns.append(value.alias(stored_as, metadata={"field": name}))
-    return leaves.select(*LINEAGE, *columns)
-
-
-def _leaves(entries: DataFrame) -> DataFrame:
-    """The `names` and `texts` of each entry's non-null leaves, opening one level after another."""
-    root = F.struct(F.lit(None).cast("string").alias("name"), F.col("entry").alias("value"))
-    rows = entries.select(*LINEAGE, F.array(root).alias("fields"))
-    while not rows.where(F.exists("fields", _is_object)).isEmpty():
-        rows = rows.withColumn("fields", F.flatten(F.transform("fields", _opened)))
-    filled = F.filter("fields", lambda field: field["value"].cast("string").isNotNull())
-    return rows.withColumn("fields", filled).select(
-        *LINEAGE,
-        F.col("fields.name").alias("names"),
-        F.col("fields.value").cast("array<string>").alias("texts"),
-    )
 
+    def text(value: object) -> bytes:
+        written = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+        return written.encode("utf-8", "replace")
+
+    def leaves(entry: dict, prefix: str = "") -> Iterator[tuple[bytes, bytes]]:
+        for name, value in entry.items():
+            if isinstance(value, dict):
+                yield from leaves(value, f"{prefix}{name}_")
+            elif value is not None:
+                yield text(prefix + name), text(value)
+
+    def entries(document: dict) -> list[dict]:
+        items = document.get("items")
+        listed = items if isinstance(items, list) else [document]
+        return [dict(leaves(entry)) for entry in listed if isinstance(entry, dict)]
 
-def _is_object(field: Column) -> Column:
-    return field["value"].try_cast("map<string, variant>").isNotNull()
+    @F.arrow_udf("array<map<string, string>>")
+    def flat_entries(bodies: pa.Array) -> pa.Array:
+        flattened = [entries(json.loads(body)) for body in bodies.to_pylist()]
+        return pa.array(flattened, pa.list_(pa.map_(pa.string(), pa.string())))
 
+    return flat_entries(body)
+
+
+def widen(entries: DataFrame, stored: T.StructType) -> DataFrame:
+    """The rows of `entry_fields` with one column per field that any fills. Reads them twice.
+
+    Spark takes names that differ only in case for one, so a field whose name is taken, here or in
+    the `stored` table that the rows will join, gets a suffix. Its own name stays as metadata.
+    """
+    found = entries.select(F.explode(F.map_keys("fields"))).distinct().take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The entries have more than {MAX_COLUMNS} different fields.")
+    names, taken = _column_names(stored), {name.lower() for name in (*LINEAGE, *stored.names)}
+    columns = []
+    for (field,) in sorted(found):
+        if field not in names:
+            choices = chain([field] if field else [], (f"{field}~{number}" for number in count(1)))
+            names[field] = next(name for name in choices if name.lower() not in taken)
+            taken.add(names[field].lower())
+        columns.append(F.col("fields")[field].alias(names[field], metadata={"field": field}))
+    return entries.select(*LINEAGE, *columns)
 
-def _opened(field: Column) -> Column:
-    def child(member: Column) -> Column:
-        name = F.concat_ws("_", field["name"], member["key"])
-        return F.struct(name.alias("name"), member["value"].alias("value"))
 
-    members = F.map_entries(field["value"].try_cast("map<string, variant>"))
-    return F.coalesce(F.transform(members, child), F.array(field))
+def _column_names(wide: T.StructType) -> dict[str, str]:
+    """The column in which a widened table keeps each field."""
+    return {column.metadata["field"]: column.name for column in wide if "field" in column.metadata}
 
 
 def column_profile(wide: DataFrame) -> DataFrame:
     """Per field of a widened table: how many entries and files fill it, and from when to when."""
-    own = [field for field in wide.schema if field.name not in LINEAGE]
-    filled = [
-        F.when(F.isnotnull(_column(field.name)), field.metadata.get("field", field.name))
-        for field in own
-    ]
+    columns = _column_names(wide.schema).items()
+    filled = [F.when(F.isnotnull(_column(name)), field) for field, name in columns]
     names = F.array_compact(F.array(*filled).cast("array<string>"))
     profile = (
         wide.select(*LINEAGE, F.explode(names).alias("column_name"))

@@ -14,9 +14,9 @@ from chartlake.schemas import CATEGORY, KEY, LONG, ORIGIN, STATISTICS, TEXT, rec
 from chartlake.sources.dataset import Dataset, local_rows
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def _observations(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return obs.observations(data.raw_statistics, data.raw_responses)
+    return obs.observations(data.raw_statistics, data.raw_responses, fields)
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,9 @@ def silver_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that the two-source load would set aside, with their origin and reason."""
-    rejected = silver.rejected(silver.judge(_observations(spark, data_dir)))
-    return rejected.select(*KEY, "title", "views", *ORIGIN.names, "reason")
+    shown = ["title", "views"]
+    rejected = silver.rejected(silver.judge(_observations(spark, data_dir, shown)))
+    return rejected.select(*KEY, *shown, *ORIGIN.names, "reason")
 
 
 def silver_change_feed(
@@ -51,7 +52,9 @@ def reference_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name that Gold gives each category id; empty without a usable category table."""
     names = categories.category_names(Dataset(spark, data_dir).category_lookup)
-    return local_rows(spark, record(category_id=LONG, category_name=TEXT)) if names is None else names
+    if names is None:
+        return local_rows(spark, record(category_id=LONG, category_name=TEXT))
+    return names
 
 
 def category_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

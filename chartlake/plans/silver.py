@@ -1,4 +1,4 @@
-"""From observations to Silver: choosing one row per key, rejecting bad ones and cleaning the rest."""
+"""From observations to Silver: one row per key, with bad ones rejected and the rest cleaned."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -12,7 +12,7 @@ from chartlake.functions.text import labels_where
 from chartlake.functions.times import utc_day
 from chartlake.operators.dedup import first_per_key
 from chartlake.plans import observations as obs
-from chartlake.schemas import CLEAN_STATISTICS, COUNTS, KEY, MAX_PLAUSIBLE_VIEWS
+from chartlake.schemas import CLEAN_STATISTICS, COUNTS, KEY, MAX_PLAUSIBLE_VIEWS, TEXT
 
 INVALID_DATE = "invalid_date"
 NEGATIVE_VIEWS = "negative_views"
@@ -122,6 +122,15 @@ def with_repaired_day(quarantined: DataFrame) -> DataFrame:
     return quarantined.withColumn("trending_date", F.coalesce("trending_date", repair))
 
 
+def with_typed_day(stored: DataFrame) -> DataFrame:
+    """Accept Silver from other writers, which keep the day as text or in a second column."""
+    if "trending_date_parsed" in stored.columns:
+        return stored.withColumn("trending_date", F.col("trending_date_parsed"))
+    if stored.schema["trending_date"].dataType == TEXT:
+        return stored.withColumn("trending_date", read_any_day(F.col("trending_date")))
+    return stored
+
+
 def latest_versions(stored: DataFrame) -> DataFrame:
     """The last processed row of each key of an appended table; null is a day like any other."""
     return first_per_key(stored, KEY, [F.desc("_processed_at")])
@@ -132,6 +141,14 @@ def current_rows(stored: DataFrame) -> DataFrame:
     return latest_versions(dated(stored))
 
 
+def by_video(current: DataFrame) -> DataFrame:
+    """Bring each video's current rows together, so that all steps per video share one shuffle.
+
+    No video can be hot here: it has at most one current row per region and day.
+    """
+    return current.repartition("video_id")
+
+
 def current_counts(stored: DataFrame) -> DataFrame:
     """The key, category and counts of `current_rows`. Without text, they need no sorting."""
     latest = [F.max_by(name, "_processed_at").alias(name) for name in ("category_id", *COUNTS)]
@@ -163,10 +180,11 @@ def change_feed(stored: DataFrame, since: Column) -> DataFrame:
         )
     )
     old, new = F.col("old"), F.col("new")
-    changed = {name: old.isNotNull() & ~old[name].eqNullSafe(new[name]) for name in _WATCHED_COLUMNS}
+    existed = old.isNotNull()
+    changed = {name: existed & ~old[name].eqNullSafe(new[name]) for name in _WATCHED_COLUMNS}
     return versions.where(~old.eqNullSafe(new)).select(
         *KEY,
-        F.when(old.isNull(), "insert").otherwise("update").alias("change_type"),
+        F.when(existed, "update").otherwise("insert").alias("change_type"),
         labels_where(changed).alias("changed_columns"),
         old["views"].alias("old_views"),
         new["views"].alias("new_views"),

@@ -148,7 +148,7 @@ def reconcile_sources(flat: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def late_arrivals(flat: DataFrame, responses: DataFrame) -> DataFrame:
-    """How many keys first arrive each number of days after their chart day, and the running share."""
+    """The keys that first arrive each number of days after their chart day, and their share."""
     first_arrivals = (
         dated(identified(obs.observations(flat, responses, [])))
         .groupBy("source", *KEY)

@@ -159,8 +159,9 @@ def _measure(table: CheckedTable, limits: Thresholds) -> dict[str, int | None]:
     for name in set(table.critical_columns) & set(rows.columns):
         measures[f"nulls in {name}"] = F.count_if(is_missing(rows, name))
     if table.ranged_column in rows.columns:
-        measures["negative"] = F.count_if(F.col(table.ranged_column) < 0)
-        measures["extreme"] = F.count_if(F.col(table.ranged_column) > limits.max_views)
+        number = F.when(~is_missing(rows, table.ranged_column), F.col(table.ranged_column))
+        measures["negative"] = F.count_if(number < 0)
+        measures["extreme"] = F.count_if(number > limits.max_views)
     if name := next((name for name in _TIME_COLUMNS if name in rows.columns), None):
         given = F.col(name)
         is_text = rows.schema[name].dataType == TEXT

@@ -1,7 +1,8 @@
-"""Starting a Spark session and running independent Spark actions side by side."""
+"""Starting a Spark session and keeping its executors busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,10 +13,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A small write to many folders waits on each file, so it should not shrink to one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def start_session(
@@ -34,3 +34,20 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, keep Spark from merging a shuffle of little data into one task.
+
+    This is for work whose cost does not follow its bytes, such as writing to many folders. It has
+    no effect on large data, or in a session that has its own value for the smallest task.
+    """
+    if spark.conf.get(_SMALLEST_TASK, None):
+        yield
+        return
+    spark.conf.set(_SMALLEST_TASK, "2k")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SMALLEST_TASK)

@@ -4,15 +4,16 @@ One folder may mix formats and depths, which Spark's partition discovery rejects
 would turn hour `08` into 8. The readers take these values from each file's path as text instead.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.functions import paths
 from chartlake.functions.documents import STANDARD_JSON
 from chartlake.functions.parsing import read_instant
-from chartlake.functions.paths import decode_path, file_name_for, folder_value, region_of
 from chartlake.schemas import LONG, TEXT, TIME, record
 from chartlake.sources.filesystem import Folder
 
@@ -28,6 +29,8 @@ _EXPORT_DIALECT = {
     "lineSep": "\n",
     "columnPruning": "false",
     "columnNameOfCorruptRecord": "malformed_record",
+    # A parser is made per file, and its default buffer is larger than most exports.
+    "inputBufferSize": "65536",
 }
 
 
@@ -39,7 +42,7 @@ def place_files(objects: DataFrame, root: str) -> None:
     """
     target = Folder(objects.sparkSession, root)
     target.create()
-    root_uri = target.uri()
+    root_uri = re.sub(r"\As3a:", "s3:", target.uri())
 
     def write_batches(batches):
         import uuid
@@ -57,7 +60,7 @@ def place_files(objects: DataFrame, root: str) -> None:
                 system.move(partial, f"{folder}/{file_name}")
         return iter(())
 
-    files = objects.select(file_name_for(F.col("object_key")).alias("name"), "body")
+    files = objects.select(paths.file_name_for(F.col("object_key")).alias("name"), "body")
     files.mapInArrow(write_batches, "name string").write.save(format="noop", mode="append")
 
 
@@ -103,14 +106,14 @@ def read_polls(
     reader = spark.read.format("json").schema(_POLL_DOCUMENT)
     reader = reader.options(multiLine=indented, **STANDARD_JSON)
     documents = _scan(spark, reader, root, regions, _file_path().rlike(_POLL_FILE))
-    key = F.col("object_key")
+    file_name = F.col("file_name")
     run_at = read_instant(F.col("ingest_meta.ingestion_timestamp"))
-    run_id = F.coalesce("ingest_meta.ingestion_id", key)
+    run_id = F.coalesce("ingest_meta.ingestion_id", file_name)
     return documents.withColumns(
         {
             "response_id": F.coalesce("response_id", F.xxhash64("region", run_id)),
-            "poll_date": folder_value(key, "date"),
-            "poll_hour": folder_value(key, "hour"),
+            "poll_date": paths.stored_folder_value(file_name, "date"),
+            "poll_hour": paths.stored_folder_value(file_name, "hour"),
             "polled_at": F.coalesce("polled_at", run_at, "modified_at"),
             "arrived_at": F.coalesce("arrived_at", "modified_at"),
         }
@@ -139,23 +142,24 @@ def _scan(
     regions: Sequence[str] | None,
     wanted: Column,
 ) -> DataFrame:
-    """Read the wanted files of some regions, adding `object_key`, `region` and `modified_at`.
+    """Read the wanted files of some regions, adding what each file's path and time tell.
 
     Conditions on the path are applied to the file listing, so other files are never opened.
     """
     folder = Folder(spark, root)
     root_part = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{folder.depth()}}}/"
-    stored_name = decode_path(F.regexp_replace(_file_path(), root_part, ""))
-    key = decode_path(stored_name)
+    file_name = paths.decode_path(F.regexp_replace(_file_path(), root_part, ""))
+    region = F.coalesce(paths.stored_folder_value(file_name, "region"), F.lit(paths.UNKNOWN_REGION))
     locations = [root]
     if regions is not None:
-        wanted &= region_of(key).isin(*regions)
+        wanted &= region.isin(*regions)
         locations = [path for path in folder.matching("[^._]*") if _may_hold(path, regions)]
     rows = reader.option("recursiveFileLookup", "true").load(locations or [root])
     return rows.where(wanted).select(
         "*",
-        key.alias("object_key"),
-        region_of(key).alias("region"),
+        file_name.alias("file_name"),
+        paths.key_for(file_name).alias("object_key"),
+        region.alias("region"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
 

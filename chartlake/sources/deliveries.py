@@ -2,12 +2,16 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartlake.session import together
+from chartlake.sources.scratch import OwnFolder
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -28,7 +32,7 @@ def split_by_time(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> Itera
 def file_stream(
     spark: SparkSession, folder: str, schema: T.StructType, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream.
+    """The Parquet files that appear in a folder, or in the folders of a pattern, as a stream.
 
     `bytes_per_batch` cuts a backlog into several batches. Files are taken however old they are.
     """
@@ -43,8 +47,17 @@ def deliver(
 ) -> Iterator[DataFrame]:
     """Add rows to a folder delivery by delivery, yielding the folder's stream after each.
 
-    The deliveries are divided at `cuts`, or into three even parts.
+    The deliveries are divided at `cuts`, or into three even parts. They are packed side by side
+    next to the folder, and then moved in one at a time.
     """
-    for part in split_by_time(rows, time, even_cuts(rows, time, 3) if cuts is None else cuts):
-        part.write.parquet(folder, mode="append")
-        yield file_stream(rows.sparkSession, folder, rows.schema)
+    spark = rows.sparkSession
+
+    def pack(part: DataFrame) -> OwnFolder:
+        parcel = OwnFolder(spark, f"{folder}-waiting")
+        part.write.parquet(parcel.location)
+        return parcel
+
+    parts = split_by_time(rows, time, even_cuts(rows, time, 3) if cuts is None else cuts)
+    for parcel in together(spark, *[partial(pack, part) for part in parts]):
+        parcel.move_into(folder)
+        yield file_stream(spark, f"{folder}/*", rows.schema)

@@ -1,5 +1,7 @@
 """Listings and small control files, on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,18 +9,23 @@ class Folder:
     """A folder addressed by a path or URI. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
-        self._path = self._hadoop_path(location)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path = self._hadoop.Path(location)
+        self._system = self._path.getFileSystem(self._settings)
 
     def _child(self, name: str):
-        return self._hadoop_path(self._path, name)
+        return self._hadoop.Path(self._path, name)
 
     def uri(self) -> str:
         """The folder's absolute location, with its scheme."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def is_at(self, location: str) -> bool:
+        """Whether an absolute location is this folder's, however either is spelled."""
+        return self._system.makeQualified(self._path).equals(self._hadoop.Path(location))
+
     def depth(self) -> int:
         """The number of segments in the folder's absolute path."""
         return self._system.makeQualified(self._path).depth()
@@ -48,9 +55,13 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create or replace a small file in the folder."""
-        stream = self._system.create(self._child(name), True)
+        """Create or replace a small file in the folder. It is never seen half written."""
+        draft = self._child(f".{name}.{uuid.uuid4().hex}")
+        stream = self._system.create(draft)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        self._hadoop.FileUtil.rename(self._system, draft, self._child(name), options)

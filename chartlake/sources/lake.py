@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartlake.functions.paths import NO_VALUE
 from chartlake.schemas import TEXT
+from chartlake.session import small_tasks
 from chartlake.sources.dataset import local_rows
 from chartlake.sources.filesystem import Folder
 from chartlake.sources.scratch import OwnFolder, shared_folder
@@ -23,8 +25,7 @@ from chartlake.sources.scratch import OwnFolder, shared_folder
 # The values of a partition's columns, as text. Null is empty text.
 Partition = tuple[str, ...]
 
-# How Spark names partition folders: the stand-in for null and empty values, and what it escapes.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# What Spark escapes in the names of partition folders.
 _ESCAPED_IN_FOLDERS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 # Describes the rewrite that is being published, and is empty otherwise.
 _PENDING = "_pending"
@@ -168,7 +169,7 @@ class Table:
         root = unquote(self._lake.folder().uri())
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(root)}")
         if self.spark.catalog.tableExists(name):
-            self._require_location(location)
+            self._require_location()
         else:
             self.spark.sql(
                 f"CREATE TABLE {name} ({self.spec.schema.toDDL()}) USING {self.spec.file_format}"
@@ -178,19 +179,19 @@ class Table:
         if self.folder.matching("*=*"):
             self.spark.catalog.recoverPartitions(name)
 
-    def _require_location(self, location: str) -> None:
+    def _require_location(self) -> None:
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.catalog_name}")
         listed = details.where(F.col("col_name") == "Location").first()["data_type"]
-        if location not in (listed, unquote(listed)):
+        if not any(map(self.folder.is_at, (listed, unquote(listed)))):
             raise ValueError(f"{self.catalog_name} already names the table at {listed}.")
 
     def _publish(self, rows: DataFrame) -> None:
         # Rebalancing merges small partitions into few tasks and splits a hot one over many.
         columns = self.spec.partition_by
         writer = rows.to(self.spec.schema).hint("rebalance", *columns).write.partitionBy(*columns)
-        writer.option("partitionOverwriteMode", "dynamic").save(
-            self.path, self.spec.file_format, "overwrite"
-        )
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        with small_tasks(rows.sparkSession):
+            writer.save(self.path, self.spec.file_format, "overwrite")
 
     def _fill_folder(self, leading: Partition, rows: DataFrame) -> None:
         """Replace the content of the folder for some values of the leading partition columns."""
@@ -238,12 +239,12 @@ class Table:
 
 def _folder_name(column: str, value: str) -> str:
     escaped = re.sub(_ESCAPED_IN_FOLDERS, lambda sign: f"%{ord(sign[0]):02X}", value)
-    return f"{column}={escaped or _NO_VALUE}"
+    return f"{column}={escaped or NO_VALUE}"
 
 
 def _folder_value(segment: str) -> str:
     value = segment.partition("=")[2]
-    return "" if value == _NO_VALUE else unquote(value)
+    return "" if value == NO_VALUE else unquote(value)
 
 
 def _quoted(identifier: str) -> str:

@@ -29,6 +29,13 @@ class OwnFolder(Folder):
         rows.write.parquet(self.location)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.location)
 
+    def move_into(self, parent: str) -> None:
+        """Make the folder, with all it holds, appear inside another parent at once."""
+        target = self._hadoop.Path(parent, self.name)
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._path, target):
+            raise OSError(f"Could not move {self.location} into {parent}.")
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._path, True)
@@ -48,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     return _local_folder()
 

@@ -201,8 +201,8 @@ def follow_trending_now(responses: DataFrame, lake: Lake) -> Table:
         clocks = _advance_clocks(table, polled)
         if not clocks:
             return
-        clock = F.map_from_arrays(F.lit(list(clocks)), F.lit(list(clocks.values())))[F.col("region")]
-        is_recent = clock - F.unix_micros("last_seen") < MICROS_PER_DAY
+        clock = F.map_from_arrays(F.lit(list(clocks)), F.lit(list(clocks.values())))
+        is_recent = clock[F.col("region")] - F.unix_micros("last_seen") < MICROS_PER_DAY
         touched = [(region,) for region in clocks]
         kept = table.read_partitions(touched).where(is_recent)
         seen = listed_items(polled.where(is_recent)).where(F.isnotnull("video_id"))

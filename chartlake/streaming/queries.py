@@ -46,11 +46,11 @@ def bookmarked_silver_append(
 ) -> DataFrame:
     """What scheduled runs append: one at each run time, one for the rest, and an idle one."""
     lake = Lake.fresh(spark)
-    deliveries = _bronze_deliveries(Dataset(spark, data_dir), lake, run_times)
-    for run_no, streams in enumerate(deliveries, 1):
-        silver.append_unseen(*streams, lake, run_no)
-    table = silver.append_unseen(*streams, lake, run_no + 1)
-    return table.read().select("run_no", *KEY, "channel_title", *COUNTS, "engagement_rate")
+    for flat, responses in _bronze_deliveries(Dataset(spark, data_dir), lake, run_times):
+        silver.append_unseen(flat, responses, lake)
+    table = silver.append_unseen(flat, responses, lake)
+    run_no = (F.col("batch") + 1).cast("int").alias("run_no")
+    return table.read().select(run_no, *KEY, "channel_title", *COUNTS, "engagement_rate")
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,17 +9,14 @@ from chartlake.jobs.silver import QUARANTINE, SILVER
 from chartlake.operators.merge import merge_into
 from chartlake.plans import silver as plan
 from chartlake.plans.observations import observations
-from chartlake.schemas import INT, KEY, LONG, ORIGIN, record
+from chartlake.schemas import KEY, LONG, ORIGIN, record
 from chartlake.session import together
 from chartlake.sources.lake import Lake, Table, TableSpec
 from chartlake.sources.scratch import staged
 from chartlake.streaming.batches import drain
 
 APPENDED = TableSpec(
-    "silver",
-    "appended_statistics",
-    record(SILVER.schema, run_no=INT, batch=LONG),
-    ("region", "batch"),
+    "silver", "appended_statistics", record(SILVER.schema, batch=LONG), ("region", "batch")
 )
 # Rows keep their origin, so that a later observation can be ranked against them.
 BEST_OBSERVATIONS = TableSpec(
@@ -27,17 +24,17 @@ BEST_OBSERVATIONS = TableSpec(
 )
 
 
-def append_unseen(flat: DataFrame, responses: DataFrame, lake: Lake, run_no: int) -> Table:
+def append_unseen(flat: DataFrame, responses: DataFrame, lake: Lake) -> Table:
     """Clean the files of both streams that no earlier run has read, and append the result.
 
-    Each batch owns one folder per region, so a batch that is repeated appends its rows once.
+    Each batch, numbered from 0, owns one folder per region, so a batch that is repeated appends
+    its rows once. A run is one batch unless its streams limit their size.
     """
     table, run = lake.table(APPENDED), Run(APPENDED.name)
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        numbers = {"run_no": F.lit(run_no), "batch": F.lit(batch_no)}
         with staged(plan.judge(batch)) as judged:
-            rows = run.stamp(plan.accepted(judged)).withColumns(numbers)
+            rows = run.stamp(plan.accepted(judged)).withColumn("batch", F.lit(batch_no))
             together(
                 lake.spark,
                 lambda: table.overwrite_partitions(rows),
@@ -48,7 +45,7 @@ def append_unseen(flat: DataFrame, responses: DataFrame, lake: Lake, run_no: int
     return table
 
 
-def merge_unseen(flat: DataFrame, responses: DataFrame, lake: Lake) -> None:
+def merge_unseen(flat: DataFrame, responses: DataFrame, lake: Lake) -> Table:
     """Merge both streams into the table of each key's best observation so far."""
     table, run = lake.table(BEST_OBSERVATIONS), Run(BEST_OBSERVATIONS.name)
 
@@ -62,6 +59,7 @@ def merge_unseen(flat: DataFrame, responses: DataFrame, lake: Lake) -> None:
             )
 
     drain(observations(flat, responses), lake, run.job_name, merge)
+    return table
 
 
 def merged_silver(lake: Lake) -> DataFrame:

@@ -7,6 +7,7 @@ Values come from small pools, so that keys collide and times tie all over the ta
 import json
 import random
 from datetime import UTC, date, datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -35,7 +36,8 @@ NUMBERS += ["100000", "999999", "1000000", "120000000", "50000000001", "92233720
 FLAGS = [None, "", "True", " no ", "Y", "0", "?", "\ttrue", "yes!"]
 FLAT_DAYS = ["24.29.02", "24.01.03", "24.02.03", "24.19.04", "24.20.04"] * 3
 FLAT_DAYS += [None, "", "24.31.04", "24.3.4", " 24.19.04", "2024-04-19", " 2024-04-20 ", "2024-4-2"]
-POLL_DAYS = ["2024-04-19", "2024-04-20", "2024-03-01"] * 3 + ["2024-04-31", "latest", "", "24.19.04"]
+POLL_DAYS = ["2024-04-19", "2024-04-20", "2024-03-01"] * 3
+POLL_DAYS += ["2024-04-31", "latest", "", "24.19.04"]
 INSTANTS = [None, "unknown", "2024-02-25T23:59:59Z", "2024-03-20T00:00:00.123456789+00:00"]
 INSTANTS += ["2024-02-30T00:00:00Z", "2024-02-26T24:00:00Z", "2024-02-26T01:00:00+01:00"]
 INSTANTS += ["2024-02-26 01:00:00Z", "2024-02-26T00:30:00.5Z"]
@@ -114,7 +116,7 @@ class _Maker(random.Random):
             "publishedAt": self.choice(INSTANTS),
             "description": self.choice(DESCRIPTIONS),
             "tags": self.sometimes(self.choices([None, *TAGS], k=self.randrange(4))),
-            "thumbnails": self.sometimes({"default": self.sometimes({"url": "https://img.example"})}),
+            "thumbnails": self.sometimes({"default": self.sometimes({"url": "picture"})}),
         }
         counts = {name: self.choice(NUMBERS) for name in ("viewCount", "likeCount", "commentCount")}
         parts = {"snippet": self.sometimes(snippet), "statistics": self.sometimes(counts)}
@@ -152,8 +154,8 @@ class _Maker(random.Random):
         return self.choice([entry] * 12 + [None, 3, "text", [entry], entry | {"snippet": "text"}])
 
     def call(self, number: int) -> dict:
-        offsets = [timedelta(0), timedelta(microseconds=5), timedelta(minutes=7), timedelta(hours=24)]
-        run_at = datetime(2024, 5, 1, 23, 50, tzinfo=UTC) + self.choice(offsets)
+        offset = timedelta(seconds=self.choice([0, 0.000005, 420, 86_400]))
+        run_at = datetime(2024, 5, 1, 23, 50, tzinfo=UTC) + offset
         kind = self.choice(["trending", "categories"])
         wait = timedelta(seconds=self.choice([0, 590, 600, 620, 620.000001, 650]))
         return {
@@ -177,15 +179,17 @@ class _Maker(random.Random):
 
     def upload(self, number: int) -> dict:
         folders = ["statistics/region=us/", "statistics/region=gb/deep/", "statistics/region=US/"]
-        folders += ["statistics/region=/", "statistics/old/region=ca/", "other/region=us/", "", "../"]
+        folders += ["statistics/region=/", "statistics/old/region=ca/", "other/region=us/"]
+        folders += ["", "../", "/region=in//"]
         names = ["a.csv", "a b+c.CSV", "%41%.csv", "_é:[1]*.csv", ".hidden"]
-        lines = [",".join(schemas.FLAT_COLUMNS), *(self.csv_line() for _ in range(self.randrange(9)))]
+        lines = [",".join(schemas.FLAT_COLUMNS)]
+        lines += [self.csv_line() for _ in range(self.randrange(9))]
         text = "".join(line + self.choice(["\n", "\r\n"]) for line in lines)
         return {
             "upload_id": number,
             "object_key": self.choice(folders) + self.choice(names),
             "uploaded_at": datetime(2024, 5, self.choice([1, 2]), tzinfo=UTC),
-            "body": self.choice(["", "﻿"]) + self.choice([text, text.rstrip("\r\n")]),
+            "body": self.choice(["", "\ufeff"]) + self.choice([text, text.rstrip("\r\n")]),
         }
 
     def category_file(self, number: int) -> dict:
@@ -198,27 +202,29 @@ class _Maker(random.Random):
             "body": self.body(self.category_entry),
         }
 
+    def stored_row(self) -> dict:
+        number = self.choice([self.randrange(6), self.randrange(60)])
+        early, late = self.randrange(12), self.randrange(16, 30)
+        days = late + 2 if number >= 50 else self.choice([early, late])
+        own_channel = f"c{(number + self.randrange(2)) // 3 * 2 + (number % 9 == 0)}"
+        month_and_day = self.choice([(1, 5), (2, 1), (3, 1), (3, 9)])
+        return self.flat_fields() | {
+            "video_id": self.choice(VIDEOS[1:]) if number < 6 else f"v{number}",
+            "region": self.choice(REGIONS),
+            "trending_date": self.sometimes(date(2024, 2, 22) + timedelta(days=days)),
+            "channel_title": self.choice(CHANNELS) if number < 6 else self.sometimes(own_channel),
+            "category_id": self.choice([None, 1, 1, 1, 2, 3, 77]),
+            "views": self.choice([-5, 0, 5, 5, 1000, 3**15, 50_000_000_000, 50_000_000_001]),
+            **{name: self.choice([-1, 0, 3, 70, 3**21]) for name in schemas.COUNTS[1:]},
+            **{name: self.choice([None, True, False]) for name in schemas.FLAGS},
+            "_processed_at": datetime(2024, *month_and_day, tzinfo=UTC),
+            "_job_name": "earlier_run",
+        }
+
     def stored_rows(self, count: int) -> list[dict]:
-        rows = {}
-        for _ in range(count):
-            number = self.choice([self.randrange(6), self.randrange(60)])
-            days = self.choice([self.randrange(12), self.randrange(16, 30)])
-            key = {
-                "video_id": self.choice(VIDEOS[1:]) if number < 6 else f"v{number}",
-                "region": self.choice(REGIONS),
-                "trending_date": self.sometimes(date(2024, 2, 22) + timedelta(days=days)),
-                "_processed_at": datetime(2024, *self.choice([(1, 5), (2, 1), (3, 1), (3, 9)]), tzinfo=UTC),
-            }
-            own_channel = f"c{(number + self.randrange(2)) // 3 * 2 + (number % 9 == 0)}"
-            rows[tuple(key.values())] = self.flat_fields() | key | {
-                "channel_title": self.choice(CHANNELS) if number < 6 else self.sometimes(own_channel),
-                "category_id": self.choice([None, 1, 1, 1, 2, 3, 77]),
-                "views": self.choice([-5, 0, 5, 5, 1000, 3**15, 50_000_000_000, 50_000_000_001]),
-                **{name: self.choice([-1, 0, 3, 70, 3**21]) for name in schemas.COUNTS[1:]},
-                **{name: self.choice([None, True, False]) for name in schemas.FLAGS},
-                "_job_name": "earlier_run",
-            }
-        return list(rows.values())
+        version = itemgetter(*schemas.KEY, "_processed_at")
+        rows = [self.stored_row() for _ in range(count)]
+        return list({version(row): row for row in rows}.values())
 
     def stored_category(self) -> dict:
         return {
