@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake.analytics.videos import chart_days
 from chartlake.functions.ratios import percent, ratio
-from chartlake.functions.times import MICROS_PER_HOUR, utc_day
+from chartlake.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, period_start
 from chartlake.operators.dedup import top_per_key
 from chartlake.operators.sequences import with_previous
 from chartlake.plans.categories import with_category_name
@@ -64,7 +64,7 @@ def position_moves(responses: DataFrame) -> DataFrame:
         key=["video_id", "region"],
         order=["polled_at", "response_id"],
         values=["polled_at", "position", "views"],
-        period=utc_day("polled_at"),
+        period=period_start(F.unix_micros("polled_at"), MICROS_PER_MINUTE),
     )
     hours = (F.unix_micros("polled_at") - F.unix_micros("previous.polled_at")) / MICROS_PER_HOUR
     gained = F.col("views").cast("decimal(20)") - F.col("previous.views")

@@ -22,6 +22,8 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 1_000
 # With this many counters a tag's count is off by at most 0.035 percent of all uses.
 _TAG_COUNTERS = 10_000
+# How many tasks share the first merging of a region's tag sketches.
+_MERGES = 256
 
 
 def daily_reach(stored: DataFrame) -> DataFrame:
@@ -66,13 +68,21 @@ def view_quantiles(stored: DataFrame) -> DataFrame:
 
 
 def heavy_tags(stored: DataFrame, min_share: float = 0.0015) -> DataFrame:
-    """The tags whose estimated count reaches a share of all tag uses in their region."""
-    most = min(int(2 / min_share), _TAG_COUNTERS)
-    frequent = F.call_function("approx_top_k", F.col("tag"), F.lit(most), F.lit(_TAG_COUNTERS))
+    """The tags whose estimated count reaches a share of all tag uses in their region.
+
+    Every scan task makes a sketch per region. They are merged in two steps, so that no single task
+    has to merge all those of a region.
+    """
+    counters, sketch = F.lit(_TAG_COUNTERS), F.col("sketch")
+    summary = F.call_function("approx_top_k_accumulate", F.col("tag"), counters)
+    merged = F.call_function("approx_top_k_combine", sketch, counters)
+    frequent = F.call_function("approx_top_k_estimate", sketch, counters)
     return (
-        per_tag(stored.select("region", "tags"))
+        per_tag(stored.select("region", "tags", (F.spark_partition_id() % _MERGES).alias("merge")))
+        .groupBy("region", "merge")
+        .agg(summary.alias("sketch"), F.count("*").alias("uses"))
         .groupBy("region")
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_uses"))
-        .select("region", F.inline("frequent").alias("tag", "estimated_uses"), "total_uses")
+        .agg(merged.alias("sketch"), F.sum("uses").alias("total_uses"))
+        .select("region", F.inline(frequent).alias("tag", "estimated_uses"), "total_uses")
         .where(F.col("estimated_uses") >= min_share * F.col("total_uses"))
     )

@@ -8,7 +8,7 @@ from chartlake.jobs.run import Run
 from chartlake.plans import categories as plan
 from chartlake.plans.flattening import entry_fields, widen
 from chartlake.schemas import INT, LONG, STORED_CATEGORIES, TEXT, TEXTS, TIME, record
-from chartlake.session import together
+from chartlake.session import small_tasks, together
 from chartlake.sources.dataset import local_rows
 from chartlake.sources.lake import Lake, Table, TableSpec
 from chartlake.sources.scratch import staged
@@ -94,7 +94,7 @@ def append_flattened(files: DataFrame, lake: Lake, load_no: int) -> None:
 
     Each load stores just its own columns. Repeating a load number replaces that load.
     """
-    with staged(entry_fields(files)) as entries:
+    with small_tasks(files.sparkSession), staged(entry_fields(files)) as entries:
         wide = widen(entries, read_flattened(lake).schema)
         wide.write.parquet(lake.path(*_FLATTENED, f"_load={load_no}"), mode="overwrite")
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.times import MICROS_PER_SECOND, period_start
+from chartlake.functions.times import MICROS_PER_MINUTE, period_start
 
-_TIMELINE_PERIOD = 600 * MICROS_PER_SECOND
+_TIMELINE_PERIOD = 10 * MICROS_PER_MINUTE
 
 
 def join_groups(
@@ -39,10 +39,11 @@ def match_as_of(
     marked = events.select(*key, time, value.alias("match"), priority.alias("_priority"))
     asked = moments.select(*key, time, F.lit(True).alias("_asked"))
     micros = -F.unix_micros(time) if forward else F.unix_micros(time)
+    is_asked = F.max("_asked").alias("_asked")
     timeline = (
         marked.unionByName(asked, allowMissingColumns=True)
         .groupBy(*key, time)
-        .agg(F.max_by("match", "_priority").alias("match"), F.max("_asked").alias("_asked"))
+        .agg(F.max_by("match", "_priority").alias("match"), is_asked)
         .withColumns({"_at": micros, "_period": period_start(micros, _TIMELINE_PERIOD)})
     )
     latest = F.last("match", ignorenulls=True)
@@ -50,8 +51,10 @@ def match_as_of(
     earlier_periods = earlier_periods.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         timeline.groupBy(*key, "_period")
-        .agg(F.max_by("match", F.when(F.isnotnull("match"), F.col("_at"))).alias("match"))
-        .select(*key, "_period", latest.over(earlier_periods).alias("_carried"))
+        .agg(F.max_by("match", F.when(F.isnotnull("match"), F.col("_at"))).alias("match"), is_asked)
+        .withColumn("_carried", latest.over(earlier_periods))
+        .where("_asked")
+        .select(*key, "_period", "_carried")
     )
     same_period = Window.partitionBy(*key, "_period").orderBy("_at")
     return (

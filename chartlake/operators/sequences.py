@@ -13,7 +13,7 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`: a struct of `values` from the key's preceding row, null on its first.
 
-    `period` must never fall along the order; the day of a timestamp will do. Rows find their
+    `period` must never fall along the order; the minute of a timestamp will do. Rows find their
     predecessor inside their period, and only each period's first and last row meet along the whole
     key, so a key with a long, dense history is spread over many tasks.
     """

@@ -10,7 +10,7 @@ from chartlake.functions.documents import STANDARD_JSON, list_length, with_docum
 from chartlake.functions.parsing import read_integer
 from chartlake.functions.paths import decode_notice_key, region_of
 from chartlake.functions.text import labels_where
-from chartlake.functions.times import utc_day
+from chartlake.functions.times import MICROS_PER_HOUR, period_start
 from chartlake.operators.dedup import first_per_key, without_copies
 from chartlake.operators.sequences import as_versions, collapse_runs
 from chartlake.schemas import CATEGORY_ENTRY, TEXTS, record
@@ -103,16 +103,17 @@ def last_per_id(file_entries: DataFrame, id_column: str = "id") -> DataFrame:
 def title_history(files: DataFrame) -> DataFrame:
     """The successive titles of each category in each region, and how many files confirmed each.
 
-    Runs of equal titles are collapsed day by day first, so only changes and one row per day are
+    Runs of equal titles are collapsed hour by hour first, so only changes and one row per hour are
     ordered along a category's whole history.
     """
     key, order = ["region", "id"], ["arrived_at", "file_id"]
     listed = entries(parse_files(files).where("is_list")).dropna(subset=["id", "snippet_title"])
+    hour = period_start(F.unix_micros("arrived_at"), MICROS_PER_HOUR).alias("hour")
     titles = last_per_id(listed).select(
-        *key, *order, F.col("snippet_title").alias("title"), F.lit(1).alias("files")
+        *key, *order, hour, F.col("snippet_title").alias("title"), F.lit(1).alias("files")
     )
-    daily = collapse_runs(titles, [*key, utc_day("arrived_at")], order, ["title"], "files")
-    versions = as_versions(collapse_runs(daily, key, order, ["title"], "files"), key, order)
+    hourly = collapse_runs(titles, [*key, "hour"], order, ["title"], "files")
+    versions = as_versions(collapse_runs(hourly, key, order, ["title"], "files"), key, order)
     return versions.select(*key, "version_no", "title", "valid_from", "valid_to", "files")
 
 

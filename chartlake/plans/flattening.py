@@ -1,10 +1,12 @@
 """Flattening category entries whose fields are not known beforehand."""
 
 import json
+import sys
 from collections.abc import Iterator
 from itertools import chain, count
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,9 @@ LINEAGE = ("_file_id", "_arrived_at")
 # More fields than this means that data is used as field names, which no table can follow.
 MAX_COLUMNS = 10_000
 
+# The executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def entry_fields(files: DataFrame) -> DataFrame:
     """One row per entry of every readable file, with its non-null leaves in the map `fields`.
@@ -27,41 +32,30 @@ def entry_fields(files: DataFrame) -> DataFrame:
     that changes its type cannot break the table. Entries that are not objects are left out.
     """
     documents = with_document(without_copies(files, "file_id"), record())
+    flat_entries = F.arrow_udf(_flat_entries, "array<map<string, string>>")
     return documents.where(F.isnotnull("document")).select(
         F.col("file_id").alias("_file_id"),
         F.col("arrived_at").alias("_arrived_at"),
-        F.explode(_flat_entries("body")).alias("fields"),
+        F.explode(flat_entries("body")).alias("fields"),
     )
 
 
-def _flat_entries(body: str) -> Column:
-    """No Spark expression descends to an unknown depth, so this step is an Arrow function.
-
-    Its parts are nested here so that they travel to the executors by value.
-    """
-
-    def text(value: object) -> bytes:
-        written = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
-        return written.encode("utf-8", "replace")
-
-    def leaves(entry: dict, prefix: str = "") -> Iterator[tuple[bytes, bytes]]:
-        for name, value in entry.items():
-            if isinstance(value, dict):
-                yield from leaves(value, f"{prefix}{name}_")
-            elif value is not None:
-                yield text(prefix + name), text(value)
-
-    def entries(document: dict) -> list[dict]:
-        items = document.get("items")
-        listed = items if isinstance(items, list) else [document]
-        return [dict(leaves(entry)) for entry in listed if isinstance(entry, dict)]
+def _flat_entries(bodies: pa.Array) -> pa.Array:
+    """This step is in Python because no Spark expression descends to an unknown depth."""
+    flattened = []
+    for document in map(json.loads, bodies.to_pylist()):
+        listed = document["items"] if isinstance(document.get("items"), list) else [document]
+        flattened.append([dict(_leaves(entry)) for entry in listed if isinstance(entry, dict)])
+    return pa.array(flattened, pa.list_(pa.map_(pa.string(), pa.string())))
 
-    @F.arrow_udf("array<map<string, string>>")
-    def flat_entries(bodies: pa.Array) -> pa.Array:
-        flattened = [entries(json.loads(body)) for body in bodies.to_pylist()]
-        return pa.array(flattened, pa.list_(pa.map_(pa.string(), pa.string())))
 
-    return flat_entries(body)
+def _leaves(entry: dict, prefix: str = "") -> Iterator[tuple[bytes, bytes]]:
+    for name, value in entry.items():
+        if isinstance(value, dict):
+            yield from _leaves(value, f"{prefix}{name}_")
+        elif value is not None:
+            text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+            yield (prefix + name).encode(errors="replace"), text.encode(errors="replace")
 
 
 def widen(entries: DataFrame, stored: T.StructType) -> DataFrame:

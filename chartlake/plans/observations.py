@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartlake.functions.parsing import (
     clean_region,
@@ -13,7 +14,7 @@ from chartlake.functions.parsing import (
     read_iso_day,
 )
 from chartlake.operators.dedup import without_copies
-from chartlake.schemas import COUNTS, FLAGS
+from chartlake.schemas import COUNTS, FLAGS, RAW_RESPONSES, narrowed
 
 FLAT = "flat"
 NESTED = "nested"
@@ -139,6 +140,12 @@ def polls(responses: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     return responses.select("response_id", clean_region().alias("region"), "polled_at", chart)
 
 
+def poll_schema(fields: Sequence[str] = ()) -> T.StructType:
+    """What `polls` needs of a response: all that a reader has to declare."""
+    leaves = [f"items.{ITEM_FIELDS[name]}" for name in ("video_id", *fields)]
+    return narrowed(RAW_RESPONSES, ["response_id", "region", "polled_at", "arrived_at", *leaves])
+
+
 def listed_items(polled: DataFrame) -> DataFrame:
     """Every element of the charts of `polls`, typed."""
     return typed(polled.select("*", F.inline("chart")).drop("chart"))

@@ -9,6 +9,7 @@ from chartlake.functions.text import labels_where
 from chartlake.plans.silver import dated
 from chartlake.quality.gate import DEFAULT_THRESHOLDS, Thresholds
 from chartlake.schemas import COUNTS, KEY, REGION_DAY
+from chartlake.sources.scratch import materialize
 
 _BASELINE_DAYS = 7
 
@@ -77,8 +78,8 @@ def lookup_coverage(stored: DataFrame, categories: DataFrame) -> DataFrame:
 
 def volume_anomalies(stored: DataFrame) -> DataFrame:
     """Every calendar day's row count per region against the median of the week before it."""
-    volumes = dated(stored).groupBy(*REGION_DAY).agg(F.count("*").alias("row_count"))
-    span = dated(stored).agg(F.sequence(F.min("trending_date"), F.max("trending_date"))).scalar()
+    volumes = materialize(dated(stored).groupBy(*REGION_DAY).agg(F.count("*").alias("row_count")))
+    span = volumes.agg(F.sequence(F.min("trending_date"), F.max("trending_date"))).scalar()
     calendar = (
         volumes.select("region")
         .distinct()

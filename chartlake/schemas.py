@@ -1,5 +1,7 @@
 """The declared shapes of the source tables and of Silver, and the constants that go with them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -19,6 +21,20 @@ def record(*bases: T.StructType, **fields: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def narrowed(kind: T.DataType, paths: Collection[str]) -> T.DataType:
+    """A struct, or a list of structs, with only the fields at some dotted paths."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(narrowed(kind.elementType, paths))
+    kept = {}
+    for field in kind:
+        inner = [path.partition(".")[2] for path in paths if path.startswith(f"{field.name}.")]
+        if field.name in paths:
+            kept[field.name] = field.dataType
+        elif inner:
+            kept[field.name] = narrowed(field.dataType, inner)
+    return record(**kept)
+
+
 # The regions whose charts are collected.
 REGIONS = ("us", "gb", "ca", "de", "fr", "in", "jp", "kr", "mx", "ru")
 # The regions that the one-table load takes unless told otherwise.

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,7 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def start_session(
@@ -37,17 +36,22 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def small_tasks(spark: SparkSession) -> Iterator[None]:
-    """Within the block, keep Spark from merging a shuffle of little data into one task.
-
-    This is for work whose cost does not follow its bytes, such as writing to many folders. It has
-    no effect on large data, or in a session that has its own value for the smallest task.
-    """
-    if spark.conf.get(_SMALLEST_TASK, None):
+def preferring(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Within the block, give a value to a tuning setting, unless the session has its own."""
+    if spark.conf.get(setting, None):
         yield
         return
-    spark.conf.set(_SMALLEST_TASK, "2k")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.unset(_SMALLEST_TASK)
+        spark.conf.unset(setting)
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, keep Spark from merging a shuffle of little data into one task.
+
+    This is for work whose cost does not follow its bytes, such as writing to many folders. It has
+    no effect on large data.
+    """
+    return preferring(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "2k")

@@ -65,24 +65,25 @@ class Dataset:
         """Where the table of that name lies."""
         return f"{self.folder}/{name}.parquet"
 
-    def _open(self, name: str, schema: T.StructType) -> DataFrame:
+    def open(self, name: str, schema: T.StructType) -> DataFrame:
+        """The declared columns and nested fields of the table of that name."""
         return open_table(self.spark, self.location(name), schema)
 
     def _open_documents(self, name: str, schema: T.StructType) -> DataFrame:
         # JSON compresses so well that a table of one row group is still much for one task to parse.
-        rows = self._open(name, schema)
+        rows = self.open(name, schema)
         is_small = Folder(self.spark, self.location(name)).size() < _ROW_GROUP_BYTES
         return rows.hint("rebalance") if is_small else rows
 
     @property
     def raw_statistics(self) -> DataFrame:
         """Bronze: the records of the flat export, as text."""
-        return self._open("raw_statistics", schemas.RAW_STATISTICS)
+        return self.open("raw_statistics", schemas.RAW_STATISTICS)
 
     @property
     def raw_responses(self) -> DataFrame:
         """Bronze: the polled charts, one row per delivered response."""
-        return self._open("raw_responses", schemas.RAW_RESPONSES)
+        return self.open("raw_responses", schemas.RAW_RESPONSES)
 
     @property
     def fetch_results(self) -> DataFrame:
@@ -92,7 +93,7 @@ class Dataset:
     @property
     def csv_uploads(self) -> DataFrame:
         """Uploaded export files that are not loaded yet."""
-        return self._open("csv_uploads", schemas.CSV_UPLOADS)
+        return self.open("csv_uploads", schemas.CSV_UPLOADS)
 
     @property
     def category_files(self) -> DataFrame:
@@ -102,12 +103,12 @@ class Dataset:
     @property
     def stored_statistics(self) -> DataFrame:
         """Silver statistics as earlier runs appended them, so a key can have several versions."""
-        return self._open("stored_statistics", schemas.STORED_STATISTICS)
+        return self.open("stored_statistics", schemas.STORED_STATISTICS)
 
     @property
     def stored_categories(self) -> DataFrame:
         """Silver category lists, one row per region and entry."""
-        return self._open("stored_categories", schemas.STORED_CATEGORIES)
+        return self.open("stored_categories", schemas.STORED_CATEGORIES)
 
     @property
     def category_lookup(self) -> DataFrame | None:

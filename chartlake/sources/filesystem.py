@@ -10,13 +10,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        self._settings = spark._jsc.hadoopConfiguration()
-        self._path = self._hadoop.Path(location)
-        self._system = self._path.getFileSystem(self._settings)
+        self._new_path = self._hadoop_class("Path")
+        self._path = self._new_path(location)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _hadoop_class(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
 
     def _child(self, name: str):
-        return self._hadoop.Path(self._path, name)
+        return self._new_path(self._path, name)
 
     def uri(self) -> str:
         """The folder's absolute location, with its scheme."""
@@ -24,7 +26,7 @@ class Folder:
 
     def is_at(self, location: str) -> bool:
         """Whether an absolute location is this folder's, however either is spelled."""
-        return self._system.makeQualified(self._path).equals(self._hadoop.Path(location))
+        return self._system.makeQualified(self._path).equals(self._new_path(location))
 
     def depth(self) -> int:
         """The number of segments in the folder's absolute path."""
@@ -62,6 +64,7 @@ class Folder:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.OVERWRITE
-        self._hadoop.FileUtil.rename(self._system, draft, self._child(name), options)
+        rename = self._hadoop_class("Options").Rename
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        self._hadoop_class("FileUtil").rename(self._system, draft, self._child(name), options)

@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from chartlake.functions.paths import NO_VALUE
 from chartlake.schemas import TEXT
-from chartlake.session import small_tasks
+from chartlake.session import preferring, small_tasks
 from chartlake.sources.dataset import local_rows
 from chartlake.sources.filesystem import Folder
 from chartlake.sources.scratch import OwnFolder, shared_folder
@@ -29,6 +30,8 @@ Partition = tuple[str, ...]
 _ESCAPED_IN_FOLDERS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 # Describes the rewrite that is being published, and is empty otherwise.
 _PENDING = "_pending"
+# Left alone, Spark starts a task for every folder that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -100,16 +103,19 @@ class Table:
         kept = [folder for values, folder in self._folders().items() if values not in replaced]
         return self._scan(kept).unionByName(rows)
 
-    def partitions(self) -> set[Partition]:
-        """The stored partitions. For the table's writer: it first completes a stopped rewrite."""
+    def partitions(self, **having: object) -> set[Partition]:
+        """The stored partitions, or those `having` given values in some of their columns.
+
+        For the table's writer: it first completes a stopped rewrite.
+        """
         self._finish_rewrite()
-        return set(self._folders())
+        return set(self._folders(**having))
 
     def read_partitions(self, wanted: Iterable[Partition]) -> DataFrame:
-        """The rows of some partitions, for the table's writer. No other file is even listed."""
+        """The rows of some partitions, for the table's writer. No other folder is even listed."""
         self._finish_rewrite()
-        folders = self._folders()
-        return self._scan([folders[values] for values in sorted(set(wanted) & set(folders))])
+        found = [self.folder.matching(self._folder_of(values)) for values in sorted(set(wanted))]
+        return self._scan(list(chain.from_iterable(found)))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which rows fall: one short tuple per folder."""
@@ -159,8 +165,7 @@ class Table:
 
     def get(self, label: str | int) -> DataFrame:
         """The rows that were `put` under a label, without the label's column."""
-        column = self.spec.partition_by[0]
-        return self._scan(self.folder.matching(_folder_name(column, str(label)))).drop(column)
+        return self.read_partitions([(str(label),)]).drop(self.spec.partition_by[0])
 
     def register(self) -> None:
         """List the table and its present partitions in the session's catalog."""
@@ -195,14 +200,12 @@ class Table:
 
     def _fill_folder(self, leading: Partition, rows: DataFrame) -> None:
         """Replace the content of the folder for some values of the leading partition columns."""
-        fixed = dict(zip(self.spec.partition_by, leading, strict=False))
-        others = self.spec.partition_by[len(leading) :]
-        folder = "/".join(_folder_name(name, value) for name, value in fixed.items())
+        columns = self.spec.partition_by
+        fixed, others = columns[: len(leading)], columns[len(leading) :]
         inner = T.StructType([field for field in self.spec.schema if field.name not in fixed])
         writer = rows.to(inner).hint("rebalance", *others).write.partitionBy(*others)
-        writer.option("partitionOverwriteMode", "static").save(
-            f"{self.path}/{folder}", self.spec.file_format, "overwrite"
-        )
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.save(f"{self.path}/{self._folder_of(leading)}", self.spec.file_format, "overwrite")
 
     def _pending_rewrite(self) -> tuple[DataFrame, set[Partition]] | None:
         """The staged rows and the emptied partitions of a rewrite that is not fully published."""
@@ -221,9 +224,13 @@ class Table:
                 self._fill_folder(partition, rows.limit(0))
             self.folder.write_text(_PENDING, "")
 
-    def _folders(self) -> dict[Partition, str]:
+    def _folder_of(self, leading: Partition) -> str:
+        return "/".join(map(_folder_name, self.spec.partition_by, leading))
+
+    def _folders(self, **having: object) -> dict[Partition, str]:
         columns = self.spec.partition_by
-        found = self.folder.matching("/".join(f"{name}=*" for name in columns))
+        named = {name: _folder_name(name, str(value)) for name, value in having.items()}
+        found = self.folder.matching("/".join(named.get(name, f"{name}=*") for name in columns))
         return {tuple(map(_folder_value, path.split("/")[-len(columns) :])): path for path in found}
 
     def _scan(self, locations: list[str]) -> DataFrame:
@@ -231,7 +238,8 @@ class Table:
         if not locations:
             return local_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.load(locations, self.spec.file_format)
+        with preferring(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            rows = reader.load(locations, self.spec.file_format)
         # Text partition columns are never null here, so the folder without a value holds ''.
         texts = [name for name in self.spec.partition_by if schema[name].dataType == TEXT]
         return rows.fillna("", texts).select(*schema.names)

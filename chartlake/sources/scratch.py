@@ -31,7 +31,7 @@ class OwnFolder(Folder):
 
     def move_into(self, parent: str) -> None:
         """Make the folder, with all it holds, appear inside another parent at once."""
-        target = self._hadoop.Path(parent, self.name)
+        target = self._new_path(parent, self.name)
         self._system.mkdirs(target.getParent())
         if not self._system.rename(self._path, target):
             raise OSError(f"Could not move {self.location} into {parent}.")

@@ -35,21 +35,20 @@ class DayLog:
 
     def __init__(self, lake: Lake, name: str, schema: T.StructType, day: str):
         spec = TableSpec("state", name, record(schema, batch=LONG), (day, "batch"))
-        self._table = lake.table(spec)
+        self._table, self._day = lake.table(spec), day
 
     def add(self, rows: DataFrame, batch_no: int) -> set[date]:
         """Store a batch's rows, replacing an earlier attempt, and return the days they fall on."""
         self._table.overwrite_partitions(rows.withColumn("batch", F.lit(batch_no)))
-        stored = self._table.partitions()
-        return {date.fromisoformat(day) for day, batch in stored if int(batch) == batch_no}
+        return {date.fromisoformat(day) for day, _ in self._table.partitions(batch=batch_no)}
 
     def read(self, days: Iterable[date], up_to_batch: int) -> DataFrame:
         """The rows that the batches up to a given one added on some days."""
-        wanted = {day.isoformat() for day in days}
         return self._table.read_partitions(
             (day, batch)
-            for day, batch in self._table.partitions()
-            if day in wanted and int(batch) <= up_to_batch
+            for wanted in days
+            for day, batch in self._table.partitions(**{self._day: wanted})
+            if int(batch) <= up_to_batch
         )
 
 

@@ -79,6 +79,12 @@ TRENDING_NOW = TableSpec(
 
 MILESTONES = (100_000, 1_000_000, 10_000_000, 100_000_000)
 
+# What each job reads of a chart item besides its video id.
+POLL_ITEM_FIELDS = ("channel_title", "category_id", "views", "likes", "comment_count")
+WINDOW_FIELDS = ("channel_title",)
+MILESTONE_FIELDS = ("views",)
+TRENDING_NOW_FIELDS = ("title", "channel_title", "views")
+
 _SLOT_HOURS = 6
 _SLOT_COUNTS = record(
     slot=TIME,
@@ -102,8 +108,7 @@ def append_poll_items(responses: DataFrame, lake: Lake) -> Table:
         numbers = {"chart_position": F.col("position"), "batch": F.lit(batch_no)}
         table.overwrite_partitions(rows.withColumns(numbers))
 
-    fields = ["channel_title", "category_id", "views", "likes", "comment_count"]
-    drain(polls(responses, fields), lake, name, append)
+    drain(polls(responses, POLL_ITEM_FIELDS), lake, name, append)
     return table
 
 
@@ -123,7 +128,7 @@ def follow_channel_windows(responses: DataFrame, lake: Lake) -> Table:
         windows = _windows(slots.read(starts | {day + one_day for day in days}, batch_no))
         table.overwrite_partitions(windows.where(F.col("start_day").isin(list(starts))))
 
-    drain(polls(responses, ["channel_title"]), lake, name, update)
+    drain(polls(responses, WINDOW_FIELDS), lake, name, update)
     return table
 
 
@@ -176,7 +181,7 @@ def follow_view_milestones(responses: DataFrame, lake: Lake) -> Table:
             rows = kept.unionByName(better.select(*kept.columns))
             table.rewrite_partitions(rows, covering=touched)
 
-    drain(sightings(polls(responses, ["views"])), lake, VIEW_MILESTONES.name, update)
+    drain(sightings(polls(responses, MILESTONE_FIELDS)), lake, VIEW_MILESTONES.name, update)
     return table
 
 
@@ -210,7 +215,7 @@ def follow_trending_now(responses: DataFrame, lake: Lake) -> Table:
         rows = first_per_key(candidates, ["video_id", "region"], latest_first)
         table.rewrite_partitions(rows, covering=touched)
 
-    polled = polls(responses, ["title", "channel_title", "views"])
+    polled = polls(responses, TRENDING_NOW_FIELDS)
     drain(polled.withColumnRenamed("polled_at", "last_seen"), lake, TRENDING_NOW.name, update)
     return table
 

@@ -9,12 +9,14 @@ from chartlake.plans.calls import checked_calls, pair_calls
 from chartlake.plans.observations import flat_observations
 from chartlake.quality.bronze_audits import cleanliness_counts
 from chartlake.quality.gate import DEFAULT_THRESHOLDS, Thresholds
-from chartlake.schemas import DAY, FLAG, LONG, REAL, TEXT, TIME, record
+from chartlake.schemas import DAY, FLAG, KEY, LONG, REAL, TEXT, TIME, record
 from chartlake.session import together
 from chartlake.sources.lake import Lake, Table, TableSpec
 from chartlake.sources.scratch import staged
 from chartlake.streaming.batches import DayLog, drain
 
+# What the watch over deliveries reads of a flat record.
+WATCHED_COLUMNS = ("record_id", "arrived_at", *KEY, "title", "channel_title", "views")
 _NULL_COUNTS = ("null_video_ids", "null_titles", "null_channels", "null_views")
 _DELIVERY_DAY = record(
     region=TEXT,
@@ -49,7 +51,7 @@ def watch_deliveries(flat: DataFrame, lake: Lake, limits: Thresholds = DEFAULT_T
     """
     table, key = lake.table(DELIVERY_QUALITY), ["region", "arrival_date"]
     counts = (
-        flat_observations(flat)
+        flat_observations(flat.select(*WATCHED_COLUMNS))
         .groupBy("region", utc_day("arrived_at").alias("arrival_date"))
         .agg(
             F.count("*").alias("row_count"),

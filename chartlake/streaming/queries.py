@@ -11,21 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.plans.calls import CATEGORIES, TRENDING
+from chartlake.plans.observations import poll_schema
 from chartlake.schemas import CATEGORY, CLEAN_STATISTICS, COUNTS, KEY
 from chartlake.sources.dataset import Dataset
 from chartlake.sources.deliveries import deliver
 from chartlake.sources.lake import Lake, Table
 from chartlake.streaming import charts, gold, monitors, sessions, silver
 
+_Job = Callable[[DataFrame, Lake], Table]
 
-def _replay(
-    job: Callable[[DataFrame, Lake], Table], rows: DataFrame, time: str = "arrived_at"
-) -> DataFrame:
+
+def _replay(job: _Job, rows: DataFrame, time: str = "arrived_at") -> DataFrame:
     lake = Lake.fresh(rows.sparkSession)
     *_, table = (job(stream, lake) for stream in deliver(rows, lake.path("inbox"), time))
     return table.read()
 
 
+def _responses(spark: SparkSession, data_dir: str, fields: Sequence[str] = ()) -> DataFrame:
+    return Dataset(spark, data_dir).open("raw_responses", poll_schema(fields))
+
+
 def _bronze_deliveries(
     data: Dataset, lake: Lake, cuts: Sequence[datetime] | None = None
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -69,7 +74,8 @@ def stream_reference_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_poll_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every polled chart, exactly once."""
-    return _replay(charts.append_poll_items, Dataset(spark, data_dir).raw_responses).drop("batch")
+    responses = _responses(spark, data_dir, charts.POLL_ITEM_FIELDS)
+    return _replay(charts.append_poll_items, responses).drop("batch")
 
 
 def stream_daily_trending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,25 +86,25 @@ def stream_daily_trending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_channel_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's presence on a region's charts over a sliding day."""
-    responses = Dataset(spark, data_dir).raw_responses
+    responses = _responses(spark, data_dir, charts.WINDOW_FIELDS)
     return _replay(charts.follow_channel_windows, responses).drop("start_day")
 
 
 def stream_chart_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's continuous stays on a region's chart."""
-    responses = Dataset(spark, data_dir).raw_responses
+    responses = _responses(spark, data_dir)
     return _replay(sessions.follow_chart_sessions, responses).drop("last_batch", "last_day")
 
 
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and where each video was first seen at or above each milestone of views."""
-    responses = Dataset(spark, data_dir).raw_responses
+    responses = _responses(spark, data_dir, charts.MILESTONE_FIELDS)
     return _replay(charts.follow_view_milestones, responses).drop("response_id", "reached_day")
 
 
 def stream_trending_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos that each region's polls have seen within its last day."""
-    responses = Dataset(spark, data_dir).raw_responses
+    responses = _responses(spark, data_dir, charts.TRENDING_NOW_FIELDS)
     return _replay(charts.follow_trending_now, responses).drop("response_id")
 
 
@@ -116,5 +122,5 @@ def stream_fetch_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat export's fault counts and alerts per region and day of delivery."""
-    flat = Dataset(spark, data_dir).raw_statistics
+    flat = Dataset(spark, data_dir).raw_statistics.select(*monitors.WATCHED_COLUMNS)
     return _replay(monitors.watch_deliveries, flat).drop("month_start")
