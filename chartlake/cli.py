@@ -80,6 +80,10 @@ def _parser() -> argparse.ArgumentParser:
     command(commands.gold, _lake, _silver_table, _silver_sources)
     command(commands.refresh_daily, _lake, _silver_table, _silver_sources)
 
+    channels = command(commands.refresh_channels, _lake)
+    channels.add_argument("--batch", required=True, metavar="TABLE", help="the new Silver rows")
+    channels.add_argument("--number", required=True, type=int, help="the batch's, counted from 1")
+
     medallion = command(commands.medallion, _lake, _bronze_sources, _category_sources, _limits)
     medallion.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
 
@@ -91,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command(commands.stream, _lake)
     stream.add_argument("job", choices=commands.STREAMS)
-    stream.add_argument("--inbox", required=True, nargs="+", help="a Parquet folder per source")
+    stream.add_argument("--inbox", required=True, nargs="+", help="a folder or pattern per source")
+    stream.add_argument("--polls-as", choices=("parquet", "json", "indented"), default="parquet")
     stream.add_argument("--batch-bytes", type=int, help="cut a backlog into batches of this size")
     return parser
 
@@ -99,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
 def _lake(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, metavar="FOLDER", help="the root of the lake")
     parser.add_argument("--database", default="chartlake", help="where tables are registered")
-    parser.add_argument("--job-name", help="files the run's records; the command's name if unset")
+    parser.add_argument("--job-name", help="files the run's records; the command and day if unset")
     parser.add_argument("--run-at", type=_instant, default=datetime.now(UTC), help="an ISO time")
 
 

@@ -5,6 +5,7 @@ from argparse import Namespace
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from chartlake import schemas
 from chartlake.jobs import gold_refresh, landing, maintenance, uploads
@@ -14,14 +15,23 @@ from chartlake.jobs.gold import build_gold
 from chartlake.jobs.medallion import REFUSED, run_medallion
 from chartlake.jobs.quality import run_gate
 from chartlake.jobs.run import Run
+from chartlake.plans.observations import is_nested
+from chartlake.plans.silver import with_typed_day
 from chartlake.quality.faults import QualityError
 from chartlake.quality.gate import CheckedTable, Thresholds
 from chartlake.registry import all_queries
-from chartlake.sources.bronze_files import read_category_files, read_polls
+from chartlake.sources.bronze_files import (
+    read_category_files,
+    read_polls,
+    stream_exports,
+    stream_polls,
+)
+from chartlake.sources.bronze_tables import as_flat, as_responses
 from chartlake.sources.dataset import local_rows, open_optional, open_table
 from chartlake.sources.deliveries import file_stream
 from chartlake.sources.lake import Lake, TableSpec
 from chartlake.streaming import charts, monitors, sessions
+from chartlake.streaming.bronze import append_exports
 from chartlake.streaming.gold import follow_daily_totals
 from chartlake.streaming.silver import append_unseen, merge_unseen, refresh_categories
 
@@ -34,6 +44,7 @@ SILVER_LAYOUTS = {
 }
 # Each streaming job and the schemas of its sources, in order.
 STREAMS = {
+    "exports": (append_exports, schemas.FLAT_RECORD),
     "silver-append": (append_unseen, schemas.RAW_STATISTICS, schemas.RAW_RESPONSES),
     "silver-upsert": (merge_unseen, schemas.RAW_STATISTICS, schemas.RAW_RESPONSES),
     "categories": (refresh_categories, schemas.CATEGORY_FILES),
@@ -97,7 +108,8 @@ def silver(spark: SparkSession, options: Namespace) -> None:
 
 def single_source(spark: SparkSession, options: Namespace) -> None:
     """Merge some regions of one Bronze table into Silver, with warnings instead of gates."""
-    bronze, lake = open_table(spark, options.bronze), _lake(spark, options)
+    table, lake = open_table(spark, options.bronze), _lake(spark, options)
+    bronze = as_responses(table) if is_nested(table) else as_flat(table)
     loads.load_single_source(bronze, lake, _run(options), options.regions, _target(options))
 
 
@@ -119,7 +131,14 @@ def gold(spark: SparkSession, options: Namespace) -> None:
 
 def refresh_daily(spark: SparkSession, options: Namespace) -> None:
     """Recompute the daily totals of the regions and days that have new Silver rows."""
-    gold_refresh.refresh_daily_totals(_statistics(spark, options), _lake(spark, options)).register()
+    stored = with_typed_day(_statistics(spark, options))
+    gold_refresh.refresh_daily_totals(stored, _lake(spark, options)).register()
+
+
+def refresh_channels(spark: SparkSession, options: Namespace) -> None:
+    """Add a batch of new Silver rows to the all-time channel totals and ranks."""
+    batch, lake = with_typed_day(open_table(spark, options.batch)), _lake(spark, options)
+    gold_refresh.refresh_channel_totals(batch, options.number, lake).register()
 
 
 def medallion(spark: SparkSession, options: Namespace) -> None:
@@ -155,7 +174,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     if len(options.inbox) != len(sources):
         raise SystemExit(f"{options.job} needs {len(sources)} inbox folders.")
     streams = [
-        file_stream(spark, folder, schema, options.batch_bytes)
+        _inbox(spark, folder, schema, options)
         for folder, schema in zip(options.inbox, sources, strict=True)
     ]
     job(*streams, _lake(spark, options)).register()
@@ -166,7 +185,7 @@ def _lake(spark: SparkSession, options: Namespace) -> Lake:
 
 
 def _run(options: Namespace) -> Run:
-    return Run(options.job_name or options.command, options.run_at)
+    return Run(options.job_name or f"{options.command}-{options.run_at:%Y-%m-%d}", options.run_at)
 
 
 def _target(options: Namespace) -> TableSpec:
@@ -185,18 +204,26 @@ def _bronze(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFra
     flat = local_rows(spark, schemas.RAW_STATISTICS)
     responses = local_rows(spark, schemas.RAW_RESPONSES)
     if options.flat:
-        flat = open_table(spark, options.flat, flat.schema)
+        flat = as_flat(open_table(spark, options.flat))
     if options.exports:
         exported = uploads.sound_records(options.exports, _lake(spark, options), _run(options))
         flat = flat.unionByName(exported.select(*flat.columns))
     if options.responses:
-        responses = open_table(spark, options.responses, responses.schema)
+        responses = as_responses(open_table(spark, options.responses))
     if options.polls:
         polled = read_polls(spark, options.polls, indented=options.indented)
         responses = responses.unionByName(polled)
     return flat, responses
 
 
+def _inbox(spark: SparkSession, folder: str, schema: T.StructType, options: Namespace) -> DataFrame:
+    if schema == schemas.FLAT_RECORD:
+        return stream_exports(spark, folder, options.batch_bytes)
+    if schema == schemas.RAW_RESPONSES and options.polls_as != "parquet":
+        return stream_polls(spark, folder, options.batch_bytes, options.polls_as == "indented")
+    return file_stream(spark, folder, schema, options.batch_bytes)
+
+
 def _category_files(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.lists:
         return read_category_files(spark, options.lists)

@@ -31,7 +31,9 @@ from chartlake.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
-SILVER = TableSpec("silver", "statistics", record(CLEAN_STATISTICS, RUN_STAMP), ("region",))
+SILVER = TableSpec(
+    "silver", "statistics", record(CLEAN_STATISTICS, RUN_STAMP), ("region",), rebalance=False
+)
 QUARANTINE = TableSpec(
     "quarantine", "observations", record(STATISTICS, ORIGIN, reason=TEXT, load=TEXT), ("load",)
 )

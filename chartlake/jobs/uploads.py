@@ -15,7 +15,11 @@ from chartlake.sources.lake import Lake, Table, TableSpec
 from chartlake.sources.scratch import materialize
 
 FLAT_BRONZE = TableSpec(
-    "bronze", "raw_statistics", record(RAW_STATISTICS, object_key=TEXT), ("region",)
+    "bronze",
+    "raw_statistics",
+    record(RAW_STATISTICS, object_key=TEXT),
+    ("region",),
+    rebalance=False,
 )
 MALFORMED_RECORDS = TableSpec(
     "quarantine",

@@ -55,28 +55,30 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def shared_owner_rank(members: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of items, two being linked by as much as they have owners in common.
 
-    `members` has one row per `owner` and `item`, and is read once per iteration. Each linked `item`
-    gets its `strength`, the sum of its links' weights, and its `score`.
+    `members` has one row per `owner` and `item`. An item may have any number of owners, but one
+    task sees all items of an owner. Each linked `item` gets its `strength`, the sum of its links'
+    weights, and its `score`.
 
     The links are never built. What an item receives through an owner is what all that owner's items
-    send per link, less its own part, so an iteration costs as much as `members` is long.
+    send per link, less its own part, so an iteration costs as much as `members` is long. Members
+    are cached by owner, and are not shuffled again while the scores are small enough to broadcast.
     """
-    owner = Window.partitionBy("owner")
-
-    def per_item(rows: DataFrame, *aggregates) -> DataFrame:
-        linked = rows.withColumn("links", F.count("*").over(owner) - 1).where(F.col("links") > 0)
-        return linked.groupBy("item").agg(F.sum("links").alias("strength"), *aggregates)
-
-    items = materialize(per_item(members))
-    even_share = 1 / max(items.count(), 1)
-    ranks = items.withColumn("score", F.lit(even_share))
-    score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
-    for _ in range(iterations):
-        sent = ranks.select("item", (F.col("score") / F.col("strength")).alias("sent"))
-        received = F.sum("sent").over(owner) - F.col("sent")
-        flows = members.join(sent, "item").withColumn("received", received)
-        ranks = materialize(per_item(flows, score))
-    return ranks
+    owner, strength = Window.partitionBy("owner"), F.sum("links").alias("strength")
+    counted = members.withColumn("links", F.count("*").over(owner) - 1)
+    linked = counted.where(F.col("links") > 0).persist()
+    try:
+        items = materialize(linked.groupBy("item").agg(strength))
+        even_share = 1 / max(items.count(), 1)
+        ranks = items.withColumn("score", F.lit(even_share))
+        score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
+        for _ in range(iterations):
+            sent = ranks.select("item", (F.col("score") / F.col("strength")).alias("sent"))
+            received = F.sum("sent").over(owner) - F.col("sent")
+            flows = linked.join(sent, "item").withColumn("received", received)
+            ranks = materialize(flows.groupBy("item").agg(strength, score))
+        return ranks
+    finally:
+        linked.unpersist()
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
@@ -84,15 +86,20 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
 
     Nodes start with their own name and all at once take the label with the most weight among their
     neighbours, the smallest on ties. A node also votes for its own label, with the weight of its
-    heaviest edge, which keeps two neighbours from swapping labels for ever.
+    heaviest edge, which keeps two neighbours from swapping labels for ever. Once no label changes,
+    further iterations would change nothing and are left out.
     """
     links = both_ways(materialize(edges.select("a", "b", "weight")))
     own = links.groupBy("node").agg(F.max("weight").alias("weight"))
     voters = materialize(links.unionByName(own.withColumn("neighbour", F.col("node"))))
     labels = own.select("node", F.col("node").alias("label"))
-    winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
+    is_own = F.bool_or(F.col("node") == F.col("neighbour")).alias("is_own")
+    winner = F.min(F.struct(-F.col("votes"), "label", "is_own")).alias("winner")
     for _ in range(iterations):
         ballots = voters.join(labels.toDF("neighbour", "label"), "neighbour")
-        votes = ballots.groupBy("node", "label").agg(F.sum("weight").alias("votes"))
-        labels = materialize(votes.groupBy("node").agg(winner))
+        votes = ballots.groupBy("node", "label").agg(F.sum("weight").alias("votes"), is_own)
+        winners = materialize(votes.groupBy("node").agg(winner))
+        labels = winners.select("node", "winner.label")
+        if winners.where(~F.col("winner.is_own")).isEmpty():
+            break
     return labels

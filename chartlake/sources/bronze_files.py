@@ -9,14 +9,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chartlake import schemas
 from chartlake.functions import paths
-from chartlake.functions.documents import STANDARD_JSON
+from chartlake.functions.documents import STANDARD_JSON, appended_field
 from chartlake.functions.parsing import read_instant
 from chartlake.schemas import LONG, TEXT, TIME, record
+from chartlake.sources.deliveries import stream_reader
 from chartlake.sources.filesystem import Folder
 
+_Reader = DataFrameReader | DataStreamReader
+
 _POLL_FILE = r"(?i)(\.json|/hour=[^/]*/part-[^/]*\.txt)\z"
 _POLL_DOCUMENT = record(schemas.CHART_DOCUMENT, response_id=LONG, polled_at=TIME, arrived_at=TIME)
 
@@ -79,9 +83,56 @@ def read_exports(spark: SparkSession, root: str, regions: Sequence[str] | None =
     Each record also has its file's `object_key`, and `malformed_record`, which holds its text if
     it has too few or too many fields and is null otherwise.
     """
+    return numbered(_exports(spark.read, Folder(spark, root), regions))
+
+
+def stream_exports(spark: SparkSession, root: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """`read_exports` as a stream. A stream cannot number its rows, so each batch must."""
+    return _exports(stream_reader(spark, bytes_per_batch), Folder(spark, root), None)
+
+
+def numbered(records: DataFrame) -> DataFrame:
+    """Add `record_id`, which rises within each file, to records that are still in file order."""
+    return records.withColumn("record_id", F.monotonically_increasing_id())
+
+
+def read_polls(
+    spark: SparkSession, root: str, regions: Sequence[str] | None = None, indented: bool = False
+) -> DataFrame:
+    """The landed chart responses below `root`, shaped like `raw_responses`.
+
+    Files hold one document per line or, with `indented`, one document each. A document that does
+    not state its id or times gets them from its run metadata and its file.
+    """
+    return _polls(spark.read, Folder(spark, root), regions, indented)
+
+
+def stream_polls(
+    spark: SparkSession, root: str, bytes_per_batch: int | None = None, indented: bool = False
+) -> DataFrame:
+    """`read_polls` as a stream."""
+    return _polls(stream_reader(spark, bytes_per_batch), Folder(spark, root), None, indented)
+
+
+def read_category_files(spark: SparkSession, root: str) -> DataFrame:
+    """The category lists below `root`, one document per file, shaped like `category_files`.
+
+    A list that was landed counts as having arrived when it was fetched.
+    """
+    reader = spark.read.format("text").option("wholetext", "true")
+    fetched_at = appended_field("value", "ingest_meta", record(fetched_at=TEXT))["fetched_at"]
+    return _scan(reader, Folder(spark, root), None, F.lit(True)).select(
+        F.xxhash64("object_key", "modified_at").alias("file_id"),
+        F.url_encode("object_key").alias("object_key"),
+        F.coalesce(read_instant(fetched_at), "modified_at").alias("arrived_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def _exports(reader: _Reader, root: Folder, regions: Sequence[str] | None) -> DataFrame:
     schema = record(schemas.FLAT_RECORD, malformed_record=TEXT)
-    reader = spark.read.format("csv").schema(schema).options(**_EXPORT_DIALECT)
-    records = _scan(spark, reader, root, regions, ~_file_path().rlike(_POLL_FILE))
+    reader = reader.format("csv").schema(schema).options(**_EXPORT_DIALECT)
+    records = _scan(reader, root, regions, ~_file_path().rlike(_POLL_FILE))
     *leading, last = schemas.FLAT_COLUMNS
     blank_line = F.col(leading[0]).eqNullSafe("\r") & F.col("malformed_record").eqNullSafe("")
     return records.where(~blank_line).select(
@@ -89,23 +140,17 @@ def read_exports(spark: SparkSession, root: str, regions: Sequence[str] | None =
         "region",
         *leading,
         F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")).alias(last),
-        F.monotonically_increasing_id().alias("record_id"),
         F.col("modified_at").alias("arrived_at"),
         "malformed_record",
     )
 
 
-def read_polls(
-    spark: SparkSession, root: str, regions: Sequence[str] | None = None, indented: bool = False
+def _polls(
+    reader: _Reader, root: Folder, regions: Sequence[str] | None, indented: bool
 ) -> DataFrame:
-    """The landed chart responses below `root`, shaped like `raw_responses`.
-
-    Files hold one document per line or, with `indented`, one document each. A document that does
-    not state its id or times gets them from its run metadata and its file.
-    """
-    reader = spark.read.format("json").schema(_POLL_DOCUMENT)
+    reader = reader.format("json").schema(_POLL_DOCUMENT)
     reader = reader.options(multiLine=indented, **STANDARD_JSON)
-    documents = _scan(spark, reader, root, regions, _file_path().rlike(_POLL_FILE))
+    documents = _scan(reader, root, regions, _file_path().rlike(_POLL_FILE))
     file_name = F.col("file_name")
     run_at = read_instant(F.col("ingest_meta.ingestion_timestamp"))
     run_id = F.coalesce("ingest_meta.ingestion_id", file_name)
@@ -120,41 +165,25 @@ def read_polls(
     ).select(*schemas.RAW_RESPONSES.names)
 
 
-def read_category_files(spark: SparkSession, root: str) -> DataFrame:
-    """The category lists below `root`, one document per file, shaped like `category_files`."""
-    reader = spark.read.format("text").option("wholetext", "true")
-    return _scan(spark, reader, root, None, F.lit(True)).select(
-        F.xxhash64("object_key", "modified_at").alias("file_id"),
-        F.url_encode("object_key").alias("object_key"),
-        F.col("modified_at").alias("arrived_at"),
-        F.col("value").alias("body"),
-    )
-
-
 def _file_path() -> Column:
     return F.col("_metadata.file_path")
 
 
 def _scan(
-    spark: SparkSession,
-    reader: DataFrameReader,
-    root: str,
-    regions: Sequence[str] | None,
-    wanted: Column,
+    reader: _Reader, root: Folder, regions: Sequence[str] | None, wanted: Column
 ) -> DataFrame:
     """Read the wanted files of some regions, adding what each file's path and time tell.
 
     Conditions on the path are applied to the file listing, so other files are never opened.
     """
-    folder = Folder(spark, root)
-    root_part = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{folder.depth()}}}/"
+    root_part = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{root.depth()}}}/"
     file_name = paths.decode_path(F.regexp_replace(_file_path(), root_part, ""))
     region = F.coalesce(paths.stored_folder_value(file_name, "region"), F.lit(paths.UNKNOWN_REGION))
-    locations = [root]
+    chosen = []
     if regions is not None:
         wanted &= region.isin(*regions)
-        locations = [path for path in folder.matching("[^._]*") if _may_hold(path, regions)]
-    rows = reader.option("recursiveFileLookup", "true").load(locations or [root])
+        chosen = [path for path in root.matching("[^._]*") if _may_hold(path, regions)]
+    rows = reader.option("recursiveFileLookup", "true").load(chosen or root.location)
     return rows.where(wanted).select(
         "*",
         file_name.alias("file_name"),

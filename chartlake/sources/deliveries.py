@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from chartlake.session import together
 from chartlake.sources.scratch import OwnFolder
@@ -29,17 +30,17 @@ def split_by_time(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> Itera
         yield part if end is None else part.where(F.col(time) < end)
 
 
+def stream_reader(spark: SparkSession, bytes_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes new files however old they are; a backlog in batches of a given size."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
+
+
 def file_stream(
     spark: SparkSession, folder: str, schema: T.StructType, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, or in the folders of a pattern, as a stream.
-
-    `bytes_per_batch` cuts a backlog into several batches. Files are taken however old they are.
-    """
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that appear in a folder, or in the folders of a pattern, as a stream."""
+    return stream_reader(spark, bytes_per_batch).schema(schema).parquet(folder)
 
 
 def deliver(

@@ -9,6 +9,7 @@ class Folder:
     """A folder addressed by a path or URI. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.location = location
         self._gateway = spark.sparkContext._gateway
         self._new_path = self._hadoop_class("Path")
         self._path = self._new_path(location)

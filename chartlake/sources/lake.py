@@ -8,6 +8,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from itertools import chain
 from urllib.parse import unquote
@@ -36,21 +37,27 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table is called, what it holds and how its folders are laid out."""
+    """What a table is called, what it holds and how its folders are laid out.
+
+    A write first rebalances the rows by partition, which gives few files of even size. A large
+    table with few partitions is better off without that shuffle: `rebalance` is then false, and
+    every task writes a file to each partition.
+    """
 
     layer: str
     name: str
     schema: T.StructType
     partition_by: tuple[str, ...]
     file_format: str = "parquet"
+    rebalance: bool = True
 
     def named(self, name: str) -> "TableSpec":
         """The same kind of table under another name."""
         return replace(self, name=name)
 
     def partitioned_by(self, *columns: str) -> "TableSpec":
-        """The same table with another folder layout."""
-        return replace(self, partition_by=columns)
+        """The same table with a finer folder layout."""
+        return replace(self, partition_by=columns, rebalance=True)
 
 
 @dataclass(frozen=True)
@@ -191,11 +198,12 @@ class Table:
             raise ValueError(f"{self.catalog_name} already names the table at {listed}.")
 
     def _publish(self, rows: DataFrame) -> None:
-        # Rebalancing merges small partitions into few tasks and splits a hot one over many.
-        columns = self.spec.partition_by
-        writer = rows.to(self.spec.schema).hint("rebalance", *columns).write.partitionBy(*columns)
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-        with small_tasks(rows.sparkSession):
+        columns, rows, tuning = self.spec.partition_by, rows.to(self.spec.schema), nullcontext()
+        if self.spec.rebalance:
+            # Spark merges small partitions into few tasks and splits a hot one over many.
+            rows, tuning = rows.hint("rebalance", *columns), small_tasks(rows.sparkSession)
+        writer = rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic")
+        with tuning:
             writer.save(self.path, self.spec.file_format, "overwrite")
 
     def _fill_folder(self, leading: Partition, rows: DataFrame) -> None:

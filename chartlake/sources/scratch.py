@@ -21,8 +21,7 @@ class OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         self.name = f"work-{uuid.uuid4().hex}"
-        self.location = f"{parent}/{self.name}"
-        super().__init__(spark, self.location)
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write rows into the folder and return them as read from it."""

@@ -16,7 +16,11 @@ from chartlake.sources.scratch import staged
 from chartlake.streaming.batches import drain
 
 APPENDED = TableSpec(
-    "silver", "appended_statistics", record(SILVER.schema, batch=LONG), ("region", "batch")
+    "silver",
+    "appended_statistics",
+    record(SILVER.schema, batch=LONG),
+    ("region", "batch"),
+    rebalance=False,
 )
 # Rows keep their origin, so that a later observation can be ranked against them.
 BEST_OBSERVATIONS = TableSpec(

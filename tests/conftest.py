@@ -17,7 +17,7 @@ pytest.register_assert_rewrite("tests.comparison")
 # The tests run thousands of tiny jobs, whose time goes into compiling code and creating files.
 _QUICK_SMALL_JOBS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    " -XX:+UseParallelGC",
+    " -XX:+UseParallelGC -Xms2g",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",

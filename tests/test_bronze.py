@@ -2,11 +2,16 @@
 
 import json
 
+import pytest
+
 from chartlake.jobs import landing, uploads
 from chartlake.jobs.run import Run
 from chartlake.plans.categories import entries, parse_files
+from chartlake.plans.observations import observations
+from chartlake.plans.silver import accepted, judge
 from chartlake.schemas import CSV_UPLOADS
 from chartlake.sources.bronze_files import read_category_files, read_exports, read_polls
+from chartlake.sources.bronze_tables import as_flat, as_responses
 from chartlake.sources.dataset import local_rows
 from tests.files import HEADER, data_files, export_line, write
 from tests.rows import DAY, at, calls, category_list, item, values
@@ -137,3 +142,24 @@ def test_category_files_are_read_at_any_depth(spark, tmp_path):
         ("ca", "Music", "region=ca/seed list+.json"),
         ("us", "Sport", "region=us/date=2024-04-20/list.json"),
     ]
+
+
+def test_crawled_tables_without_delivery_columns_can_be_loaded(spark):
+    records = spark.sql(
+        """
+        SELECT 'a' AS video_id, '24.20.04' AS trending_date, 'us' AS region, 7L AS views,
+            true AS comments_disabled, 'ignored' AS extra
+        """
+    )
+    polls = spark.sql(
+        """
+        SELECT 'us' AS region, DATE '2024-04-20' AS date, hour,
+            array(struct('x' AS etag, 'b' AS id, struct(hour AS viewCount) AS statistics)) AS items
+        FROM VALUES (6), (18), (12) AS polls (hour)
+        """
+    )
+    rows = accepted(judge(observations(as_flat(records), as_responses(polls))))
+    found = values(rows, "video_id", "trending_date", "views", "comments_disabled")
+    assert found == [("a", DAY, 7, True), ("b", DAY, 18, False)]
+    with pytest.raises(ValueError, match="lacks the columns video_id, trending_date"):
+        as_flat(polls)

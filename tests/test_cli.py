@@ -8,9 +8,20 @@ import pytest
 from chartlake import cli
 from chartlake.jobs.maintenance import SILVER_BY_REGION_DAY
 from chartlake.jobs.silver import SILVER
+from chartlake.jobs.uploads import MALFORMED_RECORDS
 from chartlake.registry import all_queries
 from tests.files import HEADER, export_line, write
-from tests.rows import calls, category_files, category_list, flat, item, responses, stored, values
+from tests.rows import (
+    at,
+    calls,
+    category_files,
+    category_list,
+    flat,
+    item,
+    responses,
+    stored,
+    values,
+)
 
 
 @pytest.fixture
@@ -63,16 +74,20 @@ def test_files_and_calls_reach_gold_step_by_step(spark, run, lake, tmp_path):
     assert listed(lake, "daily_totals", "region", "total_views") == [("ca", 200), ("us", 7)]
 
 
-def test_landed_category_lists_can_be_loaded(spark, run, lake):
-    logged = calls(spark, {"kind": "categories", "body": category_list(("1", "Music"))})
-    assert run("land --calls {log}", log=logged) == 0
+def test_of_the_landed_category_lists_the_last_fetched_is_loaded(spark, run, lake):
+    for hours, title in ((24, "Newer"), (0, "Older")):
+        call = {"kind": "categories", "run_at": at(hours), "fetched_at": at(hours)}
+        logged = calls(spark, call | {"body": category_list(("1", title))})
+        assert run("land --calls {log}", log=logged) == 0
     assert run("categories --lists {here}/lake/bronze/category_documents") == 0
-    assert listed(lake, "categories", "region", "snippet_title") == [("us", "Music")]
+    assert listed(lake, "categories", "region", "snippet_title") == [("us", "Newer")]
 
 
 def test_gold_is_built_from_a_foreign_table_without_categories(spark, run, lake):
     assert run("gold --statistics {rows}", rows=stored(spark, {})) == 0
     assert listed(lake, "channel_analytics", "categories") == [["Unknown"]]
+    assert run("refresh-channels --batch {here}/rows --number 1") == 0
+    assert listed(lake, "channel_totals", "total_views", "rank_in_region") == [(100, 1)]
 
 
 def test_the_whole_run_reports_a_refusal_and_resumes(spark, run, lake, tmp_path):
@@ -88,11 +103,11 @@ def test_silver_is_loaded_and_maintained(spark, run, lake):
     assert run("silver --mode strict --flat {records}", records=records) == cli.REFUSED
     assert listed(lake, "statistics", "region") == ["us"]
     assert run("silver --mode upsert --flat {records} --job-name late", records=records) == 0
-    assert run("replay --load late") == run("compact") == 0
+    assert run("replay --load late --job-name replay") == run("compact") == 0
     polls = responses(spark, {"region": "jp"})
     assert run("single-source --bronze {polls} --regions jp --run-at 2024-05-01", polls=polls) == 0
     written = values(lake.table(SILVER).read(), "region", "_job_name")
-    assert written == [("gb", "replay"), ("jp", "single-source"), ("us", "late")]
+    assert written == [("gb", "replay"), ("jp", "single-source-2024-05-01"), ("us", "late")]
     assert run("backfill --flat {records}", records=records) == 0
     assert listed(lake, SILVER_BY_REGION_DAY.name, "region") == ["us"]
 
@@ -102,6 +117,23 @@ def test_a_stream_takes_in_its_inbox(spark, run, lake):
     assert listed(lake, "trending_now", "region", "video_id") == [("us", "v")]
 
 
+def test_streams_take_only_new_raw_files_to_silver(run, lake, tmp_path):
+    def load() -> None:
+        records = lake.path("bronze", "arrived_records", "batch=*")
+        assert run("stream exports --inbox {here}/raw") == 0
+        assert run(f"stream silver-append --inbox {records} {{here}}/raw --polls-as indented") == 0
+
+    lines = [HEADER, export_line("a", "first"), "too,few", export_line("a", "corrected")]
+    write(tmp_path, "raw/region=ca/export.csv", "\n".join(lines))
+    load()
+    poll = json.dumps({"items": [item("b")]}, indent=2)
+    write(tmp_path, "raw/region=ca/date=2024-04-20/hour=06/run.json", poll)
+    load()
+    found = listed(lake, "appended_statistics", "batch", "video_id", "description")
+    assert found == [(0, "a", "corrected"), (1, "b", None)]
+    assert values(lake.table(MALFORMED_RECORDS).read(), "malformed_record") == ["too,few"]
+
+
 @pytest.mark.parametrize("line", ["silver", "stream call-pairs --inbox {here}"])
 def test_missing_sources_are_reported(run, line):
     with pytest.raises(SystemExit, match="--flat|2 inbox folders"):
