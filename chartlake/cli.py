@@ -76,9 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("--bronze", required=True, metavar="TABLE", help="flat or nested")
     single.add_argument("--regions", nargs="+", default=CORE_REGIONS)
 
-    command(commands.quality, _lake, _silver_table, _silver_sources, _limits)
-    command(commands.gold, _lake, _silver_table, _silver_sources)
-    command(commands.refresh_daily, _lake, _silver_table, _silver_sources)
+    command(commands.quality, _lake, _stored_table, _silver_sources, _limits)
+    command(commands.gold, _lake, _stored_table, _silver_sources)
+    command(commands.refresh_daily, _lake, _stored_table, _silver_sources)
 
     channels = command(commands.refresh_channels, _lake)
     channels.add_argument("--batch", required=True, metavar="TABLE", help="the new Silver rows")
@@ -87,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     medallion = command(commands.medallion, _lake, _bronze_sources, _category_sources, _limits)
     medallion.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
 
-    command(commands.compact, _lake, _silver_table)
+    command(commands.compact, _lake, _stored_table)
     command(commands.backfill, _lake, _silver_table, _bronze_sources).set_defaults(by="region-day")
 
     replay = command(commands.replay, _lake, _silver_table)
@@ -108,8 +108,11 @@ def _lake(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run-at", type=_instant, default=datetime.now(UTC), help="an ISO time")
 
 
-def _silver_table(parser: argparse.ArgumentParser) -> None:
-    layouts = commands.SILVER_LAYOUTS
+def _stored_table(parser: argparse.ArgumentParser) -> None:
+    _silver_table(parser, commands.STORED_LAYOUTS)
+
+
+def _silver_table(parser: argparse.ArgumentParser, layouts: dict = commands.SILVER_LAYOUTS) -> None:
     parser.add_argument("--by", choices=layouts, default="region", help="Silver's partitioning")
     parser.add_argument("--table", help="Silver's name in the lake, if not the layout's usual one")
 

@@ -33,7 +33,7 @@ from chartlake.sources.lake import Lake, TableSpec
 from chartlake.streaming import charts, monitors, sessions
 from chartlake.streaming.bronze import append_exports
 from chartlake.streaming.gold import follow_daily_totals
-from chartlake.streaming.silver import append_unseen, merge_unseen, refresh_categories
+from chartlake.streaming.silver import APPENDED, append_unseen, merge_unseen, refresh_categories
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,8 @@ SILVER_LAYOUTS = {
     "day": maintenance.SILVER_BY_DAY,
     "region-day": maintenance.SILVER_BY_REGION_DAY,
 }
+# Only its stream adds to the appended table, but it can be checked, read and compacted.
+STORED_LAYOUTS = SILVER_LAYOUTS | {"region-batch": APPENDED}
 # Each streaming job and the schemas of its sources, in order.
 STREAMS = {
     "exports": (append_exports, schemas.FLAT_RECORD),
@@ -189,7 +191,7 @@ def _run(options: Namespace) -> Run:
 
 
 def _target(options: Namespace) -> TableSpec:
-    spec = SILVER_LAYOUTS[options.by]
+    spec = STORED_LAYOUTS[options.by]
     return spec.named(options.table or spec.name)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartlake.jobs.run import Run
 from chartlake.jobs.silver import QUARANTINE, SILVER
+from chartlake.operators.joins import join_groups
 from chartlake.operators.merge import merge_into, new_first
 from chartlake.plans import silver as plan
 from chartlake.plans.observations import flat_observations, observations
@@ -70,7 +71,9 @@ def compact(lake: Lake, run: Run, target: TableSpec = SILVER) -> DataFrame:
     surplus = stored.groupBy(*KEY).agg((F.count("*") - 1).alias("rows_removed"))
     compaction_log.put(run.job_name, surplus.where(F.col("rows_removed") > 0))
     removals = compaction_log.get(run.job_name)
-    affected = silver.partitions_of(removals)
+    key_names_partition = set(target.partition_by) <= set(KEY)
+    repeated = removals if key_names_partition else join_groups(stored, removals, KEY, "semi")
+    affected = silver.partitions_of(repeated)
     before = silver.read_partitions(affected)
 
     def verify(after: DataFrame) -> None:
@@ -81,7 +84,7 @@ def compact(lake: Lake, run: Run, target: TableSpec = SILVER) -> DataFrame:
             raise QualityError(f"Of {old} rows, {kept} were kept and {removed} removed.")
 
     if affected:
-        silver.rewrite_partitions(plan.latest_versions(before), verify)
+        silver.rewrite_partitions(plan.latest_versions(before), verify, covering=affected)
     return removals
 
 

@@ -1,5 +1,6 @@
 """Running the quality gate and keeping its record."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from chartlake.schemas import TEXT, record
 from chartlake.session import together
 from chartlake.sources.lake import Lake, TableSpec
 
+log = logging.getLogger(__name__)
+
 QUALITY_REPORT = TableSpec("control", "quality_report", record(gate.REPORT, load=TEXT), ("load",))
 QUALITY_ALERTS = QUALITY_REPORT.named("quality_alerts")
 
@@ -22,6 +25,7 @@ def run_gate(
 ) -> gate.Verdict:
     """Check tables as of the run's start, write the report and the alerts, and give the verdict."""
     verdict = gate.check_tables(lake.spark, tables, run.started_at, limits)
+    log.info("%d of %d checks failed.", len(verdict.failures), len(verdict.checks))
     report = verdict.report(lake.spark)
     together(
         lake.spark,

@@ -140,15 +140,15 @@ def load_single_source(
 
     Nulls and negative views are logged as warnings. Empty input writes nothing.
     """
-    silver = lake.table(target)
-    if bronze.where(F.col("region").isin(*regions)).isEmpty():
+    silver, is_chosen = lake.table(target), F.col("region").isin(*regions)
+    if bronze.where(is_chosen).isEmpty():
         log.info("No rows for the regions %s: nothing to load.", ", ".join(regions))
         return silver
     rows = plan.lenient_statistics(bronze, regions, run.started_at.astimezone(UTC).date())
     merge_into(silver, run.stamp(rows), KEY)
 
     def warn() -> None:
-        written = silver.read().where(F.col("_processed_at") == run.started_at)
+        written = silver.read().where(is_chosen & (F.col("_processed_at") == run.started_at))
         for finding, count in written.agg(*cleanliness_counts()).first().asDict().items():
             if count:
                 log.warning("%s wrote %d rows with %s.", run.job_name, count, finding)

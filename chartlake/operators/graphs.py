@@ -7,7 +7,7 @@ one iteration at most. No node's neighbours are ever gathered into one row or ta
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.sources.scratch import materialize
@@ -24,15 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz et al., "In-database connected component analysis"): each node
     merges into the neighbour, or itself, with the lowest hash, until no edge is left. The graph
-    shrinks geometrically, so even a long chain takes only logarithmically many steps.
+    shrinks geometrically, so even a long chain takes only logarithmically many steps. The first
+    step goes by name instead, which folds a star around its smallest node at once.
+
+    `edges` is read twice.
     """
-    edges, merges = materialize(edges.select("a", "b")), []
+    merges = []
     for step in count():
-        seed = F.lit(step)
-        draws = [
-            F.struct(F.xxhash64(seed, end).alias("draw"), F.col(end).alias("name"))
-            for end in ("node", "neighbour")
-        ]
+        draws = [_draw(end, step) for end in ("node", "neighbour")]
         lowest = F.min(F.least(*draws))["name"].alias("component")
         merged = materialize(both_ways(edges).groupBy("node").agg(lowest))
         merges.append(merged)
@@ -46,6 +45,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return reduce(_follow, reversed(merges))
 
 
+def _draw(node: str, step: int) -> Column:
+    lot = F.xxhash64(F.lit(step), node) if step else F.lit(0)
+    return F.struct(lot.alias("lot"), F.col(node).alias("name"))
+
+
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Where each node of an earlier step ends up, given where the nodes of the later ones do."""
     followed = earlier.join(later.toDF("component", "final"), "component", "left")

@@ -7,7 +7,7 @@ from itertools import chain, count
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,7 @@ from chartlake.functions.documents import with_document
 from chartlake.functions.ratios import percent
 from chartlake.operators.dedup import without_copies
 from chartlake.schemas import record
+from chartlake.sources.catalog import quoted
 
 # The columns that the job adds to an entry's own.
 LINEAGE = ("_file_id", "_arrived_at")
@@ -86,7 +87,7 @@ def _column_names(wide: T.StructType) -> dict[str, str]:
 def column_profile(wide: DataFrame) -> DataFrame:
     """Per field of a widened table: how many entries and files fill it, and from when to when."""
     columns = _column_names(wide.schema).items()
-    filled = [F.when(F.isnotnull(_column(name)), field) for field, name in columns]
+    filled = [F.when(F.isnotnull(quoted(name)), field) for field, name in columns]
     names = F.array_compact(F.array(*filled).cast("array<string>"))
     profile = (
         wide.select(*LINEAGE, F.explode(names).alias("column_name"))
@@ -99,7 +100,3 @@ def column_profile(wide: DataFrame) -> DataFrame:
         )
     )
     return profile.withColumn("fill_pct", percent("entries", wide.agg(F.count("*")).scalar()))
-
-
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -5,6 +5,7 @@ at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterable
@@ -20,10 +21,13 @@ from pyspark.sql import types as T
 from chartlake.functions.paths import NO_VALUE
 from chartlake.schemas import TEXT
 from chartlake.session import preferring, small_tasks
+from chartlake.sources.catalog import Catalog
 from chartlake.sources.dataset import local_rows
 from chartlake.sources.filesystem import Folder
 from chartlake.sources.scratch import OwnFolder, shared_folder
 
+log = logging.getLogger(__name__)
+
 # The values of a partition's columns, as text. Null is empty text.
 Partition = tuple[str, ...]
 
@@ -42,6 +46,8 @@ class TableSpec:
     A write first rebalances the rows by partition, which gives few files of even size. A large
     table with few partitions is better off without that shuffle: `rebalance` is then false, and
     every task writes a file to each partition.
+
+    Rows that fail the SQL condition `shown_where` are there for the table's writer alone.
     """
 
     layer: str
@@ -50,6 +56,7 @@ class TableSpec:
     partition_by: tuple[str, ...]
     file_format: str = "parquet"
     rebalance: bool = True
+    shown_where: str | None = None
 
     def named(self, name: str) -> "TableSpec":
         """The same kind of table under another name."""
@@ -95,20 +102,20 @@ class Table:
         self.spec = spec
         self.path = lake.path(spec.layer, spec.name)
         self.folder = lake.folder(spec.layer, spec.name)
-        self.catalog_name = f"{_quoted(lake.database)}.{_quoted(spec.name)}"
-        self._lake = lake
+        self._catalog = Catalog(lake.spark, lake.database, lake.root)
+        self.catalog_name = self._catalog.full_name(spec.name)
         self._staging = f"{self.path}/_staging"
 
     def read(self) -> DataFrame:
-        """All rows. Partitions of an unfinished rewrite are read from its staged copy."""
-        pending = self._pending_rewrite()
-        if pending is None:
-            written = self.folder.matching(f"{self.spec.partition_by[0]}=*")
-            return self._scan([self.path] if written else [])
-        rows, emptied = pending
-        replaced = self.partitions_of(rows) | emptied
-        kept = [folder for values, folder in self._folders().items() if values not in replaced]
-        return self._scan(kept).unionByName(rows)
+        """The table's rows. Partitions of an unfinished rewrite are read from its staged copy."""
+        if pending := self._pending_rewrite():
+            staged, emptied = pending
+            replaced = self.partitions_of(staged) | emptied
+            kept = [folder for values, folder in self._folders().items() if values not in replaced]
+            rows = self._scan(kept).unionByName(staged)
+        else:
+            rows = self._scan([self.path] if self._is_written() else [])
+        return rows.where(self.spec.shown_where) if self.spec.shown_where else rows
 
     def partitions(self, **having: object) -> set[Partition]:
         """The stored partitions, or those `having` given values in some of their columns.
@@ -175,27 +182,15 @@ class Table:
         return self.read_partitions([(str(label),)]).drop(self.spec.partition_by[0])
 
     def register(self) -> None:
-        """List the table and its present partitions in the session's catalog."""
-        database, name = _quoted(self._lake.database), self.catalog_name
-        location = unquote(self.folder.uri())
-        root = unquote(self._lake.folder().uri())
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(root)}")
-        if self.spark.catalog.tableExists(name):
-            self._require_location()
-        else:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({self.spec.schema.toDDL()}) USING {self.spec.file_format}"
-                f" PARTITIONED BY ({', '.join(map(_quoted, self.spec.partition_by))})"
-                f" LOCATION {_literal(location)}"
-            )
-        if self.folder.matching("*=*"):
-            self.spark.catalog.recoverPartitions(name)
-
-    def _require_location(self) -> None:
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.catalog_name}")
-        listed = details.where(F.col("col_name") == "Location").first()["data_type"]
-        if not any(map(self.folder.is_at, (listed, unquote(listed)))):
-            raise ValueError(f"{self.catalog_name} already names the table at {listed}.")
+        """List the table and its partitions in the catalog, behind a view if it hides rows."""
+        spec, catalog = self.spec, self._catalog
+        name = f"{spec.name}_stored" if spec.shown_where else spec.name
+        catalog.add_table(name, spec.schema, spec.partition_by, spec.file_format, self.folder)
+        if spec.shown_where:
+            catalog.add_view(spec.name, name, spec.shown_where)
+
+    def _is_written(self) -> bool:
+        return bool(self.folder.matching(f"{self.spec.partition_by[0]}=*"))
 
     def _publish(self, rows: DataFrame) -> None:
         columns, rows, tuning = self.spec.partition_by, rows.to(self.spec.schema), nullcontext()
@@ -205,6 +200,7 @@ class Table:
         writer = rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic")
         with tuning:
             writer.save(self.path, self.spec.file_format, "overwrite")
+        log.info("Wrote %s.", self.path)
 
     def _fill_folder(self, leading: Partition, rows: DataFrame) -> None:
         """Replace the content of the folder for some values of the leading partition columns."""
@@ -261,11 +257,3 @@ def _folder_name(column: str, value: str) -> str:
 def _folder_value(segment: str) -> str:
     value = segment.partition("=")[2]
     return "" if value == NO_VALUE else unquote(value)
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.sources.filesystem import Folder
 
+_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class OwnFolder(Folder):
     """A new, randomly named folder inside `parent`: the only kind that the library removes."""
@@ -25,7 +27,7 @@ class OwnFolder(Folder):
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write rows into the folder and return them as read from it."""
-        rows.write.parquet(self.location)
+        rows.write.option(_SUCCESS_FILE, False).parquet(self.location)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.location)
 
     def move_into(self, parent: str) -> None:

@@ -62,8 +62,8 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after merging in both sources delivery by delivery."""
     lake = Lake.fresh(spark)
     for flat, responses in _bronze_deliveries(Dataset(spark, data_dir), lake):
-        silver.merge_unseen(flat, responses, lake)
-    return silver.merged_silver(lake).select(*CLEAN_STATISTICS.names)
+        table = silver.merge_unseen(flat, responses, lake)
+    return table.read().select(*CLEAN_STATISTICS.names)
 
 
 def stream_reference_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,14 @@ APPENDED = TableSpec(
     ("region", "batch"),
     rebalance=False,
 )
-# Rows keep their origin, so that a later observation can be ranked against them.
+# Rows keep their origin, so that a later observation can be ranked against them. A best
+# observation with negative views is hidden, but stored so that it keeps worse ones out.
 BEST_OBSERVATIONS = TableSpec(
-    "silver", "best_observations", record(SILVER.schema, ORIGIN), ("trending_date",)
+    "silver",
+    "best_observations",
+    record(SILVER.schema, ORIGIN),
+    ("trending_date",),
+    shown_where="views >= 0",
 )
 
 
@@ -66,15 +71,6 @@ def merge_unseen(flat: DataFrame, responses: DataFrame, lake: Lake) -> Table:
     return table
 
 
-def merged_silver(lake: Lake) -> DataFrame:
-    """Silver as `merge_unseen` keeps it.
-
-    A best observation with negative views is stored, so that it keeps worse ones out, but hidden.
-    """
-    best = lake.table(BEST_OBSERVATIONS).read()
-    return best.where(F.col("views") >= 0).select(*SILVER.schema.names)
-
-
 def _quarantine(judged: DataFrame, lake: Lake, run: Run, batch_no: int) -> None:
     lake.table(QUARANTINE).put(f"{run.job_name}-{batch_no}", plan.rejected(judged))
 

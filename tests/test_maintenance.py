@@ -3,6 +3,7 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartlake.jobs import maintenance
 from chartlake.jobs.maintenance import SILVER_BY_DAY, SILVER_BY_REGION_DAY
@@ -11,6 +12,7 @@ from chartlake.jobs.silver import QUARANTINE, SILVER, load_silver
 from chartlake.plans import silver as plan
 from chartlake.quality.faults import QualityError
 from chartlake.sources.lake import Table
+from chartlake.streaming.silver import APPENDED
 from tests.files import crashing, data_files
 from tests.rows import DAY, at, day, flat, item, responses, stored, values
 
@@ -52,6 +54,14 @@ def test_compaction_rewrites_only_partitions_with_repeats_and_only_once(lake):
     assert data_files(table) == compacted
 
 
+def test_compaction_empties_the_batches_that_later_ones_superseded(spark, lake):
+    table = lake.table(APPENDED)
+    for batch_no, rows in enumerate((VERSIONS[2:], VERSIONS[1:2])):
+        table.overwrite_partitions(stored(spark, *rows).withColumn("batch", F.lit(batch_no)))
+    maintenance.compact(lake, RUN, APPENDED)
+    assert values(table.read(), "region", "batch", "views") == [("gb", 0, 100), ("us", 1, 2)]
+
+
 def test_compaction_keeps_the_old_files_if_the_rows_do_not_add_up(lake):
     table = seeded(lake, SILVER, *VERSIONS)
     before = data_files(table)

@@ -86,7 +86,9 @@ def test_merging_touches_only_new_days_and_nothing_without_new_files(spark, lake
     other_day = data_files(table, f"trending_date={day(-1)}")
     arrive(lake, responses(spark, {"items": [item(views="-1")]}), "polls")
     silver.merge_unseen(records, polls, lake)
-    assert values(silver.merged_silver(lake), "trending_date") == [day(-1)]
+    table.register()
+    for shown in (table.read(), spark.table(table.catalog_name)):
+        assert values(shown, "trending_date") == [day(-1)]
     assert data_files(table, f"trending_date={day(-1)}") == other_day
     merged = data_files(table)
     reopened = {"main": RAW_STATISTICS, "polls": RAW_RESPONSES}
