@@ -1,12 +1,13 @@
 """Finding items that occur together, and sets that overlap.
 
 Both searches are exact. They first discard whatever provably cannot be part of a result, and pair
-up only what is left, in tiles of bounded size.
+up only what is left, in tiles of bounded size. Tiles always meet in a shuffled join: Spark's size
+estimates overlook that a tile is copied to its partners, and a broadcast would not spread the work.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.ranking import with_rank
@@ -25,42 +26,6 @@ def pairs_in_list(rows: DataFrame, items: str) -> DataFrame:
     return indexed.select("a", F.explode(later).alias("b"))
 
 
-def _tiled_pairs(rows: DataFrame, group: str, member: str, tile_size: int) -> DataFrame:
-    """The pairs `a < b` of each group's members, which must be distinct.
-
-    A large group is hashed into tiles, and every two tiles meet under a join key of their own, so
-    no list outgrows a tile and the group's work is spread over the cluster.
-    """
-    tile, tile_count = F.col("tile"), F.col("tile_count")
-    needed = F.ceil(F.count("*") / tile_size).alias("tile_count")
-    large = materialize(rows.groupBy(group).agg(needed).where(tile_count > 1))
-    tiles = materialize(
-        rows.join(large, group, "left")
-        .fillna({"tile_count": 1})
-        .groupBy(group, tile_count, F.pmod(F.xxhash64(member), tile_count).alias("tile"))
-        .agg(F.collect_list(member).alias("members"))
-    )
-    lower = tiles.where(tile < tile_count - 1).select(
-        group,
-        tile.alias("low"),
-        F.explode(F.sequence(tile + 1, tile_count - 1)).alias("high"),
-        "members",
-    )
-    upper = tiles.where(tile > 0).select(
-        group,
-        F.explode(F.sequence(F.lit(0), tile - 1)).alias("low"),
-        tile.alias("high"),
-        F.col("members").alias("others"),
-    )
-    across = (
-        lower.join(upper, [group, "low", "high"])
-        .select(F.explode("members").alias("a"), "others")
-        .select("a", F.explode("others").alias("b"))
-    )
-    pairs = pairs_in_list(tiles, "members").unionByName(across)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-
-
 def frequent_pairs(members: DataFrame, min_together: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs of items that at least `min_together` owners have both of.
 
@@ -78,7 +43,7 @@ def frequent_pairs(members: DataFrame, min_together: int, tile_size: int = TILE_
     support = members.groupBy("item").agg(F.count("*").alias("owners"), F.bit_or(giant_bit))
     frequent = materialize(support.where(F.col("owners") >= min_together))
     others = members.where(giant_bit == 0).join(frequent, "item", "semi")
-    counted = _tiled_pairs(others, "owner", "item", tile_size).groupBy("a", "b").count()
+    counted = _item_pairs(others, tile_size).groupBy("a", "b").count()
     total = F.col("count") + F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
     return (
         counted.where(F.col("count") >= min_together - len(giants))
@@ -89,6 +54,40 @@ def frequent_pairs(members: DataFrame, min_together: int, tile_size: int = TILE_
     )
 
 
+def _item_pairs(members: DataFrame, tile_size: int) -> DataFrame:
+    """The pairs `a < b` of each owner's items.
+
+    The items of a large owner are hashed into tiles, and every two tiles meet under a join key of
+    their own, so no list outgrows a tile and the owner's work is spread over the cluster.
+    """
+    tile, tile_count = F.col("tile"), F.col("tile_count")
+    large = materialize(members.groupBy("owner").agg(_tile_count(tile_size)).where(tile_count > 1))
+    tiles = materialize(
+        members.join(large, "owner", "left")
+        .fillna({"tile_count": 1})
+        .groupBy("owner", tile_count, F.pmod(F.xxhash64("item"), tile_count).alias("tile"))
+        .agg(F.collect_list("item").alias("items"))
+    )
+    lower = tiles.where(tile < tile_count - 1).select(
+        "owner",
+        tile.alias("low"),
+        F.explode(F.sequence(tile + 1, tile_count - 1)).alias("high"),
+        "items",
+    )
+    upper = tiles.where(tile > 0).select(
+        "owner",
+        F.explode(F.sequence(F.lit(0), tile - 1)).alias("low"),
+        tile.alias("high"),
+        F.col("items").alias("others"),
+    )
+    across = (
+        lower.join(upper.hint("merge"), ["owner", "low", "high"])
+        .select(F.explode("items").alias("a"), "others")
+        .select("a", F.explode("others").alias("b"))
+    )
+    return pairs_in_list(tiles, "items").unionByName(across).select(*_in_order())
+
+
 def similar_sets(
     members: DataFrame, min_jaccard: Fraction, min_size: int = 1, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -110,23 +109,52 @@ def similar_sets(
     # Counted from the commonest, an item's rank is the overlap still possible from that item on.
     shareable = described.where(F.col("owners") > 1)
     ranked = with_rank(shareable, ["owner"], [F.desc("owners"), "item"], "left")
-    prefixes = ranked.where(of * F.col("left") >= least * F.col("size"))
-    holder = F.struct("owner", "size", "left").alias("holder")
-    holders = materialize(prefixes.select("item", holder))
-
-    both_sizes = F.col("a.size") + F.col("b.size")
-    proposals = (
-        _tiled_pairs(holders, "item", "holder", tile_size)
-        .where((least + of) * F.least("a.left", "b.left") >= least * both_sizes)
-        .select(F.col("a.owner").alias("a"), F.col("b.owner").alias("b"), both_sizes.alias("sizes"))
-        .distinct()
-    )
+    prefixes = ranked.where(of * F.col("left") >= least * F.col("size")).drop("owners")
     overlaps = (
-        proposals.join(members.select("owner", "item").toDF("a", "item"), "a")
+        _proposals(materialize(prefixes), min_jaccard, tile_size)
+        .join(members.select("owner", "item").toDF("a", "item"), "a")
         .join(members.select("owner", "item").toDF("b", "item"), ["b", "item"], "semi")
         .groupBy("a", "b", "sizes")
         .agg(F.count("*").alias("shared"))
     )
     shared, either = F.col("shared"), F.col("sizes") - F.col("shared")
     similar = overlaps.where(of * shared >= least * either)
-    return similar.select("a", "b", shared, (shared / either).alias("jaccard"))
+    return similar.select(*_in_order(), shared, (shared / either).alias("jaccard"))
+
+
+def _proposals(prefixes: DataFrame, min_jaccard: Fraction, tile_size: int) -> DataFrame:
+    """The owners `a` of a smaller and `b` of a larger set that could be similar, with both `sizes`.
+
+    The smaller set must have most of its items still to come at the first that the two share. An
+    item thus proposes nothing, however many hold it, unless it comes that early in some set. Those
+    sets are hashed into tiles, each of which meets the item's holders under a key of its own.
+    """
+    least, of = min_jaccard.as_integer_ratio()
+
+    def could_reach(left: Column, both_sizes: Column) -> Column:
+        return (least + of) * left >= least * both_sizes
+
+    holder, tile_count = F.struct("size", "owner", "left"), F.col("tile_count")
+    early = prefixes.where(could_reach(F.col("left"), 2 * F.col("size")))
+    tiles = materialize(early.groupBy("item").agg(_tile_count(tile_size)))
+    smaller = early.join(tiles, "item").select(
+        "item", F.pmod(F.xxhash64("owner"), tile_count).alias("tile"), holder.alias("a")
+    )
+    larger = prefixes.join(tiles, "item").select(
+        "item", F.explode(F.sequence(F.lit(0), tile_count - 1)).alias("tile"), holder.alias("b")
+    )
+    sizes = F.col("a.size") + F.col("b.size")
+    return (
+        smaller.join(larger.hint("merge"), ["item", "tile"])
+        .where((F.col("a") < F.col("b")) & could_reach(F.least("a.left", "b.left"), sizes))
+        .select(F.col("a.owner").alias("a"), F.col("b.owner").alias("b"), sizes.alias("sizes"))
+        .distinct()
+    )
+
+
+def _tile_count(tile_size: int) -> Column:
+    return F.ceil(F.count("*") / tile_size).alias("tile_count")
+
+
+def _in_order() -> list[Column]:
+    return [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]

@@ -5,11 +5,13 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.definitions import definition
 from chartlake.models import content, next_day, next_region, queries, segments
+from chartlake.models.factorization import fit_factors, with_loadings
 from chartlake.models.queries import CUTOFF
 from chartlake.schemas import KEY
 from chartlake.session import together
@@ -114,6 +116,17 @@ def test_segments_are_compact_and_channels_lie_nearest_their_own(spark, folders,
     assert ((points - centres[segment]) ** 2).mean() <= 0.55
 
 
+def test_factors_rebuild_a_matrix_of_their_rank_however_it_is_split(spark):
+    blocks = np.kron(np.eye(3), [1.0, 2.0, 3.0])
+    matrix = np.array([number * blocks[number % 3] for number in range(30)])
+    vectors = [Vectors.sparse(9, row.nonzero()[0], row[row > 0]) for row in matrix]
+    rows = spark.createDataFrame(list(enumerate(vectors)), ["number", "features"])
+    factors = fit_factors(rows.repartition(5), width=9, rank=3, passes=6, seed=0)
+    assert factors == pytest.approx(fit_factors(rows.coalesce(1), 9, 3, 6, 0), abs=1e-9)
+    loadings = [own for _, own in values(with_loadings(rows, factors), "number", "loadings")]
+    assert loadings @ factors == pytest.approx(matrix, abs=1e-6)
+
+
 def test_topics_separate_themes_that_share_a_category(spark):
     random, themes = np.random.default_rng(0), "abcdef"
     videos = [

@@ -183,3 +183,11 @@ def test_similar_sets_are_all_found(spark, least):
     found = pairs.similar_sets(members_of(spark, sets), least, min_size=2, tile_size=4)
     assert expected
     assert values(found, "a", "b", "shared", "jaccard") == expected
+
+
+def test_sets_that_share_too_few_common_items_are_not_paired_up(spark):
+    own = [F.col("id") * 3 + offset for offset in range(3)]
+    crowd = spark.range(100_000).select("id", F.explode(F.array(F.lit(-1), F.lit(-2), *own)))
+    copy = members_of(spark, {-1: [-1, -2, 0, 1, 2]})
+    found = pairs.similar_sets(copy.union(crowd), Fraction(2, 5))
+    assert values(found, "a", "b", "jaccard") == [(-1, 0, 1.0)]
