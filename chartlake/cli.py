@@ -51,7 +51,9 @@ def _parser() -> argparse.ArgumentParser:
         name, summary = run.__name__.replace("_", "-"), _summary(run)
         own = choices.add_parser(name, help=summary, description=inspect.getdoc(run))
         own.set_defaults(run=run)
-        own.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
+        own.add_argument(
+            "--conf", action="append", default=[], type=_setting, help="a Spark setting, KEY=VALUE"
+        )
         for add_options in option_groups:
             add_options(own)
         return own
@@ -70,7 +72,8 @@ def _parser() -> argparse.ArgumentParser:
     command(commands.categories, _lake, _category_sources)
 
     silver = command(commands.silver, _lake, _silver_table, _bronze_sources)
-    silver.add_argument("--mode", choices=("rebuild", "strict", "upsert"), default="rebuild")
+    modes = ("rebuild", "strict", "upsert")
+    silver.add_argument("--mode", choices=modes, required=True, help="how stored rows are treated")
 
     single = command(commands.single_source, _lake, _silver_table)
     single.add_argument("--bronze", required=True, metavar="TABLE", help="flat or nested")
@@ -104,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
 def _lake(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, metavar="FOLDER", help="the root of the lake")
     parser.add_argument("--database", default="chartlake", help="where tables are registered")
-    parser.add_argument("--job-name", help="files the run's records; the command and day if unset")
+    parser.add_argument("--job-name", help="files the run's records; command and time if unset")
     parser.add_argument("--run-at", type=_instant, default=datetime.now(UTC), help="an ISO time")
 
 

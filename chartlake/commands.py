@@ -187,7 +187,8 @@ def _lake(spark: SparkSession, options: Namespace) -> Lake:
 
 
 def _run(options: Namespace) -> Run:
-    return Run(options.job_name or f"{options.command}-{options.run_at:%Y-%m-%d}", options.run_at)
+    usual_name = f"{options.command}-{options.run_at:%Y%m%d_%H%M%S}"
+    return Run(options.job_name or usual_name, options.run_at)
 
 
 def _target(options: Namespace) -> TableSpec:

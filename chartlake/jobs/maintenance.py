@@ -120,6 +120,8 @@ def restore(load: str, lake: Lake, run: Run, target: TableSpec = SILVER) -> Data
 
     A guessed day never displaces a delivered one, and negative views stay out.
     """
+    if load == run.job_name:
+        raise ValueError("A replay needs its own job name, or it would replace what it replays.")
     repaired = replay_quarantine(lake.table(QUARANTINE).get(load), lake, run)
     silver = lake.table(target)
     stored = silver.read_partitions(silver.partitions_of(repaired))

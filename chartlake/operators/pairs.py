@@ -36,14 +36,15 @@ def frequent_pairs(members: DataFrame, min_together: int, tile_size: int = TILE_
     items of the few largest owners paired: they are too few to make a pair frequent on their own,
     so each is just a bit on its items, and is counted for the pairs that the others bring up.
     """
-    large = members.groupBy("owner").count().where(F.col("count") > tile_size)
-    giants = large.orderBy(F.desc("count"), "owner").take(min(min_together - 1, _MAX_GIANTS))
+    sizes = members.groupBy("owner").agg(_tile_count(tile_size))
+    large = materialize(sizes.where(F.col("tile_count") > 1))
+    giants = large.orderBy(F.desc("tile_count"), "owner").take(min(min_together - 1, _MAX_GIANTS))
     bits = [F.when(F.col("owner") == row.owner, 1 << place) for place, row in enumerate(giants)]
     giant_bit = F.coalesce(*bits, F.lit(0))
     support = members.groupBy("item").agg(F.count("*").alias("owners"), F.bit_or(giant_bit))
     frequent = materialize(support.where(F.col("owners") >= min_together))
     others = members.where(giant_bit == 0).join(frequent, "item", "semi")
-    counted = _item_pairs(others, tile_size).groupBy("a", "b").count()
+    counted = _item_pairs(others, large).groupBy("a", "b").count()
     total = F.col("count") + F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
     return (
         counted.where(F.col("count") >= min_together - len(giants))
@@ -54,14 +55,13 @@ def frequent_pairs(members: DataFrame, min_together: int, tile_size: int = TILE_
     )
 
 
-def _item_pairs(members: DataFrame, tile_size: int) -> DataFrame:
+def _item_pairs(members: DataFrame, large: DataFrame) -> DataFrame:
     """The pairs `a < b` of each owner's items.
 
-    The items of a large owner are hashed into tiles, and every two tiles meet under a join key of
-    their own, so no list outgrows a tile and the owner's work is spread over the cluster.
+    The items of a `large` owner are hashed into its `tile_count` tiles, and every two tiles meet
+    under a join key of their own, so no list outgrows a tile and the owner's work is spread out.
     """
     tile, tile_count = F.col("tile"), F.col("tile_count")
-    large = materialize(members.groupBy("owner").agg(_tile_count(tile_size)).where(tile_count > 1))
     tiles = materialize(
         members.join(large, "owner", "left")
         .fillna({"tile_count": 1})

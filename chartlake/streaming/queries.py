@@ -23,7 +23,8 @@ _Job = Callable[[DataFrame, Lake], Table]
 
 def _replay(job: _Job, rows: DataFrame, time: str = "arrived_at") -> DataFrame:
     lake = Lake.fresh(rows.sparkSession)
-    *_, table = (job(stream, lake) for stream in deliver(rows, lake.path("inbox"), time))
+    for stream in deliver(rows, lake.path("inbox"), time):
+        table = job(stream, lake)
     return table.read()
 
 

@@ -65,7 +65,7 @@ def test_files_and_calls_reach_gold_step_by_step(spark, run, lake, tmp_path):
     assert run("load-exports --files {here}/exports") == 0
     assert run("categories --lists {here}/lists") == 0
     polls = "{here}/lake/bronze/chart_documents"
-    assert run(f"silver --flat {lake.database}.raw_statistics --polls {polls}") == 0
+    assert run(f"silver --mode rebuild --flat {lake.database}.raw_statistics --polls {polls}") == 0
     assert run("quality") == cli.REFUSED
     assert run("quality --min-rows 1") == 0
     assert run("gold") == run("refresh-daily") == 0
@@ -92,7 +92,7 @@ def test_gold_is_built_from_a_foreign_table_without_categories(spark, run, lake)
 
 def test_the_whole_run_reports_a_refusal_and_resumes(spark, run, lake, tmp_path):
     write(tmp_path, "exports/region=ca/export.csv", f"{HEADER}\n{export_line('a')}")
-    line = "medallion --exports {here}/exports --notices {notices}"
+    line = "medallion --exports {here}/exports --notices {notices} --job-name nightly"
     assert run(line, notices=category_files(spark, {})) == cli.REFUSED
     assert run(line + " --min-rows 1", notices=category_files(spark, {})) == 0
     assert listed(lake, "trending_analytics", "region", "total_videos") == [("ca", 1)]
@@ -107,7 +107,7 @@ def test_silver_is_loaded_and_maintained(spark, run, lake):
     polls = responses(spark, {"region": "jp"})
     assert run("single-source --bronze {polls} --regions jp --run-at 2024-05-01", polls=polls) == 0
     written = values(lake.table(SILVER).read(), "region", "_job_name")
-    assert written == [("gb", "replay"), ("jp", "single-source-2024-05-01"), ("us", "late")]
+    assert written == [("gb", "replay"), ("jp", "single-source-20240501_000000"), ("us", "late")]
     assert run("backfill --flat {records}", records=records) == 0
     assert listed(lake, SILVER_BY_REGION_DAY.name, "region") == ["us"]
 
@@ -134,7 +134,7 @@ def test_streams_take_only_new_raw_files_to_silver(run, lake, tmp_path):
     assert values(lake.table(MALFORMED_RECORDS).read(), "malformed_record") == ["too,few"]
 
 
-@pytest.mark.parametrize("line", ["silver", "stream call-pairs --inbox {here}"])
+@pytest.mark.parametrize("line", ["silver --mode upsert", "stream call-pairs --inbox {here}"])
 def test_missing_sources_are_reported(run, line):
     with pytest.raises(SystemExit, match="--flat|2 inbox folders"):
         run(line)

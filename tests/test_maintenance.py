@@ -101,6 +101,8 @@ def test_repaired_rows_join_silver_without_displacing_delivered_ones(spark, lake
     )
     polls = responses(spark, {"items": [item("polled")], "poll_date": "x", "polled_at": at(47)})
     table = load_silver(records, polls, lake, Run("nightly"))
+    with pytest.raises(ValueError, match="its own job name"):
+        maintenance.restore("nightly", lake, Run("nightly"))
     maintenance.restore("nightly", lake, RUN)
     found = values(table.read(), "video_id", "trending_date", "views")
     assert found == [("delivered", DAY, 1), ("iso", day(-1), 100), ("polled", day(1), 100)]
