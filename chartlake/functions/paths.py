@@ -8,12 +8,14 @@ UNKNOWN_REGION = "unknown"
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # What Hadoop cannot address or would hide, or what would leave the root folder, and its escape.
-# An empty path segment becomes a lone percent sign, which no other escape produces.
+# Readers go by the extension, so a misleading one is escaped too. An empty path segment becomes a
+# lone percent sign, which no other escape produces.
 _UNSAFE_IN_FILE_NAMES = (
     ("%", "%25"),
     (":", "%3A"),
     (r"(?<![^/])\.", "%2E"),
     (r"(?<![^/])_", "%5F"),
+    (r"(?i)\.(?!csv\z)(?=[^./]*\z)", "%2E"),
     (r"(?<![^/])(?![^/])", "%"),
 )
 
@@ -29,7 +31,7 @@ def decode_path(path: Column) -> Column:
 
 
 def file_name_for(key: Column) -> Column:
-    """A safe relative path for an object key. Ordinary keys stay as they are."""
+    """A safe relative path for the key of a CSV export. Ordinary keys stay as they are."""
     for pattern, escape in _UNSAFE_IN_FILE_NAMES:
         key = F.regexp_replace(key, pattern, escape)
     return key

@@ -10,8 +10,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.session import preferring
 from chartlake.sources.scratch import materialize
 
+# Without it, a cached result keeps all its shuffle partitions however small they are.
+_CACHE_SIZED_BY_DATA = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Undirected edges `a`, `b` as one row per end, with `node`, `neighbour` and other columns."""
@@ -69,7 +73,8 @@ def shared_owner_rank(members: DataFrame, iterations: int, damping: float = 0.85
     """
     owner, strength = Window.partitionBy("owner"), F.sum("links").alias("strength")
     counted = members.withColumn("links", F.count("*").over(owner) - 1)
-    linked = counted.where(F.col("links") > 0).persist()
+    with preferring(members.sparkSession, _CACHE_SIZED_BY_DATA, "true"):
+        linked = counted.where(F.col("links") > 0).persist()
     try:
         items = materialize(linked.groupBy("item").agg(strength))
         even_share = 1 / max(items.count(), 1)

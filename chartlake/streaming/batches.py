@@ -1,6 +1,7 @@
 """Running a stream batch by batch, and the day-partitioned logs that its batches share."""
 
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import types as T
 from chartlake.functions.times import utc_day
 from chartlake.operators.dedup import without_copies
 from chartlake.schemas import DAY, LONG, record
+from chartlake.session import preferring
 from chartlake.sources.lake import Lake, TableSpec
 
 
@@ -18,16 +20,24 @@ def drain(
     lake: Lake,
     name: str,
     take_in: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Hand everything new in a stream to `take_in`, with the batch's number, and return.
 
     Progress is saved in the lake under `name`, per source, once a batch is through. After a stop
     the same batch comes again with the same number, so `take_in` must be safe to repeat.
+
+    Of an aggregating stream, a batch holds the groups that changed. Its state is split into
+    `state_partitions`, unless the session sets its own number of shuffle partitions.
     """
-    writer = stream.writeStream.foreachBatch(take_in).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(take_in).outputMode("update")
     writer = writer.option("checkpointLocation", lake.path("progress", name))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    sizing = nullcontext()
+    if state_partitions:
+        sizing = preferring(stream.sparkSession, "spark.sql.shuffle.partitions", state_partitions)
+    with sizing:
+        running = writer.trigger(availableNow=True).start()
+    running.awaitTermination()
 
 
 class DayLog:

@@ -75,7 +75,7 @@ def watch_deliveries(flat: DataFrame, lake: Lake, limits: Thresholds = DEFAULT_T
             )
 
     judged = counts.withColumns({"alert": alert, "month_start": month_start("arrival_date")})
-    drain(judged, lake, DELIVERY_QUALITY.name, update, output_mode="update")
+    drain(judged, lake, DELIVERY_QUALITY.name, update, state_partitions=4)
     return table
 
 

@@ -181,7 +181,7 @@ class _Maker(random.Random):
         folders = ["statistics/region=us/", "statistics/region=gb/deep/", "statistics/region=US/"]
         folders += ["statistics/region=/", "statistics/old/region=ca/", "other/region=us/"]
         folders += ["", "../", "/region=in//"]
-        names = ["a.csv", "a b+c.CSV", "%41%.csv", "_é:[1]*.csv", ".hidden"]
+        names = ["a.csv", "a b+c.CSV", "%41%.csv", "_é:[1]*.csv", ".hidden", "a.json", "a.gz"]
         lines = [",".join(schemas.FLAT_COLUMNS)]
         lines += [self.csv_line() for _ in range(self.randrange(9))]
         text = "".join(line + self.choice(["\n", "\r\n"]) for line in lines)
