@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.session import preferring
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import Workspace, materialize
 
 # Without it, a cached result keeps all its shuffle partitions however small they are.
 _CACHE_SIZED_BY_DATA = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -33,20 +33,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` is read twice.
     """
-    merges = []
-    for step in count():
-        draws = [_draw(end, step) for end in ("node", "neighbour")]
-        lowest = F.min(F.least(*draws))["name"].alias("component")
-        merged = materialize(both_ways(edges).groupBy("node").agg(lowest))
-        merges.append(merged)
-        renamed = edges.join(merged.toDF("a", "x"), "a").join(merged.toDF("b", "y"), "b")
-        edges = materialize(
-            renamed.where(F.col("x") != F.col("y"))
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .distinct()
-        )
-        if edges.isEmpty():
-            return reduce(_follow, reversed(merges))
+    with Workspace() as scratch:
+        merges = []
+        for step in count():
+            draws = [_draw(end, step) for end in ("node", "neighbour")]
+            lowest = F.min(F.least(*draws))["name"].alias("component")
+            merged = scratch.store(both_ways(edges).groupBy("node").agg(lowest))
+            merges.append(merged)
+            renamed = edges.join(merged.toDF("a", "x"), "a").join(merged.toDF("b", "y"), "b")
+            remaining = scratch.store(
+                renamed.where(F.col("x") != F.col("y"))
+                .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+                .distinct()
+            )
+            if remaining.isEmpty():
+                return materialize(reduce(_follow, reversed(merges)))
+            scratch.release(edges)
+            edges = remaining
 
 
 def _draw(node: str, step: int) -> Column:

@@ -8,7 +8,7 @@ The library gives no broadcast hints: Spark broadcasts a written join side if it
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +69,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+class Workspace(AbstractContextManager):
+    """The intermediate results of one computation, which are removed when its `with` block ends."""
+
+    def __init__(self) -> None:
+        self._held: list[tuple[DataFrame, OwnFolder]] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and return them as read back."""
+        folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+        try:
+            stored = folder.store(rows)
+        except Exception:
+            folder.remove()
+            raise
+        self._held.append((stored, folder))
+        return stored
+
+    def release(self, rows: DataFrame) -> None:
+        """Remove a result of `store` that is no longer needed. Any other rows are ignored."""
+        for stored, folder in self._held:
+            if stored is rows:
+                folder.remove()
+        self._held = [entry for entry in self._held if entry[0] is not rows]
+
+    def __exit__(self, *error: object) -> None:
+        while self._held:
+            self._held.pop()[1].remove()
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once and keep them for the length of a `with` block."""
-    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession))
-    try:
-        yield folder.store(rows)
-    finally:
-        folder.remove()
+    with Workspace() as workspace:
+        yield workspace.store(rows)
