@@ -1,4 +1,4 @@
-"""Joins on keys that may be null, and matching by nearest time."""
+"""Joins on keys that may be null, sifting rows before a join, and matching by nearest time."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from chartlake.functions.times import MICROS_PER_MINUTE, period_start
 
 _TIMELINE_PERIOD = 10 * MICROS_PER_MINUTE
+# The bitmap of `sift` has this many 64-bit words, which bounds its broadcast whatever the data.
+_BITMAP_WORDS = 2**20
 
 
 def join_groups(
@@ -19,6 +21,22 @@ def join_groups(
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key may be among the wanted ones and those whose key is not.
+
+    The test is a broadcast bitmap of fixed size, so only the first part has to be shuffled for a
+    join. Beyond some 60 million wanted keys that part tends to be all rows, which costs time but
+    changes no result.
+    """
+    draw = F.xxhash64(key)
+    word = F.pmod(F.shiftright(draw, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), draw.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(is_set).select(*rows.columns), probed.where(~is_set).select(*rows.columns)
+
+
 def match_as_of(
     moments: DataFrame,
     events: DataFrame,
