@@ -1,12 +1,13 @@
 """Toxicity by a linear classifier over character n-grams with naive Bayes features.
 
-After Wang and Manning, "Baselines and Bigrams" (2012): a text's feature for an n-gram that it
-contains is the log of how much more often toxic texts contain it than others. A regularised
-logistic regression on these features then starts out trusting what naive Bayes trusts.
+After Wang and Manning, "Baselines and Bigrams" (2012): each n-gram's feature is scaled by the log of
+how much more often toxic texts contain it than others. A regularised logistic regression on these
+features then starts out trusting what naive Bayes trusts. What is scaled is the n-gram's damped
+density in the text, so that a long text does not turn toxic by chance matches.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from chartlake.llm.arrays import distinct, map_texts, text_slices
+from chartlake.llm.arrays import map_texts, run_starts, text_slices
 from chartlake.llm.documents import whole_text
 from chartlake.llm.labels import sigmoid, usable_labels
 from chartlake.sources.scratch import staged
 
-GRAM_LENGTHS = (3, 4, 5)
+GRAM_LENGTHS = (4, 5, 6)
+# Density is counted per page of this many bytes, and every text is taken to be a line longer.
+_PAGE_BYTES, _LINE_BYTES = 2000, 100
 # N-grams are hashed into this many bits, which bounds their counts and the model.
 _GRAM_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -38,15 +41,15 @@ class Training:
     It learns from at most `max_rows` labelled documents, drawn by a hash of their ids; that bound
     lets the labels be broadcast, so that no text is shuffled. It uses the n-grams whose chi-squared
     against the label reaches `min_evidence`, but at least the best `min_grams` and at most the best
-    `max_grams`. `smoothing` is added to the naive Bayes counts, and `penalty` weighs the squared
-    weights against the summed loss.
+    `max_grams`. Each is counted in `smoothing` more documents, shared between the classes by
+    their sizes. `penalty` weighs the squared weights against the summed loss.
     """
 
     max_rows: int = 100_000
-    min_evidence: float = 30.0
-    min_grams: int = 64
-    max_grams: int = 100_000
-    smoothing: float = 1.0
+    min_evidence: float = 20.0
+    min_grams: int = 1000
+    max_grams: int = 50_000
+    smoothing: float = 2.0
     penalty: float = 1.0
 
 
@@ -61,7 +64,7 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """The chance that a whole text is toxic. An empty or null one gets that of the bias."""
-        kernel = partial(_sum_of_present, _GramTable(self.grams), self.ratios * self.weights)
+        kernel = partial(_weighted_sum, _GramTable(self.grams), self.ratios * self.weights)
         return sigmoid(map_texts(kernel, "double", text) + self.bias)
 
 
@@ -106,12 +109,12 @@ def _log_count_ratios(
     """The telling n-grams, best first, with the log of their toxic over their clean rate."""
     counts = labelled.mapInArrow(_count_grams, "gram long, clean long, toxic long")
     in_clean, in_toxic = F.sum("clean").cast("double"), F.sum("toxic").cast("double")
-    total, present, smoothing = clean + toxic, in_clean + in_toxic, training.smoothing
+    total, present = clean + toxic, in_clean + in_toxic
+    prior_rate = training.smoothing / total
     # Chi-squared with Yates's correction, which keeps rare n-grams from looking telling.
     surplus = F.greatest(F.abs(in_toxic * clean - in_clean * toxic) - total / 2, F.lit(0))
     evidence = F.try_divide(total * surplus**2, present * (total - present) * clean * toxic)
-    toxic_rate = (in_toxic + smoothing) / (toxic + 2 * smoothing)
-    clean_rate = (in_clean + smoothing) / (clean + 2 * smoothing)
+    toxic_rate, clean_rate = in_toxic / toxic + prior_rate, in_clean / clean + prior_rate
     judged = counts.groupBy("gram").agg(
         F.zeroifnull(evidence).alias("evidence"), F.log(toxic_rate / clean_rate).alias("ratio")
     )
@@ -137,9 +140,12 @@ def _grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield owners[inside], (hashes[inside] >> np.uint64(64 - _GRAM_BITS)).view(np.int64)
 
 
-def _once_per_row(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    pairs = distinct(np.concatenate([rows << _GRAM_BITS | values for rows, values in found]))
-    return pairs >> _GRAM_BITS, pairs & (2**_GRAM_BITS - 1)
+def _tally(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of a row and an n-gram, in ascending order, and how often each occurs."""
+    pairs = np.sort(np.concatenate([rows << _GRAM_BITS | grams for rows, grams in found]))
+    firsts = run_starts(pairs)
+    pairs, times = pairs[firsts], np.diff(firsts, append=len(pairs))
+    return pairs >> _GRAM_BITS, pairs & (2**_GRAM_BITS - 1), times
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +153,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(2 << _GRAM_BITS, np.int32)
     for batch in batches:
         for part in text_slices(batch["text"]):
-            rows, grams = _once_per_row(_grams(batch["text"][part].to_pylist()))
+            rows, grams, _ = _tally(_grams(batch["text"][part].to_pylist()))
             np.add.at(counts, 2 * grams + batch["label"][part].to_numpy()[rows], np.int32(1))
     seen = np.flatnonzero(counts[::2] | counts[1::2])
     clean, toxic = (counts[2 * seen + label].astype(np.int64) for label in (0, 1))
@@ -160,35 +166,37 @@ class _GramTable:
     def __init__(self, grams: np.ndarray):
         self._grams, self._numbers = grams, None
 
-    def present(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a row and the number of an n-gram in it, in ascending order."""
+    def densities(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Row, number and damped density of each n-gram that a text has, in ascending order."""
         if self._numbers is None:
             self._numbers = np.full(2**_GRAM_BITS, -1, np.int32)
             self._numbers[self._grams] = np.arange(len(self._grams))
         numbered = ((rows, self._numbers[grams]) for rows, grams in _grams(texts))
-        return _once_per_row((rows[found >= 0], found[found >= 0]) for rows, found in numbered)
+        rows, grams, times = _tally((rows[found >= 0], found[found >= 0]) for rows, found in numbered)
+        pages = (np.fromiter(map(len, texts), float) + _LINE_BYTES) / _PAGE_BYTES
+        return rows, grams, np.log1p(times / pages[rows])
 
 
 def _examples(
     table: _GramTable, ratios: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each text as a sparse vector of the ratios of the n-grams that it contains."""
+    """Each text as a sparse vector of its n-grams' densities times their ratios."""
     vector_fields = list(to_arrow_type(VectorUDT()))
     for batch in batches:
         for part in text_slices(batch["text"]):
             labels = batch["label"][part]
-            rows, grams = table.present(batch["text"][part].to_pylist())
+            rows, grams, densities = table.densities(batch["text"][part].to_pylist())
             offsets = np.searchsorted(rows, np.arange(len(labels) + 1)).astype(np.int32)
             sparse = [
                 np.zeros(len(labels), np.int8),
                 np.full(len(labels), len(ratios), np.int32),
                 pa.ListArray.from_arrays(offsets, grams.astype(np.int32), vector_fields[2].type),
-                pa.ListArray.from_arrays(offsets, ratios[grams], vector_fields[3].type),
+                pa.ListArray.from_arrays(offsets, densities * ratios[grams], vector_fields[3].type),
             ]
             features = pa.StructArray.from_arrays(sparse, fields=vector_fields)
             yield pa.record_batch({"label": labels, "features": features})
 
 
-def _sum_of_present(table: _GramTable, values: np.ndarray, texts: list[bytes]) -> pa.Array:
-    rows, grams = table.present(texts)
-    return pa.array(np.bincount(rows, values[grams], len(texts)), pa.float64())
+def _weighted_sum(table: _GramTable, weights: np.ndarray, texts: list[bytes]) -> pa.Array:
+    rows, grams, densities = table.densities(texts)
+    return pa.array(np.bincount(rows, densities * weights[grams], len(texts)), pa.float64())
