@@ -80,7 +80,7 @@ def _fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     deepest = rules.agg(F.max(_labels("domain"))).first()[0] or 1
     depths = F.sequence(F.lit(1), F.least(_labels("host"), F.lit(deepest)))
     domains = F.transform(
-        depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), depth)
+        depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth)
     )
     asked = urls.select("host", "path", F.explode(domains).alias("domain"))
     fitting = asked.join(rules, "domain").where(F.col("path").startswith(F.col("prefix")))

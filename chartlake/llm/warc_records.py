@@ -79,7 +79,7 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
         fields, name = {}, None
         while line := stream.readline().decode(errors="replace").rstrip():
             if line[0] in " \t" and name:
-                fields[name] += f" {line.strip()}"
+                fields[name] = f"{fields[name]} {line.strip()}".strip()
             else:
                 name, _, value = line.partition(":")
                 fields[name := name.lower()] = value.strip()
