@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The bitmap of `sift` has this many 64-bit words, which bounds its broadcast whatever the data.
-_BITMAP_WORDS = 2**20
+from chartlake.operators.joins import sift
 
 
 def whole_text(column: str = "text") -> Column:
@@ -29,22 +28,6 @@ def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in columns.items()))
 
 
-def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose key may be among the wanted ones and those whose key is not.
-
-    The test is a broadcast bitmap of fixed size, so only the first part has to be shuffled for a
-    join. Beyond some 60 million wanted keys that part tends to be all rows, which costs time but
-    changes no result.
-    """
-    draw = F.xxhash64(key)
-    word = F.pmod(F.shiftright(draw, 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), draw.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
-    return probed.where(is_set).select(*rows.columns), probed.where(~is_set).select(*rows.columns)
-
-
 def annotate(rows: DataFrame, notes: DataFrame, key: str) -> DataFrame:
     """A left join of wide rows to stored notes on few of them. The other rows are not shuffled."""
     maybe, others = sift(rows, notes, key)

@@ -10,8 +10,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.documents import packed, sift, whole_text
+from chartlake.llm.documents import packed, whole_text
 from chartlake.operators.dedup import first_per_key
+from chartlake.operators.joins import sift
 from chartlake.sources.scratch import materialize, staged
 
 Keep = Literal["smallest", "largest"]

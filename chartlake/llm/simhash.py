@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import map_texts, run_starts, whole_groups
-from chartlake.llm.documents import packed, sift
+from chartlake.llm.documents import packed
 from chartlake.llm.hamming_trie import group_leaders
 from chartlake.operators.dedup import first_per_key
 from chartlake.operators.graphs import connected_components
+from chartlake.operators.joins import sift
 from chartlake.sources.scratch import Workspace, materialize
 
 _HASH_SEED = 42

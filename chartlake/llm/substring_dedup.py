@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import expand_ranges, map_texts, run_starts, struct_lists, whole_groups
-from chartlake.llm.documents import annotate, keyed, sift
+from chartlake.llm.documents import annotate, keyed
 from chartlake.llm.relative_lz import ReferenceBlock
 from chartlake.operators.dedup import without_copies
+from chartlake.operators.joins import sift
 from chartlake.sources.scratch import Workspace, materialize, staged
 
 # An odd base for polynomial hashes modulo 2**64.

@@ -23,8 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chartlake.llm import warc_records as records
 from chartlake.llm.arrays import SLICE_BYTES, text_slices
 from chartlake.llm.capture_index import CAPTURE_ORDER
-from chartlake.llm.documents import sift, whole_text
+from chartlake.llm.documents import whole_text
 from chartlake.operators.dedup import without_copies
+from chartlake.operators.joins import sift
 from chartlake.sources.filesystem import Folder
 from chartlake.sources.scratch import Workspace, materialize
 
