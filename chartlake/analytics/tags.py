@@ -12,7 +12,7 @@ from chartlake.functions.ratios import ratio
 from chartlake.functions.text import tag_set
 from chartlake.functions.times import week_start
 from chartlake.operators.graphs import both_ways, propagate_labels, shared_owner_rank
-from chartlake.operators.pairs import frequent_pairs, similar_sets
+from chartlake.operators.pairs import distinct_sets, frequent_pairs, similar_sets
 from chartlake.plans.silver import by_video, current_rows
 from chartlake.session import together
 from chartlake.sources.scratch import materialize
@@ -86,7 +86,7 @@ def associations(stored: DataFrame, min_videos: int = 3) -> DataFrame:
     """The pairs of tags that several videos share, with confidence in both directions and lift."""
     members = _tags_of(stored, "video_id")
     tagged_videos = members.agg(F.count_distinct("owner")).scalar()
-    return frequent_pairs(members, min_videos).select(
+    return frequent_pairs(distinct_sets(members), min_videos).select(
         F.col("a").alias("tag_a"),
         F.col("b").alias("tag_b"),
         "together",
@@ -104,7 +104,7 @@ def centrality(stored: DataFrame, iterations: int = 15) -> DataFrame:
     Most links have weight 1 and are never listed: a tag has as many neighbours as its strength,
     less the surplus weight of its heavier links.
     """
-    members = _tags_of(stored, "video_id")
+    members = distinct_sets(_tags_of(stored, "video_id"))
 
     def surplus_weights() -> DataFrame:
         heavier = both_ways(frequent_pairs(members, min_together=2))
@@ -124,7 +124,7 @@ def centrality(stored: DataFrame, iterations: int = 15) -> DataFrame:
 
 def communities(stored: DataFrame, iterations: int = 10) -> DataFrame:
     """Tags grouped into themes along links that cover two videos and a tenth of each tag's."""
-    pairs = frequent_pairs(_tags_of(stored, "video_id"), min_together=2)
+    pairs = frequent_pairs(distinct_sets(_tags_of(stored, "video_id")), min_together=2)
     strong = pairs.where(10 * F.col("together") >= F.greatest("owners_a", "owners_b"))
     labels = propagate_labels(strong.withColumnRenamed("together", "weight"), iterations)
     sizes = materialize(labels.groupBy("label").count())

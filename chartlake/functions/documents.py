@@ -1,32 +1,66 @@
 """JSON documents held as text: strict parsing, and adding a field without touching the rest."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartlake.schemas import TEXT, record
+from chartlake.schemas import TEXT, TEXTS, record
 
 # Spark's JSON reader accepts these departures from the standard unless told not to.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# A number that Spark would write differently if it read it as text, such as 1.50 or -0.
+_RESPELT = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,\]}])"
+_UP_TO_RESPELT = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"|(?!{_RESPELT})[\d.eE+-]++)*+)({_RESPELT})'
+_KEY_OR_STRING = rf'("{_STRING_BODY}"(?=\s*+:))|("){_STRING_BODY}(")'
+# How a string begins whose content starts with a brace, be that escaped or not.
+_BRACE_IN_QUOTES = ('"{', r'"\u007')
+
 
-def with_document(rows: DataFrame, fields: T.StructType) -> DataFrame:
+def with_document(rows: DataFrame, fields: T.StructType, body: Column | str = "body") -> DataFrame:
     """Add `document`: the given fields of `body`, or null unless it is exactly one JSON object.
 
     Spark stops reading after the first value and ignores what follows it. The body is therefore
     parsed as the first element of a list that ends in a marker made from the body's own hash: the
     marker comes out second only if the body was one complete value.
     """
-    marker = F.xxhash64("body").cast("string")
-    wrapped = F.concat(F.lit("["), F.col("body"), F.lit(',{"_end":"'), marker, F.lit('"}]'))
+    marker = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"_end":"'), marker, F.lit('"}]'))
     parse = F.from_json(wrapped, T.ArrayType(record(fields, _end=TEXT)), STANDARD_JSON)
     values = F.col("_values")
     complete = (F.size(values) == 2) & (F.get(values, 1)["_end"] == marker)
-    # Behind a generator the text is parsed once; filters would otherwise each parse it again.
-    parsed = rows.withColumn("_values", F.explode(F.array(parse)))
+    parsed = rows.withColumn("_values", computed_once(parse))
     return parsed.withColumn("document", F.when(complete, F.get(values, 0))).drop("_values")
 
 
+def with_items(rows: DataFrame, fields: T.StructType) -> DataFrame:
+    """Like `with_document`, for bodies with a list `items` whose elements are to be read alone.
+
+    `document.items` has each element's text and `objects` the same, but null for an element that is
+    no object. `exact_body` is the body as it was parsed: numbers that Spark would respell are put
+    in quotes, so that they read as they were written.
+    """
+    body, items = F.col("body"), F.col("document.items")
+    quoted_numbers = F.regexp_replace(body, _UP_TO_RESPELT, '$1"$2"')
+    exact = rows.withColumn("exact_body", computed_once(quoted_numbers))
+    parsed = with_document(exact, record(fields, items=TEXTS), "exact_body")
+    # An element that is a string loses its quotes, so one that holds JSON would pass for an object.
+    emptied = F.from_json(F.regexp_replace(body, _KEY_OR_STRING, "$1$2$3"), record(items=TEXTS))
+    may_deceive = reduce(or_, map(body.contains, _BRACE_IN_QUOTES))
+    shapes = F.when(may_deceive, emptied["items"]).otherwise(items)
+    objects = F.zip_with(items, shapes, lambda item, shape: F.when(shape.startswith("{"), item))
+    return parsed.withColumn("objects", objects)
+
+
+def computed_once(value: Column) -> Column:
+    """The value behind a generator, which keeps each later filter from computing it again."""
+    return F.explode(F.array(value))
+
+
 def append_field(document: Column, name: str, value: Column) -> Column:
     """The text of a JSON object on one line, with the struct `value` as its last field."""
     one_line = F.replace(F.replace(document, F.lit("\n")), F.lit("\r"))

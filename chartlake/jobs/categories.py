@@ -1,21 +1,32 @@
 """Loading arriving category lists into Silver, and keeping what a plain load would lose."""
 
-from pyspark.sql import DataFrame
+import json
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartlake.functions.times import instant_text
 from chartlake.jobs.run import Run
 from chartlake.plans import categories as plan
-from chartlake.plans.flattening import entry_fields, widen
+from chartlake.plans.flattening import OVERFLOW, entry_fields, flat_entries, widen
 from chartlake.schemas import INT, LONG, STORED_CATEGORIES, TEXT, TEXTS, TIME, record
-from chartlake.session import small_tasks, together
+from chartlake.session import together
 from chartlake.sources.dataset import local_rows
 from chartlake.sources.lake import Lake, Table, TableSpec
 from chartlake.sources.scratch import staged
 
+# The columns that the table always has. `categories_table` knows those that it gained, too.
 SILVER_CATEGORIES = TableSpec(
-    "silver", "categories", record(STORED_CATEGORIES, file_id=LONG, arrived_at=TIME), ("region",)
+    "silver",
+    "categories",
+    record(STORED_CATEGORIES, OVERFLOW, file_id=LONG, arrived_at=TIME),
+    ("region",),
 )
+_GAINED_COLUMNS = "_gained_columns"
+# Where an entry has the values of those columns.
+_KNOWN_PATHS = {("snippet", name) for name in ("channelId", "title", "assignable")}
 _FILE = record(load=TEXT, file_id=LONG, arrived_at=TIME, source_file=TEXT, region=TEXT, status=TEXT)
 FILE_OUTCOMES = TableSpec(
     "control",
@@ -52,34 +63,56 @@ def alert_failed_files(outcomes: DataFrame, lake: Lake, run: Run) -> None:
     lake.table(FILE_ALERTS).put(run.job_name, failed.withColumn("error", error))
 
 
+def categories_table(lake: Lake) -> Table:
+    """The Silver category table, with a column for each further field that an entry has had."""
+    saved = lake.table(SILVER_CATEGORIES).folder.read_text(_GAINED_COLUMNS)
+    gained = T.StructType.fromJson(json.loads(saved)) if saved else record()
+    return lake.table(replace(SILVER_CATEGORIES, schema=record(SILVER_CATEGORIES.schema, gained)))
+
+
 def load_categories(files: DataFrame, lake: Lake, run: Run) -> Table:
     """Replace each region's categories with its newest good file, if newer than the one held.
 
     A failed file is recorded and changes nothing, and so do late and repeated ones: the files can
-    come in any order and in any number of loads.
+    come in any order and in any number of loads. A field that no entry had before becomes a new
+    column, in which the rows of other regions are null.
     """
-    table = lake.table(SILVER_CATEGORIES)
     outcomes = record_outcomes(files, lake, run)
     together(
         lake.spark,
         lambda: alert_failed_files(outcomes, lake, run),
-        lambda: _replace_regions(table, files, outcomes, run),
+        lambda: _replace_regions(files, outcomes, lake, run),
     )
-    return table
+    return categories_table(lake)
 
 
-def _replace_regions(table: Table, files: DataFrame, outcomes: DataFrame, run: Run) -> None:
-    version = ["region", "arrived_at", "file_id"]
+def _replace_regions(files: DataFrame, outcomes: DataFrame, lake: Lake, run: Run) -> None:
+    table, version = categories_table(lake), ["region", "arrived_at", "file_id"]
     held = table.read().select(*version)
     offered = outcomes.where(F.col("status") == plan.PROCESSED).select(*version)
     improving = plan.newest_per_region(offered.unionByName(held)).join(held, "file_id", "anti")
     # At most one id per region, which lets the scan skip to the few files that matter.
     file_ids = [row.file_id for row in improving.dropna(subset=["file_id"]).collect()]
-    if file_ids:
-        chosen = plan.parse_files(files.where(F.col("file_id").isin(file_ids)))
-        rows = plan.last_per_id(plan.entries(chosen))
-        ingested_at = instant_text(F.lit(run.started_at))
-        table.overwrite_partitions(rows.withColumn("_ingestion_timestamp", ingested_at))
+    if not file_ids:
+        return
+    with staged(_entries_with_fields(files.where(F.col("file_id").isin(file_ids)))) as entries:
+        rows = widen(entries, table.spec.schema)
+        gained = T.StructType([column for column in rows.schema if "field" in column.metadata])
+        table.folder.write_text(_GAINED_COLUMNS, gained.json())
+        stamped = rows.withColumn("_ingestion_timestamp", instant_text(F.lit(run.started_at)))
+        categories_table(lake).overwrite_partitions(stamped)
+
+
+def _entries_with_fields(files: DataFrame) -> DataFrame:
+    """The rows that good files give, with a map of the `fields` that have no fixed column."""
+
+    def with_fields(entry: Column, fields: Column) -> Column:
+        further = F.map_filter(fields, lambda name, _: ~name.isin(STORED_CATEGORIES.names))
+        return entry.withField("fields", further)
+
+    parsed = plan.parse_files(files).withColumn("flat", flat_entries(F.col("body"), _KNOWN_PATHS))
+    parsed = parsed.withColumn("entries", F.zip_with("entries", "flat", with_fields))
+    return plan.last_per_id(plan.entries(parsed, "fields")).drop("position")
 
 
 def write_title_history(files: DataFrame, lake: Lake) -> Table:
@@ -92,15 +125,21 @@ def write_title_history(files: DataFrame, lake: Lake) -> Table:
 def append_flattened(files: DataFrame, lake: Lake, load_no: int) -> None:
     """Add the files' entries, with every field they have, to the widening table of entries.
 
-    Each load stores just its own columns. Repeating a load number replaces that load.
+    Each load stores just its own columns. Repeating a load number replaces that load. Files that
+    give no entries, such as those nested too deeply for Spark to parse, get an alert record.
     """
-    with small_tasks(files.sparkSession), staged(entry_fields(files)) as entries:
-        wide = widen(entries, read_flattened(lake).schema)
-        wide.write.parquet(lake.path(*_FLATTENED, f"_load={load_no}"), mode="overwrite")
+    run = Run(f"{_FLATTENED[-1]}-{load_no}")
+
+    def append() -> None:
+        with staged(entry_fields(files)) as entries:
+            wide = widen(entries, read_flattened(lake).schema)
+            wide.write.parquet(lake.path(*_FLATTENED, f"_load={load_no}"), mode="overwrite")
+
+    together(lake.spark, append, lambda: alert_failed_files(plan.file_outcomes(files), lake, run))
 
 
 def read_flattened(lake: Lake) -> DataFrame:
     """All loads of the widening table; rows are null in the columns that came after them."""
     if not lake.folder(*_FLATTENED).matching("_load=*/part-*"):
-        return local_rows(lake.spark, record(_file_id=LONG, _arrived_at=TIME, _load=INT))
+        return local_rows(lake.spark, record(OVERFLOW, _file_id=LONG, _arrived_at=TIME, _load=INT))
     return lake.spark.read.option("mergeSchema", "true").parquet(lake.path(*_FLATTENED))

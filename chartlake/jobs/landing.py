@@ -13,6 +13,7 @@ from chartlake.operators.merge import merge_into
 from chartlake.plans.calls import CATEGORIES, TRENDING, landing_documents, run_outcomes
 from chartlake.schemas import FLAG, INGEST_META, LONG, TEXT, TEXTS, TIME, record
 from chartlake.sources.lake import Lake, Table, TableSpec
+from chartlake.sources.scratch import Workspace
 
 CHART_DOCUMENTS = TableSpec(
     "bronze",
@@ -65,7 +66,11 @@ def _land(calls: DataFrame, kind: str, table: Table, one_per_run: bool) -> Table
     meta = appended_field("value", "ingest_meta", _CALL_META)
     key = ["region", meta["ingestion_id"] if one_per_run else "date"]
     last_call_first = [meta["fetched_at"].desc(), meta["fetch_id"].desc()]
-    merge_into(table, landing_documents(calls, kind), key, last_call_first)
+    documents = landing_documents(calls, kind)
+    with Workspace() as scratch:
+        # A merge into a filled table reads the documents twice, and parsing them once is enough.
+        documents = scratch.store(documents) if table.is_written() else documents
+        merge_into(table, documents, key, last_call_first)
     return table
 
 

@@ -17,6 +17,10 @@ class Run:
     job_name: str
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
+    def batch(self, number: int) -> "Run":
+        """One batch of this run, which files its records under a name of its own."""
+        return Run(f"{self.job_name}-{number}", self.started_at)
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add `_processed_at` and `_job_name` to rows that this run writes."""
         return rows.withColumns(

@@ -7,15 +7,12 @@ one iteration at most. No node's neighbours are ever gathered into one row or ta
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.session import preferring
+from chartlake.operators.pairs import weighted
 from chartlake.sources.scratch import Workspace, materialize
 
-# Without it, a cached result keeps all its shuffle partitions however small they are.
-_CACHE_SIZED_BY_DATA = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Undirected edges `a`, `b` as one row per end, with `node`, `neighbour` and other columns."""
@@ -66,31 +63,30 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def shared_owner_rank(members: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of items, two being linked by as much as they have owners in common.
 
-    `members` has one row per `owner` and `item`. An item may have any number of owners, but one
-    task sees all items of an owner. Each linked `item` gets its `strength`, the sum of its links'
-    weights, and its `score`.
+    `members` has one row per `owner` and `item`, and an owner counts as often as its `weight`, if
+    there is one. Each linked `item` gets its `strength`, the sum of its links' weights, and its
+    `score`.
 
     The links are never built. What an item receives through an owner is what all that owner's items
-    send per link, less its own part, so an iteration costs as much as `members` is long. Members
-    are cached by owner, and are not shuffled again while the scores are small enough to broadcast.
+    send per link, less its own part, so an iteration is two sums over `members`.
     """
-    owner, strength = Window.partitionBy("owner"), F.sum("links").alias("strength")
-    counted = members.withColumn("links", F.count("*").over(owner) - 1)
-    with preferring(members.sparkSession, _CACHE_SIZED_BY_DATA, "true"):
-        linked = counted.where(F.col("links") > 0).persist()
-    try:
-        items = materialize(linked.groupBy("item").agg(strength))
+    members, weight = weighted(members), F.col("weight")
+    sizes = members.groupBy("owner").agg((F.count("*") - 1).alias("links"))
+    strength = F.sum(weight * F.col("links")).alias("strength")
+    with Workspace() as scratch:
+        linked = scratch.store(members.join(sizes.where(F.col("links") > 0), "owner"))
+        items = scratch.store(linked.groupBy("item").agg(strength))
         even_share = 1 / max(items.count(), 1)
         ranks = items.withColumn("score", F.lit(even_share))
-        score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
+        received = F.sum(weight * (F.col("pooled") - F.col("sent")))
+        score = ((1 - damping) * even_share + damping * received).alias("score")
         for _ in range(iterations):
             sent = ranks.select("item", (F.col("score") / F.col("strength")).alias("sent"))
-            received = F.sum("sent").over(owner) - F.col("sent")
-            flows = linked.join(sent, "item").withColumn("received", received)
-            ranks = materialize(flows.groupBy("item").agg(strength, score))
-        return ranks
-    finally:
-        linked.unpersist()
+            flows, earlier = linked.join(sent, "item"), ranks
+            pools = flows.groupBy("owner").agg(F.sum("sent").alias("pooled"))
+            ranks = scratch.store(flows.join(pools, "owner").groupBy("item").agg(strength, score))
+            scratch.release(earlier)
+        return materialize(ranks)
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
@@ -101,17 +97,19 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     heaviest edge, which keeps two neighbours from swapping labels for ever. Once no label changes,
     further iterations would change nothing and are left out.
     """
-    links = both_ways(materialize(edges.select("a", "b", "weight")))
-    own = links.groupBy("node").agg(F.max("weight").alias("weight"))
-    voters = materialize(links.unionByName(own.withColumn("neighbour", F.col("node"))))
-    labels = own.select("node", F.col("node").alias("label"))
     is_own = F.bool_or(F.col("node") == F.col("neighbour")).alias("is_own")
     winner = F.min(F.struct(-F.col("votes"), "label", "is_own")).alias("winner")
-    for _ in range(iterations):
-        ballots = voters.join(labels.toDF("neighbour", "label"), "neighbour")
-        votes = ballots.groupBy("node", "label").agg(F.sum("weight").alias("votes"), is_own)
-        winners = materialize(votes.groupBy("node").agg(winner))
-        labels = winners.select("node", "winner.label")
-        if winners.where(~F.col("winner.is_own")).isEmpty():
-            break
-    return labels
+    with Workspace() as scratch:
+        links = both_ways(scratch.store(edges.select("a", "b", "weight")))
+        own = links.groupBy("node").agg(F.max("weight").alias("weight"))
+        voters = scratch.store(links.unionByName(own.withColumn("neighbour", F.col("node"))))
+        labels = winners = own.select("node", F.col("node").alias("label"))
+        for _ in range(iterations):
+            ballots, earlier = voters.join(labels.toDF("neighbour", "label"), "neighbour"), winners
+            votes = ballots.groupBy("node", "label").agg(F.sum("weight").alias("votes"), is_own)
+            winners = scratch.store(votes.groupBy("node").agg(winner))
+            scratch.release(earlier)
+            labels = winners.select("node", "winner.label")
+            if winners.where(~F.col("winner.is_own")).isEmpty():
+                break
+        return materialize(labels)

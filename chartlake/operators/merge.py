@@ -1,12 +1,12 @@
 """Upserts into partitioned tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.dedup import Columns, first_per_key
-from chartlake.sources.lake import Table
+from chartlake.sources.lake import Partition, Table
 
 
 def new_first() -> Column:
@@ -20,16 +20,20 @@ def merge_into(
     key: Columns,
     order: Columns = (),
     audit: Callable[[DataFrame], None] | None = None,
+    touched: Iterable[Partition] | None = None,
 ) -> None:
     """Merge rows into a table, rewriting only the partitions into which they fall.
 
     Of the stored and new rows of a key, the first in `order` stays; where that does not decide, a
     new one. Rows of one key must belong to one partition. Merging the same rows again changes
     nothing. `audit` sees the merged partitions before they are published and may raise.
+
+    The rows are computed twice, unless the caller names the partitions that are `touched`.
     """
     rows = changes.to(table.spec.schema).withColumn("_is_new", F.lit(True))
-    stored = table.partitions()
-    overlap = stored and stored & table.partitions_of(changes)
+    if touched is None:
+        touched = table.partitions_of(changes) if table.is_written() else ()
+    overlap = table.stored_among(touched)
     if overlap:
         rows = rows.unionByName(table.read_partitions(overlap).withColumn("_is_new", F.lit(False)))
     merged = first_per_key(rows, key, [*order, new_first()])

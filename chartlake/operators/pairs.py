@@ -12,39 +12,63 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.ranking import with_rank
 from chartlake.session import together
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import Workspace, materialize
 
 TILE_SIZE = 128
 # As many as there are bits in a positive integer.
 _MAX_GIANTS = 31
 
 
-def pairs_in_list(rows: DataFrame, items: str) -> DataFrame:
-    """Each element of a short list as `a`, with each later element as `b`."""
+def pairs_in_list(rows: DataFrame, items: str, *kept: str) -> DataFrame:
+    """Each element of a short list as `a`, with each later one as `b` and the `kept` columns."""
     later = F.slice(items, F.col("index") + 2, F.size(items))
-    indexed = rows.select(items, F.posexplode(items).alias("index", "a"))
-    return indexed.select("a", F.explode(later).alias("b"))
+    indexed = rows.select(items, *kept, F.posexplode(items).alias("index", "a"))
+    return indexed.select("a", F.explode(later).alias("b"), *kept)
+
+
+def distinct_sets(members: DataFrame) -> DataFrame:
+    """Of the owners that have the very same items, keep one, with their number as its `weight`.
+
+    `members` has one row per `owner` and `item`, and is read twice. Sets are told apart by their
+    size and 128 bits of hash, so none is gathered into a row.
+    """
+    sums = [F.bit_xor(F.xxhash64(F.lit(salt), "item")).alias(f"sum_{salt}") for salt in range(2)]
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), *sums)
+    speakers = sets.groupBy(*sets.columns[1:]).agg(
+        F.min("owner").alias("owner"), F.count("*").alias("weight")
+    )
+    return materialize(members.join(speakers.select("owner", "weight"), "owner"))
+
+
+def weighted(members: DataFrame) -> DataFrame:
+    """The members with a `weight`, which is 1 unless they come from `distinct_sets`."""
+    return members if "weight" in members.columns else members.withColumn("weight", F.lit(1))
 
 
 def frequent_pairs(members: DataFrame, min_together: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs of items that at least `min_together` owners have both of.
 
-    `members` has one row per `owner` and `item`, and is read several times. The result has the
-    items `a < b`, `together`, and each item's own number of owners, `owners_a` and `owners_b`.
+    `members` has one row per `owner` and `item`, and is read several times. An owner counts as
+    often as its `weight`, if there is one. The result has the items `a < b`, `together`, and each
+    item's own number of owners, `owners_a` and `owners_b`.
 
     Items with too few owners, the long tail, are dropped before any pair is formed. Nor are the
     items of the few largest owners paired: they are too few to make a pair frequent on their own,
     so each is just a bit on its items, and is counted for the pairs that the others bring up.
     """
-    sizes = members.groupBy("owner").agg(_tile_count(tile_size))
-    large = materialize(sizes.where(F.col("tile_count") > 1))
-    giants = large.orderBy(F.desc("tile_count"), "owner").take(min(min_together - 1, _MAX_GIANTS))
-    bits = [F.when(F.col("owner") == row.owner, 1 << place) for place, row in enumerate(giants)]
-    giant_bit = F.coalesce(*bits, F.lit(0))
-    support = members.groupBy("item").agg(F.count("*").alias("owners"), F.bit_or(giant_bit))
-    frequent = materialize(support.where(F.col("owners") >= min_together))
-    others = members.where(giant_bit == 0).join(frequent, "item", "semi")
-    counted = _item_pairs(others, large).groupBy("a", "b").count()
+    members = weighted(members)
+    sizes = members.groupBy("owner", "weight").agg(_tile_count(tile_size))
+    with Workspace() as scratch:
+        large = scratch.store(sizes.where(F.col("tile_count") > 1))
+        largest = large.where(F.col("weight") == 1).orderBy(F.desc("tile_count"), "owner")
+        giants = largest.take(min(min_together - 1, _MAX_GIANTS))
+        bits = [F.when(F.col("owner") == row.owner, 1 << place) for place, row in enumerate(giants)]
+        giant_bit = F.coalesce(*bits, F.lit(0))
+        support = members.groupBy("item").agg(F.sum("weight").alias("owners"), F.bit_or(giant_bit))
+        frequent = materialize(support.where(F.col("owners") >= min_together))
+        others = members.where(giant_bit == 0).join(frequent, "item", "semi")
+        paired = _item_pairs(others, large.drop("weight"))
+    counted = paired.groupBy("a", "b").agg(F.sum("weight").alias("count"))
     total = F.col("count") + F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
     return (
         counted.where(F.col("count") >= min_together - len(giants))
@@ -56,7 +80,7 @@ def frequent_pairs(members: DataFrame, min_together: int, tile_size: int = TILE_
 
 
 def _item_pairs(members: DataFrame, large: DataFrame) -> DataFrame:
-    """The pairs `a < b` of each owner's items.
+    """The pairs `a < b` of each owner's items, with the owner's `weight`.
 
     The items of a `large` owner are hashed into its `tile_count` tiles, and every two tiles meet
     under a join key of their own, so no list outgrows a tile and the owner's work is spread out.
@@ -65,7 +89,8 @@ def _item_pairs(members: DataFrame, large: DataFrame) -> DataFrame:
     tiles = materialize(
         members.join(large, "owner", "left")
         .fillna({"tile_count": 1})
-        .groupBy("owner", tile_count, F.pmod(F.xxhash64("item"), tile_count).alias("tile"))
+        .withColumn("tile", F.pmod(F.xxhash64("item"), tile_count))
+        .groupBy("owner", "weight", tile_count, tile)
         .agg(F.collect_list("item").alias("items"))
     )
     lower = tiles.where(tile < tile_count - 1).select(
@@ -73,6 +98,7 @@ def _item_pairs(members: DataFrame, large: DataFrame) -> DataFrame:
         tile.alias("low"),
         F.explode(F.sequence(tile + 1, tile_count - 1)).alias("high"),
         "items",
+        "weight",
     )
     upper = tiles.where(tile > 0).select(
         "owner",
@@ -82,10 +108,11 @@ def _item_pairs(members: DataFrame, large: DataFrame) -> DataFrame:
     )
     across = (
         lower.join(upper.hint("merge"), ["owner", "low", "high"])
-        .select(F.explode("items").alias("a"), "others")
-        .select("a", F.explode("others").alias("b"))
+        .select(F.explode("items").alias("a"), "others", "weight")
+        .select("a", F.explode("others").alias("b"), "weight")
     )
-    return pairs_in_list(tiles, "items").unionByName(across).select(*_in_order())
+    within = pairs_in_list(tiles, "items", "weight")
+    return within.unionByName(across).select(*_in_order(), "weight")
 
 
 def similar_sets(

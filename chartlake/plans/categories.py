@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartlake.functions.documents import STANDARD_JSON, list_length, with_document
+from chartlake.functions.documents import STANDARD_JSON, list_length, with_items
 from chartlake.functions.parsing import read_integer
 from chartlake.functions.paths import decode_notice_key, region_of
 from chartlake.functions.text import labels_where
 from chartlake.functions.times import MICROS_PER_HOUR, period_start
 from chartlake.operators.dedup import first_per_key, without_copies
 from chartlake.operators.sequences import as_versions, collapse_runs
-from chartlake.schemas import CATEGORY_ENTRY, TEXTS, record
+from chartlake.schemas import CATEGORY_ENTRY, record
 
 log = logging.getLogger(__name__)
 
@@ -23,22 +23,21 @@ PROCESSED = "processed"
 EMPTY = "empty"
 UNREADABLE = "unreadable"
 
-# Entries stay text until each is parsed alone, so that an odd one cannot spoil its neighbours.
-_LIST_OF_ENTRIES = record(items=TEXTS)
-
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Each notice with its decoded `source_file`, `region`, `status` and `entries`.
+    """Each notice with its decoded `source_file`, `region`, `status`, `body` and `entries`.
 
-    A document without an `items` list is itself the only entry, and has `is_list` false.
+    A document without an `items` list is itself the only entry, and has `is_list` false. Each entry
+    is parsed alone, so that an odd one cannot spoil its neighbours.
     """
     source_file = decode_notice_key(F.col("object_key"))
     items, readable = F.col("document.items"), F.isnotnull("document")
-    entry_texts = F.when(readable, F.coalesce(items, F.array("body")))
+    entry_texts = F.when(readable, F.coalesce("objects", F.array("exact_body")))
     status = F.when(~readable, UNREADABLE).when(F.array_size(items) == 0, EMPTY)
-    return with_document(files, _LIST_OF_ENTRIES).select(
+    return with_items(files, record()).select(
         "file_id",
         "arrived_at",
+        "body",
         source_file.alias("source_file"),
         region_of(source_file).alias("region"),
         status.otherwise(PROCESSED).alias("status"),
@@ -78,8 +77,8 @@ def newest_per_region(files: DataFrame) -> DataFrame:
     return first_per_key(files, ["region"], [F.desc("arrived_at"), F.desc("file_id")])
 
 
-def entries(parsed: DataFrame) -> DataFrame:
-    """One flat row per entry of parsed files, with its `position` in the file."""
+def entries(parsed: DataFrame, *further: str) -> DataFrame:
+    """One flat row per entry of parsed files, with its `position` and any `further` fields."""
     return parsed.select("*", F.posexplode("entries").alias("position", "entry")).select(
         "region",
         "entry.id",
@@ -92,6 +91,7 @@ def entries(parsed: DataFrame) -> DataFrame:
         "file_id",
         "arrived_at",
         "position",
+        *(f"entry.{name}" for name in further),
     )
 
 

@@ -2,81 +2,121 @@
 
 import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import chain, count
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartlake.functions.documents import with_document
 from chartlake.functions.ratios import percent
 from chartlake.operators.dedup import without_copies
-from chartlake.schemas import record
+from chartlake.schemas import TEXT, record
 from chartlake.sources.catalog import quoted
 
 # The columns that the job adds to an entry's own.
 LINEAGE = ("_file_id", "_arrived_at")
-# More fields than this means that data is used as field names, which no table can follow.
-MAX_COLUMNS = 10_000
+# More fields than this means that data is used as field names, which no table can follow. The
+# rarest ones then share a column, as a map.
+MAX_COLUMNS = 1_000
+OVERFLOW = record(_further_fields=T.MapType(TEXT, TEXT))
 
 # The executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class _Object(list):
+    """A JSON object as its pairs of name and value, repeated names included."""
+
+
+class _Verbatim(str):
+    """JSON text that needs no quoting, such as a number as it was written."""
+
+
 def entry_fields(files: DataFrame) -> DataFrame:
-    """One row per entry of every readable file, with its non-null leaves in the map `fields`.
+    """One row per entry of every readable file, with its `flat_entries` map as `fields`.
 
-    A leaf is named by its path joined with `_`. Values become text, lists as JSON, so that a field
-    that changes its type cannot break the table. Entries that are not objects are left out.
+    Entries that are not objects are left out.
     """
     documents = with_document(without_copies(files, "file_id"), record())
-    flat_entries = F.arrow_udf(_flat_entries, "array<map<string, string>>")
-    return documents.where(F.isnotnull("document")).select(
+    entries = documents.where(F.isnotnull("document")).select(
         F.col("file_id").alias("_file_id"),
         F.col("arrived_at").alias("_arrived_at"),
-        F.explode(flat_entries("body")).alias("fields"),
+        F.explode(flat_entries(F.col("body"))).alias("fields"),
     )
+    return entries.where(F.isnotnull("fields"))
+
+
+def flat_entries(body: Column, known: Collection[tuple[str, ...]] = ()) -> Column:
+    """Per entry of a JSON object, a map of its non-null leaves; null if the entry is no object.
+
+    A leaf is named by its path joined with `_`, and those at `known` paths are left out. Values
+    become text, lists as compact JSON, so that a field that changes its type cannot break the
+    table. This step is in Python because no Spark expression descends to an unknown depth.
+    """
+
+    def flatten(bodies: pa.Array) -> pa.Array:
+        flat = [
+            [dict(_leaves(each, known)) if isinstance(each, _Object) else None for each in listed]
+            for listed in map(_entries, bodies.to_pylist())
+        ]
+        return pa.array(flat, pa.list_(pa.map_(pa.string(), pa.string())))
+
+    return F.arrow_udf(flatten, "array<map<string, string>>")(body)
+
 
+def _entries(body: str) -> list:
+    exact = {"object_pairs_hook": _Object, "parse_int": _Verbatim, "parse_float": _Verbatim}
+    document = json.loads(body, **exact)
+    items = dict(document).get("items")
+    return items if type(items) is list else [document]
 
-def _flat_entries(bodies: pa.Array) -> pa.Array:
-    """This step is in Python because no Spark expression descends to an unknown depth."""
-    flattened = []
-    for document in map(json.loads, bodies.to_pylist()):
-        listed = document["items"] if isinstance(document.get("items"), list) else [document]
-        flattened.append([dict(_leaves(entry)) for entry in listed if isinstance(entry, dict)])
-    return pa.array(flattened, pa.list_(pa.map_(pa.string(), pa.string())))
 
+def _leaves(entry: _Object, known: Collection[tuple[str, ...]]) -> Iterator[tuple[bytes, bytes]]:
+    pending = [((), entry)]
+    while pending:
+        path, value = pending.pop()
+        if isinstance(value, _Object):
+            pending += [((*path, name), inner) for name, inner in reversed(value)]
+        elif value is not None and path not in known:
+            text = value if isinstance(value, str) else "".join(_compact_json(value))
+            yield "_".join(path).encode(errors="replace"), text.encode(errors="replace")
 
-def _leaves(entry: dict, prefix: str = "") -> Iterator[tuple[bytes, bytes]]:
-    for name, value in entry.items():
-        if isinstance(value, dict):
-            yield from _leaves(value, f"{prefix}{name}_")
-        elif value is not None:
-            text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
-            yield (prefix + name).encode(errors="replace"), text.encode(errors="replace")
+
+def _compact_json(value: object) -> Iterator[str]:
+    pending = [value]
+    while pending:
+        value = pending.pop()
+        if not isinstance(value, list):
+            yield value if isinstance(value, _Verbatim) else json.dumps(value, ensure_ascii=False)
+            continue
+        is_object = isinstance(value, _Object)
+        opening, closing, comma, colon = map(_Verbatim, "{},:" if is_object else "[],:")
+        members = [(comma, own[0], colon, own[1]) if is_object else (comma, own) for own in value]
+        pending += reversed([opening, *list(chain.from_iterable(members))[1:], closing])
 
 
 def widen(entries: DataFrame, stored: T.StructType) -> DataFrame:
-    """The rows of `entry_fields` with one column per field that any fills. Reads them twice.
+    """Rows with one column for each key of their map `fields`, in its place. Reads them twice.
 
     Spark takes names that differ only in case for one, so a field whose name is taken, here or in
     the `stored` table that the rows will join, gets a suffix. Its own name stays as metadata.
     """
-    found = entries.select(F.explode(F.map_keys("fields"))).distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The entries have more than {MAX_COLUMNS} different fields.")
-    names, taken = _column_names(stored), {name.lower() for name in (*LINEAGE, *stored.names)}
-    columns = []
-    for (field,) in sorted(found):
-        if field not in names:
-            choices = chain([field] if field else [], (f"{field}~{number}" for number in count(1)))
-            names[field] = next(name for name in choices if name.lower() not in taken)
-            taken.add(names[field].lower())
-        columns.append(F.col("fields")[field].alias(names[field], metadata={"field": field}))
-    return entries.select(*LINEAGE, *columns)
+    kept, names = entries.drop("fields").columns, _column_names(stored)
+    taken = {name.lower() for name in (*kept, *OVERFLOW.names, *stored.names)}
+    uses = entries.select(F.explode(F.map_keys("fields")).alias("field")).groupBy("field").count()
+    new = uses.where(~F.col("field").isin(list(names))).orderBy(F.desc("count"), "field")
+    for field, _ in sorted(new.take(max(MAX_COLUMNS - len(names), 0))):
+        choices = chain([field] if field else [], (f"{field}~{number}" for number in count(1)))
+        names[field] = next(name for name in choices if name.lower() not in taken)
+        taken.add(names[field].lower())
+    values = F.col("fields")
+    own = [values[field].alias(name, metadata={"field": field}) for field, name in names.items()]
+    others = F.map_filter(values, lambda field, _: ~field.isin(list(names)))
+    return entries.select(*kept, *own, F.when(F.size(others) > 0, others).alias(*OVERFLOW.names))
 
 
 def _column_names(wide: T.StructType) -> dict[str, str]:
@@ -84,13 +124,20 @@ def _column_names(wide: T.StructType) -> dict[str, str]:
     return {column.metadata["field"]: column.name for column in wide if "field" in column.metadata}
 
 
+def field_values(wide: T.StructType) -> Column:
+    """The map `fields` that `widen` spread over the columns of a table."""
+    columns = _column_names(wide).items()
+    own = F.create_map(*(part for field, name in columns for part in (F.lit(field), quoted(name))))
+    parts = (own, F.coalesce(*OVERFLOW.names, F.create_map()))
+    whole = F.map_concat(*(part.cast("map<string, string>") for part in parts))
+    return F.map_filter(whole, lambda _, value: value.isNotNull())
+
+
 def column_profile(wide: DataFrame) -> DataFrame:
     """Per field of a widened table: how many entries and files fill it, and from when to when."""
-    columns = _column_names(wide.schema).items()
-    filled = [F.when(F.isnotnull(quoted(name)), field) for field, name in columns]
-    names = F.array_compact(F.array(*filled).cast("array<string>"))
+    names = F.explode(F.map_keys(field_values(wide.schema))).alias("column_name")
     profile = (
-        wide.select(*LINEAGE, F.explode(names).alias("column_name"))
+        wide.select(*LINEAGE, names)
         .groupBy("column_name")
         .agg(
             F.count("*").alias("entries"),

@@ -1,8 +1,7 @@
 """Starting a Spark session and keeping its executors busy."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +13,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Writing little data to many folders is still too slow for one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Otherwise Spark starts a task for every folder that it lists.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
@@ -35,23 +38,13 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
-@contextmanager
-def preferring(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
-    """Within the block, give a value to a tuning setting, unless the session has its own."""
-    if spark.conf.get(setting, None):
-        yield
-        return
-    spark.conf.set(setting, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+def session_preferring(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session like `spark`, with `settings` wherever that has no value of its own.
 
-
-def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, keep Spark from merging a shuffle of little data into one task.
-
-    This is for work whose cost does not follow its bytes, such as writing to many folders. It has
-    no effect on large data.
+    Threads share a session, so a job that needs other tuning gets its own instead of changing it.
     """
-    return preferring(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "2k")
+    own = spark.newSession()
+    for name, value in {**settings, **spark.conf.getAll}.items():
+        if own.conf.get(name, None) != value:
+            own.conf.set(name, value)
+    return own

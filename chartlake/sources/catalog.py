@@ -35,20 +35,42 @@ class Catalog:
         partition_by: Sequence[str],
         file_format: str,
         folder: Folder,
-    ) -> None:
-        """List a folder and its present partitions. A name is never taken from another folder."""
+    ) -> bool:
+        """List a folder, or add its new columns if it is listed, and return whether it is new.
+
+        A name is never taken from another folder.
+        """
         root, table = _location(Folder(self.spark, self.root)), self.full_name(name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {root}")
         if self.spark.catalog.tableExists(table):
             self._require_location(table, folder)
-        else:
-            self.spark.sql(
-                f"CREATE TABLE {table} ({schema.toDDL()}) USING {file_format}"
-                f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
-                f" LOCATION {_location(folder)}"
-            )
-        if folder.matching("*=*"):
-            self.spark.catalog.recoverPartitions(table)
+            listed = set(self.spark.table(table).columns)
+            if gained := [column for column in schema if column.name not in listed]:
+                self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({T.StructType(gained).toDDL()})")
+            return False
+        self.spark.sql(
+            f"CREATE TABLE {table} ({schema.toDDL()}) USING {file_format}"
+            f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
+            f" LOCATION {_location(folder)}"
+        )
+        return True
+
+    def find_partitions(self, name: str) -> None:
+        """List every partition that a table's folder holds."""
+        self.spark.catalog.recoverPartitions(self.full_name(name))
+
+    def add_partitions(
+        self, name: str, columns: Sequence[str], partitions: Sequence[Sequence[str]]
+    ) -> None:
+        """List some partitions, given by their values as text, in which null is empty."""
+        table, clauses = self.full_name(name), []
+        for values in partitions:
+            literals = (_literal(value) if value else "NULL" for value in values)
+            pairs = map("{} = {}".format, map(quoted, columns), literals)
+            clauses.append(f"PARTITION ({', '.join(pairs)})")
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")
+        self.spark.catalog.refreshTable(table)
 
     def add_view(self, name: str, table: str, condition: str) -> None:
         """List the rows of a table that meet a SQL condition under a name of their own."""
@@ -63,4 +85,8 @@ class Catalog:
 
 
 def _location(folder: Folder) -> str:
-    return "'" + unquote(folder.uri()).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return _literal(unquote(folder.uri()))
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

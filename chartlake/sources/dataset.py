@@ -13,14 +13,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartlake import schemas
-from chartlake.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
-# What Spark raises for a table that is absent or damaged.
-READ_ERRORS = (PySparkException, Py4JJavaError)
-# The usual size of a Parquet row group, which is the least that one task reads.
-_ROW_GROUP_BYTES = 128 * 2**20
+# What is raised for a table that is absent or damaged.
+READ_ERRORS = (PySparkException, Py4JJavaError, FileNotFoundError)
 
 
 def open_table(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame:
@@ -69,12 +66,6 @@ class Dataset:
         """The declared columns and nested fields of the table of that name."""
         return open_table(self.spark, self.location(name), schema)
 
-    def _open_documents(self, name: str, schema: T.StructType) -> DataFrame:
-        # JSON compresses so well that a table of one row group is still much for one task to parse.
-        rows = self.open(name, schema)
-        is_small = Folder(self.spark, self.location(name)).size() < _ROW_GROUP_BYTES
-        return rows.hint("rebalance") if is_small else rows
-
     @property
     def raw_statistics(self) -> DataFrame:
         """Bronze: the records of the flat export, as text."""
@@ -88,7 +79,7 @@ class Dataset:
     @property
     def fetch_results(self) -> DataFrame:
         """The log of calls to the chart service, with their bodies or errors."""
-        return self._open_documents("fetch_results", schemas.FETCH_RESULTS)
+        return self.open("fetch_results", schemas.FETCH_RESULTS)
 
     @property
     def csv_uploads(self) -> DataFrame:
@@ -98,7 +89,7 @@ class Dataset:
     @property
     def category_files(self) -> DataFrame:
         """Notices of written category lists, with their bodies."""
-        return self._open_documents("category_files", schemas.CATEGORY_FILES)
+        return self.open("category_files", schemas.CATEGORY_FILES)
 
     @property
     def stored_statistics(self) -> DataFrame:

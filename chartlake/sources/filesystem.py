@@ -33,9 +33,19 @@ class Folder:
         """The number of segments in the folder's absolute path."""
         return self._system.makeQualified(self._path).depth()
 
-    def size(self) -> int:
-        """The bytes in all files at or below the location."""
-        return self._system.getContentSummary(self._path).getLength()
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder at this relative path."""
+        return self._system.exists(self._child(name))
+
+    def has_entry_starting(self, prefix: str) -> bool:
+        """Whether some name in the folder starts so. The listing stops at the first that does."""
+        if not self._system.exists(self._path):
+            return False
+        entries = self._system.listStatusIterator(self._path)
+        while entries.hasNext():
+            if entries.next().getPath().getName().startswith(prefix):
+                return True
+        return False
 
     def create(self) -> None:
         """Make the folder and its parents if they are not there."""

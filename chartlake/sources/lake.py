@@ -9,9 +9,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Iterable
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
-from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +18,7 @@ from pyspark.sql import types as T
 
 from chartlake.functions.paths import NO_VALUE
 from chartlake.schemas import TEXT
-from chartlake.session import preferring, small_tasks
-from chartlake.sources.catalog import Catalog
+from chartlake.sources.catalog import Catalog, quoted
 from chartlake.sources.dataset import local_rows
 from chartlake.sources.filesystem import Folder
 from chartlake.sources.scratch import OwnFolder, shared_folder
@@ -35,8 +32,6 @@ Partition = tuple[str, ...]
 _ESCAPED_IN_FOLDERS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 # Describes the rewrite that is being published, and is empty otherwise.
 _PENDING = "_pending"
-# Left alone, Spark starts a task for every folder that it lists.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -114,9 +109,20 @@ class Table:
             kept = [folder for values, folder in self._folders().items() if values not in replaced]
             rows = self._scan(kept).unionByName(staged)
         else:
-            rows = self._scan([self.path] if self._is_written() else [])
+            rows = self._scan([self.path] if self.is_written() else [])
         return rows.where(self.spec.shown_where) if self.spec.shown_where else rows
 
+    def read_written(self) -> DataFrame:
+        """Like `read`, but raise `FileNotFoundError` if the table was never written."""
+        if not self.is_written():
+            raise FileNotFoundError(f"The table {self.spec.name} was never written to {self.path}.")
+        return self.read()
+
+    def is_written(self) -> bool:
+        """Whether the table has any partition, be it one that is still being published."""
+        has_folder = self.folder.has_entry_starting(f"{self.spec.partition_by[0]}=")
+        return has_folder or bool(self.folder.read_text(_PENDING))
+
     def partitions(self, **having: object) -> set[Partition]:
         """The stored partitions, or those `having` given values in some of their columns.
 
@@ -125,11 +131,20 @@ class Table:
         self._finish_rewrite()
         return set(self._folders(**having))
 
+    def leftover_copies(self) -> list[str]:
+        """The staged copies that stopped runs left behind. The library never removes these."""
+        self._finish_rewrite()
+        return Folder(self.spark, self._staging).matching("*")
+
+    def stored_among(self, wanted: Iterable[Partition]) -> set[Partition]:
+        """Which of some partitions exist, for the table's writer. No folder is listed."""
+        self._finish_rewrite()
+        return {values for values in set(wanted) if self.folder.has(self._folder_of(values))}
+
     def read_partitions(self, wanted: Iterable[Partition]) -> DataFrame:
         """The rows of some partitions, for the table's writer. No other folder is even listed."""
-        self._finish_rewrite()
-        found = [self.folder.matching(self._folder_of(values)) for values in sorted(set(wanted))]
-        return self._scan(list(chain.from_iterable(found)))
+        found = sorted(self.stored_among(wanted))
+        return self._scan([f"{self.path}/{self._folder_of(values)}" for values in found])
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which rows fall: one short tuple per folder."""
@@ -161,7 +176,7 @@ class Table:
         self._finish_rewrite()
         copy = OwnFolder(self.spark, self._staging)
         try:
-            checked = copy.store(rows.select(*self.spec.schema.names))
+            checked = copy.store(rows.to(self.spec.schema))
             if audit:
                 audit(checked)
         except Exception:
@@ -172,6 +187,13 @@ class Table:
         self._finish_rewrite()
         copy.remove()
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make rows all that the table holds. They may come from the table itself."""
+        if self.is_written():
+            self.rewrite_partitions(rows, covering=self.partitions())
+        else:
+            self.overwrite_partitions(rows)
+
     def put(self, label: str | int, rows: DataFrame) -> None:
         """Make rows, even none, all that the table holds for one value of its first partition
         column. This is how a load or a batch adds its share to a log exactly once."""
@@ -181,25 +203,28 @@ class Table:
         """The rows that were `put` under a label, without the label's column."""
         return self.read_partitions([(str(label),)]).drop(self.spec.partition_by[0])
 
-    def register(self) -> None:
-        """List the table and its partitions in the catalog, behind a view if it hides rows."""
+    def register(self, changed: Iterable[Partition] | None = None) -> None:
+        """List the table and its partitions in the catalog, behind a view if it hides rows.
+
+        If the table is listed already, naming the `changed` partitions spares a search for all.
+        """
         spec, catalog = self.spec, self._catalog
         name = f"{spec.name}_stored" if spec.shown_where else spec.name
-        catalog.add_table(name, spec.schema, spec.partition_by, spec.file_format, self.folder)
+        layout = (spec.schema, spec.partition_by, spec.file_format, self.folder)
+        if not catalog.add_table(name, *layout) and changed is not None:
+            catalog.add_partitions(name, spec.partition_by, sorted(self.stored_among(changed)))
+        elif self.is_written():
+            catalog.find_partitions(name)
         if spec.shown_where:
             catalog.add_view(spec.name, name, spec.shown_where)
 
-    def _is_written(self) -> bool:
-        return bool(self.folder.matching(f"{self.spec.partition_by[0]}=*"))
-
     def _publish(self, rows: DataFrame) -> None:
-        columns, rows, tuning = self.spec.partition_by, rows.to(self.spec.schema), nullcontext()
+        columns, rows = self.spec.partition_by, rows.to(self.spec.schema)
         if self.spec.rebalance:
             # Spark merges small partitions into few tasks and splits a hot one over many.
-            rows, tuning = rows.hint("rebalance", *columns), small_tasks(rows.sparkSession)
+            rows = rows.hint("rebalance", *columns)
         writer = rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic")
-        with tuning:
-            writer.save(self.path, self.spec.file_format, "overwrite")
+        writer.save(self.path, self.spec.file_format, "overwrite")
         log.info("Wrote %s.", self.path)
 
     def _fill_folder(self, leading: Partition, rows: DataFrame) -> None:
@@ -207,8 +232,8 @@ class Table:
         columns = self.spec.partition_by
         fixed, others = columns[: len(leading)], columns[len(leading) :]
         inner = T.StructType([field for field in self.spec.schema if field.name not in fixed])
-        writer = rows.to(inner).hint("rebalance", *others).write.partitionBy(*others)
-        writer = writer.option("partitionOverwriteMode", "static")
+        rows = rows.to(inner).hint("rebalance", *others) if self.spec.rebalance else rows.to(inner)
+        writer = rows.write.partitionBy(*others).option("partitionOverwriteMode", "static")
         writer.save(f"{self.path}/{self._folder_of(leading)}", self.spec.file_format, "overwrite")
 
     def _pending_rewrite(self) -> tuple[DataFrame, set[Partition]] | None:
@@ -242,11 +267,10 @@ class Table:
         if not locations:
             return local_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        with preferring(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            rows = reader.load(locations, self.spec.file_format)
+        rows = reader.load(locations, self.spec.file_format)
         # Text partition columns are never null here, so the folder without a value holds ''.
         texts = [name for name in self.spec.partition_by if schema[name].dataType == TEXT]
-        return rows.fillna("", texts).select(*schema.names)
+        return rows.fillna("", texts).select(*map(quoted, schema.names))
 
 
 def _folder_name(column: str, value: str) -> str:

@@ -1,7 +1,6 @@
 """Running a stream batch by batch, and the day-partitioned logs that its batches share."""
 
 from collections.abc import Callable, Iterable
-from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,35 +8,40 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartlake.functions.times import utc_day
+from chartlake.jobs.run import Run
 from chartlake.operators.dedup import without_copies
 from chartlake.schemas import DAY, LONG, record
-from chartlake.session import preferring
 from chartlake.sources.lake import Lake, TableSpec
 
 
 def drain(
-    stream: DataFrame,
-    lake: Lake,
-    name: str,
-    take_in: Callable[[DataFrame, int], None],
-    state_partitions: int | None = None,
+    stream: DataFrame, lake: Lake, name: str, take_in: Callable[[DataFrame, int], None]
 ) -> None:
     """Hand everything new in a stream to `take_in`, with the batch's number, and return.
 
     Progress is saved in the lake under `name`, per source, once a batch is through. After a stop
     the same batch comes again with the same number, so `take_in` must be safe to repeat.
 
-    Of an aggregating stream, a batch holds the groups that changed. Its state is split into
-    `state_partitions`, unless the session sets its own number of shuffle partitions.
+    Of an aggregating stream, a batch holds the groups that changed.
     """
     writer = stream.writeStream.foreachBatch(take_in).outputMode("update")
     writer = writer.option("checkpointLocation", lake.path("progress", name))
-    sizing = nullcontext()
-    if state_partitions:
-        sizing = preferring(stream.sparkSession, "spark.sql.shuffle.partitions", state_partitions)
-    with sizing:
-        running = writer.trigger(availableNow=True).start()
-    running.awaitTermination()
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def load_unseen(
+    rows: DataFrame, lake: Lake, run: Run, name: str, load: Callable[[DataFrame, Run], object]
+) -> None:
+    """Hand all rows of a table to `load`, but of a stream only those that are new under `name`.
+
+    A stream's batches file their records under that name and their number, so that one repeated by
+    a later run replaces them.
+    """
+    if rows.isStreaming:
+        own = Run(name, run.started_at)
+        drain(rows, lake, name, lambda batch, batch_no: load(batch, own.batch(batch_no)))
+    else:
+        load(rows, run)
 
 
 class DayLog:

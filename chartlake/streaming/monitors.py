@@ -17,6 +17,8 @@ from chartlake.streaming.batches import DayLog, drain
 
 # What the watch over deliveries reads of a flat record.
 WATCHED_COLUMNS = ("record_id", "arrived_at", *KEY, "title", "channel_title", "views")
+# Its state is tiny, and Spark fixes the number of state partitions on the first run.
+WATCH_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
 _NULL_COUNTS = ("null_video_ids", "null_titles", "null_channels", "null_views")
 _DELIVERY_DAY = record(
     region=TEXT,
@@ -47,7 +49,8 @@ CALL_PAIRS = TableSpec(
 def watch_deliveries(flat: DataFrame, lake: Lake, limits: Thresholds = DEFAULT_THRESHOLDS) -> Table:
     """Keep fault counts per region and day of delivery, and log an alert when a limit is broken.
 
-    There is one small row per region and day, so Spark's state store holds the running counts.
+    There is one small row per region and day, so Spark's state store holds the running counts. Open
+    the stream in a session with `WATCH_SETTINGS` to keep that store in few files.
     """
     table, key = lake.table(DELIVERY_QUALITY), ["region", "arrival_date"]
     counts = (
@@ -75,7 +78,7 @@ def watch_deliveries(flat: DataFrame, lake: Lake, limits: Thresholds = DEFAULT_T
             )
 
     judged = counts.withColumns({"alert": alert, "month_start": month_start("arrival_date")})
-    drain(judged, lake, DELIVERY_QUALITY.name, update, state_partitions=4)
+    drain(judged, lake, DELIVERY_QUALITY.name, update)
     return table
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chartlake.plans.calls import CATEGORIES, TRENDING
 from chartlake.plans.observations import poll_schema
 from chartlake.schemas import CATEGORY, CLEAN_STATISTICS, COUNTS, KEY
+from chartlake.session import session_preferring
 from chartlake.sources.dataset import Dataset
 from chartlake.sources.deliveries import deliver
 from chartlake.sources.lake import Lake, Table
@@ -123,5 +124,6 @@ def stream_fetch_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat export's fault counts and alerts per region and day of delivery."""
-    flat = Dataset(spark, data_dir).raw_statistics.select(*monitors.WATCHED_COLUMNS)
+    data = Dataset(session_preferring(spark, monitors.WATCH_SETTINGS), data_dir)
+    flat = data.raw_statistics.select(*monitors.WATCHED_COLUMNS)
     return _replay(monitors.watch_deliveries, flat).drop("month_start")

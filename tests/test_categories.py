@@ -6,7 +6,8 @@ import pytest
 
 from chartlake.jobs import categories
 from chartlake.jobs.run import Run
-from chartlake.plans.categories import category_names, with_category_name
+from chartlake.plans import flattening
+from chartlake.plans.categories import category_names, file_outcomes, with_category_name
 from chartlake.schemas import TEXT, record
 from chartlake.sources.dataset import local_rows
 from tests.files import data_files
@@ -50,13 +51,60 @@ def test_earlier_entries_are_null_in_columns_that_came_later(spark, lake):
     for load_no, entry in enumerate([early, later, later]):
         files = category_files(spark, {"body": json.dumps({"items": [entry, "{}"]})})
         categories.append_flattened(files, lake, min(load_no, 1))
-    wide = categories.read_flattened(lake).drop("_file_id", "_arrived_at", "_load").orderBy("id")
+    added = ("_file_id", "_arrived_at", "_load", "_further_fields")
+    wide = categories.read_flattened(lake).drop(*added).orderBy("id")
     filled = [[value for value in row if value is not None] for row in wide.collect()]
-    assert list(map(sorted, filled)) == [["1", "Music"], ["2", '[1, "x"]', "false", "é"]]
+    assert list(map(sorted, filled)) == [["1", "Music"], ["2", '[1,"x"]', "false", "é"]]
     fields = {column.metadata["field"] for column in wide.schema}
     assert fields == {"id", "snippet_title", "snippet_Title", "snippet_a_b.c", "snippet_a_d"}
 
 
+def test_numbers_keep_their_text_and_a_string_is_no_entry(spark, lake):
+    body = r"""{"items": [{"id": 1.50, "etag": "at 2.50]"}, {"id": 1.5}, {"id": -0}, {"id": 1E3},
+        {"id": 10}, "{\"id\": \"inside\"}"]}"""
+    files = category_files(spark, {"body": body}, {"body": '{"id": 01.5}'}, {"body": "{1.5: 1}"})
+    outcomes = values(file_outcomes(files), "file_id", "status", "row_count")
+    assert outcomes == [(0, "processed", 6), (1, "unreadable", 0), (2, "unreadable", 0)]
+    table = categories.load_categories(files, lake, Run("lists"))
+    loaded = dict(values(table.read(), "id", "etag"))
+    assert loaded == dict.fromkeys([None, "-0", "1.5", "10", "1E3"]) | {"1.50": "at 2.50]"}
+
+
+def test_the_ordinary_load_gives_new_fields_columns_in_the_registered_table(spark, lake):
+    def load(number: int, region: str, entry: str):
+        notice = {"file_id": number, "object_key": f"region={region}/list", "body": entry}
+        table = categories.load_categories(category_files(spark, notice), lake, Run("lists"))
+        table.register()
+        return table
+
+    table = load(1, "gb", '{"id": "1", "snippet": {"title": "Music", "rank": 2.50}}')
+    other_region = data_files(table)
+    load(2, "us", '{"id": "2", "gone": true}')
+    load(3, "us", '{"region": "x", "file_id": 7, "a_b": 1, "a": {"b": [1e2, {"c.d": "é"}]}}')
+    listed = spark.table(table.catalog_name)
+    assert values(listed, "region", "snippet_rank", "gone", "a_b", "file_id~1") == [
+        ("gb", "2.50", None, None, None),
+        ("us", None, None, '[1e2,{"c.d":"é"}]', "7"),
+    ]
+    assert data_files(table, "region=gb") == other_region
+
+
+def test_very_deep_or_wide_files_do_not_stop_the_others(spark, lake, monkeypatch):
+    def nested(depth: int) -> dict:
+        return {"body": '{"a":' * depth + "[[1]]" + "}" * depth}
+
+    monkeypatch.setattr(flattening, "MAX_COLUMNS", 3)
+    wide = {"body": json.dumps({f"field.{number}": number for number in range(12_000)})}
+    files = category_files(spark, nested(990), nested(1100), wide, {}, {})
+    categories.append_flattened(files, lake, 1)
+    table = categories.read_flattened(lake)
+    profile = dict(values(flattening.column_profile(table), "column_name", "entries"))
+    assert len(profile) == 12_003
+    assert (profile["_".join("a" * 990)], profile["field.11999"], profile["id"]) == (1, 1, 2)
+    assert {"id", "snippet_title"} < set(table.columns)
+    assert values(lake.table(categories.FILE_ALERTS).read(), "file_id") == [1]
+
+
 @pytest.mark.parametrize(
     "spelling", ["title AS snippet_title", "title AS `snippet.title`", "struct(title) AS snippet"]
 )

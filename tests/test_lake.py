@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.merge import merge_into
 from chartlake.schemas import LONG, TEXT, record
-from chartlake.session import small_tasks, together
+from chartlake.session import session_preferring, together
 from chartlake.sources.dataset import local_rows, open_optional, open_table
+from chartlake.sources.filesystem import Folder
 from chartlake.sources.lake import Table, TableSpec
-from chartlake.sources.scratch import materialize, shared_folder, staged
+from chartlake.sources.scratch import Workspace, materialize, shared_folder, staged
 from tests.files import crashing, data_files
 from tests.rows import values
 
@@ -100,6 +101,16 @@ def test_merging_keeps_the_better_row_and_can_be_repeated(spark, table):
     assert data_files(table, "region=gb") == before
 
 
+def test_a_merge_and_its_registration_list_no_folders(spark, table):
+    table.register()
+    changes = things(spark, ("us", 1, 99), ("it's", 1, 1))
+    with mock.patch.object(Folder, "matching", side_effect=AssertionError("listed folders")):
+        merge_into(table, changes, ["region", "key"])
+        table.register(table.partitions_of(changes))
+    listed = values(spark.table(table.catalog_name), "region", "amount")
+    assert listed == [("gb", 10), ("it's", 1), ("us", 30), ("us", 99)]
+
+
 def test_registering_again_shows_new_and_replaced_partitions(spark, table):
     table.register()
     assert open_table(spark, table.catalog_name).count() == 3
@@ -133,6 +144,15 @@ def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
     assert [file.exists() for file in files] == [True, False]
 
 
+def test_a_workspace_removes_what_is_released_and_in_the_end_the_rest(spark):
+    with Workspace() as scratch:
+        stored = [scratch.store(spark.range(3)) for _ in range(2)]
+        files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in stored]
+        scratch.release(stored[0])
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
@@ -149,8 +169,10 @@ def test_actions_side_by_side_all_finish_before_an_error_is_raised(spark):
     assert together(spark, lambda: 1, lambda: 2) == [1, 2]
 
 
-def test_the_session_settings_are_left_as_they_were(spark):
+def test_a_job_with_its_own_tuning_leaves_the_session_as_it_was(spark):
     before = spark.conf.getAll
-    with pytest.raises(ZeroDivisionError), small_tasks(spark), small_tasks(spark):
-        raise ZeroDivisionError
+    wanted = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.openCostInBytes": "7"}
+    own = session_preferring(spark, wanted)
+    assert [own.conf.get(name) for name in wanted] == ["8", "7"]
+    assert own.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
     assert spark.conf.getAll == before

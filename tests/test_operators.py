@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from chartlake.operators import graphs, pairs
 from chartlake.operators.dedup import top_per_key
-from chartlake.operators.joins import match_as_of
+from chartlake.operators.joins import match_as_of, sift
 from chartlake.operators.ranking import medians, with_rank
 from chartlake.operators.sequences import collapse_runs, with_previous
 from chartlake.schemas import LONG, TEXT, TIME, record
-from chartlake.session import small_tasks
+from chartlake.session import session_preferring
 from chartlake.sources.dataset import local_rows
 from tests.rows import at, values
 
@@ -59,8 +59,8 @@ def test_top_rows_of_each_key(spark):
 def test_ranks_run_on_across_slices(spark, group):
     random = Random(1)
     rows = [(random.choice(GROUPS) if group else "", v) for v in random.sample(range(10**6), 5000)]
-    with small_tasks(spark):
-        ranked = with_rank(table(spark, rows, g=TEXT, v=LONG), group, [F.desc("v")], "rank")
+    uncoalesced = session_preferring(spark, {"spark.sql.adaptive.enabled": "false"})
+    ranked = with_rank(table(uncoalesced, rows, g=TEXT, v=LONG), group, [F.desc("v")], "rank")
     assert len(ranked.inputFiles()) > len(set(GROUPS))
     expected = [
         (value, rank)
@@ -103,6 +103,14 @@ def test_as_of_matches_the_nearest_event(spark, forward):
     assert values(matched, "k", "t", "match") == expected
 
 
+def test_sifting_loses_no_row_and_lets_few_unwanted_ones_through(spark):
+    parts = sift(spark.range(20_000), spark.range(0, 20_000, 10), "id")
+    maybe, others = (values(part, "id") for part in parts)
+    assert sorted(maybe + others) == list(range(20_000))
+    assert set(range(0, 20_000, 10)) <= set(maybe)
+    assert len(maybe) < 2010
+
+
 def test_previous_rows_are_found_across_periods(spark):
     random = Random(4)
     rows = [(random.choice("aaab"), time) for time in random.sample(range(600), 200)]
@@ -139,7 +147,7 @@ def test_rank_through_owners_equals_pagerank_over_the_links(spark):
         previous, scores = scores, dict.fromkeys(strength, 0.15 / len(strength))
         for (a, b), weight in weights.items():
             scores[b] += 0.85 * previous[a] * weight / strength[a]
-    ranks = graphs.shared_owner_rank(members_of(spark, sets), iterations=3)
+    ranks = graphs.shared_owner_rank(pairs.distinct_sets(members_of(spark, sets)), iterations=3)
     assert dict(values(ranks, "item", "strength")) == strength
     assert dict(values(ranks, "item", "score")) == pytest.approx(scores)
 
@@ -156,7 +164,8 @@ def test_frequent_pairs_are_exact_with_tiles_and_giant_owners(spark, giants, min
     sets = random_sets(7, giants)
     owners = Counter(item for items in sets.values() for item in items)
     counts = Counter(pair for items in sets.values() for pair in combinations(sorted(items), 2))
-    found = pairs.frequent_pairs(members_of(spark, sets), min_together, tile_size=4)
+    members = pairs.distinct_sets(members_of(spark, sets))
+    found = pairs.frequent_pairs(members, min_together, tile_size=4)
     assert values(found, "a", "b", "together", "owners_a", "owners_b") == sorted(
         (a, b, count, owners[a], owners[b])
         for (a, b), count in counts.items()
@@ -164,6 +173,13 @@ def test_frequent_pairs_are_exact_with_tiles_and_giant_owners(spark, giants, min
     )
 
 
+def test_owners_of_one_long_list_are_paired_once(spark):
+    members = pairs.distinct_sets(members_of(spark, dict.fromkeys(range(40), range(30))))
+    assert values(members, "owner", "item", "weight") == [(0, item, 40) for item in range(30)]
+    found = pairs.frequent_pairs(members, min_together=2, tile_size=8)
+    assert values(found, "together") == [40] * (30 * 29 // 2)
+
+
 def test_an_owner_of_every_item_is_not_paired_up(spark):
     size = 100_000
     couples = spark.range(size).select((F.col("id") / 2).cast("bigint"), "id")
