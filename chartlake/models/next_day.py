@@ -16,12 +16,12 @@ from chartlake.schemas import KEY
 from chartlake.sources.scratch import materialize
 
 # Log growth per day outside this range comes from a faulty count, not from an audience.
-_MIN_GROWTH, _MAX_GROWTH = -0.5, 3.0
+PLAUSIBLE_GROWTH = (-0.5, 3.0)
 # The age in days at which a video with an unknown publication time is taken to have debuted.
 _USUAL_DEBUT_AGE = 2
 
 
-def _with_history(rows: DataFrame) -> DataFrame:
+def _with_history(rows: DataFrame, plausible: tuple[float, float] = PLAUSIBLE_GROWTH) -> DataFrame:
     """Add what is known of a video's course so far, and `next_views` if it charts next day."""
     day, days = F.col("trending_date"), chart_days()
     since_debut = F.datediff(day, F.first(day).over(days))
@@ -35,7 +35,7 @@ def _with_history(rows: DataFrame) -> DataFrame:
         F.when(charts_next_day, F.lead("views").over(days)).alias("next_views"),
         F.row_number().over(days).alias("chart_day"),
         F.greatest(F.coalesce(age, since_debut + _USUAL_DEBUT_AGE), F.lit(0)).alias("age"),
-        F.when(growth.between(_MIN_GROWTH, _MAX_GROWTH), growth).alias("growth"),
+        F.when(growth.between(*plausible), growth).alias("growth"),
     )
 
 
@@ -51,23 +51,26 @@ def _fit_linear(estimator, rows: DataFrame, features: list[Column], label: Colum
     return sum((weight * feature for weight, feature in terms), F.lit(model.intercept))
 
 
-def forecast_views(stored: DataFrame, cutoff: date) -> DataFrame:
+def forecast_views(
+    stored: DataFrame, cutoff: date, plausible: tuple[float, float] = PLAUSIBLE_GROWTH
+) -> DataFrame:
     """Forecast the next day's views for each row with views from `cutoff` on.
 
     Growth fades with a video's age, and one that grew fast yesterday goes on growing faster, so
-    the day's log growth is regressed on both.
+    the day's log growth is regressed on both. Log growth outside the `plausible` range is taken for
+    a faulty count: it is not learnt from and never forecast. Every row still gets a forecast.
     """
-    rows = materialize(_with_history(current_rows(stored).where(F.col("views") > 0)))
+    rows = materialize(_with_history(current_rows(stored).where(F.col("views") > 0), plausible))
     youth = F.log1p(1 / (F.col("age") + 1))
     growth, is_first = F.zeroifnull("growth"), F.isnull("growth").cast("double")
     features = [youth, youth**2, growth, growth * youth, is_first, is_first * youth]
     outcome = F.ln("next_views") - F.ln("views")
-    known = rows.where(_outcome_known(cutoff) & outcome.between(_MIN_GROWTH, _MAX_GROWTH))
+    known = rows.where(_outcome_known(cutoff) & outcome.between(*plausible))
     mean, spread = known.agg(F.avg(outcome), F.stddev_pop(outcome)).first()
     expected = F.lit(mean or 0.0)
     if spread:
         expected = _fit_linear(LinearRegression(regParam=1e-4), known, features, outcome)
-    factor = F.exp(F.least(F.greatest(expected, F.lit(_MIN_GROWTH)), F.lit(_MAX_GROWTH)))
+    factor = F.exp(F.least(F.greatest(expected, F.lit(plausible[0])), F.lit(plausible[1])))
     return rows.where(F.col("trending_date") >= cutoff).select(
         *KEY, "views", "next_views", (F.col("views") * factor).alias("predicted_views")
     )

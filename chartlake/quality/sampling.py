@@ -3,11 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.ratios import percent
 from chartlake.quality.gate import DEFAULT_THRESHOLDS, CheckedTable, Thresholds, is_missing
+from chartlake.sources.scratch import materialize
 
 SAMPLE_SIZE = 10_000
 _TICKETS = 2**62
@@ -16,14 +17,19 @@ _TICKETS = 2**62
 def fair_sample(table: DataFrame, columns: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """Some columns of exactly `size` rows of a Parquet table, or of all if it has fewer.
 
-    Every row draws a ticket from its place in its file and the lowest tickets win. Copies of a row
-    thus have a chance each, and the sample does not depend on splits or task retries. Tickets too
-    high to win are dropped during the scan, so about twice the sample reaches the final sort.
+    Every row draws a ticket from its place in its file and the lowest tickets win. A file is known
+    by its content and, among identical files, by a number. Copies of a row thus have a chance each,
+    and the sample does not depend on file names, splits or task retries. Tickets too high to win
+    are dropped before the final sort, which about twice the sample reaches.
     """
-    place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    ticket = F.pmod(F.xxhash64(F.lit(seed), *place, *columns), F.lit(_TICKETS))
-    contenders = (2 * size + 100) / max(table.count(), 1)
-    drawn = table.select(*columns, ticket.alias("_ticket"))
+    content = F.xxhash64("_metadata.row_index", F.to_json(F.struct(*columns))).alias("_content")
+    rows = table.select(*columns, F.col("_metadata.file_path").alias("_file"), content)
+    files = rows.groupBy("_file").agg(F.bit_xor("_content").alias("_sum"), F.count("*").alias("_n"))
+    copy_number = F.row_number().over(Window.partitionBy("_sum").orderBy("_file"))
+    files = materialize(files.withColumn("_copy", copy_number))
+    ticket = F.pmod(F.xxhash64(F.lit(seed), "_sum", "_copy", "_content"), F.lit(_TICKETS))
+    contenders = (2 * size + 100) / (files.agg(F.sum("_n")).first()[0] or 1)
+    drawn = rows.join(files, "_file").select(*columns, ticket.alias("_ticket"))
     drawn = drawn.where(F.col("_ticket") <= math.ceil(min(contenders, 1) * _TICKETS))
     return drawn.orderBy("_ticket").limit(size).drop("_ticket")
 

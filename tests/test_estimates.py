@@ -3,6 +3,8 @@
 import math
 from bisect import bisect_left, bisect_right
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +111,15 @@ def test_a_sample_of_sorted_copies_is_fair_and_follows_its_seed(spark, tmp_path)
     assert sum(first) == 2_000
     assert first == pytest.approx([500] * 4, abs=80)
     assert drawn(seed=1) == first != drawn(seed=2)
+
+
+def test_a_sample_does_not_depend_on_file_names_and_copied_files_draw_apart(spark, tmp_path):
+    def drawn(folder: str, *names: str) -> list[int]:
+        (tmp_path / folder).mkdir()
+        for name in names:
+            pq.write_table(pa.table({"id": range(5000)}), tmp_path / folder / name)
+        return values(fair_sample(spark.read.parquet(str(tmp_path / folder)), ["id"], 200), "id")
+
+    sample = drawn("first", "a", "b")
+    assert drawn("second", "y", "x") == sample
+    assert len(set(sample)) > 190

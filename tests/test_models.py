@@ -142,6 +142,20 @@ def test_topics_separate_themes_that_share_a_category(spark):
     assert (found.main_terms.str[0].str[0] == found.index.str[0]).mean() >= 0.8
 
 
+def test_topics_use_more_terms_than_buckets_and_tags_from_any_day(spark):
+    def tagged(theme: str, videos: int, tags: int) -> list[dict]:
+        text = "|".join(f"{theme} {number}" for number in range(tags))
+        return [{"video_id": f"{theme}{number}", "tags": text} for number in range(videos)]
+
+    common = [video for theme in "abcd" for video in tagged(theme, 3, content.TERM_BUCKETS // 4)]
+    rare = [video | {"trending_date": day(1)} for video in tagged("r", 2, 20_000)]
+    debuts = [{"video_id": name} for name in ("r0", "r1", "wordless")]
+    rows = stored(spark, *common, *rare, *debuts)
+    found = frame(content.discover_topics(rows, topics=5, passes=5)).set_index("video_id")
+    assert found.main_topic.drop("wordless").notna().all()
+    assert found.main_topic["r0"] == found.main_topic["r1"]
+
+
 def test_topics_recover_categories_that_they_never_saw(spark, folders):
     debuts = current_rows(folders["sf0.01"]).drop_duplicates("video_id")
     found = frame(queries.video_topics(spark, folders["sf0.01"])).merge(debuts)
