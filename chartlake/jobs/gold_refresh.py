@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import month_start
-from chartlake.operators.joins import join_groups
+from chartlake.operators.joins import join_groups, sift
 from chartlake.operators.merge import merge_into
 from chartlake.plans import gold as plan
 from chartlake.plans.silver import dated
 from chartlake.schemas import DAY, INT, LONG, REGION_DAY, TEXT, TIME, record
 from chartlake.sources.lake import Lake, Table, TableSpec
-from chartlake.sources.scratch import staged
+from chartlake.sources.scratch import Workspace, staged
 
 DAY_TOTALS = record(
     region=TEXT,
@@ -44,11 +44,11 @@ CHANNEL_TOTALS = TableSpec(
 )
 # Batches use the two slots in turn, so the totals of the last finished batch are never overwritten.
 _SAVED_TOTALS = TableSpec("state", "channel_totals", record(_CHANNEL_TOTALS, slot=INT), ("slot",))
+# Level k holds the videos that 2**k batches brought. Levels are merged as the bits of a counter
+# carry over, so n batches leave log n folders to read, and none that a repeated batch overwrites.
+_COUNTED_VIDEO = record(region=TEXT, channel_title=TEXT, video_id=TEXT)
 _COUNTED_VIDEOS = TableSpec(
-    "state",
-    "channel_videos",
-    record(region=TEXT, channel_title=TEXT, video_id=TEXT, batch=INT),
-    ("batch",),
+    "state", "counted_videos", record(_COUNTED_VIDEO, level=INT), ("level",), rebalance=False
 )
 
 _PROGRESS = "_taken_in"
@@ -89,7 +89,8 @@ def refresh_channel_totals(batch: DataFrame, batch_no: int, lake: Lake) -> Table
     """Add a batch of Silver rows, numbered from 1, to the all-time channel totals and ranks.
 
     Earlier rows are not read again: the saved totals and the list of videos already counted stand
-    in for them. A batch that has been taken in is ignored, and a stopped one can be repeated.
+    in for them, and of that list only the batch's own videos are shuffled. A batch that has been
+    taken in is ignored, and a stopped one can be repeated.
     """
     table = lake.table(CHANNEL_TOTALS)
     taken_in = int(table.folder.read_text(_PROGRESS) or 0)
@@ -99,10 +100,14 @@ def refresh_channel_totals(batch: DataFrame, batch_no: int, lake: Lake) -> Table
         raise ValueError(f"Batch {taken_in + 1} must be taken in before batch {batch_no}.")
     saved, counted = lake.table(_SAVED_TOTALS), lake.table(_COUNTED_VIDEOS)
     partial_totals = plan.video_totals(batch).to(record(_CHANNEL_TOTALS, video_id=TEXT))
-    with staged(partial_totals) as videos:
-        known = counted.read_partitions((str(earlier),) for earlier in range(1, batch_no))
-        counted.put(batch_no, join_groups(videos, known, [*plan.CHANNEL, "video_id"], "anti"))
-        debuts = counted.get(batch_no).select(*plan.CHANNEL, F.lit(1).alias("total_videos"))
+    with Workspace() as scratch:
+        videos = scratch.store(partial_totals)
+        known = sift(_counted_by(counted, taken_in), videos, "video_id")[0]
+        debuts = videos.select(*_COUNTED_VIDEO.names)
+        debuts = scratch.store(join_groups(debuts, known, debuts.columns, "anti"))
+        carried = _counted_by(counted, taken_in & ~batch_no)
+        counted.put((batch_no & ~taken_in).bit_length() - 1, carried.unionByName(debuts))
+        debuts = debuts.select(*plan.CHANNEL, F.lit(1).alias("total_videos"))
         parts = saved.get(taken_in % 2).unionByName(videos.drop("video_id"))
         parts = parts.unionByName(debuts, allowMissingColumns=True)
         video_count = F.sum("total_videos").alias("total_videos")
@@ -110,3 +115,9 @@ def refresh_channel_totals(batch: DataFrame, batch_no: int, lake: Lake) -> Table
     table.overwrite_partitions(plan.with_rank_in_region(saved.get(batch_no % 2)))
     table.folder.write_text(_PROGRESS, str(batch_no))
     return table
+
+
+def _counted_by(counted: Table, batches: int) -> DataFrame:
+    """The videos of the levels whose bits are set in a number of batches."""
+    levels = [(str(level),) for level in range(batches.bit_length()) if batches >> level & 1]
+    return counted.read_partitions(levels).drop("level")

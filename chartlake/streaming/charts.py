@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, period_start, utc_day
 from chartlake.operators.dedup import first_per_key
+from chartlake.operators.joins import sift
 from chartlake.plans.observations import listed_items, polls, sightings
 from chartlake.schemas import DAY, INT, LONG, TEXT, TIME, record
 from chartlake.sources.lake import Lake, Table, TableSpec
-from chartlake.sources.scratch import staged
+from chartlake.sources.scratch import Workspace
 from chartlake.streaming.batches import DayLog, drain, first_deliveries
 
 POLL_ITEMS = TableSpec(
@@ -163,18 +164,20 @@ def _windows(slot_counts: DataFrame) -> DataFrame:
 def follow_view_milestones(responses: DataFrame, lake: Lake) -> Table:
     """Keep the first sighting of each video at or above each milestone.
 
-    A batch's sightings are compared with the stored ones, and only the days on which a milestone
-    is added, or from which a late poll takes one away, are rewritten.
+    Only the stored milestones of a batch's own videos are shuffled, and only the days on which a
+    milestone is added, or from which a late poll takes one away, are rewritten.
     """
     table, key = lake.table(VIEW_MILESTONES), ["video_id", "milestone"]
     order = ["reached_at", "response_id"]
 
     def update(seen: DataFrame, batch_no: int) -> None:
-        held = table.read().select(
-            *key, F.struct(*order).alias("held"), F.col("reached_day").alias("held_day")
-        )
-        offers = first_per_key(_reached(seen), key, order).join(held, key, "left")
-        with staged(offers.where(F.isnull("held") | (F.struct(*order) < F.col("held")))) as better:
+        with Workspace() as scratch:
+            offers = scratch.store(first_per_key(_reached(seen), key, order))
+            held = sift(table.read(), offers, "video_id")[0].select(
+                *key, F.struct(*order).alias("held"), F.col("reached_day").alias("held_day")
+            )
+            is_better = F.isnull("held") | (F.struct(*order) < F.col("held"))
+            better = scratch.store(offers.join(held, key, "left").where(is_better))
             days = F.explode(F.array_compact(F.array("reached_day", "held_day")))
             touched = table.partitions_of(better.select(days.alias("reached_day")))
             kept = table.read_partitions(touched).join(better, key, "anti")

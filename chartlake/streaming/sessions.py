@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import MICROS_PER_HOUR, period_start, utc_day
+from chartlake.operators.joins import sift
 from chartlake.plans.observations import polls, sightings
 from chartlake.schemas import DAY, INT, LONG, TEXT, TIME, record
 from chartlake.sources.lake import Lake, Table, TableSpec
+from chartlake.sources.scratch import Workspace
 from chartlake.streaming.batches import drain, first_deliveries
 
 CHART_SESSIONS = TableSpec(
@@ -36,7 +38,8 @@ def follow_chart_sessions(responses: DataFrame, lake: Lake) -> Table:
     """Keep one row per stay, extending stays and joining those whose gap a late poll fills.
 
     Stays are filed under the day on which they end. Those that ended well before a batch's
-    earliest poll cannot change, so they are neither read nor rewritten.
+    earliest poll cannot change and are not read. Of the others, only those of the batch's own
+    videos are shuffled, and only the days on which a stay changes are rewritten.
     """
     table, name = lake.table(CHART_SESSIONS), CHART_SESSIONS.name
 
@@ -50,21 +53,36 @@ def follow_chart_sessions(responses: DataFrame, lake: Lake) -> Table:
         # A rewrite is all or nothing, so one row of this batch means that it was taken in.
         if stored.where(F.col("last_batch") == batch_no).isEmpty():
             seen = sightings(first_deliveries(polled, batch_no, lake, name))
-            stays = join_stays(stored.drop("last_day").unionByName(_short_stays(seen, batch_no)))
-            rows = stays.withColumn("last_day", utc_day("last_seen"))
-            table.rewrite_partitions(rows, covering=open_days)
+            _add_stays(table, stored, _short_stays(seen, batch_no), batch_no)
 
     drain(polls(responses), lake, name, update)
     return table
 
 
+def _add_stays(table: Table, stored: DataFrame, new: DataFrame, batch_no: int) -> None:
+    with Workspace() as scratch:
+        new = scratch.store(new)
+        related = sift(stored, new, "video_id")[0]
+        joined = join_stays(related.unionByName(new, allowMissingColumns=True))
+        changed = scratch.store(joined.where(F.col("last_batch") == batch_no))
+        added = changed.withColumn("last_day", utc_day("last_seen")).select(*stored.columns)
+        gone = changed.select(*_VIDEO, F.inline("absorbed"))
+        touched = table.partitions_of(added.select("last_day").union(gone.select("last_day")))
+        kept = table.read_partitions(touched).join(gone, [*_VIDEO, "first_seen"], "anti")
+        table.rewrite_partitions(kept.unionByName(added), covering=touched)
+
+
 def join_stays(stays: DataFrame) -> DataFrame:
-    """Join the stays of a video that overlap or lie no further apart than the allowed gap."""
+    """Join the stays of a video that overlap or lie no further apart than the allowed gap.
+
+    `absorbed` lists the stored stays, those with a `last_day`, that went into each joined one.
+    """
     in_order = Window.partitionBy(*_VIDEO).orderBy("first_seen")
     reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     silence = F.unix_micros("first_seen") - F.unix_micros(reached)
     marked = stays.withColumn("is_apart", silence > MAX_GAP_HOURS * MICROS_PER_HOUR)
-    return _combine(marked, F.count_if("is_apart").over(in_order))
+    absorbed = F.collect_list(F.when(F.isnotnull("last_day"), F.struct("first_seen", "last_day")))
+    return _combine(marked, F.count_if("is_apart").over(in_order), absorbed.alias("absorbed"))
 
 
 def _short_stays(seen: DataFrame, batch_no: int) -> DataFrame:
@@ -81,7 +99,7 @@ def _short_stays(seen: DataFrame, batch_no: int) -> DataFrame:
     return _combine(single, period_start(F.unix_micros("polled_at"), MICROS_PER_HOUR))
 
 
-def _combine(stays: DataFrame, part: Column) -> DataFrame:
+def _combine(stays: DataFrame, part: Column, *further: Column) -> DataFrame:
     return (
         stays.withColumn("part", part)
         .groupBy(*_VIDEO, "part")
@@ -91,6 +109,7 @@ def _combine(stays: DataFrame, part: Column) -> DataFrame:
             F.sum("sightings").alias("sightings"),
             F.min("best_position").alias("best_position"),
             F.max("last_batch").alias("last_batch"),
+            *further,
         )
         .drop("part")
     )

@@ -40,3 +40,15 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     while executions.hasNext():
         if (execution := executions.next()).description() == label:
             plans.append(execution.physicalPlanDescription())
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Yields a list that is filled, when the block ends, with the rows that each stage shuffled."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first_job = context.dagScheduler().nextJobId()
+    yield counts
+    context.listenerBus().waitUntilEmpty(120_000)
+    for job in range(first_job, context.dagScheduler().nextJobId()):
+        for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds:
+            counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())

@@ -16,19 +16,13 @@ from chartlake.sources.deliveries import file_stream
 from chartlake.sources.lake import Lake, Table
 from chartlake.streaming import batches, charts, gold, monitors, queries, sessions, silver
 from tests.comparison import assert_matches_definition
-from tests.files import crashing, data_files
+from tests.files import arrive, crashing, data_files
+from tests.plans import shuffled_rows
 from tests.rows import at, calls, day, flat, item, responses, stored, values
 
 ORDER_FREE = [name for name in vars(queries) if name.startswith("stream_")]
 
 
-def arrive(lake: Lake, rows: DataFrame, source: str = "main") -> DataFrame:
-    """Add rows to a source's folder as one file, and return the folder's stream."""
-    folder = lake.path("inbox", source)
-    rows.coalesce(1).write.parquet(folder, mode="append")
-    return file_stream(lake.spark, folder, rows.schema)
-
-
 def poll(lake: Lake, hours: float, *items: dict, **other) -> DataFrame:
     response = {"response_id": round(100 * hours), "polled_at": at(hours), "items": list(items)}
     return arrive(lake, responses(lake.spark, response | other))
@@ -123,6 +117,19 @@ def test_a_late_earlier_poll_corrects_a_milestone(lake):
     assert found == [(100_000, at(6), "gb"), (1_000_000, at(30), "us")]
 
 
+@pytest.mark.parametrize("job", [sessions.follow_chart_sessions, charts.follow_view_milestones])
+def test_an_old_poll_neither_shuffles_nor_rewrites_the_history_of_other_videos(spark, lake, job):
+    for days in (1, 2, 3):
+        history = poll(lake, 24 * days, *(item(f"{days}-{n}", "100000") for n in range(500)))
+    table = job(history, lake)
+    before = data_files(table)
+    with shuffled_rows(spark) as shuffled:
+        job(poll(lake, 0, item("early", "100000")), lake)
+    assert 0 < max(shuffled) < 100
+    assert before.items() < data_files(table).items()
+    assert table.read().count() == 1501
+
+
 def test_an_empty_poll_expires_videos_and_a_late_one_does_not_revive_them(lake):
     table = charts.follow_trending_now(poll(lake, 1, item()), lake)
     assert values(table.read(), "video_id") == ["v"]
