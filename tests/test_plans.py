@@ -1,11 +1,9 @@
 """The properties of the physical plans on which running at scale depends."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
+from functools import partial
 
 import pytest
-from pyspark.sql import DataFrame
 
 from chartlake.analytics import queries as analytics
 from chartlake.jobs.uploads import FLAT_BRONZE
@@ -16,6 +14,7 @@ from chartlake.quality import queries as quality
 from chartlake.registry import all_queries
 from chartlake.session import together
 from chartlake.sources.dataset import Dataset
+from tests.plans import executed_plans, plan_of, steps
 from tests.rows import DAY, flat
 
 REPORTS = {
@@ -26,24 +25,21 @@ REPORTS = {
 NEED_DESCRIPTIONS = {"description_link_hosts", "silver_statistics", "union_sources"}
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
+@pytest.fixture(scope="module")
+def report_plans(spark, folders) -> dict[str, str]:
+    """Per report, the plans of all the steps that it stores on the way, and of the last one."""
 
-def steps(plan: str) -> list[str]:
-    """The operators of a plan from the scans upwards."""
-    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    def plan(query) -> str:
+        with executed_plans(spark) as stored_steps:
+            rows = query(spark, folders["sf0.001"])
+        return "\n".join([*stored_steps, plan_of(rows)])
 
+    found = together(spark, *(partial(plan, query) for query in REPORTS.values()))
+    return dict(zip(REPORTS, found, strict=True))
 
-@pytest.fixture(scope="module")
-def report_plans(spark, folders) -> dict[str, str]:
-    def build(query):
-        return lambda: query(spark, folders["sf0.001"])
 
-    results = together(spark, *map(build, REPORTS.values()))
-    return dict(zip(REPORTS, map(plan_of, results), strict=True))
+def test_the_plans_of_stored_steps_are_seen(report_plans):
+    assert report_plans["tag_centrality"].count("== Physical Plan ==") > 15
 
 
 @pytest.mark.parametrize("name", REPORTS)
