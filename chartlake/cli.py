@@ -66,8 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     land = command(commands.land, _lake)
     land.add_argument("--calls", required=True, metavar="TABLE", help="the log of service calls")
 
-    exports = command(commands.load_exports, _lake)
-    exports.add_argument("--files", required=True, metavar="FOLDER", help="holds region= folders")
+    for load_files in (commands.load_exports, commands.load_polls):
+        loader = command(load_files, _lake)
+        loader.add_argument("--files", required=True, metavar="FOLDER", help="has region= folders")
 
     command(commands.categories, _lake, _category_sources)
 
@@ -75,11 +76,15 @@ def _parser() -> argparse.ArgumentParser:
     modes = ("rebuild", "strict", "upsert")
     silver.add_argument("--mode", choices=modes, required=True, help="how stored rows are treated")
 
-    single = command(commands.single_source, _lake, _silver_table)
+    single = command(commands.single_source, _lake, _silver_table, _unseen)
     single.add_argument("--bronze", required=True, metavar="TABLE", help="flat or nested")
     single.add_argument("--regions", nargs="+", default=CORE_REGIONS)
 
-    command(commands.quality, _lake, _stored_table, _silver_sources, _limits)
+    quality = command(commands.quality, _lake, _stored_table, _silver_sources, _limits)
+    checked = {"metavar": ("TABLE", "COLUMN"), "help": "a table and its critical columns"}
+    quality.add_argument("--check", action="append", nargs="+", default=[], **checked)
+    quality.add_argument("--ranged", metavar="COLUMN", help="must be from 0 to --max-views there")
+
     command(commands.gold, _lake, _stored_table, _silver_sources)
     command(commands.refresh_daily, _lake, _stored_table, _silver_sources)
 
@@ -89,17 +94,22 @@ def _parser() -> argparse.ArgumentParser:
 
     medallion = command(commands.medallion, _lake, _bronze_sources, _category_sources, _limits)
     medallion.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    _unseen(medallion)
 
     command(commands.compact, _lake, _stored_table)
-    command(commands.backfill, _lake, _silver_table, _bronze_sources).set_defaults(by="region-day")
+    command(commands.backfill, _lake, _silver_table, _bronze_sources)
 
     replay = command(commands.replay, _lake, _silver_table)
     replay.add_argument("--load", required=True, help="the job name that quarantined the rows")
 
+    purge = command(commands.purge, _lake, _stored_table)
+    purge.add_argument("--videos", required=True, metavar="TABLE", help="has a column video_id")
+    purge.add_argument("--categories", metavar="TABLE", help="in place of the lake's own")
+
     stream = command(commands.stream, _lake)
     stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("--inbox", required=True, nargs="+", help="a folder or pattern per source")
-    stream.add_argument("--polls-as", choices=("parquet", "json", "indented"), default="parquet")
+    stream.add_argument("--polls-as", choices=("parquet", "json"), default="parquet")
     stream.add_argument("--batch-bytes", type=int, help="cut a backlog into batches of this size")
     return parser
 
@@ -116,7 +126,7 @@ def _stored_table(parser: argparse.ArgumentParser) -> None:
 
 
 def _silver_table(parser: argparse.ArgumentParser, layouts: dict = commands.SILVER_LAYOUTS) -> None:
-    parser.add_argument("--by", choices=layouts, default="region", help="Silver's partitioning")
+    parser.add_argument("--by", choices=layouts, default="region-day", help="Silver's layout")
     parser.add_argument("--table", help="Silver's name in the lake, if not the layout's usual one")
 
 
@@ -125,7 +135,10 @@ def _bronze_sources(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--responses", metavar="TABLE", help="polled charts")
     parser.add_argument("--exports", metavar="FOLDER", help="CSV files in region= folders")
     parser.add_argument("--polls", metavar="FOLDER", help="JSON files in region=/date= folders")
-    parser.add_argument("--indented", action="store_true", help="each JSON file is one document")
+
+
+def _unseen(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--unseen", action="store_true", help="read only the folders' new files")
 
 
 def _category_sources(parser: argparse.ArgumentParser) -> None:

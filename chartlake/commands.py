@@ -3,16 +3,18 @@
 import logging
 from argparse import Namespace
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from chartlake import schemas
-from chartlake.jobs import gold_refresh, landing, maintenance, uploads
+from chartlake.jobs import gold_refresh, landing, maintenance, polls, uploads
 from chartlake.jobs import silver as loads
 from chartlake.jobs.categories import SILVER_CATEGORIES, load_categories
 from chartlake.jobs.gold import build_gold
 from chartlake.jobs.medallion import REFUSED, run_medallion
+from chartlake.jobs.purge import purge_videos
 from chartlake.jobs.quality import run_gate
 from chartlake.jobs.run import Run
 from chartlake.plans.observations import is_nested
@@ -20,18 +22,14 @@ from chartlake.plans.silver import with_typed_day
 from chartlake.quality.faults import QualityError
 from chartlake.quality.gate import CheckedTable, Thresholds
 from chartlake.registry import all_queries
-from chartlake.sources.bronze_files import (
-    read_category_files,
-    read_polls,
-    stream_exports,
-    stream_polls,
-)
+from chartlake.session import session_preferring
+from chartlake.sources.bronze_files import read_category_files, stream_exports, stream_polls
 from chartlake.sources.bronze_tables import as_flat, as_responses
 from chartlake.sources.dataset import local_rows, open_optional, open_table
 from chartlake.sources.deliveries import file_stream
-from chartlake.sources.lake import Lake, TableSpec
-from chartlake.streaming import charts, monitors, sessions
-from chartlake.streaming.bronze import append_exports
+from chartlake.sources.lake import Lake, Table, TableSpec
+from chartlake.streaming import bronze, charts, monitors, sessions
+from chartlake.streaming.batches import load_unseen
 from chartlake.streaming.gold import follow_daily_totals
 from chartlake.streaming.silver import APPENDED, append_unseen, merge_unseen, refresh_categories
 
@@ -39,14 +37,15 @@ log = logging.getLogger(__name__)
 
 SILVER_LAYOUTS = {
     "region": loads.SILVER,
-    "day": maintenance.SILVER_BY_DAY,
-    "region-day": maintenance.SILVER_BY_REGION_DAY,
+    "day": loads.SILVER_BY_DAY,
+    "region-day": loads.SILVER_BY_REGION_DAY,
 }
-# Only its stream adds to the appended table, but it can be checked, read and compacted.
-STORED_LAYOUTS = SILVER_LAYOUTS | {"region-batch": APPENDED}
+# Only their streams and `medallion` add to these, but they can be checked, read and maintained.
+STORED_LAYOUTS = SILVER_LAYOUTS | {"region-batch": APPENDED, "best": loads.BEST_OBSERVATIONS}
 # Each streaming job and the schemas of its sources, in order.
 STREAMS = {
-    "exports": (append_exports, schemas.FLAT_RECORD),
+    "exports": (bronze.append_exports, schemas.FLAT_RECORD),
+    "polls": (bronze.append_polls, schemas.CHART_DOCUMENT),
     "silver-append": (append_unseen, schemas.RAW_STATISTICS, schemas.RAW_RESPONSES),
     "silver-upsert": (merge_unseen, schemas.RAW_STATISTICS, schemas.RAW_RESPONSES),
     "categories": (refresh_categories, schemas.CATEGORY_FILES),
@@ -83,6 +82,11 @@ def load_exports(spark: SparkSession, options: Namespace) -> None:
     uploads.load_exports(options.files, _lake(spark, options), _run(options)).register()
 
 
+def load_polls(spark: SparkSession, options: Namespace) -> None:
+    """Load JSON polls of any form into the nested Bronze table, setting damaged text aside."""
+    polls.load_polls(options.files, _lake(spark, options), _run(options)).register()
+
+
 def categories(spark: SparkSession, options: Namespace) -> None:
     """Replace each region's Silver categories with its newest good file."""
     files = _category_files(spark, options)
@@ -110,15 +114,25 @@ def silver(spark: SparkSession, options: Namespace) -> None:
 
 def single_source(spark: SparkSession, options: Namespace) -> None:
     """Merge some regions of one Bronze table into Silver, with warnings instead of gates."""
-    table, lake = open_table(spark, options.bronze), _lake(spark, options)
-    bronze = as_responses(table) if is_nested(table) else as_flat(table)
-    loads.load_single_source(bronze, lake, _run(options), options.regions, _target(options))
+    table, lake, target = open_table(spark, options.bronze), _lake(spark, options), _target(options)
+    if options.unseen:
+        table = file_stream(spark, options.bronze, table.schema)
+    name = f"{target.name}_from_{'responses' if is_nested(table) else 'records'}"
+    rows = as_responses(table) if is_nested(table) else as_flat(table)
+
+    def load(batch: DataFrame, run: Run) -> None:
+        loads.load_single_source(batch, lake, run, options.regions, target)
+
+    load_unseen(rows, lake, _run(options), name, load)
 
 
 def quality(spark: SparkSession, options: Namespace) -> None:
-    """Check both Silver tables, and fail unless Gold may be built."""
+    """Check both Silver tables, or those named with --check, and fail unless all checks pass."""
     lookup = _lookup_location(spark, options)
     tables = [
+        CheckedTable(name, partial(open_table, spark, name), tuple(critical), options.ranged)
+        for name, *critical in options.check
+    ] or [
         CheckedTable.statistics("statistics", lambda: _statistics(spark, options)),
         CheckedTable.categories("categories", lambda: open_table(spark, lookup)),
     ]
@@ -144,8 +158,14 @@ def refresh_channels(spark: SparkSession, options: Namespace) -> None:
 
 
 def medallion(spark: SparkSession, options: Namespace) -> None:
-    """Run categories, Silver, the quality gate and Gold, skipping what this job name finished."""
-    inputs = (*_bronze(spark, options), _category_files(spark, options))
+    """Add a delivery to the categories, Silver and, if the quality gate passes, Gold.
+
+    Earlier deliveries are kept. Stages that finished under this job name are skipped.
+    """
+    if options.unseen:
+        inputs = _unseen_inputs(spark, options)
+    else:
+        inputs = (*_bronze(spark, options), _category_files(spark, options))
     lake, run = _lake(spark, options), _run(options)
     outcomes = run_medallion(*inputs, lake, run, _limits(options), options.stop_after)
     for stage, outcome in outcomes.items():
@@ -170,11 +190,22 @@ def replay(spark: SparkSession, options: Namespace) -> None:
     maintenance.restore(options.load, _lake(spark, options), _run(options), _target(options))
 
 
+def purge(spark: SparkSession, options: Namespace) -> None:
+    """Erase videos from Silver and Gold, and show the receipt."""
+    videos, lake = open_table(spark, options.videos), _lake(spark, options)
+    lookup = open_optional(spark, _lookup_location(spark, options))
+    lake.table(_target(options)).read_written()
+    receipt = purge_videos(videos, lookup, lake, _run(options), _target(options))
+    receipt.orderBy("table_name", "region").show(1000)
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Let a streaming job take in the files that have arrived since it last ran."""
     job, *sources = STREAMS[options.job]
     if len(options.inbox) != len(sources):
         raise SystemExit(f"{options.job} needs {len(sources)} inbox folders.")
+    if job is monitors.watch_deliveries:
+        spark = session_preferring(spark, monitors.WATCH_SETTINGS)
     streams = [
         _inbox(spark, folder, schema, options)
         for folder, schema in zip(options.inbox, sources, strict=True)
@@ -214,16 +245,43 @@ def _bronze(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFra
     if options.responses:
         responses = as_responses(open_table(spark, options.responses))
     if options.polls:
-        polled = read_polls(spark, options.polls, indented=options.indented)
-        responses = responses.unionByName(polled)
+        polled = polls.sound_responses(options.polls, _lake(spark, options), _run(options))
+        responses = responses.unionByName(polled.select(*responses.columns))
     return flat, responses
 
 
+def _unseen_inputs(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    """The inputs of `medallion` as file streams. Raw files are first added to Bronze."""
+    lake, inputs = _lake(spark, options), []
+    if options.exports:
+        bronze.append_exports(stream_exports(spark, options.exports), lake)
+    if options.polls:
+        bronze.append_polls(stream_polls(spark, options.polls), lake)
+    for arrived, folder, schema in (
+        (bronze.ARRIVED_RECORDS, options.flat, schemas.RAW_STATISTICS),
+        (bronze.ARRIVED_RESPONSES, options.responses, schemas.RAW_RESPONSES),
+    ):
+        rows = _arrivals(lake.table(arrived), schema)
+        inputs.append(rows.union(file_stream(spark, folder, schema)) if folder else rows)
+    if options.notices:
+        return [*inputs, file_stream(spark, options.notices, schemas.CATEGORY_FILES)]
+    return [*inputs, _category_files(spark, options)]
+
+
+def _arrivals(table: Table, schema: T.StructType, bytes_per_batch: int | None = None) -> DataFrame:
+    batches = file_stream(table.spark, f"{table.path}/batch=*", schema, bytes_per_batch)
+    return batches.select(*schema.names)
+
+
 def _inbox(spark: SparkSession, folder: str, schema: T.StructType, options: Namespace) -> DataFrame:
     if schema == schemas.FLAT_RECORD:
         return stream_exports(spark, folder, options.batch_bytes)
-    if schema == schemas.RAW_RESPONSES and options.polls_as != "parquet":
-        return stream_polls(spark, folder, options.batch_bytes, options.polls_as == "indented")
+    if schema == schemas.CHART_DOCUMENT:
+        return stream_polls(spark, folder, options.batch_bytes)
+    if schema == schemas.RAW_RESPONSES and options.polls_as == "json":
+        files = stream_polls(spark, folder, options.batch_bytes)
+        arrived = bronze.append_polls(files, _lake(spark, options))
+        return _arrivals(arrived, schema, options.batch_bytes)
     return file_stream(spark, folder, schema, options.batch_bytes)
 
 
@@ -236,7 +294,7 @@ def _category_files(spark: SparkSession, options: Namespace) -> DataFrame:
 def _statistics(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.statistics:
         return open_table(spark, options.statistics)
-    return _lake(spark, options).table(_target(options)).read()
+    return _lake(spark, options).table(_target(options)).read_written()
 
 
 def _lookup_location(spark: SparkSession, options: Namespace) -> str:

@@ -8,14 +8,15 @@ UNKNOWN_REGION = "unknown"
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # What Hadoop cannot address or would hide, or what would leave the root folder, and its escape.
-# Readers go by the extension, so a misleading one is escaped too. An empty path segment becomes a
-# lone percent sign, which no other escape produces.
+# Every file and no folder ends in `.csv`, so readers can go by that, and one key can be the start
+# of another. A lone percent sign, which no other escape produces, marks what had to be added.
 _UNSAFE_IN_FILE_NAMES = (
     ("%", "%25"),
     (":", "%3A"),
     (r"(?<![^/])\.", "%2E"),
     (r"(?<![^/])_", "%5F"),
-    (r"(?i)\.(?!csv\z)(?=[^./]*\z)", "%2E"),
+    (r"(?i)\.(?=csv/)", "%2E"),
+    (r"(?i)(?<!\.csv)\z", "%.csv"),
     (r"(?<![^/])(?![^/])", "%"),
 )
 
@@ -39,7 +40,7 @@ def file_name_for(key: Column) -> Column:
 
 def key_for(file_name: Column) -> Column:
     """The object key from which `file_name_for` made a path."""
-    return decode_path(F.regexp_replace(file_name, r"(?<![^/])%(?![^/])", ""))
+    return decode_path(F.regexp_replace(file_name, r"(?<![^/])%(?![^/])|%\.csv\z", ""))
 
 
 def folder_value(path: Column, name: str) -> Column:

@@ -1,11 +1,15 @@
-"""Building the three Gold tables from Silver."""
+"""Building the three Gold tables from Silver, and keeping them in line with it."""
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.jobs.run import Run
 from chartlake.plans import gold as plan
-from chartlake.plans.categories import UNKNOWN_CATEGORY, category_names
+from chartlake.plans.categories import UNKNOWN_CATEGORY, category_names, with_category_name
 from chartlake.plans.silver import with_typed_day
 from chartlake.schemas import DAY, INT, LONG, REAL, TEXT, TEXTS, TIME, record
 from chartlake.session import together
@@ -73,16 +77,26 @@ CATEGORY_ANALYTICS = TableSpec(
     ),
     ("region",),
 )
+GOLD_TABLES = (TRENDING_ANALYTICS, CHANNEL_ANALYTICS, CATEGORY_ANALYTICS)
+
+# Beside a Silver table: its days that changed since Gold was last brought in line with it.
+_CHANGED_DAYS = "_changed_days"
+# Beside the Gold tables: the Silver table that they are in line with, but for those days.
+_FOLLOWS = "_follows"
 
 
 def publish(rows: DataFrame, spec: TableSpec, lake: Lake, run: Run) -> Table:
     """Stamp an aggregate with the run's time, replace its regions and register the table."""
     table = lake.table(spec)
-    table.overwrite_partitions(rows.withColumn("_aggregated_at", F.lit(run.started_at)))
+    table.overwrite_partitions(_stamped(rows, run))
     table.register()
     return table
 
 
+def _stamped(rows: DataFrame, run: Run) -> DataFrame:
+    return rows.withColumn("_aggregated_at", F.lit(run.started_at))
+
+
 def build_gold(
     statistics: DataFrame, categories: DataFrame | None, lake: Lake, run: Run
 ) -> list[Table]:
@@ -92,6 +106,8 @@ def build_gold(
     reading those again costs less than caching them would.
     """
     statistics, names = with_typed_day(statistics), category_names(categories)
+    if lake.folder("gold").has(_FOLLOWS):
+        lake.folder("gold").write_text(_FOLLOWS, "")
     return together(
         lake.spark,
         lambda: publish(plan.trending_totals(statistics), TRENDING_ANALYTICS, lake, run),
@@ -100,6 +116,69 @@ def build_gold(
     )
 
 
+def note_changed_days(silver: Table, rows: DataFrame) -> set[str]:
+    """Before changing Silver, note the days of some rows for `refresh_gold`, and return them.
+
+    A day is its ISO text, or empty for rows without one.
+    """
+    day = F.coalesce(F.col("trending_date").cast("string"), F.lit(""))
+    days = {text for (text,) in rows.select(day).distinct().collect()}
+    silver.folder.write_text(_CHANGED_DAYS, json.dumps(sorted(days | _changed_days(silver))))
+    return days
+
+
+def _changed_days(silver: Table) -> set[str]:
+    return set(json.loads(silver.folder.read_text(_CHANGED_DAYS) or "[]"))
+
+
+def _is_among(days: Collection[str]) -> Column:
+    day = F.col("trending_date")
+    is_listed = day.isNotNull() & day.isin([date.fromisoformat(text) for text in days if text])
+    return is_listed | day.isNull() if "" in days else is_listed
+
+
+def refresh_gold(silver: Table, categories: DataFrame | None, lake: Lake, run: Run) -> None:
+    """Bring the three Gold tables in line with a Silver table and the category names.
+
+    In the daily and category tables, only the days noted by `note_changed_days` are recomputed,
+    and a changed name is put into the rows that are there. Channel totals span all days, so any
+    change rebuilds them. Without a change nothing is written. If Gold was last built in another way
+    it is rebuilt whole. The notes are cleared last, so a stopped refresh is simply done again.
+    """
+    daily, channels, by_category = map(lake.table, GOLD_TABLES)
+    statistics, names, days = silver.read(), category_names(categories), _changed_days(silver)
+    follows = lake.folder("gold").read_text(_FOLLOWS) == silver.spec.name
+    formerly = by_category.read().withColumnRenamed("category_name", "former_name")
+    renamed = with_category_name(formerly, names).where("category_name <> former_name")
+    if follows and not days and renamed.isEmpty():
+        return
+    is_due = _is_among(days) if follows else F.lit(True)
+    due = statistics.where(is_due)
+
+    def kept(table: Table) -> DataFrame:
+        return table.read_partitions(table.partitions()).where(~is_due)
+
+    def update(table: Table, rows: DataFrame) -> None:
+        table.replace_all(rows)
+        table.register()
+
+    def update_categories() -> None:
+        rows = with_category_name(kept(by_category).drop("category_name"), names)
+        update(by_category, rows.unionByName(_stamped(plan.category_totals(due, names), run)))
+
+    if not days:
+        # Otherwise a stop could leave new names in one table and no sign that another lacks them.
+        silver.folder.write_text(_CHANGED_DAYS, json.dumps([""]))
+    together(
+        lake.spark,
+        lambda: update(daily, kept(daily).unionByName(_stamped(plan.trending_totals(due), run))),
+        lambda: update(channels, _stamped(plan.channel_totals(statistics, names), run)),
+        update_categories,
+    )
+    lake.folder("gold").write_text(_FOLLOWS, silver.spec.name)
+    silver.folder.write_text(_CHANGED_DAYS, "")
+
+
 def control_totals(table: Table) -> DataFrame:
     """A Gold table's rows and views per region, and the views of unnamed categories if it has any.
 

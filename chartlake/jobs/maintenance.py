@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.jobs.run import Run
-from chartlake.jobs.silver import QUARANTINE, SILVER
+from chartlake.jobs.silver import QUARANTINE, SILVER, SILVER_BY_DAY, SILVER_BY_REGION_DAY
 from chartlake.operators.joins import join_groups
 from chartlake.operators.merge import merge_into, new_first
 from chartlake.plans import silver as plan
@@ -17,10 +17,6 @@ from chartlake.session import together
 from chartlake.sources.lake import Lake, Table, TableSpec
 from chartlake.sources.scratch import staged
 
-# A batch holds every region but only a few days, so days are what keeps a merge small.
-SILVER_BY_DAY = SILVER.named("statistics_by_day").partitioned_by("trending_date")
-SILVER_BY_REGION_DAY = SILVER.named("statistics_by_region_day").partitioned_by(*REGION_DAY)
-
 _LOGGED_KEY = record(load=TEXT, video_id=TEXT, region=TEXT, trending_date=DAY)
 MERGE_LOG = TableSpec("control", "merge_log", record(_LOGGED_KEY, merge_action=TEXT), ("load",))
 COMPACTION_LOG = TableSpec(
@@ -38,12 +34,13 @@ def upsert(batch: DataFrame, lake: Lake, run: Run, target: TableSpec = SILVER_BY
     several times, so it should come from files.
     """
     silver, merge_log, changes = lake.table(target), lake.table(MERGE_LOG), run.stamp(batch)
-    stored = silver.read_partitions(silver.partitions_of(changes))
+    touched = silver.partitions_of(changes)
+    stored = silver.read_partitions(touched)
     updated = stored.select(*KEY, F.lit("updated").alias("merge_action")).distinct()
     actions = changes.select(*KEY).join(updated, list(KEY), "left")
     merge_log.put(run.job_name, actions.fillna({"merge_action": "inserted"}))
     check_keys = partial(require_no_faults, faults=("repeated_keys",))
-    merge_into(silver, changes, KEY, [new_first(), F.desc("_processed_at")], check_keys)
+    merge_into(silver, changes, KEY, [new_first(), F.desc("_processed_at")], check_keys, touched)
     return merge_log.get(run.job_name)
 
 
@@ -115,7 +112,7 @@ def replay_quarantine(quarantined: DataFrame, lake: Lake, run: Run) -> DataFrame
     return repaired.get(run.job_name)
 
 
-def restore(load: str, lake: Lake, run: Run, target: TableSpec = SILVER) -> DataFrame:
+def restore(load: str, lake: Lake, run: Run, target: TableSpec = SILVER_BY_REGION_DAY) -> DataFrame:
     """Replay what the load of that name quarantined, and `upsert` the keys that Silver lacks.
 
     A guessed day never displaces a delivered one, and negative views stay out.

@@ -6,16 +6,20 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from chartlake.jobs.categories import SILVER_CATEGORIES, load_categories
-from chartlake.jobs.gold import build_gold
+from chartlake.jobs.categories import categories_table, load_categories
+from chartlake.jobs.gold import refresh_gold
 from chartlake.jobs.quality import run_gate
 from chartlake.jobs.run import Run
-from chartlake.jobs.silver import SILVER, load_silver
+from chartlake.jobs.silver import BEST_OBSERVATIONS, merge_observations, record_profile
+from chartlake.plans.observations import observations
+from chartlake.quality.bronze_audits import observation_profile
 from chartlake.quality.faults import QualityError
 from chartlake.quality.gate import DEFAULT_THRESHOLDS, CheckedTable, Thresholds
+from chartlake.session import together
 from chartlake.sources.dataset import first_line
 from chartlake.sources.filesystem import Folder
 from chartlake.sources.lake import Lake
+from chartlake.streaming.batches import load_unseen
 
 STAGES = ("categories", "silver", "quality", "gold")
 
@@ -34,19 +38,24 @@ def run_medallion(
     limits: Thresholds = DEFAULT_THRESHOLDS,
     stop_after: str = STAGES[-1],
 ) -> dict[str, str]:
-    """Run the stages in order, and return the outcome of each one that was reached.
+    """Add a delivery to the lake stage by stage, and return the outcome of each one reached.
+
+    The inputs are tables, or file streams, of which only the files that no earlier run has read
+    are taken. Either way they are merged into what the lake holds, so successive deliveries give
+    the same Silver and Gold as one run on all of them. Gold stays as it is while the gate refuses
+    Silver, and catches up with the next run that passes.
 
     Stages that finished under the same job name are `skipped`, so give each day's load a name of
     its own. If a gate refuses the data its stage is `refused` and no later stage runs. Any other
     error is recorded as `failed` and raised.
     """
-    silver, categories = lake.table(SILVER), lake.table(SILVER_CATEGORIES)
-    checked = [CheckedTable.statistics(SILVER.name, silver.read)]
+    silver = lake.table(BEST_OBSERVATIONS)
+    checked = [CheckedTable.statistics("statistics", silver.read)]
     work = {
-        "categories": lambda: load_categories(category_files, lake, run).register(),
-        "silver": lambda: load_silver(flat, responses, lake, run),
+        "categories": lambda: _add_categories(category_files, lake, run),
+        "silver": lambda: _add_observations(observations(flat, responses), lake, run),
         "quality": lambda: run_gate(checked, lake, run, limits).require(),
-        "gold": lambda: build_gold(silver.read(), categories.read(), lake, run),
+        "gold": lambda: refresh_gold(silver, categories_table(lake).read(), lake, run),
     }
     journal = lake.folder("control", "stages", run.job_name)
     outcomes = {}
@@ -57,6 +66,27 @@ def run_medallion(
     return outcomes
 
 
+def _add_categories(files: DataFrame, lake: Lake, run: Run) -> None:
+    def load(batch: DataFrame, own: Run) -> None:
+        load_categories(batch, lake, own)
+
+    load_unseen(files, lake, run, "medallion_categories", load)
+    categories_table(lake).register()
+
+
+def _add_observations(observed: DataFrame, lake: Lake, run: Run) -> None:
+    silver = lake.table(BEST_OBSERVATIONS)
+
+    def load(batch: DataFrame, own: Run) -> None:
+        together(
+            lake.spark,
+            lambda: silver.register(merge_observations(batch, lake, own)),
+            lambda: record_profile(observation_profile(batch), lake, own),
+        )
+
+    load_unseen(observed, lake, run, "medallion_observations", load)
+
+
 def _run_stage(journal: Folder, stage: str, work: Callable[[], object]) -> str:
     def record(outcome: str, error: Exception | None = None) -> str:
         entry = {

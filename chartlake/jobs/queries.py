@@ -4,6 +4,7 @@ Each query runs its job into a fresh lake in the session's shared folder and ret
 wrote, read back. To publish to a lasting lake, call the job itself.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -12,16 +13,18 @@ from pyspark.sql import functions as F
 
 from chartlake.jobs import categories, gold, gold_refresh, landing, maintenance, silver, uploads
 from chartlake.jobs.medallion import run_medallion
+from chartlake.jobs.polls import sound_responses
+from chartlake.jobs.purge import purge_videos
 from chartlake.jobs.quality import QUALITY_ALERTS, QUALITY_REPORT, run_gate
 from chartlake.jobs.run import Run
 from chartlake.operators.dedup import without_copies
 from chartlake.operators.joins import join_groups
 from chartlake.plans.categories import category_names
-from chartlake.plans.flattening import column_profile
+from chartlake.plans.flattening import column_profile, field_values
 from chartlake.plans.gold import category_totals, channel_totals, trending_totals
 from chartlake.plans.observations import observations
 from chartlake.plans.silver import current_rows, judge, with_ratios
-from chartlake.quality.gate import CheckedTable
+from chartlake.quality.gate import CRITICAL_STATISTICS, CheckedTable
 from chartlake.schemas import (
     CATEGORY,
     CLEAN_STATISTICS,
@@ -34,13 +37,21 @@ from chartlake.schemas import (
     RUN_STAMP,
 )
 from chartlake.session import together
-from chartlake.sources.bronze_files import place_polls, read_polls
+from chartlake.sources.bronze_files import place_polls
 from chartlake.sources.dataset import Dataset, local_rows, open_optional, open_table
-from chartlake.sources.deliveries import even_cuts, split_by_time
+from chartlake.sources.deliveries import deliver, even_cuts, split_by_time
 from chartlake.sources.lake import Lake, Table, TableSpec
+from chartlake.sources.scratch import materialize
 
 _CHECKED_AT = datetime(2024, 4, 2, 12, tzinfo=UTC)
 _CHECK = ("table_name", "check_name", "column_name", "measured")
+_CHECK_DETAILS = ("missing_columns", "negative_count", "extreme_count", "latest_record", "cutoff")
+# What tells the rows of the three Gold tables apart, and their main figures.
+_GOLD_SUMMARY = (
+    *("table_name", *REGION_DAY, "category_id", "channel_title", "category_name", "categories"),
+    *("total_videos", "video_count", "total_views", "avg_engagement_rate", "unique_channels"),
+    *("view_share_pct", "rank_in_region"),
+)
 
 
 def land_trending_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +78,8 @@ def landed_charts_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver loaded from the files in which the chart calls were landed."""
     lake = Lake.fresh(spark)
     documents = landing.land_charts(Dataset(spark, data_dir).fetch_results, lake)
-    no_exports, polls = local_rows(spark, RAW_STATISTICS), read_polls(spark, documents.path)
-    table = silver.load_silver(no_exports, polls, lake, Run("landed_charts"))
+    no_exports, run = local_rows(spark, RAW_STATISTICS), Run("landed_charts")
+    table = silver.load_silver(no_exports, sound_responses(documents.path, lake, run), lake, run)
     return table.read().select(*CLEAN_STATISTICS.names)
 
 
@@ -84,10 +95,10 @@ def load_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records of each uploaded export were loaded, and how many set aside."""
-    lake, run = Lake.fresh(spark), Run("load_csv_uploads")
-    _load_uploads(Dataset(spark, data_dir), lake, run)
-    return uploads.file_outcomes(lake, run)
+    """What became of each uploaded export: its status, the records loaded and those set aside."""
+    data, lake, run = Dataset(spark, data_dir), Lake.fresh(spark), Run("load_csv_uploads")
+    _load_uploads(data, lake, run)
+    return uploads.upload_outcomes(data.csv_uploads, lake, run)
 
 
 def mixed_bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +122,20 @@ def reference_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*CATEGORY.names)
 
 
+def reference_widening_load(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 4, 20, tzinfo=UTC)
+) -> DataFrame:
+    """The stored categories after two loads, with each value in a column that the table gained."""
+    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    lake.table(categories.SILVER_CATEGORIES).overwrite_partitions(data.stored_categories)
+    deliveries = split_by_time(data.category_files, "arrived_at", [first_run_at])
+    for run_no, files in enumerate(deliveries):
+        table = categories.load_categories(files, lake, Run("load_categories").batch(run_no))
+        table.register()
+    further = F.explode_outer(field_values(table.spec.schema)).alias("column_name", "column_value")
+    return table.read().select("region", "id", "snippet_title", "_source_file", further)
+
+
 def reference_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category file's outcome: rows taken, repeats removed, missing fields, or its failure."""
     lake, run = Lake.fresh(spark), Run("check_category_files")
@@ -174,7 +199,7 @@ def single_source_nested_load(
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table's current rows after merging in the cleaned Bronze data."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
-    table = lake.table(maintenance.SILVER_BY_DAY)
+    table = lake.table(silver.SILVER_BY_DAY)
     table.overwrite_partitions(with_ratios(current_rows(data.stored_statistics)))
     actions = maintenance.merge_bronze(data.raw_statistics, data.raw_responses, lake, Run("upsert"))
     merged = table.read().select(*KEY, "title", "channel_title", "category_id", *COUNTS)
@@ -194,7 +219,7 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_backfill_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition of a copy of the stored table after reloading days from the flat export."""
     data, lake, run = Dataset(spark, data_dir), Lake.fresh(spark), Run("backfill")
-    table = lake.table(maintenance.SILVER_BY_REGION_DAY)
+    table = lake.table(silver.SILVER_BY_REGION_DAY)
     table.overwrite_partitions(with_ratios(data.stored_statistics))
     maintenance.backfill(data.raw_statistics, lake, run)
     return (
@@ -218,13 +243,16 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select(*KEY, "source", "source_id", "raw_date", "views")
 
 
-def _gate_record(data: Dataset, as_of: datetime, spec: TableSpec) -> DataFrame:
-    """Check both stored tables and one that is expected but absent, and read what was recorded."""
+def _gate_record(
+    data: Dataset, as_of: datetime, spec: TableSpec, **further: Callable[..., CheckedTable]
+) -> DataFrame:
+    """Check both stored tables, an absent one and any further ones, and read what was recorded."""
     lake, run = Lake.fresh(data.spark), Run("quality_gate", as_of)
     kinds = {
         "stored_statistics": CheckedTable.statistics,
         "stored_categories": CheckedTable.categories,
         "missing_table": CheckedTable,
+        **further,
     }
     tables = [
         kind(name, partial(open_table, data.spark, data.location(name)))
@@ -246,6 +274,22 @@ def quality_alerts(spark: SparkSession, data_dir: str, as_of: datetime = _CHECKE
     return alerts.select(*_CHECK, "checks_passed", "checks_total")
 
 
+def table_quality_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = _CHECKED_AT
+) -> DataFrame:
+    """The gate's report on the Silver and the Bronze tables, with every check's typed details."""
+    bronze = {
+        "raw_responses": partial(CheckedTable, critical_columns=CRITICAL_STATISTICS),
+        "raw_statistics": CheckedTable,
+    }
+    report = _gate_record(Dataset(spark, data_dir), as_of, QUALITY_REPORT, **bronze)
+    # The other checks are described by their details.
+    is_counted = F.col("check_name").isin("row_count", "null_pct") & F.isnotnull("measured")
+    figures = [F.when(is_counted, F.col(name)).alias(name) for name in ("measured", "threshold")]
+    totals = ("checks_passed", "checks_total")
+    return report.select(*_CHECK[:3], "passed", *figures, *_CHECK_DETAILS, *totals)
+
+
 def _published(rows: DataFrame, spec: TableSpec) -> DataFrame:
     table = gold.publish(rows, spec, Lake.fresh(rows.sparkSession), Run(spec.name))
     return table.read().drop("_aggregated_at")
@@ -325,3 +369,39 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     start(lake, Run("medallion"), stop_after="silver")
     start(lake, Run("medallion"))
     return lake.table(gold.CATEGORY_ANALYTICS).read().drop("_aggregated_at")
+
+
+def medallion_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    delivery_ends: tuple[datetime, ...] = (
+        datetime(2024, 4, 20, tzinfo=UTC),
+        datetime(2024, 4, 29, tzinfo=UTC),
+    ),
+) -> DataFrame:
+    """The three Gold tables after each of several runs that take in only the newest delivery."""
+    data, lake, states = Dataset(spark, data_dir), Lake.fresh(spark), []
+    sources = (data.raw_statistics, data.raw_responses, data.category_files)
+    inboxes = [
+        deliver(rows, lake.path("inbox", name), "arrived_at", delivery_ends)
+        for name, rows in zip(("flat", "nested", "categories"), sources, strict=True)
+    ]
+    for run_no, streams in enumerate(zip(*inboxes, strict=True), 1):
+        run_medallion(*streams, lake, Run("medallion").batch(run_no))
+        tables = [
+            lake.table(spec).read().withColumn("table_name", F.lit(spec.name))
+            for spec in gold.GOLD_TABLES
+        ]
+        rows = reduce(lambda left, right: left.unionByName(right, True), tables)
+        states.append(materialize(rows.select(F.lit(run_no).alias("run_no"), *_GOLD_SUMMARY)))
+    return reduce(DataFrame.union, states)
+
+
+def removed_video_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt for erasing all withdrawn videos from a copy of Silver and from its Gold."""
+    data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
+    table = lake.table(silver.SILVER_BY_DAY)
+    table.overwrite_partitions(with_ratios(data.stored_statistics))
+    gold.refresh_gold(table, data.category_lookup, lake, Run("gold"))
+    withdrawn = table.read().where("video_error_or_removed")
+    return purge_videos(withdrawn, data.category_lookup, lake, Run("purge"))

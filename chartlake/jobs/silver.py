@@ -1,4 +1,4 @@
-"""The three ways of loading Bronze into Silver: with a quarantine, strictly, and leniently."""
+"""The ways of loading Bronze into Silver: rebuilding, strictly, leniently, and by merging."""
 
 import logging
 from collections.abc import Sequence
@@ -7,6 +7,7 @@ from datetime import UTC
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.jobs.gold import note_changed_days
 from chartlake.jobs.run import Run
 from chartlake.operators.merge import merge_into
 from chartlake.plans import silver as plan
@@ -20,13 +21,14 @@ from chartlake.schemas import (
     KEY,
     LONG,
     ORIGIN,
+    REGION_DAY,
     RUN_STAMP,
     STATISTICS,
     TEXT,
     record,
 )
 from chartlake.session import together
-from chartlake.sources.lake import Lake, Table, TableSpec
+from chartlake.sources.lake import Lake, Partition, Table, TableSpec
 from chartlake.sources.scratch import staged
 
 log = logging.getLogger(__name__)
@@ -34,6 +36,18 @@ log = logging.getLogger(__name__)
 SILVER = TableSpec(
     "silver", "statistics", record(CLEAN_STATISTICS, RUN_STAMP), ("region",), rebalance=False
 )
+# A batch holds every region but only a few days, so days are what keeps a merge small.
+SILVER_BY_DAY = SILVER.named("statistics_by_day").partitioned_by("trending_date")
+SILVER_BY_REGION_DAY = SILVER.named("statistics_by_region_day").partitioned_by(*REGION_DAY)
+# Rows keep their origin, so that a later observation can be ranked against them. A best
+# observation with negative views is hidden, but stored so that it keeps worse ones out.
+BEST_OBSERVATIONS = TableSpec(
+    "silver",
+    "best_observations",
+    record(SILVER.schema, ORIGIN),
+    ("trending_date",),
+    shown_where="views >= 0",
+)
 QUARANTINE = TableSpec(
     "quarantine", "observations", record(STATISTICS, ORIGIN, reason=TEXT, load=TEXT), ("load",)
 )
@@ -90,14 +104,42 @@ def load_silver(
             )
             silver.overwrite_partitions(run.stamp(rows))
 
-    def profile() -> None:
-        lake.table(INPUT_PROFILE).put(run.job_name, preclean_profile(flat, responses))
-
-    together(lake.spark, load, profile)
+    together(lake.spark, load, lambda: record_profile(preclean_profile(flat, responses), lake, run))
     silver.register()
     return silver
 
 
+def record_profile(profile: DataFrame, lake: Lake, run: Run) -> None:
+    """Keep the profile of a load's input, and warn of the observations that it will lose."""
+    table = lake.table(INPUT_PROFILE)
+    table.put(run.job_name, profile)
+    totals = [F.sum(name).alias(name) for name in ("null_video_ids", "negative_views")]
+    for finding, count in table.get(run.job_name).agg(*totals).first().asDict().items():
+        if count:
+            log.warning("%s read %d observations with %s.", run.job_name, count, finding)
+
+
+def merge_observations(observed: DataFrame, lake: Lake, run: Run) -> set[Partition]:
+    """Merge observations into the table of each key's best one so far, and return the days touched.
+
+    The table comes out the same however the observations are divided into loads, and in whatever
+    order or how often those are merged. The files of other days are left alone.
+    """
+    table = lake.table(BEST_OBSERVATIONS)
+    with staged(plan.judge(observed)) as judged:
+        rows = run.stamp(plan.cleaned(plan.dated(judged)))
+
+        def merge() -> set[Partition]:
+            days = {(day,) for day in note_changed_days(table, rows)}
+            merge_into(table, rows, KEY, plan.precedence(), touched=days)
+            return days
+
+        def quarantine() -> None:
+            lake.table(QUARANTINE).put(run.job_name, plan.rejected(judged))
+
+        return together(lake.spark, merge, quarantine)[0]
+
+
 def load_silver_strictly(
     flat: DataFrame, responses: DataFrame, lake: Lake, run: Run, target: TableSpec = SILVER
 ) -> DataFrame:
@@ -134,24 +176,27 @@ def load_single_source(
     lake: Lake,
     run: Run,
     regions: Sequence[str] = CORE_REGIONS,
-    target: TableSpec = SILVER,
+    target: TableSpec = SILVER_BY_REGION_DAY,
 ) -> Table:
     """Merge some regions of one Bronze table, flat or nested, into Silver without any gate.
 
-    Nulls and negative views are logged as warnings. Empty input writes nothing.
+    Nulls and negative views are logged as warnings. Empty input writes nothing, and only the
+    regions and days that the input has are rewritten.
     """
     silver, is_chosen = lake.table(target), F.col("region").isin(*regions)
     if bronze.where(is_chosen).isEmpty():
         log.info("No rows for the regions %s: nothing to load.", ", ".join(regions))
         return silver
     rows = plan.lenient_statistics(bronze, regions, run.started_at.astimezone(UTC).date())
-    merge_into(silver, run.stamp(rows), KEY)
+    with staged(run.stamp(rows)) as rows:
 
-    def warn() -> None:
-        written = silver.read().where(is_chosen & (F.col("_processed_at") == run.started_at))
-        for finding, count in written.agg(*cleanliness_counts()).first().asDict().items():
-            if count:
-                log.warning("%s wrote %d rows with %s.", run.job_name, count, finding)
+        def merge() -> None:
+            touched = silver.partitions_of(rows)
+            merge_into(silver, rows, KEY, touched=touched)
+            silver.register(touched)
 
-    together(lake.spark, warn, silver.register)
+        _, findings = together(lake.spark, merge, rows.agg(*cleanliness_counts()).first)
+    for finding, count in findings.asDict().items():
+        if count:
+            log.warning("%s wrote %d rows with %s.", run.job_name, count, finding)
     return silver

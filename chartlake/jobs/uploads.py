@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.functions.paths import file_name_for, region_of
 from chartlake.jobs.run import Run
 from chartlake.operators.dedup import first_per_key
 from chartlake.plans.observations import observations
@@ -12,7 +13,7 @@ from chartlake.schemas import RAW_STATISTICS, REGION_DAY, TEXT, record
 from chartlake.session import together
 from chartlake.sources.bronze_files import place_files, read_exports, read_polls
 from chartlake.sources.lake import Lake, Table, TableSpec
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import materialize, staged
 
 FLAT_BRONZE = TableSpec(
     "bronze",
@@ -31,37 +32,60 @@ MALFORMED_RECORDS = TableSpec(
 
 def place_uploads(uploads: DataFrame, root: str) -> None:
     """Write the latest upload of each key as a file below `root`."""
-    latest_first = [F.desc("uploaded_at"), F.desc("upload_id")]
-    place_files(first_per_key(uploads, ["object_key"], latest_first), root)
+    name = file_name_for(F.col("object_key")).alias("name")
+    place_files(_latest(uploads).select(name, "body"), root)
 
 
-def sound_records(root: str, lake: Lake, run: Run) -> DataFrame:
-    """The records of the CSV files below `root`, each file being parsed once.
+def _latest(uploads: DataFrame) -> DataFrame:
+    return first_per_key(uploads, ["object_key"], [F.desc("uploaded_at"), F.desc("upload_id")])
 
-    Records with too few or too many fields are set aside together with their file's key.
-    """
-    records, sound = materialize(read_exports(lake.spark, root)), F.isnull("malformed_record")
-    lake.table(MALFORMED_RECORDS).put(run.job_name, records.where(~sound))
+
+def without_malformed(records: DataFrame, lake: Lake, label: str) -> DataFrame:
+    """Set stored records with too few or too many fields aside, and return the others."""
+    sound = F.isnull("malformed_record")
+    lake.table(MALFORMED_RECORDS).put(label, records.where(~sound))
     return records.where(sound)
 
 
+def sound_records(root: str, lake: Lake, run: Run) -> DataFrame:
+    """The records of the CSV files below `root`, each parsed once. The rest is set aside."""
+    return without_malformed(materialize(read_exports(lake.spark, root)), lake, run.job_name)
+
+
 def load_exports(root: str, lake: Lake, run: Run) -> Table:
     """Rebuild the flat Bronze regions that have CSV files below `root`."""
     bronze = lake.table(FLAT_BRONZE)
-    bronze.overwrite_partitions(sound_records(root, lake, run))
+    with staged(read_exports(lake.spark, root)) as records:
+        bronze.overwrite_partitions(without_malformed(records, lake, run.job_name))
     return bronze
 
 
-def file_outcomes(lake: Lake, run: Run) -> DataFrame:
-    """How many records of each file are `loaded`, and how many a run set aside as `malformed`."""
-    file = ["object_key", "region"]
-    loaded = lake.table(FLAT_BRONZE).read().select(*file, F.lit(True).alias("sound"))
-    refused = lake.table(MALFORMED_RECORDS).get(run.job_name).select(*file, F.lit(False))
-    return (
+def upload_outcomes(uploads: DataFrame, lake: Lake, run: Run) -> DataFrame:
+    """For each upload, how many records are `loaded` and how many a run set aside as `malformed`.
+
+    Its `status` is `replaced` if its key was uploaded again, `empty` if it has no record,
+    `malformed` if it has no sound one, and otherwise `loaded`.
+    """
+    loaded = lake.table(FLAT_BRONZE).read().select("object_key", F.lit(True).alias("sound"))
+    refused = lake.table(MALFORMED_RECORDS).get(run.job_name).select("object_key", F.lit(False))
+    counts = (
         loaded.union(refused)
-        .groupBy(*file)
+        .groupBy("object_key")
         .agg(F.count_if("sound").alias("loaded"), F.count_if(~F.col("sound")).alias("malformed"))
     )
+    placed = _latest(uploads).select("object_key", F.col("upload_id").alias("placed_id"))
+    is_placed = F.col("upload_id") == F.col("placed_id")
+    own = {name: F.zeroifnull(F.when(is_placed, F.col(name))) for name in ("loaded", "malformed")}
+    status = F.when(~is_placed, "replaced")
+    for name, count in own.items():
+        status = status.when(count > 0, name)
+    return uploads.join(placed.join(counts, "object_key", "left"), "object_key").select(
+        "upload_id",
+        "object_key",
+        region_of(F.col("object_key")).alias("region"),
+        status.otherwise("empty").alias("status"),
+        *(count.alias(name) for name, count in own.items()),
+    )
 
 
 def folder_census(spark: SparkSession, root: str, regions: Sequence[str]) -> DataFrame:

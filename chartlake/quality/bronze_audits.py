@@ -15,6 +15,7 @@ from chartlake.plans.silver import dated, identified, standing
 from chartlake.schemas import KEY, REGION_DAY, REGIONS
 
 _FEED = ("source", "region")
+_PROFILED = ("title", "channel_title", "views")
 
 
 def cleanliness_counts() -> list[Column]:
@@ -30,7 +31,11 @@ def cleanliness_counts() -> list[Column]:
 
 def preclean_profile(flat: DataFrame, responses: DataFrame) -> DataFrame:
     """Nulls and negative views per source and region, with `warn` where rows will be lost."""
-    rows = obs.observations(flat, responses, ["title", "channel_title", "views"])
+    return observation_profile(obs.observations(flat, responses, _PROFILED))
+
+
+def observation_profile(rows: DataFrame) -> DataFrame:
+    """`preclean_profile` of observations."""
     profile = rows.groupBy(*_FEED).agg(F.count("*").alias("observations"), *cleanliness_counts())
     return profile.withColumn("warn", (F.col("null_video_ids") > 0) | (F.col("negative_views") > 0))
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from chartlake.functions.parsing import read_instant
 from chartlake.quality.faults import QualityError
-from chartlake.schemas import FLAG, LONG, MAX_PLAUSIBLE_VIEWS, REAL, TEXT, TIME, record
+from chartlake.schemas import FLAG, LONG, MAX_PLAUSIBLE_VIEWS, REAL, TEXT, TEXTS, TIME, record
 from chartlake.session import together
 from chartlake.sources.dataset import READ_ERRORS, first_line, local_rows
 
@@ -34,6 +34,11 @@ REPORT = record(
     threshold=REAL,
     passed=FLAG,
     message=TEXT,
+    missing_columns=TEXTS,
+    negative_count=LONG,
+    extreme_count=LONG,
+    latest_record=TIME,
+    cutoff=TIME,
     quality_passed=FLAG,
     checks_passed=LONG,
     checks_total=LONG,
@@ -76,7 +81,7 @@ class CheckedTable:
 
 @dataclass(frozen=True)
 class Check:
-    """The outcome of one check on one table."""
+    """The outcome of one check on one table, with those details that the check has."""
 
     table_name: str
     check_name: str
@@ -85,6 +90,11 @@ class Check:
     measured: float | None = None
     threshold: float | None = None
     column_name: str | None = None
+    missing_columns: list[str] | None = None
+    negative_count: int | None = None
+    extreme_count: int | None = None
+    latest_record: datetime | None = None
+    cutoff: datetime | None = None
 
 
 @dataclass(frozen=True)
@@ -191,17 +201,17 @@ def _null_shares(table: CheckedTable, measures: dict, limits: Thresholds) -> Ite
 
 
 def _schema(table: CheckedTable, measures: dict) -> Check:
-    absent = [name for name in table.critical_columns if f"nulls in {name}" not in measures]
+    absent = sorted(name for name in table.critical_columns if f"nulls in {name}" not in measures)
     message = f"Critical columns that are absent: {', '.join(absent) or 'none'}."
-    return Check(table.name, "schema", not absent, message, len(absent), 0)
+    return Check(table.name, "schema", not absent, message, len(absent), 0, missing_columns=absent)
 
 
 def _value_range(table: CheckedTable, measures: dict, limits: Thresholds) -> Iterator[Check]:
     if "negative" in measures:
         negative, extreme, name = measures["negative"], measures["extreme"], table.ranged_column
         message = f"{name} is below 0 in {negative} rows and above {limits.max_views} in {extreme}."
-        outside = negative + extreme
-        yield Check(table.name, "value_range", outside == 0, message, outside, 0, name)
+        outside, counts = negative + extreme, {"negative_count": negative, "extreme_count": extreme}
+        yield Check(table.name, "value_range", outside == 0, message, outside, 0, name, **counts)
 
 
 def _freshness(table: CheckedTable, measures: dict, as_of: datetime, limits: Thresholds) -> Check:
@@ -214,4 +224,6 @@ def _freshness(table: CheckedTable, measures: dict, as_of: datetime, limits: Thr
         return outcome(False, "No row has a time.")
     latest = _EPOCH + timedelta(microseconds=measures["latest"])
     hours = (as_of - latest) / timedelta(hours=1)
-    return outcome(hours <= limits.max_age_hours, f"Last written at {latest.isoformat()}.", hours)
+    cutoff = as_of - timedelta(hours=limits.max_age_hours)
+    message = f"Last written at {latest.isoformat()}."
+    return outcome(latest >= cutoff, message, hours, latest_record=latest, cutoff=cutoff)

@@ -5,15 +5,15 @@ would turn hour `08` into 8. The readers take these values from each file's path
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from chartlake import schemas
-from chartlake.functions import paths
-from chartlake.functions.documents import STANDARD_JSON, appended_field
+from chartlake.functions import csv_text, paths
+from chartlake.functions.documents import appended_field, computed_once, with_document, with_items
 from chartlake.functions.parsing import read_instant
 from chartlake.schemas import LONG, TEXT, TIME, record
 from chartlake.sources.deliveries import stream_reader
@@ -22,29 +22,21 @@ from chartlake.sources.filesystem import Folder
 _Reader = DataFrameReader | DataStreamReader
 
 _POLL_FILE = r"(?i)(\.json|/hour=[^/]*/part-[^/]*\.txt)\z"
-_POLL_DOCUMENT = record(schemas.CHART_DOCUMENT, response_id=LONG, polled_at=TIME, arrived_at=TIME)
+# Spark writes only JSON lines, in files that can be large, so its files are split between tasks.
+_WRITTEN_BY_SPARK = r"/part-\d+-[0-9a-f-]{36}[^/]*\z"
+_ENVELOPE = record(
+    ingest_meta=schemas.INGEST_META, response_id=LONG, polled_at=TIME, arrived_at=TIME
+)
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# Quotes are doubled inside quoted fields and a backslash is ordinary. With the line separator
-# fixed, a file may mix LF and CRLF, and line breaks inside fields are kept as they were written.
-_EXPORT_DIALECT = {
-    "header": "true",
-    "multiLine": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "columnPruning": "false",
-    "columnNameOfCorruptRecord": "malformed_record",
-    # A parser is made per file, and its default buffer is larger than most exports.
-    "inputBufferSize": "65536",
-}
 
-
-def place_files(objects: DataFrame, root: str) -> None:
-    """Write each row's `body` as the UTF-8 file `root/object_key`. Keys must be distinct.
+def place_files(files: DataFrame, root: str) -> None:
+    """Write each row's `body` as the UTF-8 file `root/name`. Names must be distinct and safe.
 
     Spark's own writers choose their file names, so the executors write these through Arrow's file
     systems. A file appears under its name only when complete, which makes task retries harmless.
     """
-    target = Folder(objects.sparkSession, root)
+    target = Folder(files.sparkSession, root)
     target.create()
     root_uri = re.sub(r"\As3a:", "s3:", target.uri())
 
@@ -64,7 +56,6 @@ def place_files(objects: DataFrame, root: str) -> None:
                 system.move(partial, f"{folder}/{file_name}")
         return iter(())
 
-    files = objects.select(paths.file_name_for(F.col("object_key")).alias("name"), "body")
     files.mapInArrow(write_batches, "name string").write.save(format="noop", mode="append")
 
 
@@ -72,16 +63,15 @@ def place_polls(responses: DataFrame, root: str) -> None:
     """Add responses to `root` as JSON lines, in folders by region, date and hour."""
     folders = ("region", "date", "hour")
     documents = responses.withColumnsRenamed({"poll_date": "date", "poll_hour": "hour"})
-    documents.hint("rebalance", *folders).write.partitionBy(*folders).json(
-        root, mode="append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    )
+    writer = documents.hint("rebalance", *folders).write.partitionBy(*folders)
+    writer.json(root, mode="append", **EXACT_TIMES)
 
 
 def read_exports(spark: SparkSession, root: str, regions: Sequence[str] | None = None) -> DataFrame:
     """The records of the CSV exports below `root`, shaped like `raw_statistics`.
 
     Each record also has its file's `object_key`, and `malformed_record`, which holds its text if
-    it has too few or too many fields and is null otherwise.
+    it has too few or too many fields and is null otherwise. A task holds one whole file at a time.
     """
     return numbered(_exports(spark.read, Folder(spark, root), regions))
 
@@ -96,22 +86,21 @@ def numbered(records: DataFrame) -> DataFrame:
     return records.withColumn("record_id", F.monotonically_increasing_id())
 
 
-def read_polls(
-    spark: SparkSession, root: str, regions: Sequence[str] | None = None, indented: bool = False
-) -> DataFrame:
-    """The landed chart responses below `root`, shaped like `raw_responses`.
+def read_polls(spark: SparkSession, root: str, regions: Sequence[str] | None = None) -> DataFrame:
+    """The landed chart responses below `root`, shaped like `raw_responses`, and what is unreadable.
 
-    Files hold one document per line or, with `indented`, one document each. A document that does
-    not state its id or times gets them from its run metadata and its file.
+    A file that is one JSON object, indented or not, is one response; in any other file, so is each
+    line that is one. A document that does not state its id or times gets them from its run metadata
+    and its file. Any other line that is not blank gives a row with `damaged_text` and no items. A
+    list element that is no object is null in `items`, and has its text in `skipped_items`. All rows
+    name their file in `object_key`.
     """
-    return _polls(spark.read, Folder(spark, root), regions, indented)
+    return _polls(lambda: spark.read, Folder(spark, root), regions)
 
 
-def stream_polls(
-    spark: SparkSession, root: str, bytes_per_batch: int | None = None, indented: bool = False
-) -> DataFrame:
+def stream_polls(spark: SparkSession, root: str, bytes_per_batch: int | None = None) -> DataFrame:
     """`read_polls` as a stream."""
-    return _polls(stream_reader(spark, bytes_per_batch), Folder(spark, root), None, indented)
+    return _polls(lambda: stream_reader(spark, bytes_per_batch), Folder(spark, root), None)
 
 
 def read_category_files(spark: SparkSession, root: str) -> DataFrame:
@@ -130,27 +119,47 @@ def read_category_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _exports(reader: _Reader, root: Folder, regions: Sequence[str] | None) -> DataFrame:
-    schema = record(schemas.FLAT_RECORD, malformed_record=TEXT)
-    reader = reader.format("csv").schema(schema).options(**_EXPORT_DIALECT)
-    records = _scan(reader, root, regions, ~_file_path().rlike(_POLL_FILE))
-    *leading, last = schemas.FLAT_COLUMNS
-    blank_line = F.col(leading[0]).eqNullSafe("\r") & F.col("malformed_record").eqNullSafe("")
-    return records.where(~blank_line).select(
+    reader = reader.format("text").option("wholetext", "true")
+    files = _scan(reader, root, regions, ~_file_path().rlike(_POLL_FILE))
+    records = files.withColumn("record", F.explode(csv_text.data_records("value")))
+    records = records.withColumn("fields", computed_once(csv_text.record_fields("record")))
+    columns = list(enumerate(schemas.FLAT_COLUMNS))
+    return records.select(
         "object_key",
         "region",
-        *leading,
-        F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")).alias(last),
+        *(csv_text.field_value(F.get("fields", place)).alias(name) for place, name in columns),
         F.col("modified_at").alias("arrived_at"),
-        "malformed_record",
+        F.when(F.size("fields") != len(columns), F.col("record")).alias("malformed_record"),
     )
 
 
+def _poll_texts(
+    new_reader: Callable[[], _Reader], root: Folder, regions: Sequence[str] | None
+) -> DataFrame:
+    """As `body`: each file that is one JSON object, and each non-blank line of the others."""
+    is_poll, has_lines = _file_path().rlike(_POLL_FILE), _file_path().rlike(_WRITTEN_BY_SPARK)
+    by_line = new_reader().format("text").option("lineSep", "\n")
+    by_file = new_reader().format("text").option("wholetext", "true")
+    lines = _scan(by_line, root, regions, is_poll & has_lines).withColumnRenamed("value", "body")
+    files = with_document(_scan(by_file, root, regions, is_poll & ~has_lines), record(), "value")
+    texts = F.when(F.isnull("document"), F.split("value", "\n")).otherwise(F.array("value"))
+    texts = files.withColumn("body", F.explode(texts)).select(*lines.columns).union(lines)
+    return texts.where(F.col("body").rlike(r"\S"))
+
+
 def _polls(
-    reader: _Reader, root: Folder, regions: Sequence[str] | None, indented: bool
+    new_reader: Callable[[], _Reader], root: Folder, regions: Sequence[str] | None
 ) -> DataFrame:
-    reader = reader.format("json").schema(_POLL_DOCUMENT)
-    reader = reader.options(multiLine=indented, **STANDARD_JSON)
-    documents = _scan(reader, root, regions, _file_path().rlike(_POLL_FILE))
+    skipped = F.filter("document.items", lambda _, place: F.isnull(F.get("objects", place)))
+    documents = with_items(_poll_texts(new_reader, root, regions), _ENVELOPE).withColumns(
+        {
+            **{name: F.col("document")[name] for name in _ENVELOPE.names},
+            "skipped_items": skipped,
+            "damaged_text": F.when(F.isnull("document"), F.col("body")),
+        }
+    )
+    items = F.transform("objects", lambda text: F.from_json(text, schemas.CHART_ITEM))
+    documents = documents.withColumn("items", computed_once(items))
     file_name = F.col("file_name")
     run_at = read_instant(F.col("ingest_meta.ingestion_timestamp"))
     run_id = F.coalesce("ingest_meta.ingestion_id", file_name)
@@ -162,7 +171,7 @@ def _polls(
             "polled_at": F.coalesce("polled_at", run_at, "modified_at"),
             "arrived_at": F.coalesce("arrived_at", "modified_at"),
         }
-    ).select(*schemas.RAW_RESPONSES.names)
+    ).select(*schemas.RAW_RESPONSES.names, "object_key", "damaged_text", "skipped_items")
 
 
 def _file_path() -> Column:

@@ -1,9 +1,9 @@
-"""Loading CSV exports into Bronze as they arrive."""
+"""Loading CSV exports and JSON polls into Bronze as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chartlake.jobs.uploads import FLAT_BRONZE, MALFORMED_RECORDS
+from chartlake.jobs.polls import NESTED_BRONZE, quarantine_unreadable, responses_among
+from chartlake.jobs.uploads import FLAT_BRONZE, without_malformed
 from chartlake.schemas import LONG, record
 from chartlake.sources.bronze_files import numbered
 from chartlake.sources.lake import Lake, Table, TableSpec
@@ -13,6 +13,9 @@ from chartlake.streaming.batches import drain
 ARRIVED_RECORDS = TableSpec(
     "bronze", "arrived_records", record(FLAT_BRONZE.schema, batch=LONG), ("batch",)
 )
+ARRIVED_RESPONSES = TableSpec(
+    "bronze", "arrived_responses", record(NESTED_BRONZE.schema, batch=LONG), ("batch",)
+)
 
 
 def append_exports(records: DataFrame, lake: Lake) -> Table:
@@ -20,13 +23,24 @@ def append_exports(records: DataFrame, lake: Lake) -> Table:
 
     Each batch adds a folder, so the table's folders can be the inbox of the Silver streams.
     """
-    table, quarantine = lake.table(ARRIVED_RECORDS), lake.table(MALFORMED_RECORDS)
-    name, sound = ARRIVED_RECORDS.name, F.isnull("malformed_record")
+    table, name = lake.table(ARRIVED_RECORDS), ARRIVED_RECORDS.name
 
     def append(batch: DataFrame, batch_no: int) -> None:
         with staged(numbered(batch)) as parsed:
-            quarantine.put(f"{name}-{batch_no}", parsed.where(~sound))
-            table.put(batch_no, parsed.where(sound))
+            table.put(batch_no, without_malformed(parsed, lake, f"{name}-{batch_no}"))
 
     drain(records, lake, name, append)
     return table
+
+
+def append_polls(polls: DataFrame, lake: Lake) -> Table:
+    """Like `append_exports`, for the responses of `stream_polls`."""
+    table, name = lake.table(ARRIVED_RESPONSES), ARRIVED_RESPONSES.name
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        with staged(batch) as parsed:
+            quarantine_unreadable(parsed, lake, f"{name}-{batch_no}")
+            table.put(batch_no, responses_among(parsed))
+
+    drain(polls, lake, name, append)
+    return table

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.jobs.categories import SILVER_CATEGORIES, load_categories
+from chartlake.jobs.categories import SILVER_CATEGORIES, categories_table, load_categories
 from chartlake.jobs.run import Run
-from chartlake.jobs.silver import QUARANTINE, SILVER
-from chartlake.operators.merge import merge_into
+from chartlake.jobs.silver import BEST_OBSERVATIONS, QUARANTINE, SILVER, merge_observations
 from chartlake.plans import silver as plan
 from chartlake.plans.observations import observations
-from chartlake.schemas import KEY, LONG, ORIGIN, record
+from chartlake.schemas import LONG, record
 from chartlake.session import together
 from chartlake.sources.lake import Lake, Table, TableSpec
 from chartlake.sources.scratch import staged
@@ -22,15 +21,6 @@ APPENDED = TableSpec(
     ("region", "batch"),
     rebalance=False,
 )
-# Rows keep their origin, so that a later observation can be ranked against them. A best
-# observation with negative views is hidden, but stored so that it keeps worse ones out.
-BEST_OBSERVATIONS = TableSpec(
-    "silver",
-    "best_observations",
-    record(SILVER.schema, ORIGIN),
-    ("trending_date",),
-    shown_where="views >= 0",
-)
 
 
 def append_unseen(flat: DataFrame, responses: DataFrame, lake: Lake) -> Table:
@@ -39,7 +29,7 @@ def append_unseen(flat: DataFrame, responses: DataFrame, lake: Lake) -> Table:
     Each batch, numbered from 0, owns one folder per region, so a batch that is repeated appends
     its rows once. A run is one batch unless its streams limit their size.
     """
-    table, run = lake.table(APPENDED), Run(APPENDED.name)
+    table, quarantine, run = lake.table(APPENDED), lake.table(QUARANTINE), Run(APPENDED.name)
 
     def append(batch: DataFrame, batch_no: int) -> None:
         with staged(plan.judge(batch)) as judged:
@@ -47,7 +37,7 @@ def append_unseen(flat: DataFrame, responses: DataFrame, lake: Lake) -> Table:
             together(
                 lake.spark,
                 lambda: table.overwrite_partitions(rows),
-                lambda: _quarantine(judged, lake, run, batch_no),
+                lambda: quarantine.put(run.batch(batch_no).job_name, plan.rejected(judged)),
             )
 
     drain(observations(flat, responses), lake, run.job_name, append)
@@ -56,23 +46,13 @@ def append_unseen(flat: DataFrame, responses: DataFrame, lake: Lake) -> Table:
 
 def merge_unseen(flat: DataFrame, responses: DataFrame, lake: Lake) -> Table:
     """Merge both streams into the table of each key's best observation so far."""
-    table, run = lake.table(BEST_OBSERVATIONS), Run(BEST_OBSERVATIONS.name)
+    run = Run(BEST_OBSERVATIONS.name)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        with staged(plan.judge(batch)) as judged:
-            rows = run.stamp(plan.cleaned(plan.dated(judged)))
-            together(
-                lake.spark,
-                lambda: merge_into(table, rows, KEY, plan.precedence()),
-                lambda: _quarantine(judged, lake, run, batch_no),
-            )
+        merge_observations(batch, lake, run.batch(batch_no))
 
     drain(observations(flat, responses), lake, run.job_name, merge)
-    return table
-
-
-def _quarantine(judged: DataFrame, lake: Lake, run: Run, batch_no: int) -> None:
-    lake.table(QUARANTINE).put(f"{run.job_name}-{batch_no}", plan.rejected(judged))
+    return lake.table(BEST_OBSERVATIONS)
 
 
 def refresh_categories(files: DataFrame, lake: Lake) -> Table:
@@ -82,4 +62,4 @@ def refresh_categories(files: DataFrame, lake: Lake) -> Table:
         load_categories(batch, lake, Run(f"{SILVER_CATEGORIES.name}-{batch_no}"))
 
     drain(files, lake, SILVER_CATEGORIES.name, load)
-    return lake.table(SILVER_CATEGORIES)
+    return categories_table(lake)

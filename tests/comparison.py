@@ -43,7 +43,12 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the SQL definition `name` gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, definition(name))
+    assert_matches_sql(result, definition(name), data_dir)
+
+
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    """The result has the columns, types and rows that a statement gives."""
+    actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert _columns(actual) == _columns(expected)
     _assert_equal_rows(actual, expected, _ROUNDING_STEPS)
 

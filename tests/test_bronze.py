@@ -4,15 +4,21 @@ import json
 
 import pytest
 
-from chartlake.jobs import landing, uploads
+from chartlake.jobs import landing, polls, uploads
 from chartlake.jobs.run import Run
 from chartlake.plans.categories import entries, parse_files
 from chartlake.plans.observations import observations
 from chartlake.plans.silver import accepted, judge
 from chartlake.schemas import CSV_UPLOADS
-from chartlake.sources.bronze_files import read_category_files, read_exports, read_polls
+from chartlake.sources.bronze_files import (
+    read_category_files,
+    read_exports,
+    read_polls,
+    stream_polls,
+)
 from chartlake.sources.bronze_tables import as_flat, as_responses
 from chartlake.sources.dataset import local_rows
+from chartlake.streaming.bronze import append_polls
 from tests.files import HEADER, data_files, export_line, write
 from tests.rows import DAY, at, calls, category_list, item, values
 
@@ -89,7 +95,7 @@ def test_the_latest_upload_of_each_key_becomes_a_file(spark, tmp_path):
     files = {file: file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()}
     assert files == {
         tmp_path / "root/region=us/a b.csv": "new é".encode(),
-        tmp_path / "root/%2E./up": b"",
+        tmp_path / "root/%2E./up%.csv": b"",
     }
 
 
@@ -108,6 +114,76 @@ def test_malformed_records_are_set_aside_without_harming_their_neighbours(lake,
     ]
 
 
+def test_edge_files_load_exactly_and_every_upload_has_an_outcome(spark, lake, tmp_path):
+    quoted_return, inner_quote = export_line("b", '"ends in\r"'), export_line("c", '12" single')
+    too_wide, long_field = ",".join("x" * 21_001), '"' + 'a ""\r\n' * 50_000 + '"'
+    sent = [
+        ("blank_first.csv", f"\ufeff\r\n\n{HEADER}\r\n{export_line('a', ' x ')}\r\n"),
+        ("return.csv", f"{HEADER}\n{quoted_return}\n{quoted_return}\r\n{quoted_return}"),
+        ("wide.csv", f"{HEADER}\n{too_wide}\n{inner_quote}"),
+        ("region=us/a", f"{HEADER}\n{export_line('old')}"),
+        ("region=us/a", f"{HEADER}\n{export_line('d')}"),
+        ("region=us/a/b.csv", f"{HEADER}\n{export_line('e', long_field)}"),
+        ("header.csv", HEADER),
+        ("nothing.csv", ""),
+        ("broken.csv", f"{HEADER}\ntoo,few"),
+    ]
+    rows = [
+        {"upload_id": number, "object_key": key, "uploaded_at": at(), "body": body}
+        for number, (key, body) in enumerate(sent)
+    ]
+    uploaded, run = local_rows(spark, CSV_UPLOADS, rows), Run("exports")
+    uploads.place_uploads(uploaded, str(tmp_path / "files"))
+    bronze = uploads.load_exports(str(tmp_path / "files"), lake, run)
+    assert values(bronze.read(), "video_id", "description", "object_key") == [
+        ("a", " x ", "blank_first.csv"),
+        *[("b", "ends in\r", "return.csv")] * 3,
+        ("c", '12" single', "wide.csv"),
+        ("d", None, "region=us/a"),
+        ("e", 'a "\r\n' * 50_000, "region=us/a/b.csv"),
+    ]
+    outcomes = uploads.upload_outcomes(uploaded, lake, run)
+    assert [row[1:] for row in values(outcomes, "upload_id", "status", "loaded", "malformed")] == [
+        *[("loaded", 1, 0), ("loaded", 3, 0), ("loaded", 1, 1), ("replaced", 0, 0)],
+        *[("loaded", 1, 0), ("loaded", 1, 0), ("empty", 0, 0), ("empty", 0, 0)],
+        ("malformed", 0, 1),
+    ]
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_polls_of_any_form_load_and_the_rest_is_quarantined(spark, lake, tmp_path, as_stream):
+    def chart(*elements) -> dict:
+        return {"items": list(elements)}
+
+    odd = chart(item("b"), 7, None, json.dumps(item("in a string")), {"id": "c", "snippet": 1})
+    files = {
+        "indented": json.dumps(chart(item("a")), indent=2),
+        "lines": f'{json.dumps(odd)}\r\n\n{{"items": [\n{{"items": [{{"id": 1.50}}]}}\n{{}}',
+        "cut": json.dumps(chart(item("lost")))[:20],
+        "blank": " \n",
+    }
+    for name, text in files.items():
+        write(tmp_path, f"files/region=us/date=2024-04-20/hour=08/{name}.json", text)
+    root = str(tmp_path / "files")
+    if as_stream:
+        bronze = append_polls(stream_polls(spark, root), lake)
+    else:
+        bronze = polls.load_polls(root, lake, Run("polls"))
+        (outcome,) = polls.folder_outcomes(lake, Run("polls")).collect()
+        assert outcome == ("us", "2024-04-20", "08", 4, 2, 4, 3, 4, 200)
+    ids = values(bronze.read().select("items.id"), "id")
+    assert ids == [None, ["1.50"], ["a"], ["b", None, None, None, "c"]]
+    unreadable = lake.table(polls.UNREADABLE_POLLS).read()
+    found = values(unreadable, "object_key", "reason", "text")
+    assert [(key.rpartition("/")[2], *rest) for key, *rest in found] == [
+        ("cut.json", "damaged_text", files["cut"]),
+        ("lines.json", "damaged_text", '{"items": ['),
+        ("lines.json", "item_not_an_object", None),
+        ("lines.json", "item_not_an_object", "7"),
+        ("lines.json", "item_not_an_object", odd["items"][3]),
+    ]
+
+
 def test_records_are_numbered_in_file_order(spark, tmp_path):
     write(tmp_path, "export.csv", "\n".join([HEADER, *map(export_line, "zyx")]))
     records = read_exports(spark, str(tmp_path)).orderBy("record_id").collect()
@@ -128,10 +204,10 @@ def test_indented_polls_take_their_folders_as_text(spark, tmp_path):
     meta = {"ingestion_timestamp": "2024-04-20T08:00:00+00:00"}
     document = json.dumps({"items": [item("a", views=7)], "ingest_meta": meta}, indent=2)
     write(tmp_path, "region=007/date=2024-04-20/hour=08/run.json", document)
-    polls = read_polls(spark, str(tmp_path), indented=True)
-    found = values(polls, "region", "poll_date", "poll_hour", "polled_at")
+    polled = read_polls(spark, str(tmp_path))
+    found = values(polled, "region", "poll_date", "poll_hour", "polled_at")
     assert found == [("007", "2024-04-20", "08", at(8))]
-    assert polls.first()["items"][0].statistics.viewCount == "7"
+    assert polled.first()["items"][0].statistics.viewCount == "7"
 
 
 def test_category_files_are_read_at_any_depth(spark, tmp_path):
@@ -151,15 +227,15 @@ def test_crawled_tables_without_delivery_columns_can_be_loaded(spark):
             true AS comments_disabled, 'ignored' AS extra
         """
     )
-    polls = spark.sql(
+    polled = spark.sql(
         """
         SELECT 'us' AS region, DATE '2024-04-20' AS date, hour,
             array(struct('x' AS etag, 'b' AS id, struct(hour AS viewCount) AS statistics)) AS items
         FROM VALUES (6), (18), (12) AS polls (hour)
         """
     )
-    rows = accepted(judge(observations(as_flat(records), as_responses(polls))))
+    rows = accepted(judge(observations(as_flat(records), as_responses(polled))))
     found = values(rows, "video_id", "trending_date", "views", "comments_disabled")
     assert found == [("a", DAY, 7, True), ("b", DAY, 18, False)]
     with pytest.raises(ValueError, match="lacks the columns video_id, trending_date"):
-        as_flat(polls)
+        as_flat(polled)

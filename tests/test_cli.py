@@ -6,8 +6,8 @@ import shlex
 import pytest
 
 from chartlake import cli
-from chartlake.jobs.maintenance import SILVER_BY_REGION_DAY
-from chartlake.jobs.silver import SILVER
+from chartlake.jobs.quality import QUALITY_ALERTS
+from chartlake.jobs.silver import SILVER_BY_REGION_DAY
 from chartlake.jobs.uploads import MALFORMED_RECORDS
 from chartlake.registry import all_queries
 from tests.files import HEADER, export_line, write
@@ -101,15 +101,53 @@ def test_the_whole_run_reports_a_refusal_and_resumes(spark, run, lake, tmp_path)
 def test_silver_is_loaded_and_maintained(spark, run, lake):
     records = flat(spark, {}, {"region": "gb", "trending_date": "2024-04-20"})
     assert run("silver --mode strict --flat {records}", records=records) == cli.REFUSED
-    assert listed(lake, "statistics", "region") == ["us"]
+    assert listed(lake, SILVER_BY_REGION_DAY.name, "region") == ["us"]
     assert run("silver --mode upsert --flat {records} --job-name late", records=records) == 0
     assert run("replay --load late --job-name replay") == run("compact") == 0
     polls = responses(spark, {"region": "jp"})
     assert run("single-source --bronze {polls} --regions jp --run-at 2024-05-01", polls=polls) == 0
-    written = values(lake.table(SILVER).read(), "region", "_job_name")
+    written = values(lake.table(SILVER_BY_REGION_DAY).read(), "region", "_job_name")
     assert written == [("gb", "replay"), ("jp", "single-source-20240501_000000"), ("us", "late")]
-    assert run("backfill --flat {records}", records=records) == 0
-    assert listed(lake, SILVER_BY_REGION_DAY.name, "region") == ["us"]
+    assert run("backfill --flat {records} --table reloaded", records=records) == 0
+    assert listed(lake, "reloaded", "region") == ["us"]
+    assert run("purge --videos {records}", records=records) == 0
+    assert listed(lake, SILVER_BY_REGION_DAY.name, "region") == []
+
+
+def test_gold_refuses_a_silver_table_that_was_never_written(run):
+    with pytest.raises(FileNotFoundError, match="statistics_by_region_day was never written"):
+        run("gold")
+
+
+def test_any_tables_can_be_checked(spark, run, lake):
+    line = "quality --check {rows} title absent --check {here}/gone --ranged likes --min-rows 1"
+    assert run(f"{line} --run-at 2024-04-20", rows=stored(spark, {"likes": -1})) == cli.REFUSED
+    alerts = lake.table(QUALITY_ALERTS).read()
+    assert values(alerts, "check_name", "missing_columns", "negative_count") == [
+        ("null_pct", None, None),
+        ("read_table", None, None),
+        ("schema", ["absent"], None),
+        ("value_range", None, 1),
+    ]
+
+
+def test_unseen_files_are_read_once_and_history_is_kept(spark, run, lake, tmp_path):
+    write(tmp_path, "lists/region=ca/list.json", category_list(("1", "Music")))
+    write(tmp_path, "raw/region=ca/export.csv", f"{HEADER}\n{export_line('a')}")
+    line = "medallion --exports {here}/raw --polls {here}/raw --lists {here}/lists --unseen"
+    assert run(f"{line} --stop-after silver --job-name first") == 0
+    write(tmp_path, "raw/region=ca/export.csv", f"{HEADER}\n{export_line('seen file')}")
+    write(tmp_path, "raw/region=ca/date=2024-04-21/hour=06/a.json", json.dumps({"items": [item()]}))
+    assert run(f"{line} --stop-after silver --job-name second") == 0
+    assert listed(lake, "best_observations", "video_id") == ["a", "v"]
+
+
+def test_a_single_source_load_can_take_only_unseen_files(spark, run, lake, tmp_path):
+    for name in ("first", "second"):
+        flat(spark, {"video_id": name}).write.parquet(str(tmp_path / "bronze"), mode="append")
+        assert run("single-source --bronze {here}/bronze --unseen") == 0
+    found = listed(lake, SILVER_BY_REGION_DAY.name, "video_id", "_job_name")
+    assert [(name, job[-1]) for name, job in found] == [("first", "0"), ("second", "1")]
 
 
 def test_a_stream_takes_in_its_inbox(spark, run, lake):
@@ -121,7 +159,7 @@ def test_streams_take_only_new_raw_files_to_silver(run, lake, tmp_path):
     def load() -> None:
         records = lake.path("bronze", "arrived_records", "batch=*")
         assert run("stream exports --inbox {here}/raw") == 0
-        assert run(f"stream silver-append --inbox {records} {{here}}/raw --polls-as indented") == 0
+        assert run(f"stream silver-append --inbox {records} {{here}}/raw --polls-as json") == 0
 
     lines = [HEADER, export_line("a", "first"), "too,few", export_line("a", "corrected")]
     write(tmp_path, "raw/region=ca/export.csv", "\n".join(lines))

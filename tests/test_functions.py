@@ -89,9 +89,9 @@ def test_the_first_region_folder_names_the_region(check):
 
 
 def test_file_names_stay_inside_the_root_and_give_their_keys_back(check):
-    names = {"a/b c+d.csv": "a/b c+d.csv", "../_x": "%2E./%5Fx", "/a//b/": "%/a/%/b/%"}
-    names |= {"": "%", "%": "%25", "a:%41": "a%3A%2541", "😀/x": "😀/x"}
-    names |= {"v1.0/a.CSV": "v1.0/a.CSV", "a.json": "a%2Ejson", "a.csv.gz": "a.csv%2Egz"}
+    names = {"a/b c+d.csv": "a/b c+d.csv", "../_x": "%2E./%5Fx%.csv", "/a//b/": "%/a/%/b/%.csv"}
+    names |= {"": "%.csv", "%.csv": "%25.csv", "a:%41": "a%3A%2541%.csv", "😀/x": "😀/x%.csv"}
+    names |= {"v1.0/a.CSV": "v1.0/a.CSV", "a.json": "a.json%.csv", "a.csv/b.csv": "a%2Ecsv/b.csv"}
     check(paths.file_name_for, names)
     check(paths.key_for, {name: key for key, name in names.items()})
 

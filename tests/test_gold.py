@@ -1,6 +1,7 @@
 """Building and refreshing Gold, and the whole way there from raw data."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,25 @@ from pyspark.sql import functions as F
 from chartlake.jobs import gold, gold_refresh, medallion
 from chartlake.jobs.quality import QUALITY_ALERTS
 from chartlake.jobs.run import Run
-from chartlake.jobs.silver import SILVER
+from chartlake.jobs.silver import BEST_OBSERVATIONS
 from chartlake.plans.silver import with_typed_day
 from chartlake.sources.filesystem import Folder
-from tests.files import crashing, data_files
-from tests.rows import DAY, at, category_files, flat, responses, stored, values
+from chartlake.sources.lake import Table
+from tests.comparison import assert_same_rows
+from tests.files import arrive, crashing, data_files
+from tests.plans import shuffled_rows
+from tests.rows import (
+    DAY,
+    at,
+    category_files,
+    category_list,
+    day,
+    flat,
+    item,
+    responses,
+    stored,
+    values,
+)
 
 RUN = Run("gold", at(30))
 
@@ -78,6 +93,17 @@ def test_a_channel_batch_counts_once_even_if_stopped_or_repeated(spark, lake):
         gold_refresh.refresh_channel_totals(second, 4, lake)
 
 
+def test_a_small_channel_batch_does_not_shuffle_the_counted_videos(spark, lake):
+    ids = F.explode(F.sequence(F.lit(1), F.lit(5000)).cast("array<string>"))
+    gold_refresh.refresh_channel_totals(stored(spark, {}).withColumn("video_id", ids), 1, lake)
+    with shuffled_rows(spark) as shuffled:
+        for number, names in enumerate((["1", "a"], ["b"], ["2", "a", "b", "c"], ["3", "c"]), 2):
+            batch = stored(spark, *[{"video_id": name} for name in names])
+            table = gold_refresh.refresh_channel_totals(batch, number, lake)
+    assert 0 < max(shuffled) < 100
+    assert values(table.read(), "total_videos", "times_trending") == [(5003, 5009)]
+
+
 def run_medallion(lake, videos: int, **options) -> dict[str, str]:
     records = flat(lake.spark, *[{"video_id": f"v{number}"} for number in range(videos)])
     sources = (records, responses(lake.spark), category_files(lake.spark, {}))
@@ -89,10 +115,10 @@ def test_a_restart_skips_finished_stages_and_repeats_the_failed_one(lake):
         run_medallion(lake, videos=10)
     entry = json.loads(Path(lake.path("control/stages/gold/quality.json")).read_text())
     assert (entry["outcome"], entry["error"]) == ("failed", "made-up outage")
-    silver_files = data_files(lake.table(SILVER))
+    silver_files = data_files(lake.table(BEST_OBSERVATIONS))
     outcomes = run_medallion(lake, videos=10)
     assert list(outcomes.values()) == ["skipped", "skipped", "finished", "finished"]
-    assert data_files(lake.table(SILVER)) == silver_files
+    assert data_files(lake.table(BEST_OBSERVATIONS)) == silver_files
     categories = lake.table(gold.CATEGORY_ANALYTICS).read()
     assert values(categories, "category_name", "total_views") == [("Music", 1000)]
 
@@ -102,3 +128,52 @@ def test_a_failed_gate_blocks_gold(lake):
     assert outcomes == {"categories": "finished", "silver": "finished", "quality": "refused"}
     assert values(lake.table(QUALITY_ALERTS).read(), "check_name") == ["row_count"]
     assert not Path(lake.path("gold")).exists()
+
+
+def test_successive_deliveries_give_what_one_run_on_all_of_them_gives(spark, lake):
+    history = [{"video_id": f"v{number}", "trending_date": "24.19.04"} for number in range(10)]
+    history += [{"video_id": "polled"}, {"video_id": "hidden", "region": "gb"}]
+    polled = [{"items": [item("polled", "7")]}, {"region": "gb", "items": [item("hidden", "-1")]}]
+    renamed = {"file_id": 9, "body": category_list(("1", "Songs"))}
+    deliveries = [
+        (flat(spark, *history), responses(spark), category_files(spark, {})),
+        (flat(spark), responses(spark, *polled), category_files(spark)),
+        (flat(spark), responses(spark), category_files(spark, renamed)),
+    ]
+    silver, daily = lake.table(BEST_OBSERVATIONS), lake.table(gold.TRENDING_ANALYTICS)
+    for number, delivery in enumerate(deliveries):
+        inputs = (*map(arrive, [lake] * 3, delivery, "abc"), lake, Run(f"day-{number}", at(number)))
+        if number:
+            with crashing(Table, "replace_all", after=True):
+                medallion.run_medallion(*inputs)
+        medallion.run_medallion(*inputs)
+        if not number:
+            old_day = data_files(silver, f"trending_date={day(-1)}")
+    assert data_files(silver, f"trending_date={day(-1)}") == old_day != {}
+    computed = values(daily.read(), "trending_date", "total_views", "_aggregated_at")
+    assert computed == [(day(-1), 1000, at(0)), (DAY, 7, at(1))]
+
+    specs = (BEST_OBSERVATIONS, *gold.GOLD_TABLES)
+    written = [data_files(lake.table(spec)) for spec in specs]
+    medallion.run_medallion(*inputs[:4], Run("idle", at(4)))
+    assert [data_files(lake.table(spec)) for spec in specs] == written
+
+    at_once = replace(lake, root=f"{lake.root}-once", database=f"{lake.database}_once")
+    everything = [first.union(second).union(third) for first, second, third in zip(*deliveries)]
+    medallion.run_medallion(*everything, at_once, RUN)
+    for spec in specs:
+        expected = at_once.table(spec).read().drop("_processed_at", "_job_name", "_aggregated_at")
+        assert_same_rows(spark.table(lake.table(spec).catalog_name), expected)
+
+
+def test_gold_waits_for_a_passing_run_and_then_catches_up(spark, lake):
+    def deliver(name: str, *records: dict) -> list:
+        sources = (flat(spark, *records), responses(spark), category_files(spark))
+        medallion.run_medallion(*sources, lake, Run(name, at()))
+        return values(lake.table(gold.TRENDING_ANALYTICS).read(), "trending_date", "total_views")
+
+    absurd = {"trending_date": "24.21.04", "views": str(10**11)}
+    assert deliver("first", *[{"video_id": f"v{number}"} for number in range(10)]) == [(DAY, 1000)]
+    assert deliver("refused", {"video_id": "late"}, absurd) == [(DAY, 1000)]
+    corrected = absurd | {"views": "5", "arrived_at": at(1)}
+    assert deliver("mended", corrected) == [(DAY, 1100), (day(1), 5)]

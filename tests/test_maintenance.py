@@ -1,14 +1,21 @@
 """Upserts, compaction, backfills and repairs of a stored Silver table."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.jobs import maintenance
-from chartlake.jobs.maintenance import SILVER_BY_DAY, SILVER_BY_REGION_DAY
+from chartlake.jobs import gold, maintenance
+from chartlake.jobs.purge import purge_videos
 from chartlake.jobs.run import Run
-from chartlake.jobs.silver import QUARANTINE, SILVER, load_silver
+from chartlake.jobs.silver import (
+    QUARANTINE,
+    SILVER,
+    SILVER_BY_DAY,
+    SILVER_BY_REGION_DAY,
+    load_silver,
+)
 from chartlake.plans import silver as plan
 from chartlake.quality.faults import QualityError
 from chartlake.sources.lake import Table
@@ -100,10 +107,38 @@ def test_repaired_rows_join_silver_without_displacing_delivered_ones(spark, lake
         {"video_id": "hopeless", "trending_date": "24.31.04"},
     )
     polls = responses(spark, {"items": [item("polled")], "poll_date": "x", "polled_at": at(47)})
-    table = load_silver(records, polls, lake, Run("nightly"))
+    table = load_silver(records, polls, lake, Run("nightly"), SILVER_BY_REGION_DAY)
     with pytest.raises(ValueError, match="its own job name"):
         maintenance.restore("nightly", lake, Run("nightly"))
     maintenance.restore("nightly", lake, RUN)
     found = values(table.read(), "video_id", "trending_date", "views")
     assert found == [("delivered", DAY, 1), ("iso", day(-1), 100), ("polled", day(1), 100)]
     assert values(lake.table(QUARANTINE).get(RUN.job_name), "video_id") == ["hopeless"]
+
+
+def test_a_stopped_purge_can_be_rerun_and_leaves_no_trace_of_the_videos(spark, lake, caplog):
+    gone = {"video_id": "gone", "channel_title": "Gone", "views": 900}
+    undated, earlier = gone | {"region": "gb", "trending_date": None}, {"trending_date": day(-1)}
+    table = seeded(lake, SILVER_BY_DAY, gone, undated, {}, {}, earlier)
+    erased = stored(spark, gone, gone, {"video_id": None})
+    gold.refresh_gold(table, None, lake, RUN)
+    other_day = data_files(table, f"trending_date={day(-1)}")
+    with crashing(Table, "_publish"):
+        purge_videos(erased, None, lake, RUN)
+    receipt = purge_videos(erased, None, lake, RUN)
+    assert values(receipt, *receipt.columns) == [
+        (name, *counts)
+        for name, rows_before, rows_after in (
+            ("category_analytics", 2, 2),
+            ("channel_analytics", 2, 1),
+            ("statistics", 4, 3),
+            ("trending_analytics", 2, 2),
+        )
+        for counts in (("gb", 1, 0, 900, 0), ("us", rows_before, rows_after, 1200, 300))
+    ]
+    assert data_files(table, f"trending_date={day(-1)}") == other_day
+    every_file = spark.read.parquet(*map(str, Path(table.path).rglob("part-*")))
+    assert set(values(every_file, "video_id")) == {"v"}
+    assert values(spark.table(table.catalog_name), "video_id") == ["v"] * 3
+    assert "a stopped run left it" in caplog.text
+    assert values(lake.table(gold.CHANNEL_ANALYTICS).read(), "rank_in_region") == [1]

@@ -55,7 +55,7 @@ def test_silver_does_not_depend_on_order_splits_or_repeats(spark, folders):
     assert_same_rows(published(*shuffled), published(*sources))
 
 
-def test_a_load_quarantines_profiles_stamps_and_can_be_repeated(spark, lake):
+def test_a_load_quarantines_profiles_stamps_and_can_be_repeated(spark, lake, caplog):
     records = flat(
         spark,
         {"video_id": "good", "title": None},
@@ -77,6 +77,8 @@ def test_a_load_quarantines_profiles_stamps_and_can_be_repeated(spark, lake):
     ]
     counts = ("observations", "null_video_ids", "null_titles", "negative_views", "warn")
     assert values(lake.table(silver.INPUT_PROFILE).read(), *counts) == [(6, 1, 1, 1, True)]
+    assert "1 observations with null_video_ids" in caplog.text
+    assert "1 observations with negative_views" in caplog.text
 
 
 def test_the_final_gate_names_every_kind_of_fault(spark):
@@ -132,6 +134,15 @@ def test_a_lenient_nested_load_keeps_tags_and_dates_rows_by_the_run(spark, lake)
     assert found == [("a", day(1), "x, Y z", "pic"), ("b", day(1), "", None)]
 
 
+def test_a_lenient_load_of_one_row_leaves_the_files_of_other_days(spark, lake):
+    table = silver.load_single_source(flat(spark, {}, {"trending_date": "24.19.04"}), lake, RUN)
+    other_day = data_files(table, f"region=us/trending_date={day(-1)}")
+    silver.load_single_source(flat(spark, {"video_id": "new"}, {"trending_date": ""}), lake, RUN)
+    found = values(spark.table(table.catalog_name), "trending_date", "video_id")
+    assert found == [(None, "v"), (day(-1), "v"), (DAY, "new"), (DAY, "v")]
+    assert data_files(table, f"region=us/trending_date={day(-1)}") == other_day != {}
+
+
 def test_a_lenient_load_without_input_writes_nothing(spark, lake):
     silver.load_single_source(flat(spark, {"region": "de"}), lake, RUN)
     assert not Path(lake.root).exists()
