@@ -75,7 +75,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document for quality by a ranking learnt from the labels that are not held out."""
+    """Score every document for quality by a ranking learnt from the labels not held out."""
     corpus = Corpus(spark, folder)
     scores = quality_scores(corpus.documents, training_labels(corpus.labels, "quality"))
     return _predictions(scores, PASS_MARK)

@@ -1,9 +1,9 @@
 """Toxicity by a linear classifier over character n-grams with naive Bayes features.
 
-After Wang and Manning, "Baselines and Bigrams" (2012): each n-gram's feature is scaled by the log of
-how much more often toxic texts contain it than others. A regularised logistic regression on these
-features then starts out trusting what naive Bayes trusts. What is scaled is the n-gram's damped
-density in the text, so that a long text does not turn toxic by chance matches.
+After Wang and Manning, "Baselines and Bigrams" (2012): each n-gram's feature is scaled by the log
+of how much more often toxic texts contain it than others. A regularised logistic regression on
+these features then starts out trusting what naive Bayes trusts. What is scaled is the n-gram's
+damped density in the text, so that a long text does not turn toxic by chance matches.
 """
 
 import math
@@ -172,7 +172,7 @@ class _GramTable:
             self._numbers = np.full(2**_GRAM_BITS, -1, np.int32)
             self._numbers[self._grams] = np.arange(len(self._grams))
         numbered = ((rows, self._numbers[grams]) for rows, grams in _grams(texts))
-        rows, grams, times = _tally((rows[found >= 0], found[found >= 0]) for rows, found in numbered)
+        rows, grams, times = _tally((rows[own >= 0], own[own >= 0]) for rows, own in numbered)
         pages = (np.fromiter(map(len, texts), float) + _LINE_BYTES) / _PAGE_BYTES
         return rows, grams, np.log1p(times / pages[rows])
 

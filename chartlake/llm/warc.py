@@ -82,7 +82,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_captures(entries: DataFrame) -> DataFrame:
-    """Like `read_archives`, but just the records at the `file`, `offset` and `length` of entries."""
+    """Like `read_archives`, but just the record at each entry's `file`, `offset` and `length`."""
     places = entries.select("file", "offset", "length").repartitionByRange("file", "offset")
     places = places.sortWithinPartitions("file", "offset")
     return places.mapInArrow(_read_places, from_arrow_schema(_READ))
