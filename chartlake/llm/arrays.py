@@ -20,25 +20,28 @@ def slices(weights: np.ndarray, limit: int) -> list[slice]:
     return [slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(weights)])]
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Slices of about `SLICE_BYTES` over an array of texts without nulls."""
-    return slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-
-
-def map_texts(kernel: Callable[..., pa.Array], returns: str, text: Column, *more: Column) -> Column:
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Slices of about `slice_bytes` over an array of texts without nulls."""
+    return slices(pc.binary_length(texts).to_numpy(), slice_bytes)
+
+
+def map_texts(
+    kernel: Callable[..., pa.Array],
+    returns: str,
+    text: Column,
+    *more: Column,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """One value of type `returns` per text, computed by `kernel` a slice of texts at a time.
 
     The kernel gets a list of whole texts in UTF-8, null as empty, and an array per further column.
     """
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        texts, *others = columns
-        return pa.concat_arrays(
-            [
-                kernel(texts[part].to_pylist(), *(other[part] for other in others))
-                for part in text_slices(texts)
-            ]
-        )
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            texts, *others = columns if isinstance(columns, tuple) else [columns]
+            for part in text_slices(texts, slice_bytes):
+                yield kernel(texts[part].to_pylist(), *(other[part] for other in others))
 
     return F.arrow_udf(apply, returns)(F.coalesce(text, F.lit("")).cast("binary"), *more)
 
@@ -59,9 +62,11 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Itera
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The rows that differ from the one before in any column, the first row included."""
-    is_start = np.ones(len(columns[0]), bool)
-    is_start[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.flatnonzero(is_start)
+    is_start = np.zeros(len(columns[0]), bool)
+    is_start[:1] = True
+    for column in columns:
+        is_start[1:] |= column[1:] != column[:-1]
+    return is_start.nonzero()[0]
 
 
 def distinct(values: np.ndarray) -> np.ndarray:

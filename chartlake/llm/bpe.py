@@ -1,18 +1,15 @@
 """Byte-level BPE encoding and decoding by a file of merge ranks.
 
-A pre-token is a linked list of symbols. Its possible merges wait in one bucket per rank, and a
-two-level bitmap over the ranks gives the lowest filled bucket by two find-first-set steps. Entries
-that an earlier merge made stale are skipped when their turn comes. No step rescans the pre-token,
-so one of a million bytes costs about as much per byte as one of ten.
+A task cuts a slice of texts into pre-tokens, has `bpe_merges` merge each distinct one, and puts the
+ids of each text together again. Nothing is shuffled.
 """
 
 import base64
 import os
-from array import array
-from collections.abc import Callable
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
-from heapq import heappop, heappush
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.arrays import map_texts
+from chartlake.llm.bpe_merges import Merges
 
 # How the byte-level vocabularies of 50,000 ranks cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,8 +28,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # Every task gets the vocabulary.
 MAX_RANK_FILE_BYTES = 64 * 2**20
 
-# A task remembers the ids of this many pre-tokens, of at most this many characters each.
-_REMEMBERED, _REMEMBERED_LENGTH = 2**19, 48
+# Every rank costs a step per slice, however many positions its bucket holds, so slices are large.
+_SLICE_BYTES = 2**23
 
 
 @dataclass(frozen=True)
@@ -45,6 +43,11 @@ class Vocabulary:
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for every single byte.")
 
+    @cached_property
+    def merges(self) -> Merges:
+        """The merges that the ranks imply."""
+        return Merges(self.ranks)
+
     @classmethod
     def load(cls, path: str | Path | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
         """Read lines of a base64 token and its rank, by default `RANK_FILE` in $TOKENIZER_DIR."""
@@ -57,7 +60,7 @@ class Vocabulary:
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text. Null and empty texts have none; no token is special."""
-    return map_texts(_Codec(vocabulary).encode, "array<int>", text)
+    return map_texts(_Codec(vocabulary).encode, "array<int>", text, slice_bytes=_SLICE_BYTES)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -72,7 +75,8 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
     """A struct of a text's `token_ids` and the bytes `decoded` from them, in one Python step."""
-    return map_texts(_Codec(vocabulary).round_trip, "token_ids array<int>, decoded binary", text)
+    returns = "token_ids array<int>, decoded binary"
+    return map_texts(_Codec(vocabulary).round_trip, returns, text, slice_bytes=_SLICE_BYTES)
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -81,93 +85,21 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-class RankQueue:
-    """Merges pre-tokens, lowest rank first and leftmost among equals. It is empty between them."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-        size = max(ranks.values()) + 1
-        # Per rank, a heap of the list positions at which a pair of that rank starts or started.
-        self._buckets: list[list[int]] = [[] for _ in range(size)]
-        # A bit per filled bucket, 256 to a word, and a bit per word that is not zero.
-        self._words = [0] * (size // 256 + 1)
-        self._summary = 0
-
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of one pre-token."""
-        rank_of, push, buckets, words = self._ranks.get, self._push, self._buckets, self._words
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        size = len(piece)
-        # A symbol is named by its first byte. `pair` is the rank of its merge with the next one.
-        following, preceding = list(range(1, size + 1)), list(range(-1, size))
-        pair = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-        for start, rank in enumerate(pair):
-            if rank is not None:
-                push(rank, start)
-        while summary := self._summary:
-            index = (summary & -summary).bit_length() - 1
-            word = words[index]
-            rank = (index << 8) + (word & -word).bit_length() - 1
-            start = heappop(bucket := buckets[rank])
-            if not bucket:
-                words[index] = word = word & (word - 1)
-                if not word:
-                    self._summary = summary & (summary - 1)
-            if pair[start] != rank:
-                continue
-            absorbed = following[start]
-            following[start] = end = following[absorbed]
-            preceding[end] = start
-            pair[absorbed] = None
-            pair[start] = rank = rank_of(piece[start : following[end]]) if end < size else None
-            if rank is not None:
-                push(rank, start)
-            if start:
-                before = preceding[start]
-                pair[before] = rank = rank_of(piece[before:end])
-                if rank is not None:
-                    push(rank, before)
-        ids, start = [], 0
-        while start < size:
-            ids.append(rank_of(piece[start : (start := following[start])]))
-        return ids
-
-    def _push(self, rank: int, start: int) -> None:
-        if not (bucket := self._buckets[rank]):
-            self._words[rank >> 8] |= 1 << (rank & 255)
-            self._summary |= 1 << (rank >> 8)
-        heappush(bucket, start)
-
-
-class _Remembered(dict):
-    """The ids of each pre-token as packed 32-bit integers, merged when first asked for."""
-
-    def __init__(self, merge: Callable[[bytes], list[int]]):
-        self._merge = merge
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self._merge(piece.encode())).tobytes()
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            self[piece] = ids
-        return ids
-
-
 class _Codec:
-    """Encodes and decodes arrays. Its tables are built inside each task, on first use."""
+    """Encodes and decodes arrays."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._ranks = vocabulary.ranks
+        self._ranks, self._merges = vocabulary.ranks, vocabulary.merges
         self._pattern = regex.compile(vocabulary.pattern)
 
     def encode(self, texts: list[bytes]) -> pa.Array:
-        split, ids_of = self._pattern.findall, self._remembered.__getitem__
-        rows = [b"".join(map(ids_of, split(text.decode(errors="replace")))) for text in texts]
-        offsets = np.cumsum([0, *map(len, rows)]) // 4
-        ids = np.frombuffer(b"".join(rows), np.int32)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        numbers, rows = defaultdict(count().__next__), [np.empty(0, np.int32)]
+        for text in texts:
+            pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+            rows.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
+        by_piece = self._merges.apply(list(map(str.encode, numbers))).take(np.concatenate(rows))
+        text_ends = by_piece.offsets.take(np.cumsum(list(map(len, rows))))
+        return pa.ListArray.from_arrays(text_ends, by_piece.values)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
@@ -180,10 +112,6 @@ class _Codec:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
-    @cached_property
-    def _remembered(self) -> _Remembered:
-        return _Remembered(RankQueue(self._ranks).merge)
-
     @cached_property
     def _tokens(self) -> pa.Array:
         by_id = {rank: token for token, rank in self._ranks.items()}

@@ -3,6 +3,7 @@
 import random
 from hashlib import sha256
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given as for_all
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chartlake.llm import bpe, queries
+from chartlake.llm.bpe_merges import Merges, RankQueue
 from tests.llm.corpora import bag, documents, given
 
 SINGLE_BYTES = [bytes([value]) for value in range(256)]
@@ -38,7 +40,7 @@ def merge_by_rescanning(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=500, deadline=None, database=None)
 @for_all(
     tokens=st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=30),
     pieces=st.lists(st.text("ab", min_size=1, max_size=40), max_size=5),
@@ -46,9 +48,20 @@ def merge_by_rescanning(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 def test_the_queue_merges_like_a_full_rescan_for_ranks_in_any_order(tokens, pieces):
     in_order = [*SINGLE_BYTES, *map(str.encode, tokens)]
     ranks = {token: 37 * place for place, token in enumerate(in_order)}
-    queue = bpe.RankQueue(ranks)
-    for piece in map(str.encode, pieces):
-        assert queue.merge(piece) == merge_by_rescanning(piece, ranks)
+    pieces = list(map(str.encode, pieces))
+    expected = [merge_by_rescanning(piece, ranks) for piece in pieces]
+    assert Merges(ranks).apply(pieces).to_pylist() == expected
+
+
+def test_the_bitmap_gives_buckets_lowest_rank_first():
+    queue, ranks = RankQueue(300_000), [4096, 63, 300_000, 0, 64, 4095, 63]
+    queue.push(np.array(ranks), np.arange(len(ranks)))
+    popped = [queue.pop() for _ in set(ranks)]
+    assert [(rank, sorted(places)) for rank, places in popped] == [
+        (rank, [place for place, own in enumerate(ranks) if own == rank])
+        for rank in sorted(set(ranks))
+    ]
+    assert not queue
 
 
 def test_odd_texts_get_the_ids_of_tiktoken_and_come_back(spark, vocabulary, expected_ids):
@@ -70,7 +83,7 @@ def test_odd_texts_get_the_ids_of_tiktoken_and_come_back(spark, vocabulary, expe
 def test_a_very_long_pre_token_is_merged_whole(vocabulary):
     piece = bytes(random.Random(2).choices(b"etaoin", k=200_000))
     tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    merged = [tokens[rank] for rank in bpe.RankQueue(vocabulary.ranks).merge(piece)]
+    merged = [tokens[rank] for rank in vocabulary.merges.apply([piece])[0].as_py()]
     assert b"".join(merged) == piece
     assert not any(left + right in vocabulary.ranks for left, right in zip(merged, merged[1:]))
 
