@@ -6,6 +6,8 @@ Null texts count as empty, so at most one of them passes. Of a repeated row one
 allowed, and loses to any other when a copy is chosen. No documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.llm.bpe import Vocabulary, tokenize
@@ -15,6 +17,7 @@ from chartlake.llm.labels import training_labels
 from chartlake.llm.quality import drop_low_quality
 from chartlake.llm.simhash import drop_near_duplicates
 from chartlake.llm.tables import Corpus
+from chartlake.session import start_session
 from chartlake.sources.scratch import Workspace, materialize
 
 
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.release(docs)
             docs = kept
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(start_session("corpus pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
