@@ -43,7 +43,7 @@ def purge_videos(
     if receipts.get(before).isEmpty():
         receipts.put(before, _holdings(silver, lake))
     with Workspace() as scratch:
-        videos = scratch.store(videos.select("video_id").dropna().distinct())
+        videos = scratch.store(videos.select(F.col("video_id").cast(TEXT)).dropna().distinct())
         stored = sift(silver.read_partitions(silver.partitions()), videos, "video_id")[0]
         places = dict.fromkeys([*target.partition_by, "trending_date"])
         places = scratch.store(stored.join(videos, "video_id", "semi").select(*places).distinct())

@@ -26,7 +26,7 @@ def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataF
 
     The test is a broadcast bitmap of fixed size, so only the first part has to be shuffled for a
     join. Beyond some 60 million wanted keys that part tends to be all rows, which costs time but
-    changes no result.
+    changes no result. The key must have the same type in both tables.
     """
     draw = F.xxhash64(key)
     word = F.pmod(F.shiftright(draw, 6), F.lit(_BITMAP_WORDS))

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names.
 
 A written result survives the loss of any executor, starts a fresh lineage, and has a known size.
-The library gives no broadcast hints: Spark broadcasts a written join side if its files are under
+It needs no broadcast hint: Spark broadcasts a written join side if its files are under
 `spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles it and splits skewed keys.
 """
 

@@ -11,6 +11,7 @@ from chartlake.functions.times import utc_day
 from chartlake.jobs.run import Run
 from chartlake.operators.dedup import without_copies
 from chartlake.schemas import DAY, LONG, record
+from chartlake.session import together
 from chartlake.sources.lake import Lake, TableSpec
 
 
@@ -53,8 +54,11 @@ class DayLog:
 
     def add(self, rows: DataFrame, batch_no: int) -> set[date]:
         """Store a batch's rows, replacing an earlier attempt, and return the days they fall on."""
-        self._table.overwrite_partitions(rows.withColumn("batch", F.lit(batch_no)))
-        return {date.fromisoformat(day) for day, _ in self._table.partitions(batch=batch_no)}
+        table, rows = self._table, rows.withColumn("batch", F.lit(batch_no))
+        _, written = together(
+            table.spark, lambda: table.overwrite_partitions(rows), lambda: table.partitions_of(rows)
+        )
+        return {date.fromisoformat(day) for day, _ in written}
 
     def read(self, days: Iterable[date], up_to_batch: int) -> DataFrame:
         """The rows that the batches up to a given one added on some days."""
