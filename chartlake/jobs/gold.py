@@ -1,10 +1,9 @@
 """Building the three Gold tables from Silver, and keeping them in line with it."""
 
 import json
-from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.jobs.run import Run
@@ -106,8 +105,7 @@ def build_gold(
     reading those again costs less than caching them would.
     """
     statistics, names = with_typed_day(statistics), category_names(categories)
-    if lake.folder("gold").has(_FOLLOWS):
-        lake.folder("gold").write_text(_FOLLOWS, "")
+    require_rebuild(lake)
     return together(
         lake.spark,
         lambda: publish(plan.trending_totals(statistics), TRENDING_ANALYTICS, lake, run),
@@ -116,13 +114,15 @@ def build_gold(
     )
 
 
-def note_changed_days(silver: Table, rows: DataFrame) -> set[str]:
-    """Before changing Silver, note the days of some rows for `refresh_gold`, and return them.
+def require_rebuild(lake: Lake) -> None:
+    """Make the next `refresh_gold` recompute all days."""
+    if lake.folder("gold").has(_FOLLOWS):
+        lake.folder("gold").write_text(_FOLLOWS, "")
 
-    A day is its ISO text, or empty for rows without one.
-    """
-    day = F.coalesce(F.col("trending_date").cast("string"), F.lit(""))
-    days = {text for (text,) in rows.select(day).distinct().collect()}
+
+def note_changed_days(silver: Table, rows: DataFrame) -> set[str]:
+    """Before dated rows go into Silver, note their days for `refresh_gold`; return them as text."""
+    days = {day.isoformat() for (day,) in rows.select("trending_date").distinct().collect()}
     silver.folder.write_text(_CHANGED_DAYS, json.dumps(sorted(days | _changed_days(silver))))
     return days
 
@@ -131,12 +131,6 @@ def _changed_days(silver: Table) -> set[str]:
     return set(json.loads(silver.folder.read_text(_CHANGED_DAYS) or "[]"))
 
 
-def _is_among(days: Collection[str]) -> Column:
-    day = F.col("trending_date")
-    is_listed = day.isNotNull() & day.isin([date.fromisoformat(text) for text in days if text])
-    return is_listed | day.isNull() if "" in days else is_listed
-
-
 def refresh_gold(silver: Table, categories: DataFrame | None, lake: Lake, run: Run) -> None:
     """Bring the three Gold tables in line with a Silver table and the category names.
 
@@ -148,35 +142,40 @@ def refresh_gold(silver: Table, categories: DataFrame | None, lake: Lake, run: R
     daily, channels, by_category = map(lake.table, GOLD_TABLES)
     statistics, names, days = silver.read(), category_names(categories), _changed_days(silver)
     follows = lake.folder("gold").read_text(_FOLLOWS) == silver.spec.name
-    formerly = by_category.read().withColumnRenamed("category_name", "former_name")
-    renamed = with_category_name(formerly, names).where("category_name <> former_name")
-    if follows and not days and renamed.isEmpty():
-        return
-    is_due = _is_among(days) if follows else F.lit(True)
-    due = statistics.where(is_due)
+    is_noted = F.col("trending_date").isin(list(map(date.fromisoformat, days)))
+    is_due = is_noted if follows else F.lit(True)
 
     def kept(table: Table) -> DataFrame:
         return table.read_partitions(table.partitions()).where(~is_due)
 
-    def update(table: Table, rows: DataFrame) -> None:
-        table.replace_all(rows)
+    def update(table: Table, new: DataFrame, old: DataFrame | None = None) -> None:
+        new = _stamped(new, run)
+        table.replace_all(new if old is None else old.unionByName(new))
         table.register()
 
-    def update_categories() -> None:
-        rows = with_category_name(kept(by_category).drop("category_name"), names)
-        update(by_category, rows.unionByName(_stamped(plan.category_totals(due, names), run)))
+    def update_days() -> None:
+        update(daily, plan.trending_totals(statistics.where(is_due)), kept(daily))
 
-    if not days:
-        # Otherwise a stop could leave new names in one table and no sign that another lacks them.
-        silver.folder.write_text(_CHANGED_DAYS, json.dumps([""]))
-    together(
-        lake.spark,
-        lambda: update(daily, kept(daily).unionByName(_stamped(plan.trending_totals(due), run))),
-        lambda: update(channels, _stamped(plan.channel_totals(statistics, names), run)),
-        update_categories,
-    )
-    lake.folder("gold").write_text(_FOLLOWS, silver.spec.name)
-    silver.folder.write_text(_CHANGED_DAYS, "")
+    def update_channels() -> None:
+        update(channels, plan.channel_totals(statistics, names))
+
+    def update_categories() -> None:
+        renamed = with_category_name(kept(by_category).drop("category_name"), names)
+        update(by_category, plan.category_totals(statistics.where(is_due), names), renamed)
+
+    if days or not follows:
+        together(lake.spark, update_days, update_channels, update_categories)
+        lake.folder("gold").write_text(_FOLLOWS, silver.spec.name)
+        silver.folder.write_text(_CHANGED_DAYS, "")
+    elif _has_other_names(by_category, names):
+        # The old names in the category table are the only sign of this change, so they go last.
+        update_channels()
+        update_categories()
+
+
+def _has_other_names(by_category: Table, names: DataFrame | None) -> bool:
+    rows = by_category.read().withColumnRenamed("category_name", "former_name")
+    return not with_category_name(rows, names).where("category_name <> former_name").isEmpty()
 
 
 def control_totals(table: Table) -> DataFrame:

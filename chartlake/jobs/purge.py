@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.jobs.gold import GOLD_TABLES, note_changed_days, refresh_gold
+from chartlake.jobs.gold import GOLD_TABLES, refresh_gold, require_rebuild
 from chartlake.jobs.run import Run
 from chartlake.jobs.silver import SILVER_BY_DAY
 from chartlake.operators.joins import sift
 from chartlake.schemas import LONG, TEXT, record
 from chartlake.sources.lake import Lake, Table, TableSpec
-from chartlake.sources.scratch import Workspace
+from chartlake.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -34,21 +34,18 @@ def purge_videos(
 ) -> DataFrame:
     """Delete every Silver row of each `video_id`, bring Gold in line, and return a receipt.
 
-    Only the partitions that hold such rows are rewritten. The receipt has each table's rows and
-    views per region, before and after. A stopped purge can be run again, and under the same job
+    Only the Silver partitions that hold such rows are rewritten. The receipt has each table's rows
+    and views per region, before and after. A stopped purge can be run again, and under the same job
     name its receipt still starts from the state before the first attempt.
     """
     silver, receipts = lake.table(target), lake.table(PURGE_RECEIPTS)
     before, after = f"{run.job_name}-before", f"{run.job_name}-after"
     if receipts.get(before).isEmpty():
         receipts.put(before, _holdings(silver, lake))
-    with Workspace() as scratch:
-        videos = scratch.store(videos.select(F.col("video_id").cast(TEXT)).dropna().distinct())
+    with staged(videos.select(F.col("video_id").cast(TEXT)).dropna().distinct()) as videos:
         stored = sift(silver.read_partitions(silver.partitions()), videos, "video_id")[0]
-        places = dict.fromkeys([*target.partition_by, "trending_date"])
-        places = scratch.store(stored.join(videos, "video_id", "semi").select(*places).distinct())
-        if affected := silver.partitions_of(places):
-            note_changed_days(silver, places)
+        if affected := silver.partitions_of(stored.join(videos, "video_id", "semi")):
+            require_rebuild(lake)
             maybe, others = sift(silver.read_partitions(affected), videos, "video_id")
             kept = maybe.join(videos, "video_id", "anti").unionByName(others)
             silver.rewrite_partitions(kept, covering=affected)

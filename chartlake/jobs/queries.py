@@ -401,7 +401,10 @@ def removed_video_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipt for erasing all withdrawn videos from a copy of Silver and from its Gold."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     table = lake.table(silver.SILVER_BY_DAY)
-    table.overwrite_partitions(with_ratios(data.stored_statistics))
-    gold.refresh_gold(table, data.category_lookup, lake, Run("gold"))
+    together(
+        spark,
+        lambda: table.overwrite_partitions(with_ratios(data.stored_statistics)),
+        lambda: gold.build_gold(data.stored_statistics, data.category_lookup, lake, Run("gold")),
+    )
     withdrawn = table.read().where("video_error_or_removed")
     return purge_videos(withdrawn, data.category_lookup, lake, Run("purge"))

@@ -1,6 +1,7 @@
 """Looking at the physical plans that Spark makes."""
 
 import re
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -8,10 +9,13 @@ from io import StringIO
 
 from pyspark.sql import DataFrame, SparkSession
 
+# All threads share the standard output.
+_PRINTING = threading.Lock()
+
 
 def plan_of(rows: DataFrame) -> str:
     """The plan that would compute the rows from whatever is stored already."""
-    with redirect_stdout(StringIO()) as printed:
+    with _PRINTING, redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
 
@@ -29,17 +33,20 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     left out, unless this block started them.
     """
     history, label, plans = spark._jsparkSession.sharedState().statusStore(), uuid.uuid4().hex, []
-    earlier = history.executionsCount()
+
+    def next_number() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+        return history.executionsList().last().executionId() + 1 if history.executionsCount() else 0
+
+    first = next_number()
     spark.sparkContext.setJobDescription(label)
     try:
         yield plans
     finally:
         spark.sparkContext.setJobDescription(None)
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
-    executions = history.executionsList(earlier, 2**30).iterator()
-    while executions.hasNext():
-        if (execution := executions.next()).description() == label:
-            plans.append(execution.physicalPlanDescription())
+    for execution in map(history.execution, range(first, next_number())):
+        if execution.isDefined() and execution.get().description() == label:
+            plans.append(execution.get().physicalPlanDescription())
 
 
 @contextmanager
