@@ -23,7 +23,7 @@ from chartlake.sources.scratch import materialize
 
 # Only `page_id` may be null, and then comes first.
 CAPTURE_ORDER = ("url_key", "captured_at", "page_id", "record_id")
-# One short summary per range goes to the driver and is broadcast.
+# One short summary per range is collected and broadcast.
 MAX_RANGES = 2**20
 
 _RANGE_OFFSETS = record(_range=INT, _earlier=LONG, _earlier_of_url=LONG)

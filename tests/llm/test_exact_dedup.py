@@ -40,6 +40,7 @@ def test_no_documents_give_no_rows(spark):
 def test_the_query_matches_its_sql_and_runs_no_python(spark, folders):
     with executed_plans(spark) as plans:
         found = bag(queries.exact_copy_groups(spark, folders["sf0.01"]))
+    assert plans
     assert not any(step in plan for plan in plans for step in ("Python", "Arrow", "ExistingRDD"))
     source = duckdb.read_parquet(f"{folders['sf0.01']}/documents.parquet")
     assert found == bag(source.query("documents", definition("exact_copy_groups")).fetchall())

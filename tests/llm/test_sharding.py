@@ -77,6 +77,7 @@ def test_the_query_balances_all_documents_and_runs_no_python(spark, folders):
     with executed_plans(spark) as plans:
         rows = queries.document_shards(spark, folders["sf0.01"]).collect()
     unwanted = ("Python", "Arrow", "ExistingRDD", "NestedLoop")
+    assert plans
     assert not any(step in plan for plan in plans for step in unwanted)
     texts = given(folders["sf0.01"], "documents", "doc_id", "text")
     sizes = [(key, len(text.encode()) + 16, zlib.crc32(text.encode())) for key, text in texts]
