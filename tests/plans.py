@@ -56,6 +56,8 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     first_job = context.dagScheduler().nextJobId()
     yield counts
     context.listenerBus().waitUntilEmpty(120_000)
-    for job in range(first_job, context.dagScheduler().nextJobId()):
-        for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds:
-            counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+    tracker, jobs = spark.sparkContext.statusTracker(), context.dagScheduler().nextJobId()
+    stages = [stage for job in range(first_job, jobs) for stage in tracker.getJobInfo(job).stageIds]
+    # Spark soon forgets the stages that it skipped.
+    for stage in filter(tracker.getStageInfo, stages):
+        counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
