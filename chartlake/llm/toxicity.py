@@ -38,14 +38,19 @@ _EXAMPLES = T.StructType().add("label", "integer").add("features", VectorUDT())
 class Training:
     """How the classifier is fitted.
 
-    It learns from at most `max_rows` labelled documents, drawn by a hash of their ids; that bound
-    lets the labels be broadcast, so that no text is shuffled. It uses the n-grams whose chi-squared
-    against the label reaches `min_evidence`, but at least the best `min_grams` and at most the best
-    `max_grams`. Each is counted in `smoothing` more documents, shared between the classes by
-    their sizes. `penalty` weighs the squared weights against the summed loss.
+    It learns from at most `max_rows` different labelled texts, drawn by their hashes; that bound
+    lets the labels be broadcast, so that no text is shuffled.
+
+    An n-gram whose log-count ratio is within `min_ratio` of 0 is left out: the scaling would all
+    but remove it, and such common n-grams would make every vector dense. Of the others, those are
+    used whose chi-squared against the label reaches `min_evidence`, but at least the best
+    `min_grams` and at most the best `max_grams`. Each is counted in `smoothing` more documents,
+    shared between the classes by their sizes. `penalty` weighs the squared weights against the
+    summed loss.
     """
 
     max_rows: int = 100_000
+    min_ratio: float = 1.0
     min_evidence: float = 20.0
     min_grams: int = 1000
     max_grams: int = 50_000
@@ -81,10 +86,13 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model on the documents to whose `doc_id` `labels` gives a `label`: 1 if toxic, else 0.
 
-    Without examples of both classes, the model gives every text the smoothed share of toxic labels.
+    A text counts once per label, or a large group of copies would make its n-grams look telling.
+    Without examples of both classes, the model gives every text the smoothed share of toxic ones.
     """
-    drawn = usable_labels(labels, docs).orderBy(F.xxhash64("doc_id"), "doc_id")
-    with staged(drawn.limit(training.max_rows)) as sample:
+    hashed = docs.select("doc_id", F.xxhash64(whole_text()).alias("draw"))
+    distinct = hashed.join(usable_labels(labels, docs), "doc_id").groupBy("draw", "label")
+    drawn = distinct.agg(F.min("doc_id").alias("doc_id")).orderBy("draw", "label")
+    with staged(drawn.limit(training.max_rows).drop("draw")) as sample:
         clean, toxic = sample.agg(*(F.count_if(F.col("label") == each) for each in (0, 1))).first()
         texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
         labelled = texts.join(F.broadcast(sample), "doc_id").select("label", "text")
@@ -118,6 +126,7 @@ def _log_count_ratios(
     judged = counts.groupBy("gram").agg(
         F.zeroifnull(evidence).alias("evidence"), F.log(toxic_rate / clean_rate).alias("ratio")
     )
+    judged = judged.where(F.abs("ratio") >= training.min_ratio)
     best = judged.orderBy(F.desc("evidence"), "gram").limit(training.max_grams).toArrow()
     telling = np.count_nonzero(best["evidence"].to_numpy() >= training.min_evidence)
     best = best[: max(telling, training.min_grams)]

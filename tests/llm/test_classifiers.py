@@ -113,16 +113,17 @@ def test_an_insult_is_recognised_in_new_spellings_and_odd_rows_are_scored(spark)
     assert {row.doc_id for row in rows if row.score >= 0.3} == {key for key, _ in toxic + new}
 
 
-def test_features_are_scaled_by_the_log_count_ratios(spark):
-    docs = documents(spark, [(1, "ab"), (2, "ab"), (3, "ab"), (4, "cd"), (5, "cd"), (6, "cd")])
-    marks = labelled(spark, [(1, 1), (2, 1), (3, 0), (4, 0), (5, 0), (6, 0)])
-    model = toxicity.fit_toxicity(docs, marks, toxicity.Training(smoothing=3))
+def test_features_are_scaled_by_the_log_count_ratios_of_different_texts(spark):
+    texts = [("ab", 1), ("Ab", 1), ("AB", 0), ("cd", 0), ("Cd", 0), *[("CD", 0)] * 9]
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(texts)])
+    marks = labelled(spark, [(number, label) for number, (_, label) in enumerate(texts)])
+    model = toxicity.fit_toxicity(docs, marks, toxicity.Training(min_ratio=0, smoothing=3))
     expected = [math.log((0 / 2 + 0.5) / (3 / 4 + 0.5)), math.log((2 / 2 + 0.5) / (1 / 4 + 0.5))]
     assert sorted(model.ratios) == pytest.approx(expected)
 
 
 def test_without_toxic_examples_every_text_gets_the_smoothed_share(spark):
-    marks = labelled(spark, [(900, 0), (901, 0)])
+    marks = labelled(spark, [(900, 0), (904, 0)])
     scores = toxicity.toxicity_scores(documents(spark, ODD), marks)
     assert [row.score for row in scores.collect()] == pytest.approx([0.25] * len(ODD))
     assert bag(toxicity.toxicity_scores(documents(spark, []), marks)) == []
