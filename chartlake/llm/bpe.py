@@ -29,7 +29,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 64 * 2**20
 
 # Every rank costs a step per slice, however many positions its bucket holds, so slices are large.
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**22
 
 
 @dataclass(frozen=True)
