@@ -29,7 +29,7 @@ from chartlake.schemas import (
 )
 from chartlake.session import together
 from chartlake.sources.lake import Lake, Partition, Table, TableSpec
-from chartlake.sources.scratch import staged
+from chartlake.sources.scratch import Workspace, staged
 
 log = logging.getLogger(__name__)
 
@@ -188,10 +188,13 @@ def load_single_source(
         log.info("No rows for the regions %s: nothing to load.", ", ".join(regions))
         return silver
     rows = plan.lenient_statistics(bronze, regions, run.started_at.astimezone(UTC).date())
-    with staged(run.stamp(rows)) as rows:
+    with Workspace() as scratch:
+        # A merge into a filled table reads the rows twice, and ranking them once is enough.
+        is_filled = silver.is_written()
+        rows = run.stamp(scratch.store(rows) if is_filled else rows)
 
         def merge() -> None:
-            touched = silver.partitions_of(rows)
+            touched = silver.partitions_of(rows) if is_filled else None
             merge_into(silver, rows, KEY, touched=touched)
             silver.register(touched)
 

@@ -59,7 +59,7 @@ def file_outcomes(files: DataFrame) -> DataFrame:
         return (F.col("status") == PROCESSED) & ~F.exists(values, F.isnotnull)
 
     missing = {"id": never_given(ids), "snippet.title": never_given(F.col("entries.snippet.title"))}
-    outcomes = parse_files(files).select(
+    return parse_files(without_copies(files, "file_id")).select(
         "file_id",
         "arrived_at",
         "source_file",
@@ -69,7 +69,6 @@ def file_outcomes(files: DataFrame) -> DataFrame:
         (list_length("entries") - distinct_ids).alias("duplicates_removed"),
         labels_where(missing).alias("missing_columns"),
     )
-    return without_copies(outcomes, "file_id")
 
 
 def newest_per_region(files: DataFrame) -> DataFrame:
