@@ -12,10 +12,10 @@ def whole_text(column: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """A struct of `doc_id` and a hash of the text. Unlike the id alone it is never null, and tells
-    apart different texts that share an id."""
+    """A struct of `doc_id` and a 64-bit hash of the text. Unlike the id alone it is never null,
+    and tells apart different texts that share an id or have none."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.hash(whole_text()).alias("text_hash"))
+    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
