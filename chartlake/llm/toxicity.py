@@ -87,15 +87,14 @@ def fit_toxicity(
     """Fit a model on the documents to whose `doc_id` `labels` gives a `label`: 1 if toxic, else 0.
 
     A text counts once per label, or a large group of copies would make its n-grams look telling.
+    So a repeated row changes nothing, and different texts that share an id each get its label.
     Without examples of both classes, the model gives every text the smoothed share of toxic ones.
     """
-    hashed = docs.select("doc_id", F.xxhash64(whole_text()).alias("draw"))
-    distinct = hashed.join(usable_labels(labels, docs), "doc_id").groupBy("draw", "label")
-    drawn = distinct.agg(F.min("doc_id").alias("doc_id")).orderBy("draw", "label")
-    with staged(drawn.limit(training.max_rows).drop("draw")) as sample:
+    text = whole_text().cast("binary")
+    texts = docs.select("doc_id", F.xxhash64(text).alias("draw"), text.alias("text"))
+    with staged(_draw_sample(texts, usable_labels(labels, docs), training.max_rows)) as sample:
         clean, toxic = sample.agg(*(F.count_if(F.col("label") == each) for each in (0, 1))).first()
-        texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
-        labelled = texts.join(F.broadcast(sample), "doc_id").select("label", "text")
+        labelled = _sampled_texts(texts, sample)
         grams, ratios = np.empty(0, np.int64), np.empty(0)
         if clean and toxic:
             grams, ratios = _log_count_ratios(labelled, clean, toxic, training)
@@ -111,6 +110,24 @@ def fit_toxicity(
     return ToxicityModel(grams, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
+def _draw_sample(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """Each `draw` and `label` of the sample, with a `doc_id` that has it and on how many `rows`."""
+    holders = texts.join(labels, "doc_id").groupBy("draw", "label", "doc_id").count()
+    holder = F.min(F.struct(F.col("count").alias("rows"), "doc_id")).alias("holder")
+    distinct = holders.groupBy("draw", "label").agg(holder).select("draw", "label", "holder.*")
+    return distinct.orderBy("draw", "label").limit(max_rows)
+
+
+def _sampled_texts(texts: DataFrame, sample: DataFrame) -> DataFrame:
+    """One `label` and `text` per row of the sample. Only those of repeated rows are shuffled."""
+
+    def fetch(wanted: Column) -> DataFrame:
+        found = texts.join(F.broadcast(sample.where(wanted)), ["doc_id", "draw"])
+        return found.select("label", "text")
+
+    return fetch(F.col("rows") == 1).union(fetch(F.col("rows") > 1).distinct())
+
+
 def _log_count_ratios(
     labelled: DataFrame, clean: int, toxic: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:

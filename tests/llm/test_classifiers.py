@@ -122,6 +122,19 @@ def test_features_are_scaled_by_the_log_count_ratios_of_different_texts(spark):
     assert sorted(model.ratios) == pytest.approx(expected)
 
 
+def test_repeated_rows_change_nothing_in_the_toxicity_model(spark):
+    rows = [(1, "ab"), (1, "Ab"), (2, "AB"), (3, "cd"), (3, "Cd"), (4, "CD")]
+    marks = labelled(spark, [(1, 1), (2, 0), (3, 0), (4, 0)])
+    training = toxicity.Training(min_ratio=0, smoothing=3)
+    once, often = (
+        toxicity.fit_toxicity(documents(spark, rows + rows[1:3] * repeats), marks, training)
+        for repeats in (0, 20)
+    )
+    assert sorted(once.ratios) == pytest.approx([math.log(0.5 / 1.25), math.log(1.5 / 0.75)])
+    assert often.ratios == pytest.approx(once.ratios)
+    assert often.weights == pytest.approx(once.weights, abs=1e-4)
+
+
 def test_without_toxic_examples_every_text_gets_the_smoothed_share(spark):
     marks = labelled(spark, [(900, 0), (904, 0)])
     scores = toxicity.toxicity_scores(documents(spark, ODD), marks)
