@@ -1,9 +1,9 @@
 """Finding documents that contain an item of a benchmark, even with a few edits.
 
 Texts are compared in a normal form: case folded, with every run of ASCII characters other than
-letters and digits as one space. Edits are counted on its UTF-8 bytes. The benchmark is indexed in
-blocks of bounded size, each sent to all tasks, so no document is shuffled. LSH over the CGK
-embeddings of item-sized windows proposes places, and an exact edit distance decides.
+letters and digits as one space. Edits are counted on its UTF-8 bytes. The benchmark's different
+items are indexed in blocks of bounded size, each sent to all tasks, so no document is shuffled. LSH
+over the CGK embeddings of item-sized windows proposes places, and an exact edit distance decides.
 """
 
 from collections import defaultdict
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from chartlake.llm.arrays import map_texts
 from chartlake.llm.cgk import MAX_PATTERN, MIN_PATTERN, STRIDE, CgkIndex, walks_for_recall
 from chartlake.llm.documents import keyed, without
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import materialize, staged
 
 _SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
-_MATCHES = "array<struct<item_id long, edit_distance int>>"
-_MATCH = pa.struct([("item_id", pa.int64()), ("edit_distance", pa.int32())])
+_MATCHES = "array<struct<digest binary, edit_distance int>>"
+_MATCH = pa.struct([("digest", pa.binary()), ("edit_distance", pa.int32())])
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class Matching:
     It is a stretch of text within `edit_rate` edits per byte of the whole item. One without edits
     is always found. The LSH is repeated until, in a trial on the items, it finds the share `recall`
     of those with all allowed edits. Items under `min_bytes`, null ones too, prove nothing and are
-    ignored. The corpus is read once per `block_bytes` of items.
+    ignored. The corpus is read once per `block_bytes` of different items.
     """
 
     edit_rate: float = 0.05
@@ -54,7 +54,8 @@ def find_contamination(
 
     `benchmark` has `item_id` and `text`. Empty and null documents contain nothing.
     """
-    matches = _matches(docs, benchmark, matching)
+    items = _items(benchmark, matching)
+    matches = _matches(docs, items, matching).join(items, "digest")
     return matches.select("key.doc_id", "item_id", "edit_distance")
 
 
@@ -64,10 +65,16 @@ def contamination_report(
     """One row per row of `docs`: `doc_id`, whether it is `contaminated`, and by how many `items`.
 
     `item_id` and `edit_distance` are those of the closest item, the smallest id on ties, or null.
+    Items differ by id or normal form. Copies of an item are counted, not paired with documents.
     """
+    items, item_id = _items(benchmark, matching), F.struct("item_id")
+    copies = items.groupBy("digest").agg(
+        F.min(item_id)["item_id"].alias("item_id"), F.count_distinct(item_id).alias("items")
+    )
     closest = F.min(F.struct("edit_distance", "item_id")).alias("closest")
-    items = F.count_distinct(F.struct("item_id")).alias("items")
-    found = materialize(_matches(docs, benchmark, matching).groupBy("key").agg(closest, items))
+    with staged(copies) as copies:
+        matches = _matches(docs, items, matching).distinct().join(copies, "digest")
+        found = materialize(matches.groupBy("key").agg(closest, F.sum("items").alias("items")))
     return (
         keyed(docs)
         .join(found, "key", "left")
@@ -85,31 +92,42 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that contain no item of the benchmark."""
-    return without(docs, _matches(docs, benchmark, matching).select("key"))
+    return without(docs, _matches(docs, _items(benchmark, matching), matching).select("key"))
+
+
+def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """`item_id`, the normal form `item` and its `digest`, of each row that is long enough."""
+
+    def kernel(texts: list[bytes]) -> pa.Array:
+        return pa.array(map(normal_form, texts), pa.binary())
+
+    item = map_texts(kernel, "binary", F.col("text")).alias("item")
+    items = materialize(benchmark.select(F.col("item_id").cast("long"), item))
+    telling = items.where(F.length("item") >= matching.min_bytes)
+    return telling.withColumn("digest", F.unhex(F.sha2("item", 256)))
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _matches(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """A document's `key`, an item's `digest` and their `edit_distance`, for each item found."""
     texts = keyed(docs)
     searches = (
-        map_texts(_ItemBlock(items, matching).search, _MATCHES, F.col("text"))
-        for items in _blocks(benchmark, matching)
+        map_texts(_ItemBlock(block, matching).search, _MATCHES, F.col("text"))
+        for block in _blocks(items, matching.block_bytes)
     )
     found = [materialize(texts.select("key", F.inline(search))) for search in searches]
     nothing = texts.limit(0).select("key", F.inline(F.lit(None).cast(_MATCHES)))
     return reduce(DataFrame.union, found or [nothing])
 
 
-def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[list[tuple[int | None, bytes]]]:
-    """The ids and normal forms of the items, fetched one block at a time."""
-    rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
+def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[bytes, bytes]]]:
+    """The digests and normal forms of the different items, fetched one block at a time."""
     # Items of like length share their window sizes.
-    rows = rows.dropna(subset=["text"]).orderBy(F.length("text"), "text", "item_id")
+    rows = items.select("digest", "item").distinct().orderBy(F.length("item"), "item")
     block, size = [], 0
-    for item_id, text in rows.toLocalIterator():
-        if len(item := normal_form(bytes(text))) >= matching.min_bytes:
-            block.append((item_id, item))
-            size += len(item)
-        if size >= matching.block_bytes:
+    for digest, item in rows.toLocalIterator():
+        block.append((bytes(digest), bytes(item)))
+        size += len(item)
+        if size >= block_bytes:
             yield block
             block, size = [], 0
     if block:
@@ -129,7 +147,7 @@ class _ItemBlock:
     of the edits, and it is then the whole item that is verified.
     """
 
-    def __init__(self, items: list[tuple[int | None, bytes]], matching: Matching):
+    def __init__(self, items: list[tuple[bytes, bytes]], matching: Matching):
         self._items, self._edit_rate = items, matching.edit_rate
         self._sections, patterns = [], []
         for number, (_, item) in enumerate(items):
@@ -147,14 +165,14 @@ class _ItemBlock:
             proposed[row, number].add(start - offset)
         matches = [[] for _ in texts]
         for (row, number), starts in sorted(proposed.items()):
-            item_id, item = self._items[number]
+            digest, item = self._items[number]
             allowed = int(len(item) * self._edit_rate)
             places = _surroundings(sorted(starts), len(item), allowed + 4 * STRIDE)
             stretches = [texts[row][place] for place in places]
             if any(item in stretch for stretch in stretches):
-                matches[row].append((item_id, 0))
+                matches[row].append((digest, 0))
             elif (edits := min(least_edits(item, stretch) for stretch in stretches)) <= allowed:
-                matches[row].append((item_id, edits))
+                matches[row].append((digest, edits))
         return pa.array(matches, pa.list_(_MATCH))
 
 

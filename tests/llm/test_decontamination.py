@@ -8,7 +8,7 @@ from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
 
-from chartlake.llm import cgk, queries
+from chartlake.llm import cgk, decontamination, queries
 from chartlake.llm.decontamination import (
     Matching,
     contamination_report,
@@ -102,6 +102,22 @@ def test_odd_documents_and_items_have_defined_results(spark):
     assert bag(contamination_report(documents(spark, []), benchmark)) == []
 
 
+def test_an_item_with_many_copies_is_searched_for_once(spark, monkeypatch):
+    indexed = []
+
+    def noting(patterns: list[bytes], *settings: float) -> int:
+        indexed.extend(patterns)
+        return cgk.walks_for_recall(patterns, *settings)
+
+    monkeypatch.setattr(decontamination, "walks_for_recall", noting)
+    item = prose(1, 30)
+    copies = [(number, item.upper() if number % 2 else item) for number in range(5, 5005)]
+    docs = documents(spark, [(number, f"So {item}") for number in range(2000)])
+    report = contamination_report(docs, table(spark, BENCHMARK, copies))
+    assert bag(report) == bag((number, True, 5000, 5, 0) for number in range(2000))
+    assert indexed == [item.encode()]
+
+
 def test_a_recall_that_cannot_be_reached_is_refused(monkeypatch):
     monkeypatch.setattr(cgk, "_WALKS_TRIED", (1,))
     with pytest.raises(ValueError, match="recall ends at"):
