@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chartlake.llm.alias_links import alias_links
 from chartlake.operators.graphs import connected_components
 from chartlake.schemas import TEXT, record
-from chartlake.sources.scratch import materialize, staged
+from chartlake.sources.scratch import Workspace, materialize, staged
 
 ALLOW, BLOCK = "allow", "block"
 RULES = record(verdict=TEXT, host=TEXT, path=TEXT)
@@ -35,13 +35,14 @@ def judge_pages(
     path and no aliases. Rules without a host or a known verdict are ignored, and a null path fits
     every path. A repeated row is judged twice.
     """
-    rules = _usable(rules)
     links = alias_links(pages)
     if redirects is not None:
         links = links.union(redirects.select("source", "target"))
     urls = pages.select("page_id", *_host_and_path(F.col("url")), _address("url").alias("node"))
-    ruled = urls.join(_fitting_rules(urls, rules), ["host", "path"], "left")
-    judged = ruled.join(_aliases_of_blocked(links, rules), "node", "left")
+    with Workspace() as scratch:
+        index = _RuleIndex(rules, scratch)
+        ruled = urls.join(index.winners(urls), ["host", "path"], "left")
+        judged = ruled.join(_aliases_of_blocked(links, index), "node", "left")
     via = F.when(F.isnull("rule"), F.col("blocked_via"))
     verdict = F.coalesce("verdict", F.when(via.isNull(), ALLOW).otherwise(BLOCK))
     return judged.select(
@@ -66,41 +67,54 @@ def _address(url: str) -> Column:
     return F.when(host != "", address)
 
 
-def _usable(rules: DataFrame) -> DataFrame:
-    known = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
-    domain, prefix = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
-    return known.select(domain.alias("domain"), prefix.alias("prefix"), "verdict")
+class _RuleIndex:
+    """Rules stored so that ordinary joins find them, however long their list is.
 
-
-def _fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The winning `rule` and its `verdict` for each distinct `host` and `path` that has one.
-
-    A host is looked up under each of its domains, so a list of any length is an ordinary join.
+    A URL is looked up under each domain of its host, with its path cut to each length that the
+    domain's rules have. So the pages of a busy host are never paired with all of its rules.
     """
-    deepest = rules.agg(F.max(_labels("domain"))).first()[0] or 1
-    depths = F.sequence(F.lit(1), F.least(_labels("host"), F.lit(deepest)))
-    domains = F.transform(
-        depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth)
-    )
-    asked = urls.select("host", "path", F.explode(domains).alias("domain"))
-    fitting = asked.join(rules, "domain").where(F.col("path").startswith(F.col("prefix")))
-    rule = F.concat("domain", "prefix").alias("rule")
-    best = F.max(F.struct(F.length(rule), F.col("verdict") == ALLOW, rule, "verdict")).alias("best")
-    winners = fitting.groupBy("host", "path").agg(best)
-    return materialize(winners.select("host", "path", "best.rule", "best.verdict"))
+
+    def __init__(self, rules: DataFrame, scratch: Workspace):
+        known = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
+        domain, prefix = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+        usable = known.select(domain.alias("domain"), prefix.alias("prefix"), "verdict")
+        self._rules = scratch.store(usable.distinct())
+        lengths = F.collect_set(F.length("prefix")).alias("lengths")
+        self._domains = scratch.store(self._rules.groupBy("domain").agg(lengths))
+        self._deepest = self._domains.agg(F.max(_labels("domain"))).first()[0] or 1
+
+    def winners(self, urls: DataFrame) -> DataFrame:
+        """The winning `rule` and its `verdict` for each distinct `host` and `path` that has one."""
+        host, path = F.col("host"), F.col("path")
+        depths = F.sequence(F.lit(1), F.least(_labels("host"), F.lit(self._deepest)))
+        domains = F.transform(
+            depths, lambda depth: F.call_function("substring_index", host, F.lit("."), -depth)
+        )
+        lengths = F.filter("lengths", lambda length: length <= F.length(path))
+        prefixes = F.transform(lengths, lambda length: F.left(path, length))
+        fitting = (
+            urls.select(host, path, F.explode(domains).alias("domain"))
+            .join(self._domains, "domain")
+            .select(host, path, "domain", F.explode(prefixes).alias("prefix"))
+            .join(self._rules, ["domain", "prefix"])
+        )
+        rule = F.concat("domain", "prefix").alias("rule")
+        best = F.max(F.struct(F.length(rule), F.col("verdict") == ALLOW, rule, "verdict"))
+        winners = fitting.groupBy(host, path).agg(best.alias("best"))
+        return materialize(winners.select(host, path, "best.rule", "best.verdict"))
 
 
 def _labels(host: str) -> Column:
     return F.regexp_count(host, F.lit(r"\.")) + 1
 
 
-def _aliases_of_blocked(links: DataFrame, rules: DataFrame) -> DataFrame:
+def _aliases_of_blocked(links: DataFrame, index: _RuleIndex) -> DataFrame:
     """Each address, as `node`, that links connect with a blocked one, and that as `blocked_via`."""
     edges = links.select(_address("source").alias("a"), _address("target").alias("b"))
     with staged(edges.where(F.col("a") != F.col("b")).distinct()) as edges:
         members = connected_components(edges)
     places = members.select("*", *_host_and_path(F.col("node")))
-    blocked = _fitting_rules(places, rules).where(F.col("verdict") == BLOCK)
+    blocked = index.winners(places).where(F.col("verdict") == BLOCK)
     first = F.substr(F.min("node"), F.lit(len("://") + 1)).alias("blocked_via")
     culprits = places.join(blocked, ["host", "path"]).groupBy("component").agg(first)
     with staged(culprits) as culprits:

@@ -37,6 +37,16 @@ def test_the_longest_fitting_rule_decides_on_odd_urls(spark):
     assert bag(found) == bag((page_id, *plain_verdict(url, rules)) for page_id, url, _ in rows)
 
 
+def test_each_page_of_a_host_with_very_many_rules_gets_its_own(spark):
+    verdicts = {f"/{number}": "allow" if number % 3 else "block" for number in range(30_000)}
+    rules = [(verdict, "busy.test", path) for path, verdict in verdicts.items()]
+    pages = [(number, f"http://busy.test{path}.html", None) for number, path in enumerate(verdicts)]
+    judged = judge_pages(table(spark, PAGES, pages), table(spark, RULES, rules + rules[:9]))
+    assert bag(judged.select("path", "rule", "verdict")) == bag(
+        (f"{path}.html", f"busy.test{path}", verdict) for path, verdict in verdicts.items()
+    )
+
+
 def test_blocks_reach_all_aliases_except_those_that_a_rule_allows(spark):
     pages = [
         (1, "http://bad.test/a", canonical("https://copy.test/a#top")),
