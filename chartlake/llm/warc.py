@@ -2,15 +2,19 @@
 
 Every task writes its own files, one gzip member per record, and returns for each file a *run*: its
 captures sorted by URL key and time. `capture_index.merge_runs` makes one index of all runs.
+
+Revisits are written from a table without payloads, so a payload with any number of copies is
+shuffled just once per task that holds it.
 """
 
+import base64
 import io
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -24,7 +28,7 @@ from chartlake.llm import warc_records as records
 from chartlake.llm.arrays import SLICE_BYTES, text_slices
 from chartlake.llm.capture_index import CAPTURE_ORDER
 from chartlake.llm.documents import whole_text
-from chartlake.operators.dedup import without_copies
+from chartlake.operators.dedup import first_per_key
 from chartlake.operators.joins import sift
 from chartlake.sources.filesystem import Folder
 from chartlake.sources.scratch import Workspace, materialize
@@ -43,7 +47,11 @@ _CAPTURE = [
 _ENTRY = pa.schema([*_CAPTURE, ("url_key", pa.string()), ("offset", "int64"), ("length", "int64")])
 _RUN = _ENTRY.append(pa.field("run_position", pa.int64()))
 _READ = pa.schema([*_CAPTURE, ("refers_to", pa.string()), ("payload", pa.binary())])
+# Of captures with one payload, the largest by these columns gets the response.
+_ORIGINAL_BY = ("page_id", "record_id")
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
+# A run is sorted in memory, so after this many records, however small, the next file begins.
+_FILE_RECORDS = 50_000
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = 128 * 2**20) -> DataFrame:
@@ -52,7 +60,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 128 * 2**20)
     `pages` has `page_id`, `url`, `html` and perhaps `captured_at`. Of pages with the same payload,
     that with the largest id gets a response record and the others revisit it. Null html is an
     empty payload, a null URL `about:blank` and a missing time `UNKNOWN_TIME`. A null id is the
-    smallest, and a repeated row is archived once.
+    smallest. Every row gets a record, and of a repeated row's at most one is a response.
 
     A file appears only when it is complete, and a repeated task writes the same files again.
     """
@@ -60,10 +68,13 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 128 * 2**20)
     target.create()
     captures = _captures(pages)
     with Workspace() as scratch:
-        originals = scratch.store(_originals(captures, scratch))
-        maybe, unique = sift(captures, originals, "record_id")
-        maybe = without_copies(maybe, "record_id").join(originals, "record_id", "left")
-        rows = maybe.sortWithinPartitions("record_id").unionByName(unique, allowMissingColumns=True)
+        # The stored ticket tells the copies of a repeated row apart.
+        ticketed = captures.drop("payload").withColumn("ticket", F.monotonically_increasing_id())
+        headers = scratch.store(ticketed)
+        originals = scratch.store(_originals(headers))
+        rows = _responses(captures, originals).unionByName(
+            _revisits(headers, originals), allowMissingColumns=True
+        )
         write = partial(_write_files, f"{target.uri()}/{uuid.uuid4().hex}", file_bytes)
         return materialize(rows.mapInArrow(write, from_arrow_schema(_RUN)))
 
@@ -98,16 +109,33 @@ def _captures(pages: DataFrame) -> DataFrame:
     )
     identity = F.struct("page_id", "url", F.unix_micros("captured_at"), F.xxhash64("payload"))
     identity = identity.cast("struct<page long, url string, time long, payload long>")
-    return rows.withColumn("record_id", F.md5(F.to_json(identity)))
+    return rows.select(
+        "*",
+        F.md5(F.to_json(identity)).alias("record_id"),
+        F.unhex(F.sha1("payload")).alias("digest"),
+        F.length("payload").alias("size"),
+    )
+
+
+def _originals(headers: DataFrame) -> DataFrame:
+    """The `digest` of each repeated payload, with the `original` capture that others revisit."""
+    original = F.max(F.struct(*_ORIGINAL_BY, "ticket", "url", "captured_at")).alias("original")
+    groups = headers.groupBy("digest").agg(original, F.count("*").alias("copies"))
+    return groups.where(F.col("copies") > 1).drop("copies")
+
+
+def _responses(captures: DataFrame, originals: DataFrame) -> DataFrame:
+    """One capture per payload, in an order that a repeated task sees again."""
+    maybe, unique = sift(captures, originals, "digest")
+    chosen = first_per_key(maybe, ["digest"], [F.desc_nulls_last(name) for name in _ORIGINAL_BY])
+    return chosen.sortWithinPartitions("digest").union(unique)
 
 
-def _originals(captures: DataFrame, scratch: Workspace) -> DataFrame:
-    """The `record_id` of each capture whose payload is repeated, with its `original` capture."""
-    own = F.struct("page_id", "record_id", "url", "captured_at").alias("own")
-    hashed = scratch.store(captures.select(F.unhex(F.sha1("payload")).alias("digest"), own))
-    groups = hashed.groupBy("digest").agg(F.max("own").alias("original"), F.count("*").alias("n"))
-    repeated = scratch.store(groups.where(F.col("n") > 1))
-    return hashed.join(repeated, "digest").select("own.record_id", "original").distinct()
+def _revisits(headers: DataFrame, originals: DataFrame) -> DataFrame:
+    """All other captures, each with a record id of its own and without its payload."""
+    others = headers.join(originals, "digest").where(F.col("ticket") != F.col("original.ticket"))
+    own = {"record_id": F.md5(F.concat("record_id", "ticket")), "payload": F.lit(b"")}
+    return others.withColumns(own).sortWithinPartitions("ticket").drop("ticket")
 
 
 def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -137,7 +165,7 @@ def _write_file(file: str, captures: Iterable[dict], file_bytes: int) -> Iterato
     draft = f"{path}.{uuid.uuid4().hex}.open"
     with system.open_output_stream(draft, buffer_size=SLICE_BYTES) as stream:
         offset = stream.write(zlib.compress(_info_record(file), wbits=_GZIP_MEMBER))
-        for capture in captures:
+        for capture in islice(captures, _FILE_RECORDS):
             fields, block = _capture_record(capture)
             member = zlib.compress(records.format_record(fields, block), wbits=_GZIP_MEMBER)
             yield {
@@ -170,18 +198,18 @@ def _info_record(file: str) -> bytes:
 
 
 def _capture_record(capture: dict) -> tuple[dict, bytes]:
-    payload, original = capture["payload"], capture["original"]
+    original, http_header = capture["original"], records.http_header(capture["size"])
     fields = {
         "WARC-Type": records.RESPONSE,
         "WARC-Record-ID": _urn(capture["record_id"]),
         "WARC-Date": _date(capture["captured_at"]),
         "WARC-Target-URI": records.target_uri(capture["url"]),
-        "WARC-Payload-Digest": f"sha1:{records.base32_sha1(payload)}",
+        "WARC-Payload-Digest": f"sha1:{base64.b32encode(capture['digest']).decode()}",
         "Page-ID": capture["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    if original is None or original["record_id"] == capture["record_id"]:
-        return fields, records.http_header(len(payload)) + payload
+    if original is None:
+        return fields, http_header + capture["payload"]
     fields |= {
         "WARC-Type": records.REVISIT,
         "WARC-Profile": records.REVISIT_PROFILE,
@@ -189,7 +217,7 @@ def _capture_record(capture: dict) -> tuple[dict, bytes]:
         "WARC-Refers-To-Target-URI": records.target_uri(original["url"]),
         "WARC-Refers-To-Date": _date(original["captured_at"]),
     }
-    return fields, records.http_header(len(payload))
+    return fields, http_header
 
 
 def _urn(md5_hex: str) -> str:

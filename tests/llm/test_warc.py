@@ -22,13 +22,16 @@ from tests.rows import at
 
 
 def plain_records(pages: list[tuple]) -> list[tuple]:
-    expected = []
+    expected, answered = [], set()
     for page_id, _, html in pages:
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         same = [other for other, _, text in pages if (text or "") == (html or "")]
         response = max(same, key=lambda other: (other is not None, other))
-        role = ("response", None) if page_id == response else ("revisit", response)
+        role = ("revisit", response)
+        if page_id == response and digest not in answered:
+            role = ("response", None)
+            answered.add(digest)
         expected.append((page_id, len(payload), digest, *role))
     return expected
 
@@ -94,6 +97,17 @@ def test_runs_of_several_crawls_merge_into_ordered_histories(spark, tmp_path):
     assert fetched == bag((key, pages[key][2]) for (key,) in wanted.select("page_id").collect())
 
 
+def test_many_copies_of_a_row_get_records_of_their_own_in_short_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_FILE_RECORDS", 40)
+    pages = table(spark, PAGES, [(1, "http://a.test/", "same")] * 1000).coalesce(2)
+    entries = warc.write_archives(pages, str(tmp_path)).collect()
+    assert max(Counter(entry.file for entry in entries).values()) == 40
+    (response,) = [entry.record_id for entry in entries if entry.record_type == "response"]
+    read = dict(warc.read_archives(spark, str(tmp_path)).select("record_id", "refers_to").collect())
+    assert Counter(read.values()) == {None: 1, response: 999}
+    assert set(read) == {entry.record_id for entry in entries}
+
+
 def test_plain_archives_of_other_writers_can_be_read(spark, tmp_path):
     block = b"HTTP/1.0 200 OK\r\n\r\nhello"
     head = b"WARC/1.0\r\nwarc-type: response\r\nContent-Type:\r\n application/http\r\n"
@@ -107,8 +121,8 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, folders, tmp_path)
     pages = [(-1, None, None), (-2, "", ""), (-3, "http://a.test/\r\nPage-ID: 7", lookalike)]
     pages += [(-4, "no scheme", "é😀" * 400_000), (None, "http://a.test/", "hot")]
     pages += [(-100 - number, "http://a.test/", "hot") for number in range(30)]
-    pages += given(folders["sf0.01"], "pages", *PAGES.names)
-    cluttered(table(spark, PAGES, pages + pages[:4])).write.parquet(f"{tmp_path}/pages.parquet")
+    pages += pages[:7] + given(folders["sf0.01"], "pages", *PAGES.names)
+    cluttered(table(spark, PAGES, pages)).write.parquet(f"{tmp_path}/pages.parquet")
     found = queries.archived_pages(spark, str(tmp_path)).collect()
     assert bag(row[:5] for row in found) == bag(plain_records(pages))
 
