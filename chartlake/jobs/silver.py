@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlake.jobs.gold import note_changed_days
 from chartlake.jobs.run import Run
-from chartlake.operators.merge import merge_into
+from chartlake.operators.merge import merge_into, merge_unique
 from chartlake.plans import silver as plan
 from chartlake.plans.observations import observations
 from chartlake.quality.bronze_audits import cleanliness_counts, preclean_profile
@@ -131,7 +131,7 @@ def merge_observations(observed: DataFrame, lake: Lake, run: Run) -> set[Partiti
 
         def merge() -> set[Partition]:
             days = {(day,) for day in note_changed_days(table, rows)}
-            merge_into(table, rows, KEY, plan.precedence(), touched=days)
+            merge_unique(table, rows, days, KEY, plan.precedence())
             return days
 
         def quarantine() -> None:

@@ -41,3 +41,19 @@ def merge_into(
         table.rewrite_partitions(merged, audit)
     else:
         table.overwrite_partitions(merged)
+
+
+def merge_unique(
+    table: Table, changes: DataFrame, touched: set[Partition], key: Columns, order: Columns = ()
+) -> None:
+    """Like `merge_into`, for stored changes with one row per key that fall into `touched`.
+
+    Rows of a partition that the table lacks compete with nothing and put nothing at risk, so they
+    are written at once, without being ranked or staged.
+    """
+    overlap = table.stored_among(touched)
+    is_contested = table.falls_into(overlap)
+    if overlap:
+        merge_into(table, changes.where(is_contested), key, order, touched=overlap)
+    if touched - overlap:
+        table.overwrite_partitions(changes.where(~is_contested))

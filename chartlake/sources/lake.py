@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,8 @@ Partition = tuple[str, ...]
 
 # What Spark escapes in the names of partition folders.
 _ESCAPED_IN_FOLDERS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+# No folder name can hold this character.
+_VALUE_SEPARATOR = "\0"
 # Describes the rewrite that is being published, and is empty otherwise.
 _PENDING = "_pending"
 
@@ -148,10 +150,12 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which rows fall: one short tuple per folder."""
-        values = [
-            F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.spec.partition_by
-        ]
-        return {tuple(row) for row in rows.select(*values).distinct().collect()}
+        return {tuple(row) for row in rows.select(*self._partition_values()).distinct().collect()}
+
+    def falls_into(self, partitions: Iterable[Partition]) -> Column:
+        """Whether a row belongs to one of some partitions."""
+        own = F.concat_ws(_VALUE_SEPARATOR, *self._partition_values())
+        return own.isin([_VALUE_SEPARATOR.join(values) for values in partitions])
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions into which rows fall, and leave the files of all others alone.
@@ -218,6 +222,10 @@ class Table:
         if spec.shown_where:
             catalog.add_view(spec.name, name, spec.shown_where)
 
+    def _partition_values(self) -> list[Column]:
+        texts = (F.col(name).cast("string") for name in self.spec.partition_by)
+        return [F.coalesce(text, F.lit("")) for text in texts]
+
     def _publish(self, rows: DataFrame) -> None:
         columns, rows = self.spec.partition_by, rows.to(self.spec.schema)
         if self.spec.rebalance:

@@ -15,6 +15,7 @@ from chartlake.schemas import COUNTS, FLAGS
 from chartlake.sources.dataset import Dataset
 from tests.comparison import assert_same_rows
 from tests.files import data_files
+from tests.plans import shuffled_rows
 from tests.rows import DAY, at, day, flat, item, responses, stored, values
 
 RUN = Run("nightly", at(30))
@@ -81,6 +82,21 @@ def test_a_load_quarantines_profiles_stamps_and_can_be_repeated(spark, lake, cap
     assert "1 observations with negative_views" in caplog.text
 
 
+def test_a_merge_ranks_the_rows_of_a_new_day_only_once(spark, lake):
+    def merge(*records: dict) -> None:
+        silver.merge_observations(observations(flat(spark, *records), responses(spark)), lake, RUN)
+
+    merge({"video_id": "kept"}, {"video_id": "corrected"})
+    next_day = [{"video_id": f"v{number}", "trending_date": "24.21.04"} for number in range(1000)]
+    with shuffled_rows(spark) as shuffled:
+        merge({"video_id": "corrected", "views": "7", "arrived_at": at(1)}, *next_day)
+    # Once to rank them, and once to gather each day's rows into few files.
+    assert sum(count >= len(next_day) for count in shuffled) == 2
+    rows, is_old = lake.table(silver.BEST_OBSERVATIONS).read(), F.col("trending_date") == DAY
+    assert values(rows.where(is_old), "video_id", "views") == [("corrected", 7), ("kept", 100)]
+    assert rows.where(~is_old).count() == len(next_day)
+
+
 def test_the_final_gate_names_every_kind_of_fault(spark):
     faulty = stored(spark, {"video_id": None}, {"trending_date": None}, {"views": -1}, {})
     expected = "null_ids: 1, null_dates: 1, negative_views: 1, repeated_keys: 1"
