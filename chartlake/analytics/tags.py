@@ -13,7 +13,7 @@ from chartlake.functions.text import tag_set
 from chartlake.functions.times import week_start
 from chartlake.operators.graphs import both_ways, propagate_labels, shared_owner_rank
 from chartlake.operators.pairs import distinct_sets, frequent_pairs, similar_sets
-from chartlake.plans.silver import by_video, current_rows
+from chartlake.plans.silver import by_video, current_rows, current_rows_in_place
 from chartlake.session import together
 from chartlake.sources.scratch import materialize
 
@@ -25,8 +25,7 @@ def per_tag(rows: DataFrame) -> DataFrame:
 
 def _tags_of(stored: DataFrame, owner: str) -> DataFrame:
     """Each distinct tag of each video or channel, as `owner` and `item`."""
-    rows = by_video(current_rows(stored)).dropna(subset=[owner, "tags"])
-    texts = rows.dropDuplicates(["video_id", owner, "tags"]).select(owner, "tags")
+    texts = current_rows_in_place(stored).select(owner, "tags").dropna().distinct()
     return materialize(per_tag(texts).distinct().toDF("owner", "item"))
 
 

@@ -21,14 +21,14 @@ def join_groups(
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
-def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def sift(rows: DataFrame, wanted: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose key may be among the wanted ones and those whose key is not.
 
     The test is a broadcast bitmap of fixed size, so only the first part has to be shuffled for a
     join. Beyond some 60 million wanted keys that part tends to be all rows, which costs time but
-    changes no result. The key must have the same type in both tables.
+    changes no result. The key's columns must have the same types in both tables.
     """
-    draw = F.xxhash64(key)
+    draw = F.xxhash64(*key)
     word = F.pmod(F.shiftright(draw, 6), F.lit(_BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), draw.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))

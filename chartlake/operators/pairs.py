@@ -15,6 +15,10 @@ from chartlake.session import together
 from chartlake.sources.scratch import Workspace, materialize
 
 TILE_SIZE = 128
+# A tile of an item's holders is never gathered into a row, and each costs a copy of all holders.
+HOLDER_TILE_SIZE = 2048
+# The 64-bit words of a set's signature, in which each of its items flips one bit.
+_SIGNATURE = tuple(f"word_{number}" for number in range(8))
 # As many as there are bits in a positive integer.
 _MAX_GIANTS = 31
 
@@ -116,29 +120,31 @@ def _item_pairs(members: DataFrame, large: DataFrame) -> DataFrame:
 
 
 def similar_sets(
-    members: DataFrame, min_jaccard: Fraction, min_size: int = 1, tile_size: int = TILE_SIZE
+    members: DataFrame, min_jaccard: Fraction, min_size: int = 1, tile_size: int = HOLDER_TILE_SIZE
 ) -> DataFrame:
     """All pairs of owners `a < b` whose item sets reach a `jaccard` similarity, with `shared`.
 
     `members` has one row per `owner` and `item`, and is read several times. This is the prefix and
     position filter of Xiao et al., "Efficient similarity joins for near duplicate detection": with
     all sets ordered rarest item first, two similar sets must share an item early in both. Common
-    items come last and so propose no pairs. The proposals are then counted exactly by joins.
+    items come last and so propose no pairs. Sets that share a rare item by chance are told apart by
+    their signatures before anything is shuffled. The proposals are then counted exactly by joins.
     """
     least, of = min_jaccard.as_integer_ratio()
-    size = F.count("*").alias("size")
-    sizes, usage = together(
+    summaries = members.groupBy("owner").agg(F.count("*").alias("size"), *_signature())
+    sets, usage = together(
         members.sparkSession,
-        lambda: materialize(members.groupBy("owner").agg(size).where(F.col("size") >= min_size)),
+        lambda: materialize(summaries.where(F.col("size") >= min_size)),
         lambda: materialize(members.groupBy("item").agg(F.count("*").alias("owners"))),
     )
-    described = members.join(sizes, "owner").join(usage, "item")
+    described = members.join(sets.select("owner", "size"), "owner").join(usage, "item")
     # Counted from the commonest, an item's rank is the overlap still possible from that item on.
     shareable = described.where(F.col("owners") > 1)
     ranked = with_rank(shareable, ["owner"], [F.desc("owners"), "item"], "left")
     prefixes = ranked.where(of * F.col("left") >= least * F.col("size")).drop("owners")
+    signed = materialize(prefixes.join(sets.drop("size"), "owner"))
     overlaps = (
-        _proposals(materialize(prefixes), min_jaccard, tile_size)
+        _proposals(signed, min_jaccard, tile_size)
         .join(members.select("owner", "item").toDF("a", "item"), "a")
         .join(members.select("owner", "item").toDF("b", "item"), ["b", "item"], "semi")
         .groupBy("a", "b", "sizes")
@@ -155,13 +161,17 @@ def _proposals(prefixes: DataFrame, min_jaccard: Fraction, tile_size: int) -> Da
     The smaller set must have most of its items still to come at the first that the two share. An
     item thus proposes nothing, however many hold it, unless it comes that early in some set. Those
     sets are hashed into tiles, each of which meets the item's holders under a key of its own.
+
+    Each bit in which two signatures differ takes an item that only one of the sets has, which
+    bounds their overlap (Sandes et al., "Bitmap filter"). The bound never rules out a similar pair,
+    and is tight enough to rule out unrelated sets of up to some 200 items.
     """
     least, of = min_jaccard.as_integer_ratio()
 
     def could_reach(left: Column, both_sizes: Column) -> Column:
         return (least + of) * left >= least * both_sizes
 
-    holder, tile_count = F.struct("size", "owner", "left"), F.col("tile_count")
+    holder, tile_count = F.struct("size", "owner", "left", *_SIGNATURE), F.col("tile_count")
     early = prefixes.where(could_reach(F.col("left"), 2 * F.col("size")))
     tiles = materialize(early.groupBy("item").agg(_tile_count(tile_size)))
     smaller = early.join(tiles, "item").select(
@@ -171,14 +181,29 @@ def _proposals(prefixes: DataFrame, min_jaccard: Fraction, tile_size: int) -> Da
         "item", F.explode(F.sequence(F.lit(0), tile_count - 1)).alias("tile"), holder.alias("b")
     )
     sizes = F.col("a.size") + F.col("b.size")
+    unshared = sum(F.bit_count(F.col("a")[own].bitwiseXOR(F.col("b")[own])) for own in _SIGNATURE)
     return (
         smaller.join(larger.hint("merge"), ["item", "tile"])
-        .where((F.col("a") < F.col("b")) & could_reach(F.least("a.left", "b.left"), sizes))
+        .where(
+            could_reach(F.least("a.left", "b.left"), sizes)
+            & could_reach(F.shiftright(sizes - unshared, 1), sizes)
+            & (F.col("a") < F.col("b"))
+        )
         .select(F.col("a.owner").alias("a"), F.col("b.owner").alias("b"), sizes.alias("sizes"))
         .distinct()
     )
 
 
+def _signature() -> list[Column]:
+    draw = F.xxhash64("item")
+    word = F.pmod(F.shiftright(draw, 6), F.lit(len(_SIGNATURE)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), draw.bitwiseAND(63).cast("int"))
+    return [
+        F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(_SIGNATURE)
+    ]
+
+
 def _tile_count(tile_size: int) -> Column:
     return F.ceil(F.count("*") / tile_size).alias("tile_count")
 

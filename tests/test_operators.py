@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.operators import graphs, pairs
-from chartlake.operators.dedup import top_per_key
+from chartlake.operators.dedup import sift_repeated, top_per_key
 from chartlake.operators.joins import match_as_of, sift
 from chartlake.operators.ranking import medians, with_rank
 from chartlake.operators.sequences import collapse_runs, with_previous
 from chartlake.schemas import LONG, TEXT, TIME, record
 from chartlake.session import session_preferring
 from chartlake.sources.dataset import local_rows
+from tests.plans import shuffled_rows
 from tests.rows import at, values
 
 GROUPS = ["hot", "hot", "hot", "a", "b", "", None]
@@ -207,3 +208,25 @@ def test_sets_that_share_too_few_common_items_are_not_paired_up(spark):
     copy = members_of(spark, {-1: [-1, -2, 0, 1, 2]})
     found = pairs.similar_sets(copy.union(crowd), Fraction(2, 5))
     assert values(found, "a", "b", "jaccard") == [(-1, 0, 1.0)]
+
+
+def test_sets_that_share_rare_items_by_chance_are_not_shuffled_as_pairs(spark):
+    random = Random(11)
+    sets = {owner: set(random.sample(range(200), 12)) for owner in range(600)}
+    sets |= {600: sets[0] | {200}, 601: set(range(300, 1000)), 602: set(range(600, 1300))}
+    with shuffled_rows(spark) as counts:
+        found = values(pairs.similar_sets(members_of(spark, sets), Fraction(2, 5)), "a", "b")
+    assert {(0, 600), (601, 602)} <= set(found)
+    assert found == [
+        (a, b)
+        for (a, x), (b, y) in combinations(sets.items(), 2)
+        if 5 * len(x & y) >= 2 * len(x | y)
+    ]
+    assert max(counts) <= sum(map(len, sets.values()))
+
+
+def test_rows_that_share_a_key_are_sifted_from_the_rest(spark):
+    shared = [(None, None), (None, None), (None, 1), (None, 1), ("a", 1), ("a", 1)]
+    single = [("a", None), *(("b", number) for number in range(50))]
+    maybe, alone = sift_repeated(table(spark, shared + single, x=TEXT, y=LONG), ["x", "y"])
+    assert (values(maybe, "x", "y"), values(alone, "x", "y")) == (shared, single)
