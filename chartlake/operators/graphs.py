@@ -4,6 +4,8 @@ Every iteration is written to the shared folder, so lineage stays short and a lo
 one iteration at most. No node's neighbours are ever gathered into one row or task.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import count
 
@@ -13,6 +15,10 @@ from pyspark.sql import functions as F
 from chartlake.operators.pairs import weighted
 from chartlake.sources.scratch import Workspace, materialize
 
+# A node with more memberships than this has them dealt over several lanes, each a key of its own.
+LANE_SIZE = 100_000
+_MEMBERS_PER_TASK = 1_000_000
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Undirected edges `a`, `b` as one row per end, with `node`, `neighbour` and other columns."""
@@ -60,7 +66,9 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return followed.select("node", F.coalesce("final", "component").alias("component"))
 
 
-def shared_owner_rank(members: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def shared_owner_rank(
+    members: DataFrame, iterations: int, damping: float = 0.85, lane_size: int = LANE_SIZE
+) -> DataFrame:
     """Weighted PageRank of items, two being linked by as much as they have owners in common.
 
     `members` has one row per `owner` and `item`, and an owner counts as often as its `weight`, if
@@ -68,25 +76,67 @@ def shared_owner_rank(members: DataFrame, iterations: int, damping: float = 0.85
     `score`.
 
     The links are never built. What an item receives through an owner is what all that owner's items
-    send per link, less its own part, so an iteration is two sums over `members`.
+    send per link, less its own part, so an iteration is two sums over `members`. These are laid out
+    once for each sum, with numbers for names, so that only scores and partial sums move after that.
     """
     members, weight = weighted(members), F.col("weight")
-    sizes = members.groupBy("owner").agg((F.count("*") - 1).alias("links"))
-    strength = F.sum(weight * F.col("links")).alias("strength")
+    lanes = F.ceil(F.count("*") / lane_size).alias("lanes")
     with Workspace() as scratch:
-        linked = scratch.store(members.join(sizes.where(F.col("links") > 0), "owner"))
-        items = scratch.store(linked.groupBy("item").agg(strength))
+
+        def numbered(nodes: DataFrame) -> DataFrame:
+            return scratch.store(nodes.withColumn("node", F.monotonically_increasing_id()))
+
+        sizes = members.groupBy("owner").agg((F.count("*") - 1).alias("links"), lanes)
+        owners = numbered(sizes.where(F.col("links") > 0))
+        owners = owners.withColumnsRenamed({"node": "pool", "lanes": "pool_lanes"})
+        linked = scratch.store(members.join(owners, "owner").drop("owner"))
+        strength = F.sum(weight * F.col("links")).alias("strength")
+        items = numbered(linked.groupBy("item").agg(strength, F.sum(weight).alias("owners"), lanes))
+        edges = scratch.store(
+            linked.join(items, "item").select("node", "lanes", "pool", "pool_lanes", "weight")
+        )
+        inward = edges.select("node", "lanes", "pool", "pool_lanes", F.lit(1))
+        outward = edges.select("pool", "pool_lanes", "node", "lanes", weight)
         even_share = 1 / max(items.count(), 1)
-        ranks = items.withColumn("score", F.lit(even_share))
-        received = F.sum(weight * (F.col("pooled") - F.col("sent")))
-        score = ((1 - damping) * even_share + damping * received).alias("score")
-        for _ in range(iterations):
-            sent = ranks.select("item", (F.col("score") / F.col("strength")).alias("sent"))
-            flows, earlier = linked.join(sent, "item"), ranks
-            pools = flows.groupBy("owner").agg(F.sum("sent").alias("pooled"))
-            ranks = scratch.store(flows.join(pools, "owner").groupBy("item").agg(strength, score))
-            scratch.release(earlier)
-        return materialize(ranks)
+        ranks = items.drop("item").withColumn("score", F.lit(even_share))
+        sent = F.col("score") / F.col("strength")
+        score = (1 - damping) * even_share + damping * (F.col("value") - F.col("owners") * sent)
+        with _sums_along(inward) as pool, _sums_along(outward) as hand_out:
+            for _ in range(iterations):
+                received = hand_out(pool(ranks.withColumn("value", sent))).drop("lanes")
+                scored, earlier = ranks.join(received, "node").withColumn("score", score), ranks
+                ranks = scratch.store(scored.drop("value"))
+                scratch.release(earlier)
+        named = items.join(ranks.select("node", "score"), "node")
+        return materialize(named.select("item", "strength", "score"))
+
+
+@contextmanager
+def _sums_along(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a function that sends each node's value along its edges and sums what arrives.
+
+    The stored `edges` have a node, its number of lanes, the target, its lanes and a weight. The
+    function takes and returns `node`, `lanes` and `value`. The edges are shuffled once and cached
+    for the length of the `with` block; what a lost executor held is read from the files again.
+    """
+    edges, key = edges.toDF("node", "lanes", "target", "target_lanes", "weight"), ["node", "lane"]
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, edges.count() // _MEMBERS_PER_TASK)
+    dealt = edges.withColumn("lane", F.pmod(F.xxhash64("target"), "lanes")).drop("lanes")
+    placed = dealt.repartition(tasks, *key).persist()
+
+    def send(values: DataFrame) -> DataFrame:
+        lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+        leaving = values.select("node", lane, "value").repartition(tasks, *key)
+        arriving = placed.join(leaving.hint("shuffle_hash"), key).groupBy("target", "target_lanes")
+        return arriving.agg(F.sum(F.col("weight") * F.col("value"))).toDF("node", "lanes", "value")
+
+    try:
+        # Spark relies on the layout of cached rows only once they are there.
+        placed.count()
+        yield send
+    finally:
+        placed.unpersist()
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:

@@ -153,6 +153,30 @@ def test_rank_through_owners_equals_pagerank_over_the_links(spark):
     assert dict(values(ranks, "item", "score")) == pytest.approx(scores)
 
 
+def test_further_rounds_of_ranking_do_not_shuffle_the_memberships_again(spark):
+    unaided = session_preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    size = 20 * spark.sparkContext.defaultParallelism
+    everything = F.explode(F.sequence(F.lit(1), F.lit(size)))
+    members = unaided.range(size).select("id", everything).toDF("owner", "item")
+
+    def shuffled(iterations: int) -> int:
+        with shuffled_rows(spark) as counts:
+            ranks = graphs.shared_owner_rank(members, iterations)
+        assert values(ranks, "score") == pytest.approx([1 / size] * size)
+        return sum(counts)
+
+    assert shuffled(3) - shuffled(1) < size * size
+
+
+def test_ranks_are_the_same_when_busy_nodes_are_dealt_over_lanes(spark):
+    members = pairs.distinct_sets(members_of(spark, random_sets(5, giants=2)))
+    whole, dealt = (
+        dict(values(graphs.shared_owner_rank(members, 2, lane_size=size), "item", "score"))
+        for size in (1000, 3)
+    )
+    assert dealt == pytest.approx(whole)
+
+
 def test_labels_settle_within_cliques_and_do_not_cross_a_weak_link(spark):
     cliques = [(a, b, 5) for nodes in ("abc", "xyz", "pq") for a, b in combinations(nodes, 2)]
     edges = table(spark, [*cliques, ("c", "x", 1)], a=TEXT, b=TEXT, weight=LONG)
