@@ -11,11 +11,11 @@ from chartlake.operators.joins import join_groups
 from chartlake.operators.merge import merge_into, new_first
 from chartlake.plans import silver as plan
 from chartlake.plans.observations import flat_observations, observations
-from chartlake.quality.faults import QualityError, require_no_faults
+from chartlake.quality.faults import QualityError, count_faults, require_no_faults
 from chartlake.schemas import DAY, KEY, LONG, ORIGIN, REGION_DAY, TEXT, record
 from chartlake.session import together
 from chartlake.sources.lake import Lake, Table, TableSpec
-from chartlake.sources.scratch import staged
+from chartlake.sources.scratch import TEXT_CODEC, staged
 
 _LOGGED_KEY = record(load=TEXT, video_id=TEXT, region=TEXT, trending_date=DAY)
 MERGE_LOG = TableSpec("control", "merge_log", record(_LOGGED_KEY, merge_action=TEXT), ("load",))
@@ -38,9 +38,14 @@ def upsert(batch: DataFrame, lake: Lake, run: Run, target: TableSpec = SILVER_BY
     stored = silver.read_partitions(touched)
     updated = stored.select(*KEY, F.lit("updated").alias("merge_action")).distinct()
     actions = changes.select(*KEY).join(updated, list(KEY), "left")
-    merge_log.put(run.job_name, actions.fillna({"merge_action": "inserted"}))
+    _, faults = together(
+        lake.spark,
+        lambda: merge_log.put(run.job_name, actions.fillna({"merge_action": "inserted"})),
+        count_faults(stored).select("repeated_keys").first,
+    )
     check_keys = partial(require_no_faults, faults=("repeated_keys",))
-    merge_into(silver, changes, KEY, [new_first(), F.desc("_processed_at")], check_keys, touched)
+    order, distinct_keys = [new_first(), F.desc("_processed_at")], not faults.repeated_keys
+    merge_into(silver, changes, KEY, order, check_keys, touched, distinct_keys)
     return merge_log.get(run.job_name)
 
 
@@ -48,7 +53,7 @@ def merge_bronze(
     flat: DataFrame, responses: DataFrame, lake: Lake, run: Run, target: TableSpec = SILVER_BY_DAY
 ) -> DataFrame:
     """Clean a batch of both sources, quarantine its bad rows and `upsert` the others."""
-    with staged(plan.judge(observations(flat, responses))) as judged:
+    with staged(plan.judge(observations(flat, responses)), TEXT_CODEC) as judged:
         actions, _ = together(
             lake.spark,
             lambda: upsert(plan.accepted(judged), lake, run, target),

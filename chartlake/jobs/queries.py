@@ -18,12 +18,12 @@ from chartlake.jobs.purge import purge_videos
 from chartlake.jobs.quality import QUALITY_ALERTS, QUALITY_REPORT, run_gate
 from chartlake.jobs.run import Run
 from chartlake.operators.dedup import without_copies
-from chartlake.operators.joins import join_groups
+from chartlake.operators.joins import join_groups, sift
 from chartlake.plans.categories import category_names
 from chartlake.plans.flattening import column_profile, field_values
 from chartlake.plans.gold import category_totals, channel_totals, trending_totals
 from chartlake.plans.observations import observations
-from chartlake.plans.silver import current_rows, judge, with_ratios
+from chartlake.plans.silver import current_rows_in_place, judge, with_ratios
 from chartlake.quality.gate import CRITICAL_STATISTICS, CheckedTable
 from chartlake.schemas import (
     CATEGORY,
@@ -200,10 +200,13 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table's current rows after merging in the cleaned Bronze data."""
     data, lake = Dataset(spark, data_dir), Lake.fresh(spark)
     table = lake.table(silver.SILVER_BY_DAY)
-    table.overwrite_partitions(with_ratios(current_rows(data.stored_statistics)))
+    current = current_rows_in_place(data.stored_statistics, table.spec.partition_by)
+    table.overwrite_partitions(with_ratios(current), grouped=True)
     actions = maintenance.merge_bronze(data.raw_statistics, data.raw_responses, lake, Run("upsert"))
     merged = table.read().select(*KEY, "title", "channel_title", "category_id", *COUNTS)
-    return merged.join(actions, list(KEY), "left").fillna({"merge_action": "kept"})
+    maybe, others = sift(merged, actions, *KEY)
+    marked = maybe.join(actions, list(KEY), "left").unionByName(others, allowMissingColumns=True)
+    return marked.fillna({"merge_action": "kept"})
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,19 @@ from chartlake.schemas import (
 )
 from chartlake.session import together
 from chartlake.sources.lake import Lake, Partition, Table, TableSpec
-from chartlake.sources.scratch import Workspace, staged
+from chartlake.sources.scratch import TEXT_CODEC, Workspace, staged
 
 log = logging.getLogger(__name__)
 
+# Most of a row is text that the video repeats in every region and on every day.
 SILVER = TableSpec(
-    "silver", "statistics", record(CLEAN_STATISTICS, RUN_STAMP), ("region",), rebalance=False
+    "silver",
+    "statistics",
+    record(CLEAN_STATISTICS, RUN_STAMP),
+    ("region",),
+    rebalance=False,
+    sort_by=("video_id",),
+    compression=TEXT_CODEC,
 )
 # A batch holds every region but only a few days, so days are what keeps a merge small.
 SILVER_BY_DAY = SILVER.named("statistics_by_day").partitioned_by("trending_date")

@@ -1,6 +1,6 @@
 """Upserts into partitioned tables."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ def new_first() -> Column:
 def merge_into(
     table: Table,
     changes: DataFrame,
-    key: Columns,
+    key: Sequence[str],
     order: Columns = (),
     audit: Callable[[DataFrame], None] | None = None,
     touched: Iterable[Partition] | None = None,
+    distinct_keys: bool = False,
 ) -> None:
     """Merge rows into a table, rewriting only the partitions into which they fall.
 
@@ -29,6 +30,10 @@ def merge_into(
     nothing. `audit` sees the merged partitions before they are published and may raise.
 
     The rows are computed twice, unless the caller names the partitions that are `touched`.
+
+    With `distinct_keys` the caller tells that neither side repeats a key. No key is hot then, so a
+    single shuffle by ranges serves both to rank the rows and to group them by partition. Finding
+    the ranges reads the rows once more. The result is the same either way.
     """
     rows = changes.to(table.spec.schema).withColumn("_is_new", F.lit(True))
     if touched is None:
@@ -36,11 +41,14 @@ def merge_into(
     overlap = table.stored_among(touched)
     if overlap:
         rows = rows.unionByName(table.read_partitions(overlap).withColumn("_is_new", F.lit(False)))
+    if distinct_keys:
+        key = list(dict.fromkeys((*table.spec.partition_by, *key)))
+        rows = rows.repartitionByRange(*key)
     merged = first_per_key(rows, key, [*order, new_first()])
     if overlap or audit:
-        table.rewrite_partitions(merged, audit)
+        table.rewrite_partitions(merged, audit, grouped=distinct_keys)
     else:
-        table.overwrite_partitions(merged)
+        table.overwrite_partitions(merged, grouped=distinct_keys)
 
 
 def merge_unique(

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,9 @@ class TableSpec:
     table with few partitions is better off without that shuffle: `rebalance` is then false, and
     every task writes a file to each partition.
 
+    Within a file, rows are ordered by `sort_by`, so that those which repeat each other's values are
+    compressed together. Without a `compression`, the session's applies.
+
     Rows that fail the SQL condition `shown_where` are there for the table's writer alone.
     """
 
@@ -54,6 +57,8 @@ class TableSpec:
     file_format: str = "parquet"
     rebalance: bool = True
     shown_where: str | None = None
+    sort_by: tuple[str, ...] = ()
+    compression: str | None = None
 
     def named(self, name: str) -> "TableSpec":
         """The same kind of table under another name."""
@@ -157,30 +162,36 @@ class Table:
         own = F.concat_ws(_VALUE_SEPARATOR, *self._partition_values())
         return own.isin([_VALUE_SEPARATOR.join(values) for values in partitions])
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace the partitions into which rows fall, and leave the files of all others alone.
 
         For rows that can be computed again. Use `rewrite_partitions` for rows read from the table.
+        Rows that are `grouped` well enough already are not rebalanced: each task then writes a file
+        to each partition of which it holds rows.
         """
         self._finish_rewrite()
-        self._publish(rows)
+        self._publish(self._arranged(rows, grouped))
 
     def rewrite_partitions(
         self,
         rows: DataFrame,
         audit: Callable[[DataFrame], None] | None = None,
         covering: Iterable[Partition] = (),
+        grouped: bool = False,
     ) -> None:
         """Replace partitions with rows that come from the table itself, without risking them.
 
         The rows are staged in full and shown to `audit`, which may raise, before any stored file
         is touched. If publishing then stops halfway, the next writer completes it from that copy.
         Those of the `covering` partitions into which no row falls are left empty.
+
+        The rows are rebalanced before they are staged, unless they are `grouped` already, so that
+        publishing needs no shuffle.
         """
         self._finish_rewrite()
         copy = OwnFolder(self.spark, self._staging)
         try:
-            checked = copy.store(rows.to(self.spec.schema))
+            checked = copy.store(self._arranged(rows, grouped), self.spec.compression)
             if audit:
                 audit(checked)
         except Exception:
@@ -226,23 +237,33 @@ class Table:
         texts = (F.col(name).cast("string") for name in self.spec.partition_by)
         return [F.coalesce(text, F.lit("")) for text in texts]
 
-    def _publish(self, rows: DataFrame) -> None:
+    def _arranged(self, rows: DataFrame, grouped: bool) -> DataFrame:
         columns, rows = self.spec.partition_by, rows.to(self.spec.schema)
-        if self.spec.rebalance:
+        if self.spec.rebalance and not grouped:
             # Spark merges small partitions into few tasks and splits a hot one over many.
             rows = rows.hint("rebalance", *columns)
-        writer = rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, self.spec.file_format, "overwrite")
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*columns, *self.spec.sort_by)
+        return rows
+
+    def _publish(self, rows: DataFrame) -> None:
+        self._save(rows.write.partitionBy(*self.spec.partition_by), self.path, "dynamic")
         log.info("Wrote %s.", self.path)
 
+    def _save(self, writer: DataFrameWriter, location: str, overwrite_mode: str) -> None:
+        if self.spec.compression:
+            writer = writer.option("compression", self.spec.compression)
+        writer = writer.option("partitionOverwriteMode", overwrite_mode)
+        writer.save(location, self.spec.file_format, "overwrite")
+
     def _fill_folder(self, leading: Partition, rows: DataFrame) -> None:
         """Replace the content of the folder for some values of the leading partition columns."""
         columns = self.spec.partition_by
         fixed, others = columns[: len(leading)], columns[len(leading) :]
         inner = T.StructType([field for field in self.spec.schema if field.name not in fixed])
         rows = rows.to(inner).hint("rebalance", *others) if self.spec.rebalance else rows.to(inner)
-        writer = rows.write.partitionBy(*others).option("partitionOverwriteMode", "static")
-        writer.save(f"{self.path}/{self._folder_of(leading)}", self.spec.file_format, "overwrite")
+        location = f"{self.path}/{self._folder_of(leading)}"
+        self._save(rows.write.partitionBy(*others), location, "static")
 
     def _pending_rewrite(self) -> tuple[DataFrame, set[Partition]] | None:
         """The staged rows and the emptied partitions of a rewrite that is not fully published."""
@@ -256,7 +277,7 @@ class Table:
     def _finish_rewrite(self) -> None:
         if pending := self._pending_rewrite():
             rows, emptied = pending
-            self._publish(rows)
+            self._publish(self._arranged(rows, grouped=True))
             for partition in emptied:
                 self._fill_folder(partition, rows.limit(0))
             self.folder.write_text(_PENDING, "")

@@ -4,7 +4,7 @@ import re
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from io import StringIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +49,18 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
             plans.append(execution.get().physicalPlanDescription())
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """Yields a list that is filled, when the block ends, with the rows that each stage shuffled."""
+    return _stage_figures(spark, "shuffleWriteRecords")
+
+
+def shuffled_bytes(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like `shuffled_rows`, with the compressed size of those rows."""
+    return _stage_figures(spark, "shuffleWriteBytes")
+
+
+@contextmanager
+def _stage_figures(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, counts = spark.sparkContext._jsc.sc(), []
     first_job = context.dagScheduler().nextJobId()
     yield counts
@@ -60,4 +69,4 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     stages = [stage for job in range(first_job, jobs) for stage in tracker.getJobInfo(job).stageIds]
     # Spark soon forgets the stages that it skipped.
     for stage in filter(tracker.getStageInfo, stages):
-        counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+        counts.append(getattr(context.statusStore().lastStageAttempt(stage), metric)())

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime, timedelta
+from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +72,12 @@ def stored(spark: SparkSession, *rows: dict) -> DataFrame:
     return local_rows(spark, schemas.STORED_STATISTICS, [usual | row for row in rows])
 
 
+def wordy_videos(count: int, length: int) -> list[dict]:
+    """Rows of different videos, with made-up descriptions that a shuffle cannot compress."""
+    texts = (Random(number).randbytes(length // 2).hex() for number in range(count))
+    return [{"video_id": f"v{number}", "description": text} for number, text in enumerate(texts)]
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """Some columns of all rows, sorted with nulls first: tuples, or plain values for one column."""
     ordered = rows.select(*columns).orderBy(*columns).toArrow().to_pylist()

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.jobs import gold, maintenance
+from chartlake.jobs import gold, maintenance, queries
 from chartlake.jobs.purge import purge_videos
 from chartlake.jobs.run import Run
 from chartlake.jobs.silver import (
@@ -21,10 +21,12 @@ from chartlake.quality.faults import QualityError
 from chartlake.sources.lake import Table
 from chartlake.streaming.silver import APPENDED
 from tests.files import crashing, data_files
-from tests.rows import DAY, at, day, flat, item, responses, stored, values
+from tests.plans import shuffled_bytes
+from tests.rows import DAY, at, day, flat, item, responses, stored, values, wordy_videos
 
 RUN = Run("maintenance", at(30))
 VERSIONS = [{"views": 1}, {"views": 2, "_processed_at": at(1)}, {"views": 1}, {"region": "gb"}]
+WORDY, WORDY_BYTES = wordy_videos(100, 10_000), 1_000_000
 
 
 def seeded(lake, spec, *rows) -> Table:
@@ -50,6 +52,28 @@ def test_a_stopped_upsert_can_be_rerun_and_touches_only_its_days(spark, lake):
     assert values(lake.table(QUARANTINE).read(), "video_id") == ["kept"]
 
 
+def test_an_upsert_shuffles_the_text_of_its_days_once_and_no_other(spark, tmp_path):
+    other_day = [row | {"trending_date": day(-1)} for row in WORDY]
+    tables = {
+        "stored_statistics": stored(spark, *WORDY, *other_day, *VERSIONS),
+        "raw_statistics": flat(spark, {"video_id": "v0", "views": "7"}, {"video_id": "new"}),
+        "raw_responses": responses(spark),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    with shuffled_bytes(spark) as sizes:
+        found = values(queries.silver_upsert(spark, str(tmp_path)), "merge_action", "views")
+    assert found == [("inserted", 100), ("kept", 2), *[("kept", 100)] * 200, ("updated", 7)]
+    assert sum(sizes) < 1.5 * WORDY_BYTES
+
+
+def test_an_upsert_keeps_the_latest_of_stored_versions(spark, lake):
+    table = seeded(lake, SILVER_BY_DAY, *VERSIONS)
+    batch = flat(spark, {"region": "gb", "views": "7"})
+    maintenance.merge_bronze(batch, responses(spark), lake, RUN)
+    assert values(table.read(), "region", "views") == [("gb", 7), ("us", 2)]
+
+
 def test_compaction_rewrites_only_partitions_with_repeats_and_only_once(lake):
     table = seeded(lake, SILVER, *VERSIONS)
     clean_region = data_files(table, "region=gb")
