@@ -47,8 +47,8 @@ def purge_videos(
         if affected := silver.partitions_of(stored.join(videos, "video_id", "semi")):
             require_rebuild(lake)
             maybe, others = sift(silver.read_partitions(affected), videos, "video_id")
-            kept = maybe.join(videos, "video_id", "anti").unionByName(others)
-            silver.rewrite_partitions(kept, covering=affected)
+            cleared = maybe.join(videos, "video_id", "anti").hint("rebalance", *target.partition_by)
+            silver.rewrite_partitions(others.unionByName(cleared), covering=affected, grouped=True)
     for copy in silver.leftover_copies():
         log.warning("Remove %s: a stopped run left it, and it may hold erased rows.", copy)
     silver.register(affected)

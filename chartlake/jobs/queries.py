@@ -406,7 +406,7 @@ def removed_video_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.table(silver.SILVER_BY_DAY)
     together(
         spark,
-        lambda: table.overwrite_partitions(with_ratios(data.stored_statistics)),
+        lambda: table.overwrite_partitions(with_ratios(data.stored_statistics), grouped=True),
         lambda: gold.build_gold(data.stored_statistics, data.category_lookup, lake, Run("gold")),
     )
     withdrawn = table.read().where("video_error_or_removed")

@@ -166,3 +166,13 @@ def test_a_stopped_purge_can_be_rerun_and_leaves_no_trace_of_the_videos(spark, l
     assert values(spark.table(table.catalog_name), "video_id") == ["v"] * 3
     assert "a stopped run left it" in caplog.text
     assert values(lake.table(gold.CHANNEL_ANALYTICS).read(), "rank_in_region") == [1]
+
+
+def test_a_purge_does_not_shuffle_the_text_of_the_videos_that_stay(spark, tmp_path):
+    rows = stored(spark, *WORDY, {"video_error_or_removed": True})
+    rows.write.parquet(str(tmp_path / "stored_statistics.parquet"))
+    with shuffled_bytes(spark) as sizes:
+        receipt = queries.removed_video_purge(spark, str(tmp_path))
+    of_silver = receipt.where("table_name = 'statistics'")
+    assert values(of_silver, "rows_before", "rows_after") == [(101, 100)]
+    assert sum(sizes) < WORDY_BYTES / 4
