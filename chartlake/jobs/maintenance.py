@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartlake.jobs.run import Run
 from chartlake.jobs.silver import QUARANTINE, SILVER, SILVER_BY_DAY, SILVER_BY_REGION_DAY
-from chartlake.operators.joins import join_groups
+from chartlake.operators.joins import join_groups, sift
 from chartlake.operators.merge import merge_into, new_first
 from chartlake.plans import silver as plan
 from chartlake.plans.observations import flat_observations, observations
@@ -66,7 +66,7 @@ def compact(lake: Lake, run: Run, target: TableSpec = SILVER) -> DataFrame:
     """Rewrite an appended table to the latest version of each key.
 
     The old files are replaced only once kept and removed rows are seen to add up to the old rows.
-    Returns the keys that lost rows, with `rows_removed`.
+    Only the rows of repeated keys are shuffled. Returns those keys, with `rows_removed`.
     """
     silver, compaction_log = lake.table(target), lake.table(COMPACTION_LOG)
     stored = silver.read_partitions(silver.partitions())
@@ -86,7 +86,11 @@ def compact(lake: Lake, run: Run, target: TableSpec = SILVER) -> DataFrame:
             raise QualityError(f"Of {old} rows, {kept} were kept and {removed} removed.")
 
     if affected:
-        silver.rewrite_partitions(plan.latest_versions(before), verify, covering=affected)
+        contested, alone = sift(before, removals, *KEY)
+        latest = plan.latest_versions(contested)
+        if target.rebalance:
+            latest = latest.hint("rebalance", *target.partition_by)
+        silver.rewrite_partitions(alone.unionByName(latest), verify, affected, grouped=True)
     return removals
 
 

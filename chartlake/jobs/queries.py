@@ -216,7 +216,9 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     table.overwrite_partitions(with_ratios(Dataset(spark, data_dir).stored_statistics))
     removals = maintenance.compact(lake, Run("compaction"))
     kept = table.read().select(*KEY, "title", "channel_title", *COUNTS, *RUN_STAMP.names)
-    return join_groups(kept, removals, KEY, "left").fillna({"rows_removed": 0})
+    maybe, others = sift(kept, removals, *KEY)
+    marked = join_groups(maybe, removals, KEY, "left").unionByName(others, allowMissingColumns=True)
+    return marked.fillna({"rows_removed": 0})
 
 
 def silver_backfill_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

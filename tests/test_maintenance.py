@@ -85,6 +85,15 @@ def test_compaction_rewrites_only_partitions_with_repeats_and_only_once(lake):
     assert data_files(table) == compacted
 
 
+def test_compaction_does_not_shuffle_the_text_of_keys_with_one_version(lake):
+    undated = [row | {"trending_date": None} for row in VERSIONS]
+    table = seeded(lake, SILVER, *WORDY, *VERSIONS, *undated)
+    with shuffled_bytes(lake.spark) as sizes:
+        maintenance.compact(lake, RUN)
+    assert values(table.read(), "views") == [2, 2] + [100] * 102
+    assert sum(sizes) < WORDY_BYTES / 4
+
+
 def test_compaction_empties_the_batches_that_later_ones_superseded(spark, lake):
     table = lake.table(APPENDED)
     for batch_no, rows in enumerate((VERSIONS[2:], VERSIONS[1:2])):
