@@ -54,6 +54,8 @@ BEST_OBSERVATIONS = TableSpec(
     record(SILVER.schema, ORIGIN),
     ("trending_date",),
     shown_where="views >= 0",
+    sort_by=SILVER.sort_by,
+    compression=SILVER.compression,
 )
 QUARANTINE = TableSpec(
     "quarantine", "observations", record(STATISTICS, ORIGIN, reason=TEXT, load=TEXT), ("load",)
@@ -133,7 +135,7 @@ def merge_observations(observed: DataFrame, lake: Lake, run: Run) -> set[Partiti
     order or how often those are merged. The files of other days are left alone.
     """
     table = lake.table(BEST_OBSERVATIONS)
-    with staged(plan.judge(observed)) as judged:
+    with staged(plan.judge(observed), TEXT_CODEC) as judged:
         rows = run.stamp(plan.cleaned(plan.dated(judged)))
 
         def merge() -> set[Partition]:

@@ -52,16 +52,21 @@ def merge_into(
 
 
 def merge_unique(
-    table: Table, changes: DataFrame, touched: set[Partition], key: Columns, order: Columns = ()
+    table: Table,
+    changes: DataFrame,
+    touched: set[Partition],
+    key: Sequence[str],
+    order: Columns = (),
 ) -> None:
     """Like `merge_into`, for stored changes with one row per key that fall into `touched`.
 
     Rows of a partition that the table lacks compete with nothing and put nothing at risk, so they
-    are written at once, without being ranked or staged.
+    are written at once, without being ranked or staged. No row is shuffled more than once.
     """
     overlap = table.stored_among(touched)
     is_contested = table.falls_into(overlap)
     if overlap:
-        merge_into(table, changes.where(is_contested), key, order, touched=overlap)
+        contested = changes.where(is_contested)
+        merge_into(table, contested, key, order, touched=overlap, distinct_keys=True)
     if touched - overlap:
         table.overwrite_partitions(changes.where(~is_contested))

@@ -277,7 +277,7 @@ class Table:
     def _finish_rewrite(self) -> None:
         if pending := self._pending_rewrite():
             rows, emptied = pending
-            self._publish(self._arranged(rows, grouped=True))
+            self._publish(rows)
             for partition in emptied:
                 self._fill_folder(partition, rows.limit(0))
             self.folder.write_text(_PENDING, "")

@@ -10,13 +10,16 @@ from chartlake.jobs import gold, maintenance, queries
 from chartlake.jobs.purge import purge_videos
 from chartlake.jobs.run import Run
 from chartlake.jobs.silver import (
+    BEST_OBSERVATIONS,
     QUARANTINE,
     SILVER,
     SILVER_BY_DAY,
     SILVER_BY_REGION_DAY,
     load_silver,
+    merge_observations,
 )
 from chartlake.plans import silver as plan
+from chartlake.plans.observations import observations
 from chartlake.quality.faults import QualityError
 from chartlake.sources.lake import Table
 from chartlake.streaming.silver import APPENDED
@@ -74,6 +77,15 @@ def test_an_upsert_keeps_the_latest_of_stored_versions(spark, lake):
     assert values(table.read(), "region", "views") == [("gb", 7), ("us", 2)]
 
 
+def test_a_late_observation_shuffles_the_text_of_its_day_once(spark, lake):
+    merge_observations(observations(flat(spark, *WORDY), responses(spark)), lake, RUN.batch(0))
+    late = flat(spark, {"video_id": "v0", "views": "7", "arrived_at": at(1)})
+    with shuffled_bytes(spark) as sizes:
+        merge_observations(observations(late, responses(spark)), lake, RUN.batch(1))
+    assert values(lake.table(BEST_OBSERVATIONS).read(), "views") == [7] + [100] * 99
+    assert sum(sizes) < 1.5 * WORDY_BYTES
+
+
 def test_compaction_rewrites_only_partitions_with_repeats_and_only_once(lake):
     table = seeded(lake, SILVER, *VERSIONS)
     clean_region = data_files(table, "region=gb")
