@@ -31,6 +31,8 @@ _PAGE_BYTES, _LINE_BYTES = 2000, 100
 # N-grams are hashed into this many bits, which bounds their counts and the model.
 _GRAM_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Each task of the fit sends a gradient as long as the model in every step, however few its rows.
+_EXAMPLES_PER_TASK = 20_000
 _EXAMPLES = T.StructType().add("label", "integer").add("features", VectorUDT())
 
 
@@ -106,7 +108,7 @@ def fit_toxicity(
             regParam=training.penalty / (clean + toxic), standardization=False, maxIter=60
         )
         with staged(vectors) as examples:
-            fitted = learner.fit(examples)
+            fitted = learner.fit(examples.coalesce(math.ceil((clean + toxic) / _EXAMPLES_PER_TASK)))
     return ToxicityModel(grams, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -132,7 +134,9 @@ def _log_count_ratios(
     labelled: DataFrame, clean: int, toxic: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
     """The telling n-grams, best first, with the log of their toxic over their clean rate."""
-    counts = labelled.mapInArrow(_count_grams, "gram long, clean long, toxic long")
+    # A task sends a count for every n-gram that it saw, so tasks must not multiply with the files.
+    merged = labelled.coalesce(labelled.sparkSession.sparkContext.defaultParallelism)
+    counts = merged.mapInArrow(_count_grams, "gram long, clean long, toxic long")
     in_clean, in_toxic = F.sum("clean").cast("double"), F.sum("toxic").cast("double")
     total, present = clean + toxic, in_clean + in_toxic
     prior_rate = training.smoothing / total

@@ -13,6 +13,7 @@ from chartlake.llm.tables import LABELS
 from chartlake.llm.text_signals import SIGNALS, text_signals
 from chartlake.schemas import INT, LONG, REAL, record
 from tests.llm.corpora import bag, cluttered, documents, given, prose, table
+from tests.plans import shuffled_bytes
 
 ODD = [(900, None), (901, ""), (902, prose(902, 40_000)), (None, prose(903))]
 ODD += [(904, prose(904)), (904, prose(904))]
@@ -122,6 +123,21 @@ def test_features_are_scaled_by_the_log_count_ratios_of_different_texts(spark):
     assert sorted(model.ratios) == pytest.approx(expected)
 
 
+def test_the_toxicity_fit_shuffles_no_more_for_a_corpus_in_more_parts(spark):
+    cores = spark.sparkContext.defaultParallelism
+    marks = labelled(spark, [(number, number % 2) for number in range(8 * cores)])
+    insult = F.when(F.col("id") % 2 == 1, "zwarxwit")
+    text = F.concat_ws(" ", F.lit(prose(1, 3000)), "id", insult).alias("text")
+
+    def shuffled(parts: int) -> int:
+        docs = spark.range(0, 8 * cores, 1, parts).select(F.col("id").alias("doc_id"), text)
+        with shuffled_bytes(spark) as sizes:
+            toxicity.fit_toxicity(docs, marks)
+        return sum(sizes)
+
+    assert shuffled(4 * cores) < 1.5 * shuffled(cores)
+
+
 def test_repeated_rows_change_nothing_in_the_toxicity_model(spark):
     rows = [(1, "ab"), (1, "Ab"), (2, "AB"), (3, "cd"), (3, "Cd"), (4, "CD")]
     marks = labelled(spark, [(1, 1), (2, 0), (3, 0), (4, 0)])
