@@ -59,7 +59,9 @@ def file_outcomes(files: DataFrame) -> DataFrame:
         return (F.col("status") == PROCESSED) & ~F.exists(values, F.isnotnull)
 
     missing = {"id": never_given(ids), "snippet.title": never_given(F.col("entries.snippet.title"))}
-    return parse_files(without_copies(files, "file_id")).select(
+    # The bodies compress so well that Spark would leave a few tasks to parse them all.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return parse_files(without_copies(files, "file_id").repartition(cores)).select(
         "file_id",
         "arrived_at",
         "source_file",

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartlake.jobs import categories
 from chartlake.jobs.run import Run
@@ -123,3 +124,10 @@ def test_without_titles_every_row_is_unknown_and_a_warning_is_logged(spark, capl
         named = with_category_name(stored(spark, {}), category_names(lookup))
         assert values(named, "category_name") == ["Unknown"]
     assert caplog.text.count("No usable category table") == 2
+
+
+def test_files_are_parsed_on_every_core_however_small_their_shuffle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    outcomes = file_outcomes(category_files(spark, *[{}] * 4 * cores))
+    tasks = outcomes.select(F.spark_partition_id(), "row_count").collect()
+    assert sorted(map(tuple, tasks)) == [(task, 1) for task in range(cores) for _ in range(4)]
